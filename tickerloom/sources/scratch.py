@@ -1,0 +1,33 @@
+"""Intermediate results, kept on shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not shared and context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tickerloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a new folder on shared storage."""
+    return f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage with a reliable checkpoint."""
+    checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()

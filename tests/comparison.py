@@ -34,12 +34,13 @@ def _sorted_rows(table: pa.Table) -> list[dict]:
     return table.sort_by(order).to_pylist()
 
 
-def _same(actual, expected) -> bool:
+def is_close(actual, expected) -> bool:
+    """Equality of values or lists of values, up to floating-point noise."""
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-11)
     if isinstance(actual, list) and isinstance(expected, list):
-        return len(actual) == len(expected) and all(map(_same, actual, expected))
+        return len(actual) == len(expected) and all(map(is_close, actual, expected))
     return actual == expected
 
 
@@ -51,7 +52,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         for name, value in got.items():
-            is_same = _same(value, wanted[name])
+            is_same = is_close(value, wanted[name])
             if not is_same and name in JSON_COLUMNS:
                 is_same = json.loads(value) == json.loads(wanted[name])
             assert is_same, f"{name} is {value!r}, not {wanted[name]!r}, in {got}"

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tickerloom.session import build_session
+from tickerloom.sources.files import Folder
 from tickerloom.sources.store import Store
 
 
@@ -33,3 +34,47 @@ def data_root():
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    changed = {}
+
+    def change(key: str, value) -> None:
+        changed.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in changed.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure):
+    """Keep small data in many partitions and shuffle every join, as happens with large data."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def crash_before_commit(monkeypatch):
+    """Make one later write of a table die after its files are written and before its commit."""
+    create_text = Folder.create_text
+
+    def arm(table_name: str, after_commits: int = 0) -> None:
+        countdown = [after_commits]
+
+        def create_or_crash(folder, name, text):
+            if folder.uri.endswith(f"/{table_name}"):
+                countdown[0] -= 1
+                if countdown[0] == -1:
+                    raise OSError("staged crash")
+            create_text(folder, name, text)
+
+        monkeypatch.setattr(Folder, "create_text", create_or_crash)
+
+    return arm

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIFTEEN_DIGITS = "0.00000000000000E0"
+
 
 def round_decimal(value: Column, places: int) -> Column:
     """Take a double to 15 significant digits, then round it half away from zero.
@@ -14,7 +16,8 @@ def round_decimal(value: Column, places: int) -> Column:
     scaled = value * scale
     nearest = F.rint(scaled)
     in_doubt = (F.abs(scaled - nearest) > 0.499) | (F.abs(scaled) > 1e11)
-    careful = F.round(F.format_string("%.14e", value).cast("double"), places)
+    digits = F.call_function("format_number", value, F.lit(_FIFTEEN_DIGITS))
+    careful = F.round(F.coalesce(digits.try_cast("double"), value), places)
     # Adding zero turns -0.0 into 0.0.
     return F.when(in_doubt, careful).otherwise(nearest / scale + 0.0)
 

@@ -15,6 +15,9 @@ _ISO_8601 = (
     r"(Z|[+-](?:0\d|1[0-7])(?::?[0-5]\d)?)?)?\z"
 )
 
+# Nearly every time comes in this form, which a cast reads correctly and much faster.
+_USUAL_FORM = r"^[1-9]\d{3}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
+
 
 def midnight(day: date) -> datetime:
     """The first instant of a UTC day."""
@@ -31,7 +34,7 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: Column) -> Column:
     """Read an ISO 8601 date or date-time, in UTC unless it has an offset.
 
     Unreadable text and impossible dates give null. A plain cast would also accept a bare year or
@@ -45,4 +48,5 @@ def parse_instant(text: Column | str) -> Column:
     year, month, day = (part(group).cast("int") for group in (1, 2, 3))
     hour, minute = (part(group, "0").cast("int") for group in (4, 5))
     seconds = F.translate(part(6, "0"), ",", ".").cast("decimal(16,6)")
-    return F.try_make_timestamp(year, month, day, hour, minute, seconds, part(7, "Z"))
+    general = F.try_make_timestamp(year, month, day, hour, minute, seconds, part(7, "Z"))
+    return F.when(text.rlike(_USUAL_FORM), text.try_cast("timestamp")).otherwise(general)

@@ -66,10 +66,9 @@ def approx_vector_topk(
 
     served = found.where(F.col("rank") == k).select("probe_id")
     rest = nearest(asked.join(served, "probe_id", "left_anti"), members.drop("cell"), k, width)
-    return (
-        found.join(served, "probe_id", "left_semi")
-        .unionByName(rest)
-        .selectExpr("probe_id AS query_id", "rank", "chunk_id", "ticker", "article_id", "similarity")
+    hits = found.join(served, "probe_id", "left_semi").unionByName(rest)
+    return hits.selectExpr(
+        "probe_id AS query_id", "rank", "chunk_id", "ticker", "article_id", "similarity"
     )
 
 

@@ -1,7 +1,7 @@
 """Reports on the state of the store, for those who operate it."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,7 +97,7 @@ def metric_warmup_drift(
     The features are computed, cut to the window and computed again, all on one shuffle.
     """
     compared = ("ma_20", "volatility_20d", "drawdown_from_high")
-    full = with_features(bars).select(
+    full = with_features(bars, F.col("bar_date") >= as_of - timedelta(days)).select(
         "ticker", "bar_date", "close", "volume", F.struct(*compared).alias("full")
     )
 

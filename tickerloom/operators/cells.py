@@ -67,7 +67,7 @@ class Clustering:
 
 
 def train_cells(chunks: DataFrame, max_restless: float = 0.08, max_passes: int = 50) -> Clustering:
-    """Cluster the chunks that have a direction, until at most `max_restless` of them are restless."""
+    """Cluster the chunks that have a direction, until the restless share is `max_restless`."""
     # Packed into bytes, a vector passes from the cache to NumPy as one copy.
     packed = F.arrow_udf(_pack, "binary")("embedding").alias("unit")
     units = chunks.where(has_direction("embedding")).select(packed)

@@ -16,9 +16,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The number of iterations grows with the logarithm of the longest chain. Each one ends in a
     checkpoint, so a lost executor costs one step and plans do not grow.
     """
-    edges = _contract(edges.select("low", "high"))
+    edges = _condense(edges.select("low", "high"))
     while not _is_settled(edges):
-        edges = _contract(_small_star(_contract(_large_star(edges))))
+        edges = _condense(_small_star(_condense(_large_star(edges))))
     return edges.distinct()
 
 
@@ -47,7 +47,7 @@ def _is_settled(edges: DataFrame) -> bool:
     return undecided.where("undecided").isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _condense(edges: DataFrame) -> DataFrame:
     """Reduce each partition to one edge per node, as a combiner does before a shuffle."""
     return materialize(edges.mapInArrow(_spanning_stars, edges.schema))
 

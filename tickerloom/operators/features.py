@@ -17,6 +17,7 @@ from tickerloom.schemas import RUN_METRICS
 SHORT_ROWS = 5
 LONG_ROWS = 20
 SESSIONS_PER_YEAR = 252
+SPARKLINE_ROWS = 20
 
 
 def history() -> WindowSpec:
@@ -28,35 +29,43 @@ def _last(rows: int) -> WindowSpec:
     return history().rowsBetween(1 - rows, Window.currentRow)
 
 
-def _change_from(base: Column) -> Column:
-    return F.when(base > 0, (F.col("close") - base) / base)
+def _with_change(bars: DataFrame, name: str, base: Column) -> DataFrame:
+    """Add the relative change of `close` from `base`; null unless `base` is positive."""
+    # Spark evaluates a window function once per mention, so it gets a name first.
+    change = F.expr("IF(_base > 0, (close - _base) / _base, NULL)")
+    return bars.withColumn("_base", base).withColumn(name, change).drop("_base")
 
 
-def daily_return() -> Column:
-    """The change of `close` from the preceding bar; null unless that bar's close is positive."""
-    return _change_from(F.lag("close").over(history()))
+def daily_return(bars: DataFrame) -> DataFrame:
+    """Add `daily_return`: the change of `close` from the preceding bar."""
+    return _with_change(bars, "daily_return", F.lag("close").over(history()))
 
 
-def moving_average(rows: int) -> Column:
-    """The mean `close` of the last `rows` bars."""
-    return F.avg("close").over(_last(rows))
+def drawdown(bars: DataFrame) -> DataFrame:
+    """Add `drawdown_from_high`: the change of `close` from the highest close so far."""
+    so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _with_change(bars, "drawdown_from_high", F.max("close").over(so_far))
 
 
-def volatility(rows: int = LONG_ROWS, periods: int = SESSIONS_PER_YEAR) -> Column:
-    """The annualised sample deviation of the column `daily_return`; null with under two values."""
-    return F.stddev_samp("daily_return").over(_last(rows)) * math.sqrt(periods)
+def moving_averages(bars: DataFrame, *lengths: int) -> DataFrame:
+    """Add `ma_<n>` for each length: the mean `close` of the last n bars."""
+    return bars.withColumns({f"ma_{n}": F.avg("close").over(_last(n)) for n in lengths})
 
 
-def volume_zscore(rows: int = LONG_ROWS) -> Column:
-    """How many sample deviations `volume` lies from its mean; null if it did not vary."""
-    deviation = F.stddev_samp("volume").over(_last(rows))
-    return F.when(deviation > 0, (F.col("volume") - F.avg("volume").over(_last(rows))) / deviation)
+def volatility(bars: DataFrame, n: int = LONG_ROWS, periods: int = SESSIONS_PER_YEAR) -> DataFrame:
+    """Add `volatility_<n>d`: the annualised sample deviation of the last n `daily_return`s."""
+    deviation = F.stddev_samp("daily_return").over(_last(n))
+    return bars.withColumn(f"volatility_{n}d", deviation * math.sqrt(periods))
 
 
-def drawdown() -> Column:
-    """The change of `close` from the highest close so far; null unless that is positive."""
-    so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _change_from(F.max("close").over(so_far))
+def volume_zscore(bars: DataFrame, n: int = LONG_ROWS) -> DataFrame:
+    """Add `volume_zscore_<n>d`: sample deviations from the mean volume; null if it did not vary."""
+    moments = {
+        "_mean": F.avg("volume").over(_last(n)),
+        "_deviation": F.stddev_samp("volume").over(_last(n)),
+    }
+    score = F.expr("IF(_deviation > 0, (volume - _mean) / _deviation, NULL)")
+    return bars.withColumns(moments).withColumn(f"volume_zscore_{n}d", score).drop(*moments)
 
 
 def direction(new: Column, old: Column) -> Column:
@@ -64,25 +73,39 @@ def direction(new: Column, old: Column) -> Column:
     return F.when(new > old, "up").when(new < old, "down").otherwise("flat")
 
 
-def with_features(bars: DataFrame) -> DataFrame:
-    """Add all seven features. Spark computes only those that are used downstream."""
-    first = bars.withColumns(
-        {
-            "daily_return": daily_return(),
-            "ma_5": moving_average(SHORT_ROWS),
-            "ma_20": moving_average(LONG_ROWS),
-            "volume_zscore_20d": volume_zscore(),
-            "drawdown_from_high": drawdown(),
-        }
-    )
-    return first.withColumns(
-        {"volatility_20d": volatility(), "trend": direction(F.col("ma_5"), F.col("ma_20"))}
-    )
+def trend(bars: DataFrame, short: int = SHORT_ROWS, long: int = LONG_ROWS) -> DataFrame:
+    """Add both moving averages and `trend`: where the short one stands against the long one."""
+    state = direction(F.col(f"ma_{short}"), F.col(f"ma_{long}"))
+    return moving_averages(bars, short, long).withColumn("trend", state)
+
 
+def is_among_newest(n: int) -> Column:
+    """Whether a bar is one of its ticker's newest `n`."""
+    return F.lead("bar_date", n).over(history()).isNull()
 
-def ticker_metrics(bars: DataFrame) -> DataFrame:
-    """One row of features per bar. Ratios are fractions, and nothing is rounded."""
-    return with_features(bars).select(*RUN_METRICS.columns)
+
+def with_features(bars: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Add all seven features. Spark computes only those that are used downstream.
+
+    `wanted` keeps only the end of each history: once true for a bar, it must be true for all later
+    ones. The values are still those over the whole history, but the costly sliding frames run only
+    over the wanted bars and the few before them.
+    """
+    rows = drawdown(daily_return(bars))
+    if wanted is None:
+        return volume_zscore(volatility(trend(rows)))
+    feeds_a_frame = F.lead("_wanted", LONG_ROWS - 1, True).over(history())
+    rows = rows.withColumn("_wanted", wanted).withColumn("_needed", feeds_a_frame).where("_needed")
+    return volume_zscore(volatility(trend(rows))).where("_wanted").drop("_wanted", "_needed")
+
+
+def ticker_metrics(bars: DataFrame, newest: int | None = None) -> DataFrame:
+    """One row of features per bar, or per bar among each ticker's `newest`.
+
+    Ratios are fractions, and nothing is rounded.
+    """
+    wanted = None if newest is None else is_among_newest(newest)
+    return with_features(bars, wanted).select(*RUN_METRICS.columns)
 
 
 def latest_rows(rows: DataFrame, n: int) -> DataFrame:
@@ -96,7 +119,7 @@ def with_percent(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({f"{name}_pct": percent(F.col(name)) for name in columns})
 
 
-def ticker_snapshot(rows: DataFrame, *columns: str, days: int = LONG_ROWS) -> DataFrame:
+def ticker_snapshot(rows: DataFrame, *columns: str, days: int = SPARKLINE_ROWS) -> DataFrame:
     """Per ticker: `columns` of its newest row, and the closes of its newest `days` rows.
 
     `closes` is oldest first and leaves out nulls, `points` is its length, and `direction` compares
@@ -118,7 +141,7 @@ def ticker_snapshot(rows: DataFrame, *columns: str, days: int = LONG_ROWS) -> Da
     )
 
 
-def close_series(bars: DataFrame, days: int = LONG_ROWS) -> DataFrame:
+def close_series(bars: DataFrame, days: int = SPARKLINE_ROWS) -> DataFrame:
     """Each ticker's last closes as one list, with its direction, for sparklines."""
     return ticker_snapshot(bars, days=days)
 

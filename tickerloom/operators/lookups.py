@@ -115,7 +115,8 @@ def _asked(requests: DataFrame, request_type: str, *columns: str) -> DataFrame:
     depth = F.coalesce("row_limit", F.when(F.col("surface") == "web", on_web).otherwise(elsewhere))
     return (
         requests.where(F.col("request_type") == request_type)
-        .select("request_id", *columns, clean_symbol("symbol").alias("symbol"), depth.alias("depth"))
+        .withColumns({"symbol": clean_symbol("symbol"), "depth": depth})
+        .select("request_id", *columns, "symbol", "depth")
         .where("depth > 0")
         .distinct()
     )

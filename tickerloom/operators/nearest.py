@@ -99,7 +99,7 @@ def nearest_within_cells(
         return side.join(F.broadcast(grids), "_cell", "left").selectExpr(
             *side.columns,
             f"int(pmod(xxhash64({id_column}), coalesce(_{own}_tiles, 1))) AS _{own}_tile",
-            f"posexplode(array_repeat(true, coalesce(_{other}_tiles, 1))) AS (_{other}_tile, _copy)",
+            f"posexplode(array_repeat(0, coalesce(_{other}_tiles, 1))) AS (_{other}_tile, _copy)",
         )
 
     schema = _hit_schema(probes, members)

@@ -132,12 +132,13 @@ def research_briefs(
     """For each query about one ticker: its recent metrics, strongest signal and URLs to cite."""
     hits = vector_topk(chunks, queries.where(ticker_filter().isNotNull()))
     source = F.expr("IF(article_url != '', struct(rank, article_url), NULL)")
+    urls_by_rank = F.sort_array(F.collect_list(source))["article_url"]
     sources = materialize(
         enrich_hits(hits, articles, "article_url")
         .groupBy("query_id", "ticker")
         .agg(
             F.min_by("similarity", "rank").alias("top_similarity"),
-            F.array_distinct(F.sort_array(F.collect_list(source))["article_url"]).alias("citations"),
+            F.array_distinct(urls_by_rank).alias("citations"),
         )
     )
     # Spark pushes these filters below the feature windows, down to the scans.

@@ -32,14 +32,18 @@ def ensure_tables(store: Store, existing_rows: Mapping[str, DataFrame]) -> None:
     together(store.spark, [partial(ensure, spec) for spec in SERVING_TABLES])
 
 
-def list_tables(store: Store) -> DataFrame:
-    """The tables that the catalog has in the store's namespace, with their width and length."""
+def _catalog_tables(store: Store) -> dict[str, DataFrame]:
     listed = store.spark.sql(f"SHOW TABLES IN {store.namespace}").collect()
-    tables = {
-        row.tableName: store.spark.table(f"{store.namespace}.{row.tableName}")
-        for row in listed
-        if not row.isTemporary
-    }
+    names = [row.tableName for row in listed if not row.isTemporary]
+    return {name: store.spark.table(f"{store.namespace}.{name}") for name in names}
+
+
+def list_tables(store: Store) -> DataFrame:
+    """The size of each table in the store's namespace, or without one, of each serving table."""
+    if store.namespace:
+        tables = _catalog_tables(store)
+    else:
+        tables = {spec.name: store.table(spec).read() for spec in SERVING_TABLES}
     return stack(
         rows.agg(
             F.lit(name).alias("table_name"),

@@ -29,9 +29,10 @@ def update_metrics(
     if not table.exists():
         return table.overwrite(stamped(ticker_metrics(bars), METRICS, now), notes)
     earliest = changed.groupBy("ticker").agg(F.min("bar_date").alias("changed_from"))
-    affected = with_features(bars.join(earliest, "ticker")).where("bar_date >= changed_from")
-    rows = stamped(affected, METRICS, now)
-    return table.revise(rows.select("bar_date"), lambda old: upsert(old, rows, METRICS), notes)
+    histories, is_affected = bars.join(earliest, "ticker"), F.expr("bar_date >= changed_from")
+    rows = stamped(with_features(histories, is_affected), METRICS, now)
+    days = histories.where(is_affected).select("bar_date")
+    return table.revise(days, lambda stored: upsert(stored, rows, METRICS), notes)
 
 
 def finished_runs(store: Store) -> list[date]:

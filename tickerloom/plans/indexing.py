@@ -51,16 +51,14 @@ def build_vector_index(store: Store, chunks: DataFrame) -> VectorIndex:
     cells = clustering.cells
     passages = chunks.selectExpr("id AS chunk_id", "ticker", "article_id", "embedding")
     members = assign_cells(passages, clustering).hint("rebalance", "cell")
-    centres = pa.table(
-        [np.arange(len(cells.sizes), dtype=np.int32), cells.sizes, to_vectors(cells.centres)],
-        names=list(CELL_CENTRES.columns),
-    )
+    columns = [np.arange(len(cells.sizes)), cells.sizes, to_vectors(cells.centres)]
+    centres = store.spark.createDataFrame(pa.table(columns, names=list(CELL_CENTRES.columns)))
     build = {"build": uuid.uuid4().hex}
     written, _ = together(
         store.spark,
         [
             lambda: store.table(CELL_MEMBERS).overwrite(members, build),
-            lambda: store.table(CELL_CENTRES).overwrite(store.spark.createDataFrame(centres), build),
+            lambda: store.table(CELL_CENTRES).overwrite(centres, build),
         ],
     )
     return VectorIndex(cells, written)
@@ -92,7 +90,7 @@ def reembed_chunks(
     table = target.table(CHUNKS)
     job = hashlib.sha256("\n".join([encoder.name, *files]).encode()).hexdigest()
     if table.exists() and table.notes().get("reembedding") != job:
-        raise FileExistsError(f"{table.location} was written from other files or by another encoder")
+        raise FileExistsError(f"{table.location} comes from other files or another encoder")
     for start in range(table.notes().get("files_done", 0), len(files), files_per_step):
         step = files[start : start + files_per_step]
         chunks = spread(target.spark.read.schema(CHUNKS.ddl).parquet(*step))

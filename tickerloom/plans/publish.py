@@ -32,6 +32,11 @@ def serving_rows(output: DataFrame, spec: TableSpec, now: datetime) -> DataFrame
     return stamped(output, spec, now)
 
 
+def _check(output: DataFrame, spec: TableSpec, now: datetime) -> int:
+    """Refuse an output that breaks its table's rules, else count it. Rounding plays no part."""
+    return enforce(stamped(output.withColumnRenamed("chunk_id", "id"), spec, now), spec)
+
+
 def merge_into(table: Table, changes: DataFrame, notes: Notes | None = None) -> DataFrame:
     """Upsert rows by the table's own rules, rewriting only the partitions that they touch."""
     keys = changes.select(*table.spec.key)
@@ -40,10 +45,9 @@ def merge_into(table: Table, changes: DataFrame, notes: Notes | None = None) ->
 
 def publish_table(table: Table, output: DataFrame, now: datetime) -> DataFrame:
     """Check one output of a refresh and merge it into its serving table."""
-    changes = serving_rows(output, table.spec, now)
-    if not enforce(changes, table.spec) and table.exists():
+    if not _check(output, table.spec, now) and table.exists():
         return table.read()
-    return merge_into(table, changes)
+    return merge_into(table, serving_rows(output, table.spec, now))
 
 
 def publish_refresh(serving: Store, outputs: Mapping[str, DataFrame], now: datetime) -> DataFrame:
@@ -52,23 +56,22 @@ def publish_refresh(serving: Store, outputs: Mapping[str, DataFrame], now: datet
     Nothing is merged unless every output passes its checks. The clock identifies the publication:
     called again with the same `now`, the job skips finished tables and reports the same figures.
     """
-    changes = [serving_rows(outputs[spec.name], spec, now) for spec in MARKET_TABLES]
-    tables = [serving.table(spec) for spec in MARKET_TABLES]
-    checks = [partial(enforce, *check) for check in zip(changes, MARKET_TABLES)]
-    counts = together(serving.spark, checks)
-    rows = together(
-        serving.spark, [partial(_publish_once, *step, now) for step in zip(tables, changes, counts)]
-    )
-    schema = "table_name string, inserted bigint, updated bigint, untouched bigint, row_count bigint"
-    return summary(serving.spark, rows, schema)
-
-
-def _publish_once(table: Table, changes: DataFrame, changed: int, now: datetime) -> tuple:
+    spark = serving.spark
+    sizes = together(spark, [partial(_check, outputs[s.name], s, now) for s in MARKET_TABLES])
+    merges = [
+        partial(_publish_once, serving.table(spec), outputs[spec.name], size, now)
+        for spec, size in zip(MARKET_TABLES, sizes)
+    ]
+    counts = "inserted bigint, updated bigint, untouched bigint, row_count bigint"
+    return summary(spark, together(spark, merges), f"table_name string, {counts}")
+
+
+def _publish_once(table: Table, output: DataFrame, changed: int, now: datetime) -> tuple:
     receipt = table.notes().get("publication", {})
     if receipt.get("clock") != now.isoformat():
         receipt = {"clock": now.isoformat(), "before": table.read().count(), "changed": changed}
         if changed or not table.exists():
-            merge_into(table, changes, {"publication": receipt})
+            merge_into(table, serving_rows(output, table.spec, now), {"publication": receipt})
     # Keys are unique and nothing is deleted, so three row counts give all the figures.
     after = table.read().count()
     inserted = after - receipt["before"]

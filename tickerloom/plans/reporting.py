@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickerloom.schemas import Rules, TableSpec
+from tickerloom.schemas import Rules, TableSpec, by_utc_month
+from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,21 +23,29 @@ def summary(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFram
 
 def rejections(job: str) -> TableSpec:
     """The table in which a job lists the requests that it turned down."""
-    columns = {"request_id": "bigint", "reason": "string"}
-    return TableSpec(f"{job}_rejections", columns, Rules(key=("request_id",)))
+    return TableSpec(
+        f"{job}_rejections",
+        {"request_id": "bigint", "requested_at": "timestamp", "reason": "string"},
+        Rules(key=("request_id",)),
+        partitioning=by_utc_month("requested_at"),
+    )
 
 
-def log_reasons(what: str, rows: DataFrame, location: str) -> None:
-    """Warn with the number of rows per `reason`, if there are any."""
+def log_reasons(what: str, rows: DataFrame, location: str) -> int:
+    """Warn with the number of rows per `reason`, if there are any. Returns their total."""
     counts = sorted(rows.groupBy("reason").count().collect())
     if counts:
         listing = ", ".join(f"{count} {reason}" for reason, count in counts)
         log.warning("%s: %s; see %s", what, listing, location)
+    return sum(count for _, count in counts)
 
 
 def report_rejections(store: Store, job: str, rejected: DataFrame) -> None:
-    """Add requests to the job's table of rejections. Each is listed once, even if it comes again."""
+    """Log rejected requests and add them to the job's table. One that comes again is skipped."""
     table = store.table(rejections(job))
-    new = rejected.select("request_id", "reason").distinct()
-    listed = table.append(new.join(table.read(), "request_id", "left_anti"))
-    log_reasons(f"requests rejected by {job}", listed, table.location)
+    new = rejected.select(*table.spec.columns).distinct()
+    if table.exists():
+        new = new.join(table.read_around(new.select("requested_at")), "request_id", "left_anti")
+    new = materialize(new)
+    if log_reasons(f"requests rejected by {job}", new, table.location):
+        table.append(new)

@@ -76,27 +76,35 @@ def with_request_ids(spec: TableSpec) -> TableSpec:
     return spec.with_columns(request_id="bigint")
 
 
+def _deleted_from(spec: TableSpec) -> TableSpec:
+    """The requests behind a table's deleted rows, so that a repeat does not bring a row back."""
+    columns = {"request_id": "bigint", "created_at": "timestamp"}
+    return TableSpec(f"{spec.name}_deleted", columns, partitioning=spec.partitioning)
+
+
 def _last_id(table: Table) -> int:
-    """The largest id ever given out. Deletions record it, so it is not given out again."""
-    (id_column,) = table.spec.key
-    stored = table.read().agg(F.max(id_column)).first()[0]
-    known = [last for last in (stored, table.notes().get("last_id")) if last is not None]
-    return max(known, default=0)
+    """The largest id ever given out. Writes record it, so a deleted id is not given out again."""
+    if "last_id" in table.notes():
+        return table.notes()["last_id"]
+    return table.read().agg(F.max(*table.spec.key)).first()[0] or 0
 
 
 def _append_numbered(store: Store, spec: TableSpec, job: str, drafts: DataFrame) -> DataFrame:
-    """Number and append the accepted drafts that the table does not hold yet."""
+    """Number and append the accepted drafts that the table has never held."""
     table = store.table(with_request_ids(spec))
 
     def write() -> DataFrame:
         fresh = notes.accepted(drafts)
-        if table.exists():
+        for applied in filter(Table.exists, (table, store.table(_deleted_from(spec)))):
             # A repeated request has the same time, so only those months need to be searched.
-            seen = table.read_around(drafts.select("created_at")).where("request_id IS NOT NULL")
+            seen = applied.read_around(drafts.select("created_at")).where("request_id IS NOT NULL")
             fresh = fresh.join(seen, "request_id", "left_anti")
-        return table.append(notes.assign_ids(fresh, spec.key[0], _last_id(table)))
+        last_id = _last_id(table)
+        numbered = notes.assign_ids(fresh, *spec.key, last_id)
+        return table.append(numbered, {"last_id": last_id + numbered.count()})
 
-    return _while_reporting(store, job, drafts.where("reason IS NOT NULL"), write)
+    rejected = drafts.where("reason IS NOT NULL").withColumnRenamed("created_at", "requested_at")
+    return _while_reporting(store, job, rejected, write)
 
 
 def append_notes(store: Store, requests: DataFrame) -> DataFrame:
@@ -116,6 +124,10 @@ def delete_notes(store: Store, requests: DataFrame) -> DataFrame:
     deletions = requests.where("request_type = 'delete_note'")
     doomed = deletions.select("email", "note_id")
     receipts = deletion_receipts(table.read(), deletions, doomed.columns)
+    if table.exists():
+        appended = table.read().where("request_id IS NOT NULL")
+        gone = appended.join(doomed.distinct(), doomed.columns, "left_semi")
+        store.table(_deleted_from(NOTES)).append(gone)
     table.revise(doomed, lambda stored: delete(stored, doomed), {"last_id": _last_id(table)})
     return receipts.withColumnRenamed("hit", "deleted")
 

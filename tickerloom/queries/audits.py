@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import audits, constraints, ingest
-from tickerloom.queries.context import AS_OF
+from tickerloom.queries.context import AS_OF, read_metrics, read_signals
 from tickerloom.queries.landing import parse_bars, parse_news
-from tickerloom.queries.news import news_price_signals
-from tickerloom.queries.prices import ticker_metrics
 from tickerloom.schemas import (
     ARTICLES,
     CHUNKS,
@@ -28,10 +26,10 @@ def store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return audits.store_stats(
         inputs.read(PRICE_BARS),
-        ticker_metrics(spark, data_dir),
+        read_metrics(spark, data_dir),
         inputs.read(ARTICLES),
         inputs.read(CHUNKS),
-        news_price_signals(spark, data_dir),
+        read_signals(spark, data_dir),
     )
 
 

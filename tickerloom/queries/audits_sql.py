@@ -47,7 +47,8 @@ SELECT ticker, bar_date, 'revised' AS change_type,
        s.close AS old_close, r.close AS new_close
 FROM price_bars s JOIN run r USING (ticker, bar_date) WHERE len(changed_columns) > 0
 UNION ALL
-SELECT ticker, bar_date, 'new', [], NULL, close FROM run ANTI JOIN price_bars USING (ticker, bar_date)
+SELECT ticker, bar_date, 'new', [], NULL, close
+FROM run ANTI JOIN price_bars USING (ticker, bar_date)
 UNION ALL
 SELECT ticker, bar_date, 'missing', [], close, NULL
 FROM price_bars ANTI JOIN run USING (ticker, bar_date)
@@ -96,6 +97,7 @@ WITH sessions AS (SELECT DISTINCT bar_date FROM price_bars), spans AS (
     FROM spans
 )
 SELECT symbol, watchers, last_bar, sessions_behind, missing_sessions,
-       (SELECT max(published_utc) FROM ticker_news_documents WHERE ticker = w.symbol) AS last_article
+       (SELECT max(published_utc) FROM ticker_news_documents
+        WHERE ticker = w.symbol) AS last_article
 FROM (SELECT symbol, count(*) AS watchers FROM watchlist GROUP BY symbol) w
 LEFT JOIN gaps USING (symbol)"""

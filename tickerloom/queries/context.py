@@ -1,11 +1,13 @@
-"""What the ready-made queries share: their default settings and their scratch store."""
+"""What the ready-made queries share: default settings, derived tables and a scratch store."""
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.encoders import configured_encoder
-from tickerloom.schemas import TableSpec
+from tickerloom.operators.features import ticker_metrics
+from tickerloom.operators.signals import news_price_signals
+from tickerloom.schemas import ARTICLES, METRICS, PRICE_BARS, SIGNALS, TableSpec
 from tickerloom.settings import RefreshSettings
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.scratch import scratch_folder
@@ -14,6 +16,8 @@ from tickerloom.sources.store import Store
 # Fixed defaults keep a query's result the same from one day to the next.
 AS_OF = date(2025, 6, 30)
 CLOCK = datetime(2025, 7, 1, tzinfo=UTC)
+REPORT_OWNER = "desk@accounts.example"
+REPORT_MODEL = "analyst-2"
 
 
 def refresh_settings(spark: SparkSession, as_of: date = AS_OF) -> RefreshSettings:
@@ -21,6 +25,25 @@ def refresh_settings(spark: SparkSession, as_of: date = AS_OF) -> RefreshSetting
     return RefreshSettings(as_of, encoder=configured_encoder(spark))
 
 
+def read_metrics(spark: SparkSession, data_dir: str, newest: int | None = None) -> DataFrame:
+    """The folder's metrics table, or else the features of its bars.
+
+    With `newest`, the caller needs only that many rows of each ticker; it may be given more.
+    """
+    inputs = Inputs(spark, data_dir)
+    if inputs.has(METRICS):
+        return inputs.read(METRICS).drop(METRICS.stamp)
+    return ticker_metrics(inputs.read(PRICE_BARS), newest)
+
+
+def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's signals table, or else the signals of its articles."""
+    inputs = Inputs(spark, data_dir)
+    if inputs.has(SIGNALS):
+        return inputs.read(SIGNALS).drop(SIGNALS.stamp)
+    return news_price_signals(inputs.read(ARTICLES), read_metrics(spark, data_dir))
+
+
 def scratch_store(inputs: Inputs, *seeded: TableSpec, in_catalog: bool = False) -> Store:
     """A new store on shared storage, in which the `seeded` tables start as the input tables."""
     root = scratch_folder(inputs.spark)

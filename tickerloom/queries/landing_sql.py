@@ -28,7 +28,7 @@ _HAS_BAD_NUMBER = " OR ".join(
     for field in ("o", "h", "l", "c", "v", "vw")
 )
 
-_JUDGED_BARS = f"""(
+_CHECKED_BARS = f"""(
     SELECT *, CASE
         WHEN json_type(element) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
         WHEN NOT coalesce(json_type(element, 't') IN ('UBIGINT', 'BIGINT')
@@ -43,7 +43,7 @@ SELECT response_id, position, fetched_at, ticker,
        {_number("o")} AS open, {_number("h")} AS high, {_number("l")} AS low,
        {_number("c")} AS close, TRY_CAST(trunc({_number("v")}) AS BIGINT) AS volume,
        {_number("vw")} AS vwap
-FROM {_JUDGED_BARS} WHERE reason IS NULL"""
+FROM {_CHECKED_BARS} WHERE reason IS NULL"""
 
 PARSE_NEWS = rf"""
 SELECT response_id, position, fetched_at, element ->> 'id' AS id, ticker,
@@ -109,7 +109,7 @@ SELECT * FROM (
     FROM (FROM {_responses("price_responses", "bars")}
           UNION ALL FROM {_responses("news_responses", "news")})
     UNION ALL
-    SELECT endpoint, response_id, position, ticker, reason FROM {_JUDGED_BARS}
+    SELECT endpoint, response_id, position, ticker, reason FROM {_CHECKED_BARS}
     UNION ALL
     SELECT endpoint, response_id, position, ticker, CASE
         WHEN json_type(element) IS DISTINCT FROM 'OBJECT' THEN 'not_object'

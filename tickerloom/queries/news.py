@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.times import instant
 from tickerloom.operators import coverage, ingest, lookups, mentions, sentiment, signals
 from tickerloom.operators.features import with_percent
-from tickerloom.queries.prices import ticker_metrics
+from tickerloom.queries.context import read_metrics, read_signals
 from tickerloom.schemas import ARTICLES, USER_REQUESTS
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.scratch import materialize
@@ -32,24 +32,24 @@ def news_since(spark: SparkSession, data_dir: str, since: datetime = NEWS_SINCE)
 
 def news_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article with its ticker's graded move on the day of publication."""
-    return signals.news_price_signals(_articles(spark, data_dir), ticker_metrics(spark, data_dir))
+    return signals.news_price_signals(_articles(spark, data_dir), read_metrics(spark, data_dir))
 
 
 def top_signals(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The headlines that coincided with the largest notable moves of the whole market."""
-    top = signals.top_signals(news_price_signals(spark, data_dir), limit)
+    top = signals.top_signals(read_signals(spark, data_dir), limit)
     return with_percent(top, "daily_return").select("rank", *signals.SHOWN_COLUMNS)
 
 
 def ticker_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for the headlines that best explain a ticker's or the market's moves."""
     requests = Inputs(spark, data_dir).read(USER_REQUESTS)
-    return lookups.ticker_signals(requests, news_price_signals(spark, data_dir))
+    return lookups.ticker_signals(requests, read_signals(spark, data_dir))
 
 
 def signal_board(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
     """The ranked signals of the market and of each ticker, with repeats of one move flagged."""
-    lists = signals.signal_lists(news_price_signals(spark, data_dir), limit)
+    lists = signals.signal_lists(read_signals(spark, data_dir), limit)
     return signals.flag_repeats(lists).select(
         "scope",
         "article_id",
@@ -66,24 +66,24 @@ def signal_board(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFra
 
 def sentiment_disconnects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong moves that went against the day's coverage."""
-    metrics = ticker_metrics(spark, data_dir)
+    metrics = read_metrics(spark, data_dir)
     return coverage.sentiment_disconnects(metrics, _articles(spark, data_dir))
 
 
 def unmatched_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles without a same-day bar, such as weekend news, graded by the next session."""
-    return coverage.unmatched_news(_articles(spark, data_dir), ticker_metrics(spark, data_dir))
+    return coverage.unmatched_news(_articles(spark, data_dir), read_metrics(spark, data_dir))
 
 
 def sentiment_move_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each publisher's positive and negative stories coincided with moves."""
-    metrics = ticker_metrics(spark, data_dir)
+    metrics = read_metrics(spark, data_dir)
     return coverage.sentiment_move_summary(_articles(spark, data_dir), metrics)
 
 
 def mention_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article graded against each ticker that it mentions."""
-    return mentions.mention_signals(_articles(spark, data_dir), ticker_metrics(spark, data_dir))
+    return mentions.mention_signals(_articles(spark, data_dir), read_metrics(spark, data_dir))
 
 
 def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ SELECT id AS article_id, d.ticker,
             WHEN next_bar_date IS NULL THEN 'after_last_bar' ELSE 'no_session' END AS reason,
        next_bar_date, daily_return,
        CASE WHEN next_bar_date IS NOT NULL THEN {strength("daily_return")} END AS signal_strength
-FROM dropped d LEFT JOIN ({TICKER_METRICS}) m ON m.ticker = d.ticker AND m.bar_date = next_bar_date"""
+FROM dropped d
+LEFT JOIN ({TICKER_METRICS}) m ON m.ticker = d.ticker AND m.bar_date = next_bar_date"""
 
 SENTIMENT_MOVE_SUMMARY = f"""
 SELECT publisher_name, s.sentiment, count(*) AS signals,
@@ -105,7 +106,8 @@ FROM ({NEWS_PRICE_SIGNALS}) s JOIN ticker_news_documents d ON d.id = s.article_i
 MENTION_SIGNALS = f"""
 SELECT a.id AS article_id, n.ticker, a.bar_date, n.ticker = a.ticker AS is_primary,
        list_filter(json_extract({as_json("payload")}, '$.insights[*]'),
-                   lambda insight: (insight ->> 'ticker') = n.ticker)[1] ->> 'sentiment' AS sentiment,
+                   lambda insight: (insight ->> 'ticker') = n.ticker
+       )[1] ->> 'sentiment' AS sentiment,
        daily_return, {strength("daily_return")} AS signal_strength
 FROM {_MENTIONS} n JOIN {DATED_ARTICLES} a ON a.id = n.id
 JOIN ({TICKER_METRICS}) m ON m.ticker = n.ticker AND m.bar_date = a.bar_date"""

@@ -17,10 +17,11 @@ _ENTITIES = {
     "&amp;": 38,
 }
 
+_REMOVED_TAGS = ("script", "style", "nav", "aside", "footer", "table")
 _REMOVED = "|".join(
     [
         "<!--.*?-->",
-        *(rf"<{tag}\b.*?</{tag}>" for tag in ("script", "style", "nav", "aside", "footer", "table")),
+        *(rf"<{tag}\b.*?</{tag}>" for tag in _REMOVED_TAGS),
         *(rf'<{tag}\b[^>]* class="comments".*?</{tag}>' for tag in ("section", "div", "ul", "ol")),
     ]
 )

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import coverage, features, ingest, lookups, signals
 from tickerloom.plans.reporting import report_rejections
 from tickerloom.plans.together import together
-from tickerloom.queries.context import AS_OF, scratch_store
+from tickerloom.queries.context import AS_OF, read_metrics, scratch_store
 from tickerloom.schemas import ARTICLES, PRICE_BARS, USER_REQUESTS
 from tickerloom.sources.inputs import Inputs
 
 
-def ticker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_metrics(spark: SparkSession, data_dir: str, newest: int | None = None) -> DataFrame:
     """Return, moving averages, volatility, volume z-score, drawdown and trend of every bar."""
-    return features.ticker_metrics(Inputs(spark, data_dir).read(PRICE_BARS))
+    return features.ticker_metrics(Inputs(spark, data_dir).read(PRICE_BARS), newest)
 
 
 def lookback_bars(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -24,19 +24,19 @@ def lookback_bars(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest features with their percentage twins, for screening the market."""
-    newest = features.latest_rows(ticker_metrics(spark, data_dir), 1).drop("rank")
+    newest = read_metrics(spark, data_dir, newest=1)
     return features.with_percent(newest, "daily_return", "volatility_20d", "drawdown_from_high")
 
 
 def grade_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily move, graded as strong, material or routine."""
-    moves = ticker_metrics(spark, data_dir).select("ticker", "bar_date", "daily_return")
+    moves = read_metrics(spark, data_dir).select("ticker", "bar_date", "daily_return")
     return signals.grade_moves(moves)
 
 
-def metrics_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen newest metric rows, rounded for reading."""
-    return features.metrics_digest(ticker_metrics(spark, data_dir))
+def metrics_digest(spark: SparkSession, data_dir: str, limit: int = 15) -> DataFrame:
+    """The newest metric rows of the market, rounded for reading."""
+    return features.metrics_digest(read_metrics(spark, data_dir, newest=limit), limit)
 
 
 def close_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +46,19 @@ def close_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a trend reversed, how long the new one held, and that day's news count."""
-    crossovers = features.trend_crossovers(ticker_metrics(spark, data_dir))
+    crossovers = features.trend_crossovers(read_metrics(spark, data_dir))
     return coverage.with_article_count(crossovers, Inputs(spark, data_dir).read(ARTICLES))
 
 
 def approx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly quantiles of absolute returns, by which to calibrate the move threshold."""
-    return signals.move_quantiles(ticker_metrics(spark, data_dir))
+    return signals.move_quantiles(read_metrics(spark, data_dir))
 
 
 def recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a ticker's newest features."""
     requests = Inputs(spark, data_dir).read(USER_REQUESTS)
-    return lookups.recent_metrics(requests, ticker_metrics(spark, data_dir))
+    return lookups.recent_metrics(requests, read_metrics(spark, data_dir))
 
 
 def compare_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def compare_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     answers, _ = together(
         spark,
         [
-            lambda: lookups.compare_tickers(requests, ticker_metrics(spark, data_dir)),
+            lambda: lookups.compare_tickers(requests, read_metrics(spark, data_dir)),
             lambda: report_rejections(store, "compare", empty),
         ],
     )

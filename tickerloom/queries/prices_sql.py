@@ -33,7 +33,8 @@ def metrics_of(bars: str) -> str:
 TICKER_METRICS = metrics_of("price_bars")
 
 NEWEST_FIRST = f"""(
-    SELECT CAST(row_number() OVER (PARTITION BY ticker ORDER BY bar_date DESC) AS INTEGER) AS rank, *
+    SELECT CAST(row_number() OVER (
+               PARTITION BY ticker ORDER BY bar_date DESC) AS INTEGER) AS rank, *
     FROM ({TICKER_METRICS}))"""
 
 _PERCENTAGES = ", ".join(
@@ -93,12 +94,13 @@ WITH listed AS (
     FROM (SELECT *, unnest(string_split(symbol, ',')) AS piece FROM {requests_of("compare")})
 ), periods AS (
     SELECT request_id, ticker, first(close ORDER BY rank) AS latest_close,
-           first(trend ORDER BY rank) AS trend, first(volatility_20d ORDER BY rank) AS volatility_20d,
+           first(trend ORDER BY rank) AS trend,
+           first(volatility_20d ORDER BY rank) AS volatility_20d,
            sum(daily_return ORDER BY rank) AS period_return, count(*) AS trading_days
     FROM listed JOIN {NEWEST_FIRST} USING (ticker) WHERE rank <= n GROUP BY ALL
 )
-SELECT request_id, ticker, CAST(row_number() OVER (
-           PARTITION BY request_id ORDER BY period_return DESC NULLS LAST, ticker) AS INTEGER) AS rank,
+SELECT request_id, ticker, CAST(row_number() OVER (PARTITION BY request_id
+           ORDER BY period_return DESC NULLS LAST, ticker) AS INTEGER) AS rank,
        latest_close, trend, volatility_20d, {percent("volatility_20d")} AS volatility_20d_pct,
        period_return, trading_days
 FROM periods"""

@@ -19,7 +19,8 @@ REFRESH_METRICS = metrics_of(f"({INGEST_BARS})")
 REFRESH_SIGNALS = signals_of(f"({INGEST_NEWS})", REFRESH_METRICS)
 
 LARGEST_MOVES = f"""
-SELECT CAST(row_number() OVER (ORDER BY abs_return DESC NULLS LAST, article_id) AS INTEGER) AS rank, *
+SELECT CAST(row_number() OVER (
+           ORDER BY abs_return DESC NULLS LAST, article_id) AS INTEGER) AS rank, *
 FROM ({REFRESH_SIGNALS}) QUALIFY rank <= 10"""
 
 _RUN_TABLES = {
@@ -51,7 +52,9 @@ WITH changes AS (SELECT *, {CLOCK} AS computed_at FROM ({REFRESH_METRICS})), hel
 FROM changes UNION ALL FROM held ANTI JOIN changes USING (ticker, bar_date)"""
 
 UPSERT_NEWS = f"""
-WITH changes AS (SELECT * EXCLUDE (bar_date, source_text), {CLOCK} AS synced_at FROM ({INGEST_NEWS}))
+WITH changes AS (
+    SELECT * EXCLUDE (bar_date, source_text), {CLOCK} AS synced_at FROM ({INGEST_NEWS})
+)
 SELECT s.* REPLACE (c.title AS title, c.description AS description, c.sentiment AS sentiment,
                     c.synced_at AS synced_at)
 FROM ticker_news_documents s JOIN changes c USING (id)

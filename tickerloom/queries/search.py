@@ -7,9 +7,7 @@ from tickerloom.operators import approx_search, search
 from tickerloom.operators.cells import train_cells
 from tickerloom.operators.passages import non_blank_queries
 from tickerloom.plans.indexing import build_vector_index
-from tickerloom.queries.context import scratch_store
-from tickerloom.queries.news import news_price_signals
-from tickerloom.queries.prices import ticker_metrics
+from tickerloom.queries.context import read_metrics, read_signals, scratch_store
 from tickerloom.schemas import ARTICLES, CHUNKS, SEARCH_REQUESTS
 from tickerloom.sources.inputs import Inputs
 
@@ -55,7 +53,7 @@ def rejected_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def research_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for each question about a ticker: features, strongest signal and sources."""
     chunks, queries, articles = _tables(spark, data_dir)
-    metrics, signals = ticker_metrics(spark, data_dir), news_price_signals(spark, data_dir)
+    metrics, signals = read_metrics(spark, data_dir), read_signals(spark, data_dir)
     return search.research_briefs(queries, chunks, articles, metrics, signals)
 
 

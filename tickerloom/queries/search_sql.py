@@ -17,7 +17,8 @@ _RANKED_CHUNKS = f"""(
     ), scored AS (
         SELECT query_id, query_text, wanted, c.id AS chunk_id, c.ticker, article_id, chunk_text,
                CASE WHEN list_min(c.embedding) != 0 OR list_max(c.embedding) != 0 THEN
-                   list_cosine_similarity(CAST(q.embedding AS DOUBLE[]), CAST(c.embedding AS DOUBLE[]))
+                   list_cosine_similarity(CAST(q.embedding AS DOUBLE[]),
+                                          CAST(c.embedding AS DOUBLE[]))
                END AS similarity
         FROM usable q JOIN ticker_news_chunk_embeddings c ON wanted IN ('', c.ticker)
     )
@@ -73,7 +74,8 @@ FROM scored s LEFT JOIN ticker_news_documents d ON d.id = s.article_id QUALIFY r
 REJECTED_SEARCHES = f"""
 SELECT query_id,
        CASE WHEN coalesce({stripped("query_text")}, '') = '' THEN 'blank_text' END AS text_fault,
-       CASE WHEN embedding IS NULL THEN 'no_vector' WHEN len(embedding) != 384 THEN 'wrong_dimension'
+       CASE WHEN embedding IS NULL THEN 'no_vector'
+            WHEN len(embedding) != 384 THEN 'wrong_dimension'
             WHEN len(list_filter(embedding, lambda x: isfinite(x))) < 384 THEN 'not_finite'
             WHEN len(list_filter(embedding, lambda x: x != 0)) = 0 THEN 'zero_vector'
        END AS vector_fault

@@ -1,10 +1,10 @@
 """The streaming jobs, run until they have worked off the files that are there."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerloom.functions.encoders import configured_encoder
 from tickerloom.plans.user_state import with_request_ids
 from tickerloom.queries.context import AS_OF, refresh_settings, scratch_store
 from tickerloom.queries.landing import parse_quotes
@@ -69,8 +69,8 @@ def stream_news_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded chunks after all news responses have streamed into an empty table."""
     inputs = Inputs(spark, data_dir)
-    store, encoder = scratch_store(inputs), configured_encoder(spark)
-    news.stream_search_index(store, inputs.stream(NEWS_RESPONSES), encoder).awaitTermination()
+    store, settings = scratch_store(inputs), refresh_settings(spark)
+    news.stream_search_index(store, inputs.stream(NEWS_RESPONSES), settings).awaitTermination()
     return store.table(CHUNKS).read().withColumnRenamed("id", "chunk_id").drop(CHUNKS.stamp)
 
 
@@ -85,7 +85,7 @@ def stream_news_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist after all requests have streamed in."""
     inputs = Inputs(spark, data_dir)
-    store, quotes = scratch_store(inputs, WATCHLIST), parse_quotes(spark, data_dir)
+    store, quotes = scratch_store(inputs, WATCHLIST), partial(parse_quotes, spark, data_dir)
     requests.stream_watchlist_state(store, inputs.stream(USER_REQUESTS), quotes).awaitTermination()
     return store.table(WATCHLIST).read()
 

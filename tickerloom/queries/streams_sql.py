@@ -32,7 +32,8 @@ newest AS (FROM delivered QUALIFY {LAST_ARTICLE_DELIVERY}), inserted AS (
     FROM ticker_news_documents UNION ALL
     SELECT * EXCLUDE (response_id, position, fetched_at), fetched_at
     FROM delivered ANTI JOIN ticker_news_documents USING (id)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at, ticker, response_id, position) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY fetched_at, ticker, response_id, position) = 1
 )
 SELECT i.* REPLACE (n.title AS title, n.description AS description, n.sentiment AS sentiment,
                     n.fetched_at AS synced_at)

@@ -5,11 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.operators import dashboard, lookups, notes, symbols
+from tickerloom.operators.features import SPARKLINE_ROWS
 from tickerloom.plans import user_state
-from tickerloom.queries.context import CLOCK, scratch_store
+from tickerloom.queries.context import (
+    CLOCK,
+    REPORT_MODEL,
+    REPORT_OWNER,
+    read_metrics,
+    read_signals,
+    scratch_store,
+)
 from tickerloom.queries.landing import parse_quotes
-from tickerloom.queries.news import news_price_signals
-from tickerloom.queries.prices import ticker_metrics
 from tickerloom.schemas import (
     ARTICLES,
     NOTES,
@@ -25,14 +31,12 @@ from tickerloom.sources.json_export import export_json, read_json_export
 from tickerloom.sources.scratch import scratch_folder
 from tickerloom.sources.store import Store
 
-REPORT_OWNER = "desk@accounts.example"
-REPORT_MODEL = "analyst-2"
-
 
 def watchlist_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's home page: each watched symbol with its newest features and direction."""
     watchlist = Inputs(spark, data_dir).read(WATCHLIST)
-    return dashboard.watchlist_snapshot(watchlist, ticker_metrics(spark, data_dir))
+    metrics = read_metrics(spark, data_dir, newest=SPARKLINE_ROWS)
+    return dashboard.watchlist_snapshot(watchlist, metrics)
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +60,21 @@ def export_watchlists_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def moves_since_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's largest unseen moves, without moving their cursor."""
     inputs = Inputs(spark, data_dir)
-    metrics = ticker_metrics(spark, data_dir)
+    metrics = read_metrics(spark, data_dir)
     return dashboard.moves_since_visit(inputs.read(WATCHLIST), inputs.read(VISITS), metrics)
 
 
 def headlines_since_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's strongest unseen headlines, without moving their cursor."""
     inputs = Inputs(spark, data_dir)
-    signals = news_price_signals(spark, data_dir)
+    signals = read_signals(spark, data_dir)
     return dashboard.headlines_since_visit(inputs.read(WATCHLIST), inputs.read(VISITS), signals)
 
 
 def visit_digest(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """The moves and headlines that each user has missed; then their cursors are advanced."""
     store = scratch_store(Inputs(spark, data_dir), WATCHLIST, VISITS)
-    metrics, signals = ticker_metrics(spark, data_dir), news_price_signals(spark, data_dir)
+    metrics, signals = read_metrics(spark, data_dir), read_signals(spark, data_dir)
     return user_state.visit_digest(store, metrics, signals, now)
 
 

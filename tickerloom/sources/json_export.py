@@ -10,9 +10,12 @@ _FORMAT = {
 }
 
 
-def export_json(rows: DataFrame, folder: str) -> None:
-    """Write one object per row, replacing an earlier export. Nulls stay, and times become text."""
-    rows.write.mode("overwrite").options(**_FORMAT).json(folder)
+def export_json(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write one object per row, with explicit nulls and times as text.
+
+    `mode` is Spark's save mode, so by default an earlier export is replaced.
+    """
+    rows.write.mode(mode).options(**_FORMAT).json(folder)
 
 
 def read_json_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ keep both as rows with a `reason`, so one pass yields the usable data and the li
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +50,8 @@ def bar_records(responses: DataFrame, missing_as_zero: bool = True) -> DataFrame
         value = F.col(f"record.{field}")
         return F.coalesce(value, F.lit(0.0)) if missing_as_zero else value
 
-    # Nearly every body is flawless and is read in one go; only the others are taken apart.
-    at_once = json_object(F.col("body"), f"results: array<{BAR_SCHEMA}>")["results"]
-    flawless = keep_if(at_once, lambda bars: F.forall(bars, lambda bar: _bar_fault(bar).isNull()))
-    nothing = F.lit(None).cast("string")
-    elements = F.coalesce(
-        F.transform(flawless, lambda bar: _element(bar, nothing, nothing)),
-        _elements_one_by_one(BAR_SCHEMA, _bar_fault),
-    )
     millis = F.when(F.col("reason").isNull(), F.col("record.t"))
-    return _explode(responses.where("endpoint = 'bars'"), elements, BAR_SCHEMA).select(
+    return _explode(responses.where("endpoint = 'bars'"), _bar_elements()).select(
         "response_id",
         "position",
         "fetched_at",
@@ -77,9 +70,8 @@ def bar_records(responses: DataFrame, missing_as_zero: bool = True) -> DataFrame
 
 def article_records(responses: DataFrame) -> DataFrame:
     """One row per element of each `news` response, with `reason` and `raw` for unusable ones."""
-    elements = _elements_one_by_one(ARTICLE_SCHEMA, _article_fault)
     insight = F.get("record.insights", 0)
-    return _explode(responses.where("endpoint = 'news'"), elements, ARTICLE_SCHEMA).select(
+    return _explode(responses.where("endpoint = 'news'"), _article_elements()).select(
         "response_id",
         "position",
         "fetched_at",
@@ -93,7 +85,7 @@ def article_records(responses: DataFrame) -> DataFrame:
         F.coalesce("record.keywords", F.array()).alias("keywords"),
         insight["sentiment"].alias("sentiment"),
         insight["sentiment_reasoning"].alias("sentiment_reasoning"),
-        parse_instant("record.published_utc").alias("published_utc"),
+        parse_instant(F.col("record.published_utc")).alias("published_utc"),
         F.col("raw").alias("payload"),
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"),
@@ -213,17 +205,39 @@ def _elements_one_by_one(schema: str, fault: Fault) -> Column:
     return F.transform(parsed, lambda p: _element(p["record"], p["raw"], fault(p["record"])))
 
 
-def _explode(responses: DataFrame, elements: Column, schema: str) -> DataFrame:
-    """One row per element, or one row for a response without any.
+def _or_failure(elements: Column, schema: str) -> Column:
+    """The elements, or a single faulty one that stands for a response without any."""
+    body = F.col("body")
+    failure = _element(F.lit(None).cast(schema), body, _response_fault(body))
+    return F.coalesce(keep_if(elements, lambda found: F.size(found) > 0), F.array(failure))
+
+
+@cache
+def _bar_elements() -> Column:
+    """Nearly every body is flawless and is read in one go; only the others are taken apart."""
+    at_once = json_object(F.col("body"), f"results: array<{BAR_SCHEMA}>")["results"]
+    flawless = keep_if(at_once, lambda bars: F.forall(bars, lambda bar: _bar_fault(bar).isNull()))
+    nothing = F.lit(None).cast("string")
+    elements = F.coalesce(
+        F.transform(flawless, lambda bar: _element(bar, nothing, nothing)),
+        _elements_one_by_one(BAR_SCHEMA, _bar_fault),
+    )
+    return _or_failure(elements, BAR_SCHEMA)
+
+
+@cache
+def _article_elements() -> Column:
+    return _or_failure(_elements_one_by_one(ARTICLE_SCHEMA, _article_fault), ARTICLE_SCHEMA)
+
+
+def _explode(responses: DataFrame, elements: Column) -> DataFrame:
+    """One row per element.
 
     All parsing happens inside the generator. In a projection above it, Spark would copy the parser
     into every filter that it pushes down.
     """
-    body = F.col("body")
-    failure = _element(F.lit(None).cast(schema), body, _response_fault(body))
-    rows = F.coalesce(keep_if(elements, lambda found: F.size(found) > 0), F.array(failure))
     exploded = responses.select(
-        "response_id", "fetched_at", "ticker", F.posexplode(rows).alias("index", "element")
+        "response_id", "fetched_at", "ticker", F.posexplode(elements).alias("index", "element")
     )
     position = F.when(F.col("element.reason").isin(*RESPONSE_FAULTS), -1).otherwise(F.col("index"))
     return exploded.select(

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,11 +20,18 @@ def _quoted(text: Column, cast: str = "") -> Column:
     return F.concat(F.lit("'"), doubled, F.lit(f"'::{cast}" if cast else "'"))
 
 
+def _decimal_lists(vectors: pa.Array) -> pa.Array:
+    """Vectors as comma lists with fixed decimals. Arrow formats them far faster than the JVM."""
+    doubles = vectors.cast(pa.list_(pa.float64()))
+    decimals = doubles.cast(pa.list_(pa.decimal128(18, STORED_DECIMALS)))
+    return pc.binary_join(decimals.cast(pa.list_(pa.string())), ",")
+
+
 def sql_literal(value: Column, data_type: str, is_json: bool = False) -> Column:
     """A value of a Spark type as SQL text."""
     if data_type == "array<float>":
-        components = value.cast(f"array<decimal(18,{STORED_DECIMALS})>").cast("array<string>")
-        text = F.concat(F.lit("'["), F.array_join(components, ","), F.lit("]'::vector"))
+        components = F.arrow_udf(_decimal_lists, "string")(value)
+        text = F.concat(F.lit("'["), components, F.lit("]'::vector"))
     elif data_type.startswith("array"):
         text = _quoted(F.to_json(value), "jsonb")
     elif data_type == "timestamp":
@@ -36,14 +44,15 @@ def sql_literal(value: Column, data_type: str, is_json: bool = False) -> Column:
         text = _quoted(value.cast("string"), "jsonb" if is_json else "")
     else:
         digits = value.cast("string")
-        text = F.when(digits.isin("NaN", "Infinity", "-Infinity"), _quoted(digits)).otherwise(digits)
+        is_word = digits.isin("NaN", "Infinity", "-Infinity")
+        text = F.when(is_word, _quoted(digits)).otherwise(digits)
     return F.coalesce(text, F.lit("NULL"))
 
 
 def load_statements(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Upsert statements that hold each row once: `statement` and its `row_count`.
 
-    Values are rendered in the JVM. Each task then strings its own rows together, with no shuffle.
+    Each task strings its own rows together, so there is no shuffle.
     """
     columns = {name: kind for name, kind in spec.columns.items() if name != spec.stamp}
     updates = [f"{name} = EXCLUDED.{name}" for name in spec.updatable] + [f"{spec.stamp} = now()"]
@@ -65,7 +74,7 @@ def load_statements(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def export_load_statements(rows: DataFrame, spec: TableSpec, folder: str) -> tuple[int, int]:
-    """Write `<folder>/<table>/`, replacing an earlier export. Returns rows and statements written."""
+    """Write `<folder>/<table>/`, replacing an earlier export. Counts its rows and statements."""
     written = Observation()
     statements = load_statements(rows, spec).observe(
         written, F.sum("row_count").alias("rows"), F.count("*").alias("statements")

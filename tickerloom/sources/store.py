@@ -21,7 +21,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerloom.schemas import TableSpec
 from tickerloom.sources.files import Folder
@@ -32,6 +31,9 @@ Check = Callable[[DataFrame], None]
 # A partition that appends have split over this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 16
 
+# Each task writes a file per partition. With more tasks than this, a shuffle keeps the files few.
+MAX_DIRECT_WRITERS = 32
+
 _PARTITION = "part"
 
 
@@ -56,6 +58,15 @@ class Store:
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
+    def superseded_folders(self) -> list[str]:
+        """Written folders that no table uses any more, for a retention policy to remove.
+
+        The folder of a write in progress is among them, so a policy should spare recent ones.
+        """
+        names = Folder(self.spark, self.root).children(".")
+        tables = [self.table(TableSpec(name, {})) for name in names]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -147,7 +158,7 @@ class Table:
         sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
     def superseded_folders(self) -> list[str]:
-        """Written folders that the table no longer uses, for a retention policy to remove."""
+        """Written folders that the table no longer uses."""
         if not self._folder.exists("data"):
             return []
         current = set(self._current().folders)
@@ -224,14 +235,12 @@ class Table:
             ordered = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
             ordered.write.parquet(path)
             return [write]
-        (
-            rows.select("*", F.expr(self._partition_sql()))
+        placed = rows.selectExpr("*", self._partition_sql())
+        if int(self._store.spark.conf.get("spark.sql.shuffle.partitions")) > MAX_DIRECT_WRITERS:
             # Gathers each partition into few files, and splits a large one over several tasks.
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *self.spec.sort_by)
-            .write.partitionBy(_PARTITION)
-            .parquet(path)
-        )
+            placed = placed.hint("rebalance", _PARTITION)
+        ordered = placed.sortWithinPartitions(_PARTITION, *self.spec.sort_by)
+        ordered.write.partitionBy(_PARTITION).parquet(path)
         return self._partitions(write)
 
 

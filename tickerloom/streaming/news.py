@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.functions.encoders import Encoder
 from tickerloom.operators.ingest import date_news, dedupe_news, ingest_news
 from tickerloom.operators.merge import replace
 from tickerloom.operators.passages import chunk_articles, embed_chunks
 from tickerloom.plans.publish import merge_into, serving_rows
 from tickerloom.schemas import ARTICLES, CHUNKS, Rules, TableSpec, by_month, by_utc_month
-from tickerloom.settings import Chunking
+from tickerloom.settings import RefreshSettings
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.responses import article_records, usable
 from tickerloom.sources.scratch import materialize
@@ -90,11 +89,7 @@ def stream_news_upsert(
 
 
 def stream_search_index(
-    store: Store,
-    responses: DataFrame,
-    encoder: Encoder,
-    chunking: Chunking = Chunking(),
-    interval: str | None = None,
+    store: Store, responses: DataFrame, settings: RefreshSettings, interval: str | None = None
 ) -> StreamingQuery:
     """Chunk and embed articles as they arrive. One that comes again unchanged is not embedded."""
     spec = last_deliveries("search_index", source_text="string")
@@ -109,7 +104,7 @@ def stream_search_index(
             winners = dedupe_news(known.unionByName(delivered))
             revised = materialize(winners.join(known, ["id", "ticker", "source_text"], "left_anti"))
         stale = revised.selectExpr("id AS article_id")
-        embedded = embed_chunks(chunk_articles(revised, chunking), encoder)
+        embedded = embed_chunks(chunk_articles(revised, settings.chunking), settings.encoder)
         chunks = serving_rows(embedded, CHUNKS, datetime.now(UTC))
         # Chunks go first. After a stop between the two commits, the same articles count as revised.
         store.table(CHUNKS).revise(stale, lambda stored: replace(stored, stale, chunks))

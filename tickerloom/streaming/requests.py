@@ -1,5 +1,7 @@
 """Streams of user requests."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,22 +31,27 @@ WATCHLIST_EVENTS = TableSpec(
 
 
 def stream_watchlist_state(
-    store: Store, requests: DataFrame, quotes: DataFrame, interval: str | None = None
+    store: Store,
+    requests: DataFrame,
+    read_quotes: Callable[[], DataFrame],
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep all watchlists current. The time of a request decides, not the time of its arrival."""
+    """Keep all watchlists current. The time of a request decides, not the time of its arrival.
+
+    Quotes are read anew for each batch, so a long-running job sees those that have landed since.
+    """
     key = WATCHLIST.key
 
     def apply_events(batch: DataFrame) -> None:
         table, log = store.table(WATCHLIST), store.table(WATCHLIST_EVENTS)
-        arrived = materialize(watchlist.request_events(batch, quotes))
+        arrived = materialize(watchlist.request_events(batch, read_quotes()))
         keys = arrived.select(*key).distinct()
         known = log.read_around(keys).join(keys, key, "left_semi")
         # A key's stored row enters the log when the first request names it.
         first_named = keys.join(known, key, "left_anti")
-        stored = watchlist.stored_events(table.read_around(keys).join(first_named, key, "left_semi"))
-        events = materialize(
-            watchlist.deciding_events(known.unionByName(stored).unionByName(arrived))
-        )
+        stored = table.read_around(keys).join(first_named, key, "left_semi")
+        earlier = known.unionByName(watchlist.stored_events(stored))
+        events = materialize(watchlist.deciding_events(earlier.unionByName(arrived)))
         # The log goes first, so a repeated batch never mistakes its own result for a stored row.
         log.revise(keys, lambda old: replace(old, keys, events))
         table.revise(keys, lambda old: replace(old, keys, watchlist.replay(events)))

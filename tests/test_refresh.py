@@ -187,11 +187,17 @@ def test_statements_are_bounded_and_a_new_export_replaces_the_old(spark, tmp_pat
     assert load_into_duckdb(tmp_path, PRICE_BARS).num_rows == 0
 
 
+def test_an_export_never_replaces_anything_but_an_export(spark, store):
+    stored = store.table(PRICE_BARS).overwrite(bars(spark, AAA=[1]))
+    with pytest.raises(FileExistsError):
+        export_load_statements(stored, PRICE_BARS, store.root)
+    assert store.table(PRICE_BARS).read().count() == 1
+
+
 def test_json_exports_keep_nulls_and_microseconds(spark, tmp_path):
     rows = [("a\n📈", "A", None, datetime(2025, 6, 1, 0, 0, 0, 1, UTC)), ("b", "B", None, None)]
-    folder = str(tmp_path / "export")
     for _ in range(2):
-        export_json(frame(spark, WATCHLIST.ddl, rows), folder)
+        folder = export_json(frame(spark, WATCHLIST.ddl, rows), str(tmp_path), "watchlists")
     assert rows_of(read_json_export(spark, folder, WATCHLIST.ddl)) == [(*row, 4) for row in rows]
 
 

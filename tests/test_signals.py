@@ -1,4 +1,7 @@
 import json
+import random
+from collections import Counter
+from itertools import permutations
 
 import pytest
 
@@ -148,13 +151,34 @@ def test_mentions_take_strings_only_and_their_own_insight(spark, metrics):
     ]
 
 
-def test_peers_need_two_joint_mentions(spark, as_on_a_cluster):
-    lineups = ["DC", "CD", "CBX", "CB", "BA", "EF", "EF", "G"]
+def mentioning(spark, lineups):
     rows = [
         (str(number), 1, {"ticker": names[0], "payload": json.dumps({"tickers": list(names)})})
         for number, names in enumerate(lineups)
     ]
-    assert rows_of(mentions.peer_groups(articles(spark, *rows))) == [
+    return articles(spark, *rows)
+
+
+def test_long_lists_of_mentions_lose_no_link(spark):
+    generator = random.Random(12)
+    names = [f"T{number}" for number in range(300)]
+    lineups = [generator.sample(names, size) for size in [200, 60, 60, 30, 20, *[2, 3] * 100]]
+    lineups.append(lineups[4])
+    together = Counter(pair for lineup in lineups for pair in permutations(lineup, 2))
+    links = Counter(ticker for (ticker, _), count in together.items() if count >= 2)
+    found = mentions.peer_groups(mentioning(spark, lineups))
+    assert dict(rows_of(found.where("links > 0"), "ticker", "links")) == links
+
+
+def test_one_article_that_mentions_everything_is_not_expanded(spark):
+    everything = [f"T{number}" for number in range(100_000)]
+    found = mentions.peer_groups(mentioning(spark, [everything, ["T1", "T2"]]))
+    assert rows_of(found.where("links > 0")) == [("T1", "T1", 2, 1), ("T2", "T1", 2, 1)]
+
+
+def test_peers_need_two_joint_mentions(spark, as_on_a_cluster):
+    lineups = ["DC", "CD", "CBX", "CB", "BA", "EF", "EF", "G"]
+    assert rows_of(mentions.peer_groups(mentioning(spark, lineups))) == [
         ("A", "A", 1, 0),
         ("B", "B", 3, 1),
         ("C", "B", 3, 2),

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -303,6 +304,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not args.output:
         result.show(truncate=60)
     elif args.format == "json":
-        export_json(result, args.output, mode="errorifexists")
+        folder, name = posixpath.split(args.output.rstrip("/"))
+        export_json(result, folder or ".", name)
     else:
         result.write.parquet(args.output)

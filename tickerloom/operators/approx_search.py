@@ -17,7 +17,7 @@ from tickerloom.operators.nearest import nearest, nearest_within_cells
 from tickerloom.operators.ranking import top_n
 from tickerloom.operators.search import as_probes
 from tickerloom.schemas import EMBEDDING_DIMENSION
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 # A passage is compared with about this many others at least, when its neighbours are sought.
 _MIN_NEIGHBOUR_CANDIDATES = 128

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tickerloom.functions.vectors import has_direction
 from tickerloom.operators.features import with_features
 from tickerloom.operators.ingest import lookback_bars
+from tickerloom.operators.joins import salted_join
 from tickerloom.operators.signals import is_notable
 from tickerloom.schemas import PRICE_BARS
+from tickerloom.scratch import materialize
 from tickerloom.settings import LOOKBACK_DAYS
-from tickerloom.sources.scratch import materialize
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -123,23 +124,30 @@ def metric_warmup_drift(
 def index_health(articles: DataFrame, chunks: DataFrame) -> DataFrame:
     """Per ticker: unindexed articles, orphan and stale chunks, empty vectors and mixed models.
 
-    Chunks are first reduced to counts per article and embedding run, so no vector is shuffled and
-    an article with very many chunks is one row in the join.
+    Each chunk is reduced to a few flags before the join, so no vector is shuffled.
     """
-    runs = chunks.groupBy("article_id", "ticker", "model_name", "embedded_at").agg(
-        F.count("*").alias("chunks"), F.count_if(~has_direction("embedding")).alias("zero_vectors")
+    flags = chunks.select(
+        "id",
+        "article_id",
+        "ticker",
+        "model_name",
+        "embedded_at",
+        has_direction("embedding").alias("has_direction"),
     )
-    known = articles.selectExpr("id AS article_id", "ticker AS article_ticker", "synced_at")
-    matched = runs.join(known, "article_id", "full").selectExpr(
-        "coalesce(ticker, article_ticker) AS ticker",
-        "IF(chunks IS NULL, 1, 0) AS unindexed_articles",
-        "chunks",
-        "IF(article_ticker IS NULL, chunks, 0) AS orphan_chunks",
-        "IF(embedded_at < synced_at, chunks, 0) AS stale_chunks",
-        "zero_vectors",
+    synced = articles.selectExpr("id AS article_id", "synced_at")
+    chunk_facts = salted_join(flags, synced, ["article_id"], spread_by="id", how="left").selectExpr(
+        "ticker",
+        "1 AS chunks",
+        "int(synced_at IS NULL) AS orphan_chunks",
+        "int(embedded_at < synced_at) AS stale_chunks",
+        "int(NOT has_direction) AS zero_vectors",
         "model_name",
     )
-    facts = stack([articles.selectExpr("ticker", "1 AS articles"), matched])
+    indexed = chunks.selectExpr("article_id AS id", "true AS is_indexed").distinct()
+    article_facts = articles.join(indexed, "id", "left").selectExpr(
+        "ticker", "1 AS articles", "int(is_indexed IS NULL) AS unindexed_articles"
+    )
+    facts = stack([article_facts, chunk_facts])
     counts = [name for name in facts.columns if name not in ("ticker", "model_name")]
     return facts.groupBy("ticker").agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),

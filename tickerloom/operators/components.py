@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import salted_join
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

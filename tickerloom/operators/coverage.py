@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickerloom.operators.features import history
 from tickerloom.operators.ingest import date_news
 from tickerloom.operators.signals import grade_moves, with_same_day_move
+from tickerloom.scratch import materialize
 from tickerloom.settings import MOVE_THRESHOLD
-from tickerloom.sources.scratch import materialize
 
 _DAY = ["ticker", "bar_date"]
 

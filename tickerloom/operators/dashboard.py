@@ -12,8 +12,8 @@ from tickerloom.operators.joins import salted_join
 from tickerloom.operators.ranking import number_rows, top_n
 from tickerloom.operators.signals import grade_moves, is_notable
 from tickerloom.schemas import WATCHLIST
+from tickerloom.scratch import materialize
 from tickerloom.settings import MOVE_THRESHOLD
-from tickerloom.sources.scratch import materialize
 
 DIGEST_LENGTH = 20
 

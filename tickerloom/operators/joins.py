@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.scratch import materialize
+
 ROWS_PER_SALT = 100_000
 
 # No key outside the largest 10,000 can hold more than a ten-thousandth of the rows.
@@ -51,11 +53,24 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `wanted` in all of its columns.
+def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all of its columns."""
+    return _filter_by(rows, keys, "left_semi")
+
+
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of `keys`."""
+    return _filter_by(rows, keys, "left_anti")
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Few keys are broadcast, and `rows` is filtered where it lies. Otherwise both are shuffled.
 
-    `wanted` is counted first, so it should be a checkpoint. If it is small it is broadcast and
-    `rows` is filtered where it lies; otherwise both sides are shuffled.
+    The keys are counted first, so they should come from a scan or a checkpoint.
     """
-    is_small = wanted.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(wanted) if is_small else wanted, wanted.columns, "left_semi")
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    else:
+        # Behind a checkpoint both sides are plain shuffles, whose hot keys Spark splits by itself.
+        keys = materialize(keys.distinct())
+    return rows.join(keys, keys.columns, how).select(*rows.columns)

@@ -17,7 +17,7 @@ from tickerloom.operators.ranking import top_n
 from tickerloom.operators.signals import LIST_KEY, SHOWN_COLUMNS, signal_lists
 from tickerloom.operators.symbols import split_symbols
 from tickerloom.schemas import RUN_METRICS
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 # How many rows a request gets that names no limit: from the web pages, and from anywhere else.
 DEFAULT_DEPTHS = {

@@ -7,8 +7,11 @@ from tickerloom.functions.json_text import is_json, variant_string
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.signals import with_same_day_move
+from tickerloom.scratch import materialize
 from tickerloom.settings import MOVE_THRESHOLD
-from tickerloom.sources.scratch import materialize
+
+# An article that mentions more tickers than this is not simply expanded into pairs.
+LONG_LINEUP = 16
 
 _PAYLOAD_SCHEMA = (
     "struct<tickers: array<variant>, insights: array<struct<ticker: string, sentiment: string>>>"
@@ -83,10 +86,48 @@ def peer_groups(articles: DataFrame, min_articles: int = 2) -> DataFrame:
 
 
 def _links(lineups: DataFrame, min_articles: int) -> DataFrame:
-    """The linked pairs, as `low` < `high`.
+    """The linked pairs, as `low` < `high`. A lineup is a set of tickers with its article count.
+
+    A market wrap that names thousands of tickers must not yield millions of candidates. A lineup
+    that is too rare to make a link alone can only confirm pairs that also meet elsewhere. So each
+    ticker is left out of the longest such lineup it has, which is then looked up for the pairs
+    found without it. This is the prefix filter of set-similarity joins, and it loses no link.
+    """
+    is_linked = F.col("articles") >= min_articles
+    is_long = (F.size("tickers") > LONG_LINEUP) & ~is_linked
+    if lineups.where(is_long).isEmpty():
+        return _joint_mentions(lineups).where(is_linked).select("low", "high")
+
+    # Named in a step of its own, since beside `explode` it would be hashed once per ticker.
+    name = F.expr("struct(size(tickers), sha2(to_json(tickers), 256), articles)")
+    named = lineups.where(is_long).withColumn("lineup", name)
+    members = materialize(named.select("lineup", F.explode("tickers").alias("ticker")))
+    longest = materialize(members.groupBy("ticker").agg(F.max("lineup").alias("lineup")))
+    shortened = (
+        members.join(longest, ["ticker", "lineup"], "left_anti")
+        .groupBy("lineup")
+        .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
+        .select("tickers", "lineup.articles")
+    )
+    # Of two tickers' longest lineups, only the shorter can hold both.
+    return (
+        _joint_mentions(lineups.where(~is_long).unionByName(shortened))
+        .join(longest.toDF("low", "of_low"), "low", "left")
+        .join(longest.toDF("high", "of_high"), "high", "left")
+        .withColumn("lineup", F.expr("IF(of_low < of_high, of_low, of_high)"))
+        .withColumn("ticker", F.expr("IF(of_low < of_high, high, low)"))
+        .join(members.withColumn("more", F.col("lineup.articles")), ["ticker", "lineup"], "left")
+        .withColumn("articles", F.expr("articles + coalesce(more, 0)"))
+        .where(is_linked)
+        .select("low", "high")
+    )
+
+
+def _joint_mentions(lineups: DataFrame) -> DataFrame:
+    """How many `articles` mention both `low` and `high`.
 
-    Pairs come from within one row, never from a self-join, and articles that mention the same
-    tickers share a row. The shuffle between the two steps deals out the work of a long list.
+    Pairs come from within one row, never from a self-join. The shuffle between the two steps deals
+    out the work of a long row.
     """
     heads = lineups.select("articles", "tickers", F.posexplode("tickers").alias("index", "low"))
     tails = heads.where("index + 1 < size(tickers)").selectExpr(
@@ -97,6 +138,4 @@ def _links(lineups: DataFrame, min_articles: int) -> DataFrame:
         .select("articles", "low", F.explode("partners").alias("high"))
         .groupBy("low", "high")
         .agg(F.sum("articles").alias("articles"))
-        .where(F.col("articles") >= min_articles)
-        .drop("articles")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import instant
+from tickerloom.operators.joins import drop_keys
 from tickerloom.operators.ranking import first_per_key
 from tickerloom.schemas import TableSpec
 
@@ -35,14 +36,9 @@ def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     return old.join(new, spec.key, "full").selectExpr(*map(merged, spec.columns))
 
 
-def delete(stored: DataFrame, doomed: DataFrame) -> DataFrame:
-    """Drop the rows that agree with a row of `doomed` in all of its columns."""
-    return stored.join(doomed.distinct(), doomed.columns, "left_anti").select(*stored.columns)
-
-
 def replace(stored: DataFrame, doomed: DataFrame, rows: DataFrame) -> DataFrame:
     """Drop the rows that agree with `doomed`, and add `rows` in their place."""
-    return delete(stored, doomed).unionByName(rows.select(*stored.columns))
+    return drop_keys(stored, doomed).unionByName(rows.select(*stored.columns))
 
 
 def deletion_receipts(stored: DataFrame, requests: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ from tickerloom.functions.matrices import (
     unit_rows,
 )
 from tickerloom.operators.ranking import top_n
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 # Probes are broadcast only while they hold at most this many numbers, which is 32 MB.
 MAX_BROADCAST_VALUES = 8_000_000

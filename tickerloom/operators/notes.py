@@ -7,7 +7,7 @@ from tickerloom.functions.json_text import is_json, json_array, json_string, kee
 from tickerloom.functions.text import clean_symbol, null_to_empty, strip
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.ranking import first_per_key, number_rows, top_n
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 
 def draft_notes(requests: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from tickerloom.functions.text import strip, summary_text, text_windows
 from tickerloom.functions.vectors import STORED_DECIMALS
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.ranking import first_per_key
+from tickerloom.scratch import materialize
 from tickerloom.settings import Chunking
-from tickerloom.sources.scratch import materialize
 
 
 def extract_bodies(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 Columns = Sequence[Column | str]
 

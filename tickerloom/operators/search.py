@@ -16,7 +16,7 @@ from tickerloom.operators.nearest import nearest
 from tickerloom.operators.passages import non_blank_queries
 from tickerloom.operators.signals import is_notable, signal_lists
 from tickerloom.schemas import EMBEDDING_DIMENSION
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 
 # Relevance grades. The cut-offs suit a small sentence model; other encoders may need their own.
 STRONG_SIMILARITY = 0.55

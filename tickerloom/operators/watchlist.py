@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import clean_symbol
-from tickerloom.operators.joins import salted_join
-from tickerloom.operators.merge import delete
+from tickerloom.operators.joins import drop_keys, salted_join
 from tickerloom.operators.ranking import first_per_key, running
 from tickerloom.operators.symbols import validate_symbols
 from tickerloom.schemas import WATCHLIST
@@ -112,7 +111,7 @@ def absent_presets(watchlist: DataFrame, presets: DataFrame) -> DataFrame:
 
 def apply_removals(watchlist: DataFrame, removals: DataFrame) -> DataFrame:
     """Delete the named keys."""
-    return delete(watchlist, removals.select(*KEY))
+    return drop_keys(watchlist, removals.select(*KEY))
 
 
 def _without_void_presets(events: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from tickerloom.operators.merge import stamped, upsert
 from tickerloom.plans.bootstrap import metrics_history
 from tickerloom.plans.publish import merge_into
 from tickerloom.schemas import METRICS, PRICE_BARS
+from tickerloom.scratch import materialize
 from tickerloom.settings import LOOKBACK_DAYS
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Notes, Store
 
 

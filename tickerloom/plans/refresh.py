@@ -27,9 +27,9 @@ from tickerloom.schemas import (
     RUN_SIGNALS,
     RUN_TABLES,
 )
+from tickerloom.scratch import materialize
 from tickerloom.settings import RefreshSettings
 from tickerloom.sources.responses import article_records, bar_records, unusable, usable
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Store
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickerloom.schemas import Rules, TableSpec, by_utc_month
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import instant
 from tickerloom.operators import dashboard, notes, watchlist
-from tickerloom.operators.merge import delete, deletion_receipts
+from tickerloom.operators.joins import drop_keys, keep_keys
+from tickerloom.operators.merge import deletion_receipts
 from tickerloom.plans.publish import merge_into
 from tickerloom.plans.reporting import report_rejections
 from tickerloom.plans.together import together
 from tickerloom.schemas import NOTES, REPORTS, VISITS, WATCHLIST, TableSpec
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store, Table
 
 
@@ -126,9 +127,8 @@ def delete_notes(store: Store, requests: DataFrame) -> DataFrame:
     receipts = deletion_receipts(table.read(), deletions, doomed.columns)
     if table.exists():
         appended = table.read().where("request_id IS NOT NULL")
-        gone = appended.join(doomed.distinct(), doomed.columns, "left_semi")
-        store.table(_deleted_from(NOTES)).append(gone)
-    table.revise(doomed, lambda stored: delete(stored, doomed), {"last_id": _last_id(table)})
+        store.table(_deleted_from(NOTES)).append(keep_keys(appended, doomed))
+    table.revise(doomed, lambda stored: drop_keys(stored, doomed), {"last_id": _last_id(table)})
     return receipts.withColumnRenamed("hit", "deleted")
 
 

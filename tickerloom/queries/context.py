@@ -8,9 +8,9 @@ from tickerloom.functions.encoders import configured_encoder
 from tickerloom.operators.features import ticker_metrics
 from tickerloom.operators.signals import news_price_signals
 from tickerloom.schemas import ARTICLES, METRICS, PRICE_BARS, SIGNALS, TableSpec
+from tickerloom.scratch import scratch_folder
 from tickerloom.settings import RefreshSettings
 from tickerloom.sources.inputs import Inputs
-from tickerloom.sources.scratch import scratch_folder
 from tickerloom.sources.store import Store
 
 # Fixed defaults keep a query's result the same from one day to the next.

@@ -11,8 +11,8 @@ from tickerloom.operators import coverage, ingest, lookups, mentions, sentiment,
 from tickerloom.operators.features import with_percent
 from tickerloom.queries.context import read_metrics, read_signals
 from tickerloom.schemas import ARTICLES, USER_REQUESTS
+from tickerloom.scratch import materialize
 from tickerloom.sources.inputs import Inputs
-from tickerloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -22,8 +22,8 @@ from tickerloom.schemas import (
     WATCHLIST,
     TableSpec,
 )
+from tickerloom.scratch import scratch_folder
 from tickerloom.sources.inputs import Inputs
-from tickerloom.sources.scratch import scratch_folder
 from tickerloom.sources.store import Store
 
 

@@ -26,9 +26,9 @@ from tickerloom.schemas import (
     WATCHLIST,
     TableSpec,
 )
+from tickerloom.scratch import scratch_folder
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.json_export import export_json, read_json_export
-from tickerloom.sources.scratch import scratch_folder
 from tickerloom.sources.store import Store
 
 
@@ -52,8 +52,7 @@ def list_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_watchlists_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every watchlist as JSON lines with explicit nulls, and read the files back."""
-    rows, folder = list_watchlist(spark, data_dir), scratch_folder(spark)
-    export_json(rows, folder)
+    folder = export_json(list_watchlist(spark, data_dir), scratch_folder(spark), "watchlists")
     return read_json_export(spark, folder, WATCHLIST.with_columns(position="int").ddl)
 
 

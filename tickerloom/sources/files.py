@@ -43,3 +43,16 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._file_system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name}")
+
+
+def claim_export(spark: SparkSession, folder: str, name: str) -> str:
+    """The path `<folder>/<name>`, marked as an export that a later one may replace.
+
+    Refuses a path that holds anything else, so a mistyped folder cannot cost a table.
+    """
+    parent, marker = Folder(spark, folder), f"_{name}.export"
+    if not parent.exists(marker):
+        if parent.exists(name):
+            raise FileExistsError(f"{parent.uri}/{name} exists and is not an earlier export")
+        parent.create_text(marker, f"Each export replaces the folder {name}.\n")
+    return f"{parent.uri}/{name}"

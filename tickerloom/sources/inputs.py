@@ -55,8 +55,9 @@ def _file_name(spec: TableSpec) -> str:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan evenly over all cores, ahead of work that is heavy per row.
 
-    A few compressed files would otherwise be parsed by as many tasks. A scan with more splits than
-    there are cores is returned as it is, so large inputs are never shuffled for this.
+    A few compressed files would otherwise be parsed by as many tasks. A scan with enough splits or
+    files to occupy the cores is returned as it is, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    return scan.repartition(cores) if is_narrow else scan

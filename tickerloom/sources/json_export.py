@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.sources.files import claim_export
+
 _FORMAT = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -10,12 +12,14 @@ _FORMAT = {
 }
 
 
-def export_json(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write one object per row, with explicit nulls and times as text.
+def export_json(rows: DataFrame, folder: str, name: str) -> str:
+    """Write one object per row to `<folder>/<name>`, replacing an earlier export of that name.
 
-    `mode` is Spark's save mode, so by default an earlier export is replaced.
+    Nulls are written out and times become text. Returns the path.
     """
-    rows.write.mode(mode).options(**_FORMAT).json(folder)
+    path = claim_export(rows.sparkSession, folder, name)
+    rows.write.mode("overwrite").options(**_FORMAT).json(path)
+    return path
 
 
 def read_json_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:

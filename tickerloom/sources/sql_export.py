@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.vectors import STORED_DECIMALS
 from tickerloom.schemas import TableSpec
+from tickerloom.sources.files import claim_export
 
 ROWS_PER_STATEMENT = 200
 VECTOR_ROWS_PER_STATEMENT = 50
@@ -79,5 +80,6 @@ def export_load_statements(rows: DataFrame, spec: TableSpec, folder: str) -> tup
     statements = load_statements(rows, spec).observe(
         written, F.sum("row_count").alias("rows"), F.count("*").alias("statements")
     )
-    statements.select("statement").write.mode("overwrite").text(f"{folder}/{spec.name}")
+    path = claim_export(rows.sparkSession, folder, spec.name)
+    statements.select("statement").write.mode("overwrite").text(path)
     return written.get["rows"] or 0, written.get["statements"]

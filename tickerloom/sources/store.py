@@ -22,6 +22,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.operators.joins import keep_keys
 from tickerloom.schemas import TableSpec
 from tickerloom.sources.files import Folder
 
@@ -202,7 +203,7 @@ class Table:
         if self.spec.partitioning is None or not folders:
             return folders
         if not set(self.spec.partitioning.columns) <= set(touched.columns):
-            touched = self._scan(folders).join(touched, touched.columns, "left_semi")
+            touched = keep_keys(self._scan(folders), touched)
         # One value per month or hash bucket, however many rows are touched.
         names = {row[0] for row in touched.selectExpr(self._partition_sql()).distinct().collect()}
         return [folder for folder in folders if _partition_of(folder) in {None, *names}]

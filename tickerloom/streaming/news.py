@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.ingest import date_news, dedupe_news, ingest_news
+from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.merge import replace
 from tickerloom.operators.passages import chunk_articles, embed_chunks
 from tickerloom.plans.publish import merge_into, serving_rows
 from tickerloom.schemas import ARTICLES, CHUNKS, Rules, TableSpec, by_month, by_utc_month
+from tickerloom.scratch import materialize
 from tickerloom.settings import RefreshSettings
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.responses import article_records, usable
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import start
 
@@ -100,7 +101,7 @@ def stream_search_index(
         ids = delivered.select("id")
         revised = delivered
         if indexed.exists():
-            known = indexed.read().join(ids, "id", "left_semi")
+            known = keep_keys(indexed.read(), ids)
             winners = dedupe_news(known.unionByName(delivered))
             revised = materialize(winners.join(known, ["id", "ticker", "source_text"], "left_anti"))
         stale = revised.selectExpr("id AS article_id")

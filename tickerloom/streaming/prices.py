@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickerloom.operators.dashboard import move_alerts
 from tickerloom.operators.features import ticker_metrics
 from tickerloom.operators.ingest import dedupe_bars, ingest_bars
+from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.merge import replace
 from tickerloom.plans.daily import update_metrics
 from tickerloom.schemas import PRICE_BARS, VISITS, WATCHLIST, Rules, TableSpec, by_month
+from tickerloom.scratch import materialize
 from tickerloom.settings import RefreshSettings
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.responses import bar_records, usable
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Store, Table
 from tickerloom.streaming.runner import start
 
@@ -57,7 +58,7 @@ def merge_window(
     """
     deliveries = materialize(ingest_bars(responses, settings.as_of, settings.lookback_days))
     bars = merge_deliveries(store.table(DELIVERED_BARS.named(f"{job}_bars")), deliveries)
-    return bars, deliveries.select("ticker").distinct()
+    return bars, materialize(deliveries.select("ticker").distinct())
 
 
 def _deliveries(responses: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def stream_move_alerts(
 
     def apply(batch: DataFrame) -> None:
         bars, tickers = merge_window(store, "move_alerts", spread(batch), settings)
-        touched = bars.join(tickers, "ticker", "left_semi")
+        touched = keep_keys(bars, tickers)
         alerts = move_alerts(
-            store.table(WATCHLIST).read(),
+            keep_keys(store.table(WATCHLIST).read(), tickers.toDF("symbol")),
             store.table(VISITS).read(),
             ticker_metrics(touched),
             settings.move_threshold,

@@ -11,7 +11,7 @@ from tickerloom.plans.reporting import report_rejections
 from tickerloom.plans.together import together
 from tickerloom.plans.user_state import append_notes
 from tickerloom.schemas import WATCHLIST, TableSpec
-from tickerloom.sources.scratch import materialize
+from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 from tickerloom.streaming.runner import start
 

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.features import ticker_metrics
 from tickerloom.operators.ingest import dedupe_news, ingest_news
+from tickerloom.operators.joins import drop_keys, keep_keys
 from tickerloom.operators.merge import replace, stamped
 from tickerloom.operators.signals import news_price_signals
 from tickerloom.plans.together import together
 from tickerloom.schemas import SIGNALS
+from tickerloom.scratch import materialize
 from tickerloom.settings import RefreshSettings
 from tickerloom.sources.inputs import spread
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.store import Store
 from tickerloom.streaming.news import last_deliveries
 from tickerloom.streaming.prices import merge_window
@@ -55,8 +56,8 @@ def stream_signals(
                 lambda: _merge_headlines(store, responses),
             ],
         )
-        repriced = articles.join(tickers, "ticker", "left_semi").join(ids, "id", "left_anti")
-        affected = materialize(articles.join(ids, "id", "left_semi").unionByName(repriced))
+        repriced = drop_keys(keep_keys(articles, tickers), ids)
+        affected = materialize(keep_keys(articles, ids).unionByName(repriced))
         needed = bars.join(affected.select("ticker").distinct(), "ticker", "left_semi")
         graded = news_price_signals(affected, ticker_metrics(needed), settings.move_threshold)
         rows = stamped(graded, SIGNALS, datetime.now(UTC))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tickerloom.operators import joins
 from tickerloom.session import build_session
 from tickerloom.sources.files import Folder
 from tickerloom.sources.store import Store
@@ -54,8 +55,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(configure):
-    """Keep small data in many partitions and shuffle every join, as happens with large data."""
+def as_on_a_cluster(configure, monkeypatch):
+    """Treat small data like large data: many partitions, shuffled joins and hot keys."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 

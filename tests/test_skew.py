@@ -53,7 +53,7 @@ def test_top_n_on_both_sides_of_the_group_limit(skewed, keys, n):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = frame(spark, "key string, label int", [("hot", 1), ("hot", 2), ("3", 3), (None, 4)])
-    salted = joins.salted_join(skewed, lookup, ["key"], "id", how, rows_per_salt=50).checkpoint()
+    salted = joins.salted_join(skewed, lookup, ["key"], "id", how).checkpoint()
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
     assert largest_task(salted) < 1_500
 

@@ -8,16 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tickerloom.desk import Desk
 from tickerloom.functions.encoders import MODEL_SETTING, configured_encoder
-from tickerloom.operators import approx_search, passages, search
 from tickerloom.plans import bootstrap, daily, indexing, publish, refresh, user_state
 from tickerloom.queries.catalog import all_queries
-from tickerloom.queries.context import REPORT_MODEL, REPORT_OWNER, read_metrics, read_signals
+from tickerloom.queries.context import read_metrics, read_signals
 from tickerloom.schemas import (
     ARTICLE_PAGES,
-    ARTICLES,
     CHUNKS,
     NEWS_RESPONSES,
     PRICE_RESPONSES,
@@ -27,9 +25,11 @@ from tickerloom.schemas import (
 )
 from tickerloom.session import build_session
 from tickerloom.settings import (
+    DEFAULT_ACCOUNT,
     FALLBACK_TICKERS,
     LOOKBACK_DAYS,
     MOVE_THRESHOLD,
+    REPORT_MODEL,
     Chunking,
     RefreshSettings,
 )
@@ -135,17 +135,7 @@ def run_index(spark: SparkSession, args: Arguments) -> None:
 
 def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Search the store for a text. Its chunks must come from the configured encoder."""
-    store = _store(spark, args)
-    asked = {"query_id": F.col("id"), "query_text": F.lit(args.text), "ticker": F.lit(args.ticker)}
-    query = passages.embed_queries(spark.range(1).withColumns(asked), configured_encoder(spark))
-    if args.probes:
-        index = indexing.open_vector_index(store)
-        hits = approx_search.approx_vector_topk(index, query, args.limit, args.probes)
-    else:
-        chunks = store.table(CHUNKS).read()
-        hits = search.vector_topk(chunks, query, args.limit, carry=["chunk_text"])
-    articles = store.table(ARTICLES).read()
-    return search.enrich_hits(hits, articles, "title", "article_url").orderBy("rank")
+    return Desk(_store(spark, args)).search(args.text, args.ticker, args.limit, args.probes)
 
 
 def run_reembed(spark: SparkSession, args: Arguments) -> None:
@@ -263,7 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
     catching_up.add_argument("--through", type=date.fromisoformat, help="last run date to make")
 
     applying = command("apply-requests", run_apply_requests, "data", "store")
-    applying.add_argument("--report-owner", default=REPORT_OWNER)
+    applying.add_argument("--report-owner", default=DEFAULT_ACCOUNT)
     applying.add_argument("--report-model", default=REPORT_MODEL)
 
     with_clock(command("digest", run_digest, "store"))

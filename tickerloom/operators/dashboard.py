@@ -179,7 +179,7 @@ def _since_visit(
     view = ["ticker", "first_day"]
     visible = entries.join(watchers.select(*view).distinct(), "ticker").where(_IS_UNSEEN)
     best = top_n(visible, [*view, "section"], _largest_first(), limit).drop("rank")
-    candidates = salted_join(watchers, best, view, spread_by="email")
+    candidates = salted_join(watchers, best, view, spread_by="email", fan_out=limit)
     ranked = top_n(candidates, ["email", "section"], _largest_first(), limit)
     shown = ranked.select("email", "section", "rank", "since", *entries.drop("section").columns)
     return with_percent(shown, "daily_return")

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.scratch import materialize
 
-ROWS_PER_SALT = 100_000
+# A key with more rows than this is hot: its rows are not left to a single task.
+HOT_KEY_ROWS = 50_000
 
 # No key outside the largest 10,000 can hold more than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
+# The most tasks that one key is dealt over, and so the most copies of its lookup rows.
+MAX_SALTS = 10_000
+
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -21,13 +25,14 @@ def salted_join(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    fan_out: int = 1,
 ) -> DataFrame:
     """An inner or left equi-join in which one key may hold any share of `rows`.
 
     The rows of a hot key are dealt over several tasks by the hash of `spread_by`, and only that
-    key's lookup rows are repeated for each of them. Finding the hot keys takes one more pass over
-    the key columns, so `rows` should be a scan or a checkpoint.
+    key's lookup rows are repeated for each of them. Without hot keys this is a plain join. Finding
+    them takes a pass over the key columns, so `rows` should be a scan or a checkpoint. `fan_out`
+    is roughly how many lookup rows a row meets; a key is hot that much sooner.
 
     Adaptive execution cannot split these joins itself: it leaves a join alone whose lookup side is
     already partitioned by the key, and it weighs input bytes, not the rows that a join multiplies.
@@ -36,16 +41,21 @@ def salted_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    tasks = F.ceil(F.count("*") * fan_out / HOT_KEY_ROWS)
     hot = (
         rows.groupBy(key_hash.alias("_hot"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        .agg(F.least(tasks, F.lit(MAX_SALTS)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_hot")
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
+    if hot.num_rows == 0:
+        return rows.join(lookup, list(keys), how)
+    salts = F.broadcast(rows.sparkSession.createDataFrame(hot))
 
     def salted(side: DataFrame, salt_sql: str) -> DataFrame:
-        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        marked = side.join(salts, key_hash == F.col("_hot"), "left")
         return marked.withColumn("_salt", F.expr(salt_sql)).drop("_hot", "_salts")
 
     dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
@@ -53,6 +63,11 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows for a single task."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty()
+
+
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of `keys` in all of its columns."""
     return _filter_by(rows, keys, "left_semi")

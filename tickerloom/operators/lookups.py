@@ -27,8 +27,7 @@ DEFAULT_DEPTHS = {
     "compare": (30, 30),
 }
 
-# Each request becomes tens of rows, so a task takes fewer of them than in a one-to-one join.
-_REQUESTS_PER_SALT = 10_000
+_TYPICAL_DEPTH = 20
 
 
 def recent_metrics(requests: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -133,6 +132,4 @@ def _down_to_depth(ranked: DataFrame, asked: DataFrame, key: Sequence[str]) -> D
 
 
 def _fan_out(asked: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:
-    return salted_join(
-        asked, answers, [*key, "depth"], spread_by="request_id", rows_per_salt=_REQUESTS_PER_SALT
-    )
+    return salted_join(asked, answers, [*key, "depth"], "request_id", fan_out=_TYPICAL_DEPTH)

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import has_hot_key
 from tickerloom.scratch import materialize
 
 Columns = Sequence[Column | str]
@@ -51,9 +52,31 @@ def running(
     `aggregate` must also combine its own partial results, as `sum`, `min` and `max` do, and
     `order` should be unique within a key.
 
-    The rows are cut into ranges of equal size, so a large group spans many tasks. Each range then
-    starts with one extra row that carries the aggregate of the group's earlier ranges. Range
-    borders come from a sample; the checkpoint fixes them for both uses and for retried tasks.
+    With keys of which none is hot, this is a plain window.
+    """
+    if not keys or has_hot_key(rows, keys):
+        return _running_by_ranges(rows, keys, order, aggregate, values)
+    return rows.withColumns(dict(values)).withColumns(
+        {name: aggregate(name).over(_so_far(keys, order)) for name in values}
+    )
+
+
+def _so_far(keys: Sequence[str], order: Columns) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _running_by_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Columns,
+    aggregate: Callable[[str], Column],
+    values: Mapping[str, Column],
+) -> DataFrame:
+    """Cut the rows into ranges of equal size, so that a large group spans many tasks.
+
+    Each range starts with one extra row that carries the aggregate of the group's earlier ranges.
+    Range borders come from a sample; the checkpoint fixes them for both uses and for retried tasks.
     """
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumns(
@@ -70,8 +93,7 @@ def running(
         .dropna("all", subset=list(values))
         .withColumn("_is_row", F.lit(False))
     )
-    so_far = Window.partitionBy("_range", *keys).orderBy("_is_row", *order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _so_far(["_range", *keys], ["_is_row", *order])
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: aggregate(name).over(so_far) for name in values})

@@ -23,6 +23,9 @@ STRONG_SIMILARITY = 0.55
 RELATED_SIMILARITY = 0.40
 SNIPPET_CHARS = 420
 
+# What a hit shows of its article, so that it can be cited.
+SOURCE_COLUMNS = ("title", "article_url", "published_utc", "sentiment")
+
 
 def _vector_fault(dimension: int) -> Column:
     return (

@@ -138,12 +138,16 @@ def advance_visits(store: Store, requests: DataFrame) -> DataFrame:
     return merge_into(store.table(VISITS), visits.agg(F.max("requested_at").alias("last_seen_at")))
 
 
-def visit_digest(store: Store, metrics: DataFrame, signals: DataFrame, now: datetime) -> DataFrame:
-    """Return what every watching user has missed, and move their cursors to `now`.
+def visit_digest(
+    store: Store, metrics: DataFrame, signals: DataFrame, now: datetime, email: str | None = None
+) -> DataFrame:
+    """Return what every watching user, or just one, has missed, and move their cursors to `now`.
 
     The digest is computed in full first. If that fails, no cursor has moved.
     """
     watched, visits = store.table(WATCHLIST).read(), store.table(VISITS)
+    if email is not None:
+        watched = watched.where(F.col("email") == email)
     digest = materialize(dashboard.visit_digest(watched, visits.read(), metrics, signals))
     merge_into(visits, watched.select("email").distinct().withColumn("last_seen_at", instant(now)))
     return digest

@@ -16,8 +16,6 @@ from tickerloom.sources.store import Store
 # Fixed defaults keep a query's result the same from one day to the next.
 AS_OF = date(2025, 6, 30)
 CLOCK = datetime(2025, 7, 1, tzinfo=UTC)
-REPORT_OWNER = "desk@accounts.example"
-REPORT_MODEL = "analyst-2"
 
 
 def refresh_settings(spark: SparkSession, as_of: date = AS_OF) -> RefreshSettings:

@@ -11,14 +11,12 @@ from tickerloom.queries.context import read_metrics, read_signals, scratch_store
 from tickerloom.schemas import ARTICLES, CHUNKS, SEARCH_REQUESTS
 from tickerloom.sources.inputs import Inputs
 
-_SOURCE = ("title", "article_url", "published_utc", "sentiment")
-
 
 def search_news(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The passages nearest to each query's vector, exactly, with their source articles."""
     chunks, queries, articles = _tables(spark, data_dir)
     hits = search.vector_topk(chunks, queries, k, carry=["chunk_text"])
-    return search.enrich_hits(hits, articles, *_SOURCE)
+    return search.enrich_hits(hits, articles, *search.SOURCE_COLUMNS)
 
 
 def search_news_graded(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -42,7 +40,7 @@ def search_news_by_text(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     """Search by meaning with the model in `spark.tickerloom.model`, or by words without one."""
     chunks, queries, articles = _tables(spark, data_dir)
     hits = search.text_topk(chunks, queries, configured_encoder(spark), k, carry=["chunk_text"])
-    return search.enrich_hits(hits, articles, *_SOURCE)
+    return search.enrich_hits(hits, articles, *search.SOURCE_COLUMNS)
 
 
 def rejected_searches(spark: SparkSession, data_dir: str) -> DataFrame:

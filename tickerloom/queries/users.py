@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerloom.operators import dashboard, lookups, notes, symbols
 from tickerloom.operators.features import SPARKLINE_ROWS
 from tickerloom.plans import user_state
-from tickerloom.queries.context import (
-    CLOCK,
-    REPORT_MODEL,
-    REPORT_OWNER,
-    read_metrics,
-    read_signals,
-    scratch_store,
-)
+from tickerloom.queries.context import CLOCK, read_metrics, read_signals, scratch_store
 from tickerloom.queries.landing import parse_quotes
 from tickerloom.schemas import (
     ARTICLES,
@@ -27,6 +20,7 @@ from tickerloom.schemas import (
     TableSpec,
 )
 from tickerloom.scratch import scratch_folder
+from tickerloom.settings import DEFAULT_ACCOUNT, REPORT_MODEL
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.json_export import export_json, read_json_export
 from tickerloom.sources.store import Store
@@ -138,7 +132,7 @@ def list_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_reports(
-    spark: SparkSession, data_dir: str, owner: str = REPORT_OWNER, model_name: str = REPORT_MODEL
+    spark: SparkSession, data_dir: str, owner: str = DEFAULT_ACCOUNT, model_name: str = REPORT_MODEL
 ) -> DataFrame:
     """Normalise, number and append the agent's new reports."""
     store, requests = _store_and_requests(spark, data_dir, REPORTS)

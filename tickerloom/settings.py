@@ -1,4 +1,4 @@
-"""Settings of the refresh, with their defaults."""
+"""Settings of the jobs, with their defaults."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -9,6 +9,10 @@ LOOKBACK_DAYS = 90
 MOVE_THRESHOLD = 0.03
 FALLBACK_TICKERS = "AAPL,MSFT,NVDA"
 
+# The account of callers who are not signed in. It also owns the agent's reports.
+DEFAULT_ACCOUNT = "desk@accounts.example"
+REPORT_MODEL = "analyst-2"
+
 
 @dataclass(frozen=True)
 class Chunking:

@@ -45,7 +45,7 @@ def stream_watchlist_state(
     def apply_events(batch: DataFrame) -> None:
         table, log = store.table(WATCHLIST), store.table(WATCHLIST_EVENTS)
         arrived = materialize(watchlist.request_events(batch, read_quotes()))
-        keys = arrived.select(*key).distinct()
+        keys = materialize(arrived.select(*key).distinct())
         known = log.read_around(keys).join(keys, key, "left_semi")
         # A key's stored row enters the log when the first request names it.
         first_named = keys.join(known, key, "left_anti")

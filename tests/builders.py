@@ -4,6 +4,7 @@ import json
 from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +40,13 @@ def table(spark, spec: TableSpec, rows, **defaults) -> DataFrame:
     return frame(spark, spec.ddl, (tuple(map(row.get, spec.columns)) for row in filled))
 
 
+def data_folder(path, **tables: DataFrame) -> str:
+    """Write tables, by name, as a folder that queries can read."""
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), f"{path}/{name}.parquet")
+    return str(path)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by their leading columns, with nulls last."""
     arrow = result.select(*columns or result.columns).toArrow()

@@ -6,11 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.builders import START, at, evaluate, frame, rows_of, table
+from tests.builders import START, at, body, data_folder, evaluate, frame, responses, rows_of, table
 from tickerloom.functions import encoders
 from tickerloom.functions.encoders import HashingEncoder, embed
 from tickerloom.operators import passages
 from tickerloom.plans.indexing import reembed_chunks
+from tickerloom.queries import search as search_queries
+from tickerloom.queries.refresh import upsert_chunks
 from tickerloom.schemas import ARTICLE_PAGES, ARTICLES, CHUNKS, SEARCH_REQUESTS
 from tickerloom.settings import Chunking
 
@@ -63,16 +65,64 @@ def lookup_model(weights: np.ndarray) -> bytes:
     return field(1, 8) + field(8, field(2, 13)) + field(7, gather, field(2, b"g"), constant, *ends)
 
 
-def test_a_pretrained_model_pools_over_the_whole_text(spark, tmp_path, configure):
+@pytest.fixture
+def pretrained(tmp_path, configure):
+    """Configure a tiny model in which 'climb' means 'rise', and both differ from 'fall'."""
     tokenizers = pytest.importorskip("tokenizers")
     pytest.importorskip("onnxruntime")
-    vocabulary = tokenizers.models.WordLevel({"[PAD]": 0, "rise": 1, "fall": 2}, unk_token="[PAD]")
-    tokenizer = tokenizers.Tokenizer(vocabulary)
+    words = {"[PAD]": 0, "rise": 1, "fall": 2, "climb": 3}
+    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel(words, unk_token="[PAD]"))
     tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
     tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "model.onnx").write_bytes(lookup_model(np.eye(3, 384, dtype=np.float32)))
+    weights = np.eye(3, 384, dtype=np.float32)[[0, 1, 2, 1]]
+    (tmp_path / "model.onnx").write_bytes(lookup_model(weights))
     configure(encoders.MODEL_SETTING, str(tmp_path))
 
+
+def test_search_by_text_finds_meaning_where_lexical_search_finds_words(spark, tmp_path, pretrained):
+    texts = {"a": "fall", "b": "rise", "c": "climb fall", "d": ""}
+    stored = [{"id": key, "article_id": key, "chunk_text": text} for key, text in texts.items()]
+    asked = [{"query_id": n, "query_text": text} for n, text in enumerate([" climb", " ", None])]
+    folder = data_folder(
+        tmp_path,
+        ticker_news_chunk_embeddings=table(spark, CHUNKS, stored, ticker="A"),
+        ticker_news_documents=table(spark, ARTICLES, [{"id": "b", "title": "T"}]),
+        search_requests=table(spark, SEARCH_REQUESTS, asked),
+    )
+    by_meaning = search_queries.search_news_by_text(spark, folder)
+    assert rows_of(by_meaning, "rank", "chunk_id", "similarity", "title") == [
+        (1, "b", 1.0, "T"),
+        (2, "c", 0.707107, None),
+        (3, "a", 0.0, None),
+    ]
+    by_words = search_queries.search_news_lexical(spark, folder)
+    assert rows_of(by_words, "rank", "chunk_id") == [(1, "c"), (2, "a"), (3, "b")]
+
+
+def test_new_chunks_get_the_vector_of_their_text_and_merge_into_the_stored_ones(spark, tmp_path):
+    stories = [
+        {"id": "page", "title": "unused", "article_url": "u"},
+        {"id": "summary", "description": "fall " * 20},
+        {"id": "wordless", "description": "-" * 60},
+        {"id": "short", "title": "T"},
+    ]
+    old = [{"id": key, "embedding": [1.0] * 384} for key in ("page:0", "page:1")]
+    folder = data_folder(
+        tmp_path,
+        news_responses=responses(spark, "news", body(*stories, None), None),
+        article_pages=frame(spark, ARTICLE_PAGES.ddl, [(1, "u", START, "<p>" + "rise " * 20)] * 2),
+        ticker_news_chunk_embeddings=table(spark, CHUNKS, old, model_name="old"),
+    )
+    merged = upsert_chunks(spark, folder)
+    assert rows_of(merged, "id", "model_name", "embedding") == [
+        ("page:0", "old", hashed("rise").tolist()),
+        ("page:1", "old", [1.0] * 384),
+        ("summary:0", "word-hashing-384", hashed("fall").tolist()),
+        ("wordless:0", "word-hashing-384", [0.0] * 384),
+    ]
+
+
+def test_a_pretrained_model_pools_over_the_whole_text(spark, tmp_path, pretrained):
     encoder = encoders.configured_encoder(spark)
     texts = frame(spark, "text string", [("rise " * 300 + "fall " * 400,), ("fall",)]).coalesce(1)
     vectors = rows_of(texts.select("text", embed("text", encoder).alias("vector")))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tickerloom.queries import landing, news, passages, prices, users
+from tickerloom.queries import landing, news, passages, prices, search, users
 
 
 @pytest.fixture
@@ -32,6 +32,8 @@ def test_unused_features_and_columns_are_not_computed(plan_of):
 def test_filters_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(published_utc" in plan_of(news.news_since)
     assert "EqualTo(endpoint,news)" in plan_of(landing.latest_news)
+    scans = [line for line in plan_of(search.research_briefs).splitlines() if "FileScan" in line]
+    assert scans and all("In(ticker" in scan for scan in scans)
 
 
 def test_ranked_lists_are_cut_before_the_shuffle(plan_of):

@@ -58,13 +58,16 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert largest_task(salted) < 1_500
 
 
-def test_keys_are_broadcast_only_while_they_are_few(spark, skewed, monkeypatch, capsys):
+@pytest.mark.parametrize(
+    "count, operator", [(2, " IN "), (5, "BroadcastHashJoin"), (6, "SortMergeJoin")]
+)
+def test_the_number_of_keys_decides_the_join(spark, skewed, monkeypatch, capsys, count, operator):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 5)
-    for count, is_broadcast in ((5, True), (6, False)):
-        kept = joins.keep_keys(skewed, spark.range(count))
-        kept.explain()
-        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
-        assert kept.count() == count
+    kept = joins.keep_keys(skewed, spark.range(count))
+    kept.explain()
+    assert operator in capsys.readouterr().out
+    assert kept.count() == count == 3_000 - joins.drop_keys(skewed, spark.range(count)).count()
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):

@@ -7,7 +7,6 @@ whatever finds too few candidates in its cells is searched exactly.
 import math
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +21,6 @@ from tickerloom.scratch import materialize
 # A passage is compared with about this many others at least, when its neighbours are sought.
 _MIN_NEIGHBOUR_CANDIDATES = 128
 
-# A cell of more than this many times the mean size is checked for copies of one vector.
-_CROWDED_CELL = 8
-
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -140,14 +136,13 @@ def related_passages(
 def _thin_out_copies(members: DataFrame, cells: Cells, k: int) -> DataFrame:
     """Drop the copies of a vector that can be nobody's neighbour.
 
-    Clustering cannot split equal vectors, so a much reprinted passage would be compared with
-    itself quadratically often. Ties go to the smallest ids and only one article is ever barred,
-    so the first `k` ids of each article, and of those the first 2`k`, give the same neighbours.
+    A much reprinted passage would otherwise be compared with itself quadratically often. Ties go to
+    the smallest ids and only one article is ever barred, so the first `k` ids of each article, and
+    of those the first 2`k`, give the same neighbours.
     """
-    crowded = np.flatnonzero(cells.sizes > _CROWDED_CELL * math.sqrt(cells.sizes.sum()))
-    if not len(crowded):
+    if not cells.crowded:
         return members
-    is_crowded = F.expr(f"_cell IN ({', '.join(map(str, crowded))})")
+    is_crowded = F.col("_cell").isin(cells.crowded)
     # Two hashes make a 128-bit fingerprint, far cheaper to sort by than the vector itself.
     fingerprint = {"_high": F.xxhash64("embedding"), "_low": F.xxhash64(F.lit(1), "embedding")}
     copies = members.where(is_crowded).withColumns(fingerprint)

@@ -34,6 +34,8 @@ MAX_CELLS = 1 << 17
 # A vector is restless if another centre is nearer than its own by more than this cosine.
 RESTLESS_GAIN = 0.01
 
+_CROWDING = 8
+
 # Unit vectors are compared as multiples of 1/2048. Their products then add up without rounding in
 # single precision, so a vector's cell does not depend on the batch or the machine that computes it.
 _GRID = 2048
@@ -57,6 +59,11 @@ class Cells:
     def mean_size(self) -> float:
         return float(self.sizes.sum()) / max(self.used, 1)
 
+    @property
+    def crowded(self) -> list[int]:
+        """The cells of many times the intended size. Clustering cannot split equal vectors."""
+        return np.flatnonzero(self.sizes > _CROWDING * math.sqrt(self.sizes.sum())).tolist()
+
 
 @dataclass(frozen=True)
 class Clustering:

@@ -16,6 +16,7 @@ MAX_HOT_KEYS = 10_000
 # The most tasks that one key is dealt over, and so the most copies of its lookup rows.
 MAX_SALTS = 10_000
 
+MAX_LISTED_KEYS = 200
 MAX_BROADCAST_KEYS = 500_000
 
 
@@ -69,21 +70,25 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with a row of `keys` in all of its columns."""
-    return _filter_by(rows, keys, "left_semi")
+    """The rows that agree with a row of `keys` in all of its columns.
 
+    The keys are counted first, so they should come from a scan or a checkpoint. A handful become a
+    plain filter, which Spark pushes through windows and joins down to the files.
+    """
+    count = keys.count()
+    if count <= MAX_LISTED_KEYS and len(keys.columns) == 1:
+        return rows.where(F.col(*keys.columns).isin(keys.toArrow()[0].unique().to_pylist()))
+    return _filter_by(rows, keys, count, "left_semi")
 
-def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with no row of `keys`."""
-    return _filter_by(rows, keys, "left_anti")
 
+def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of `keys`, which are counted first."""
+    return _filter_by(rows, keys, keys.count(), "left_anti")
 
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Few keys are broadcast, and `rows` is filtered where it lies. Otherwise both are shuffled.
 
-    The keys are counted first, so they should come from a scan or a checkpoint.
-    """
-    if keys.count() <= MAX_BROADCAST_KEYS:
+def _filter_by(rows: DataFrame, keys: DataFrame, count: int, how: str) -> DataFrame:
+    """Few keys are broadcast, and `rows` is filtered where it lies. Otherwise both are shuffled."""
+    if count <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
     else:
         # Behind a checkpoint both sides are plain shuffles, whose hot keys Spark splits by itself.

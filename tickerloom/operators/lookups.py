@@ -27,6 +27,7 @@ DEFAULT_DEPTHS = {
     "compare": (30, 30),
 }
 
+# About how many rows one request becomes.
 _TYPICAL_DEPTH = 20
 
 

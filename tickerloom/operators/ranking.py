@@ -50,9 +50,7 @@ def running(
     """Add, for each of `values`, its aggregate over the key's rows up to and including this one.
 
     `aggregate` must also combine its own partial results, as `sum`, `min` and `max` do, and
-    `order` should be unique within a key.
-
-    With keys of which none is hot, this is a plain window.
+    `order` should be unique within a key. A plain window is used only if every group is small.
     """
     if not keys or has_hot_key(rows, keys):
         return _running_by_ranges(rows, keys, order, aggregate, values)

@@ -144,7 +144,6 @@ def research_briefs(
             F.array_distinct(urls_by_rank).alias("citations"),
         )
     )
-    # Spark pushes these filters below the feature windows, down to the scans.
     asked = sources.select("ticker")
     prices = period_summary(latest_rows(keep_keys(metrics, asked), days), "ticker")
     strongest = (

@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.encoders import Encoder
 from tickerloom.functions.matrices import to_matrix, to_vectors
@@ -45,12 +46,15 @@ FILES_PER_STEP = 10_000
 def build_vector_index(store: Store, chunks: DataFrame) -> VectorIndex:
     """Train cells over the chunks, and write their centres and their members.
 
-    Each file holds a narrow range of cells, so a search skips the files that it does not probe.
+    A cell's members are stored together, so a search skips the row groups that it does not probe.
+    Only a crowded cell is dealt over all writers.
     """
     clustering = train_cells(chunks)
     cells = clustering.cells
     passages = chunks.selectExpr("id AS chunk_id", "ticker", "article_id", "embedding")
-    members = assign_cells(passages, clustering).hint("rebalance", "cell")
+    piece = F.when(F.col("cell").isin(cells.crowded), F.col("chunk_id"))
+    members = assign_cells(passages, clustering).withColumn("piece", piece)
+    members = members.hint("rebalance", "cell", "piece")
     columns = [np.arange(len(cells.sizes)), cells.sizes, to_vectors(cells.centres)]
     centres = store.spark.createDataFrame(pa.table(columns, names=list(CELL_CENTRES.columns)))
     build = {"build": uuid.uuid4().hex}

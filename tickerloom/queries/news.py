@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.times import instant
 from tickerloom.operators import coverage, ingest, lookups, mentions, sentiment, signals
 from tickerloom.operators.features import with_percent
+from tickerloom.operators.joins import keep_keys
 from tickerloom.queries.context import read_metrics, read_signals
 from tickerloom.schemas import ARTICLES, USER_REQUESTS
 from tickerloom.scratch import materialize
@@ -37,7 +38,10 @@ def news_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_signals(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The headlines that coincided with the largest notable moves of the whole market."""
-    top = signals.top_signals(read_signals(spark, data_dir), limit)
+    candidates = read_signals(spark, data_dir)
+    # Ranking needs only returns, so the costly volume frames run for the winning tickers alone.
+    winners = materialize(signals.top_signals(candidates, limit).select("ticker"))
+    top = signals.top_signals(keep_keys(candidates, winners), limit)
     return with_percent(top, "daily_return").select("rank", *signals.SHOWN_COLUMNS)
 
 

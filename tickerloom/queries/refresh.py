@@ -12,6 +12,7 @@ from tickerloom.schemas import (
     ARTICLE_PAGES,
     ARTICLES,
     CHUNKS,
+    MARKET_TABLES,
     METRICS,
     NEWS_RESPONSES,
     PRICE_BARS,
@@ -82,7 +83,8 @@ def publish_refresh(
     inputs = Inputs(spark, data_dir)
     run, pages = scratch_store(inputs), inputs.read_spread(ARTICLE_PAGES)
     refresh.refresh_tables(run, *_responses(inputs), refresh_settings(spark, as_of), pages)
-    return publish.publish_refresh(_serving_store(inputs), publish.run_outputs(run), now)
+    serving = _serving_store(inputs, *MARKET_TABLES)
+    return publish.publish_refresh(serving, publish.run_outputs(run), now)
 
 
 def upsert_bars(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
@@ -138,13 +140,19 @@ def _refresh_watched(store: Store, inputs: Inputs, as_of: date) -> DataFrame:
     )
 
 
-def _serving_store(inputs: Inputs) -> Store:
-    """A store that starts as the input tables, with metrics and signals backfilled from them."""
-    seeds = {spec.name: inputs.read(spec) for spec in (PRICE_BARS, ARTICLES, CHUNKS)}
-    seeds[METRICS.name] = bootstrap.metrics_history(seeds[PRICE_BARS.name])
-    seeds[SIGNALS.name] = bootstrap.signals_history(seeds[ARTICLES.name], seeds[METRICS.name])
+def _starting_rows(inputs: Inputs, spec: TableSpec) -> DataFrame:
+    """A serving table as the folder has it. Absent metrics and signals are backfilled."""
+    if spec is METRICS and not inputs.has(spec):
+        return bootstrap.metrics_history(inputs.read(PRICE_BARS))
+    if spec is SIGNALS and not inputs.has(spec):
+        return bootstrap.signals_history(inputs.read(ARTICLES), _starting_rows(inputs, METRICS))
+    return inputs.read(spec)
+
+
+def _serving_store(inputs: Inputs, *specs: TableSpec) -> Store:
+    seeds = {spec.name: _starting_rows(inputs, spec) for spec in specs}
     return Store(inputs.spark, scratch_folder(inputs.spark), seeds=seeds)
 
 
 def _merged(inputs: Inputs, spec: TableSpec, output: DataFrame, now: datetime) -> DataFrame:
-    return publish.publish_table(_serving_store(inputs).table(spec), output, now)
+    return publish.publish_table(_serving_store(inputs, spec).table(spec), output, now)

@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Micro-batches and daily runs repeat their plans, with more classes than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

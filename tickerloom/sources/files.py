@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        location = self._new_path(path)
+        location = self._new_path(str(path))
         self._file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._file_system.makeQualified(location)
         self.uri: str = self._root.toString()

@@ -214,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser. Each subcommand sets `handler` to its function."""
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--conf", action="append", default=[], help="Spark setting as KEY=VALUE")
     parser.add_argument("--model", help="folder of a pretrained sentence encoder")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(handler=None)
@@ -285,7 +286,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    conf = dict(setting.split("=", 1) for setting in args.conf)
+    spark = SparkSession.getActiveSession() or build_session(args.master, conf)
     if args.model:
         spark.conf.set(MODEL_SETTING, args.model)
     result = args.handler(spark, args)

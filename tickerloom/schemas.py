@@ -20,7 +20,10 @@ class Rules:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A SQL expression over `columns` that names the folder in which a row is stored."""
+    """A SQL expression over `columns` that names the folder in which a row is stored.
+
+    `{buckets}` in it stands for the table's number of hash buckets.
+    """
 
     expression: str
     columns: tuple[str, ...]
@@ -37,9 +40,9 @@ def by_utc_month(column: str) -> Partitioning:
     return Partitioning(f"trunc({day}, 'month')", (column,))
 
 
-def by_hash(*columns: str, buckets: int = 16) -> Partitioning:
+def by_hash(*columns: str) -> Partitioning:
     """Evenly filled partitions, for tables whose changes have no locality in time."""
-    return Partitioning(f"pmod(xxhash64({', '.join(columns)}), {buckets})", columns)
+    return Partitioning(f"pmod(xxhash64({', '.join(columns)}), {{buckets}})", columns)
 
 
 @dataclass(frozen=True)

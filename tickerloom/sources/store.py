@@ -29,6 +29,10 @@ from tickerloom.sources.files import Folder
 Notes = Mapping[str, Any]
 Check = Callable[[DataFrame], None]
 
+# The session setting for the number of hash buckets. A table takes it when it is written whole.
+BUCKETS_SETTING = "spark.tickerloom.hashBuckets"
+DEFAULT_BUCKETS = 8
+
 # A partition that appends have split over this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 16
 
@@ -74,6 +78,7 @@ class _Commit:
     version: int = 0
     folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
+    buckets: int = DEFAULT_BUCKETS
 
 
 class Table:
@@ -111,7 +116,10 @@ class Table:
 
     def read_around(self, touched: DataFrame) -> DataFrame:
         """The partitions that can hold rows which agree with `touched` in all of its columns."""
-        return self._scan(self._folders_around(touched)) if self.exists() else self.read()
+        current = self._current()
+        if current.version == 0:
+            return self.read()
+        return self._scan(self._folders_around(current, touched))
 
     def overwrite(
         self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None
@@ -139,7 +147,7 @@ class Table:
         current = self._current()
         if current.version == 0:
             return self._write(current, change(self.read()), [], notes)
-        stale = self._folders_around(touched)
+        stale = self._folders_around(current, touched)
         kept = sorted(set(current.folders) - set(stale))
         return self._write(current, change(self._scan(stale)), kept, notes)
 
@@ -195,18 +203,20 @@ class Table:
         names = self._folder.children(write)
         return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
-    def _partition_sql(self) -> str:
-        return f"coalesce(string({self.spec.partitioning.expression}), 'none') AS {_PARTITION}"
+    def _partition_sql(self, buckets: int) -> str:
+        expression = self.spec.partitioning.expression.format(buckets=buckets)
+        return f"coalesce(string({expression}), 'none') AS {_PARTITION}"
 
-    def _folders_around(self, touched: DataFrame) -> list[str]:
-        folders = list(self._current().folders)
+    def _folders_around(self, current: _Commit, touched: DataFrame) -> list[str]:
+        folders = list(current.folders)
         if self.spec.partitioning is None or not folders:
             return folders
         if not set(self.spec.partitioning.columns) <= set(touched.columns):
             touched = keep_keys(self._scan(folders), touched)
         # One value per month or hash bucket, however many rows are touched.
-        names = {row[0] for row in touched.selectExpr(self._partition_sql()).distinct().collect()}
-        return [folder for folder in folders if _partition_of(folder) in {None, *names}]
+        partitions = touched.selectExpr(self._partition_sql(current.buckets)).distinct()
+        names = {None, *(name for (name,) in partitions.collect())}
+        return [folder for folder in folders if _partition_of(folder) in names]
 
     def _write(
         self,
@@ -219,24 +229,26 @@ class Table:
         pieces = Counter(map(_partition_of, kept))
         crowded = [f for f in kept if pieces[_partition_of(f)] >= MAX_FOLDERS_PER_PARTITION]
         rows = self._conform(rows)
-        written = self._save(rows.unionByName(self._scan(crowded)) if crowded else rows)
+        configured = int(self._store.spark.conf.get(BUCKETS_SETTING, str(base.buckets)))
+        buckets = base.buckets if kept else configured
+        written = self._save(rows.unionByName(self._scan(crowded)) if crowded else rows, buckets)
         if check:
             check(self._scan(written))
         folders = sorted({*kept, *written} - set(crowded))
-        commit = _Commit(base.version + 1, folders, {**base.notes, **(notes or {})})
+        commit = _Commit(base.version + 1, folders, {**base.notes, **(notes or {})}, buckets)
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit), indent=1))
         self._known = commit
         self.register()
         return self._scan(folders)
 
-    def _save(self, rows: DataFrame) -> list[str]:
+    def _save(self, rows: DataFrame, buckets: int) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
         path = f"{self.location}/{write}"
         if self.spec.partitioning is None:
             ordered = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
             ordered.write.parquet(path)
             return [write]
-        placed = rows.selectExpr("*", self._partition_sql())
+        placed = rows.selectExpr("*", self._partition_sql(buckets))
         if int(self._store.spark.conf.get("spark.sql.shuffle.partitions")) > MAX_DIRECT_WRITERS:
             # Gathers each partition into few files, and splits a large one over several tasks.
             placed = placed.hint("rebalance", _PARTITION)

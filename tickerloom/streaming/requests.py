@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators import watchlist
+from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.merge import replace
+from tickerloom.operators.symbols import distinct_symbols
 from tickerloom.plans.reporting import report_rejections
 from tickerloom.plans.together import together
 from tickerloom.plans.user_state import append_notes
@@ -44,9 +46,10 @@ def stream_watchlist_state(
 
     def apply_events(batch: DataFrame) -> None:
         table, log = store.table(WATCHLIST), store.table(WATCHLIST_EVENTS)
-        arrived = materialize(watchlist.request_events(batch, read_quotes()))
+        added = materialize(distinct_symbols(batch.where("request_type = 'add_symbol'")))
+        arrived = materialize(watchlist.request_events(batch, keep_keys(read_quotes(), added)))
         keys = materialize(arrived.select(*key).distinct())
-        known = log.read_around(keys).join(keys, key, "left_semi")
+        known = keep_keys(log.read_around(keys), keys)
         # A key's stored row enters the log when the first request names it.
         first_named = keys.join(known, key, "left_anti")
         stored = table.read_around(keys).join(first_named, key, "left_semi")

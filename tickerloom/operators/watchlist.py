@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.text import clean_symbol
 from tickerloom.operators.joins import drop_keys, salted_join
 from tickerloom.operators.ranking import first_per_key, running
-from tickerloom.operators.symbols import validate_symbols
+from tickerloom.operators.symbols import is_web_add, validate_symbols
 from tickerloom.schemas import WATCHLIST
 
 KEY = WATCHLIST.key
@@ -29,16 +29,15 @@ def _validated(requests: DataFrame, *request_types: str) -> DataFrame:
     return validate_symbols(requests.where(F.col("request_type").isin(*request_types)))
 
 
-def add_events(requests: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The valid adds. One from the web pages has the `price` of the last quote before it, if any.
+def _priced_events(valid: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Requests as events. An add from the web pages has the `price` of the last quote before it.
 
     This as-of join is a running maximum over each symbol's quotes and requests in time order.
     """
-    adds = _validated(requests, "add_symbol").where("accepted")
     quoted = quotes.selectExpr(
         "symbol", "fetched_at AS requested_at", "struct(fetched_at, response_id, price) AS quote"
     )
-    from_web = adds.where("surface = 'web'").select(*_EVENT).distinct()
+    from_web = valid.where(is_web_add()).select(*_EVENT).distinct()
     timeline = from_web.unionByName(quoted, allowMissingColumns=True)
     # A quote has no request id, so it sorts before the requests of the same instant.
     order = ["requested_at", "request_id", "quote.response_id"]
@@ -46,10 +45,15 @@ def add_events(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     return (
         priced.where("request_id IS NOT NULL")
         .select(*_EVENT, "newest.price")
-        .unionByName(adds.where("surface != 'web'").select(*_EVENT), allowMissingColumns=True)
+        .unionByName(valid.where(~is_web_add()).select(*_EVENT), allowMissingColumns=True)
     )
 
 
+def add_events(requests: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The valid adds, with their prices."""
+    return _priced_events(_validated(requests, "add_symbol").where("accepted"), quotes)
+
+
 def preset_events(requests: DataFrame) -> DataFrame:
     """The valid requests to add a symbol only if it is absent."""
     return _validated(requests, "preset_symbol").where("accepted").select(*_EVENT)
@@ -63,8 +67,9 @@ def removal_events(requests: DataFrame) -> DataFrame:
 
 def request_events(requests: DataFrame, quotes: DataFrame) -> DataFrame:
     """All requests that can change the watchlist, as events."""
-    unpriced = preset_events(requests).union(removal_events(requests).where("symbol IS NOT NULL"))
-    return add_events(requests, quotes).unionByName(unpriced, allowMissingColumns=True)
+    named = requests.where("symbol IS NOT NULL")
+    checked = _validated(named, "add_symbol", "preset_symbol", "remove_symbol")
+    return _priced_events(checked.where("accepted OR request_type = 'remove_symbol'"), quotes)
 
 
 def stored_events(watchlist: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
         "fetched_at",
         close.try_cast("decimal(12,2)").alias("price"),
     )
-    return quotes.distinct()
+    return quotes.dropDuplicates(["response_id"])
 
 
 def flatten_pages(responses: DataFrame) -> DataFrame:

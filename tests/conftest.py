@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The jobs are too short for the optimising JIT compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -129,6 +129,20 @@ def test_nothing_is_published_if_one_output_breaks_the_rules(spark, store, run,
     assert not any(store.table(spec).exists() for spec in MARKET_TABLES)
 
 
+def test_overlapping_runs_with_full_history_equal_one_whole_run(spark, store, tmp_path):
+    closes = [100.0, 150.0, 120.0, 90.0, 99.0, 101.0]
+    prices = responses(spark, "bars", body(*map(bar_json, range(1, 7), closes)))
+    news = responses(spark, "news", body({"id": "a", "published_utc": "2025-06-04"}))
+    run = Store(spark, str(tmp_path / "run"))
+    for as_of, lookback_days in ((4, 3), (6, 2)):
+        refresh.refresh_tables(run, prices, news, RefreshSettings(day(as_of), lookback_days))
+        outputs = publish.with_full_history(store, publish.run_outputs(run))
+        publish.publish_refresh(store, outputs, noon(as_of))
+    published = store.table(METRICS).read().drop(METRICS.stamp)
+    assert rows_of(published) == rows_of(ticker_metrics(bars(spark, AAA=closes)))
+    assert rows_of(store.table(SIGNALS).read(), "daily_return") == [(-0.25,)]
+
+
 def test_daily_runs_resume_and_corrections_reach_later_rows(spark, store, crash_before_commit):
     closes = [100.0 + number % 7 for number in range(125)]
     store = replace(store, seeds={PRICE_BARS.name: bars(spark, AAA=closes, IDLE=[1, 2])})

@@ -95,8 +95,10 @@ def run_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a run's five tables into the store."""
-    outputs = publish.run_outputs(Store(spark, args.run))
-    return publish.publish_refresh(_store(spark, args), outputs, args.clock)
+    store, outputs = _store(spark, args), publish.run_outputs(Store(spark, args.run))
+    if args.full_history:
+        outputs = publish.with_full_history(store, outputs, args.move_threshold)
+    return publish.publish_refresh(store, outputs, args.clock)
 
 
 def run_export_sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -247,7 +249,11 @@ def build_parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--bodies", action="store_true", help="index page bodies")
     _add_settings(refreshing)
 
-    with_clock(command("publish", run_publish, "run", "store"))
+    publishing = command("publish", run_publish, "run", "store")
+    publishing.add_argument("--full-history", action="store_true", help="avoid warm-up values")
+    publishing.add_argument("--move-threshold", type=float, default=MOVE_THRESHOLD)
+    with_clock(publishing)
+
     command("export-sql", run_export_sql, "run", "target")
 
     catching_up = command("catch-up", run_catch_up, "data", "store")

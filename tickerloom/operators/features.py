@@ -99,6 +99,16 @@ def with_features(bars: DataFrame, wanted: Column | None = None) -> DataFrame:
     return volume_zscore(volatility(trend(rows))).where("_wanted").drop("_wanted", "_needed")
 
 
+def changed_histories(bars: DataFrame, changed: DataFrame) -> DataFrame:
+    """All bars of the tickers in `changed`, each marked with whether it `is_affected`.
+
+    A change affects the features of its own bar and of every later bar of its ticker.
+    """
+    earliest = changed.groupBy("ticker").agg(F.min("bar_date").alias("changed_from"))
+    is_affected = "bar_date >= changed_from AS is_affected"
+    return bars.join(earliest, "ticker").selectExpr(*bars.columns, is_affected)
+
+
 def ticker_metrics(bars: DataFrame, newest: int | None = None) -> DataFrame:
     """One row of features per bar, or per bar among each ticker's `newest`.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import instant, midnight, utc_date
-from tickerloom.operators.features import ticker_metrics, with_features
+from tickerloom.operators.features import changed_histories, ticker_metrics, with_features
 from tickerloom.operators.ingest import ingest_bars
 from tickerloom.operators.merge import stamped, upsert
 from tickerloom.plans.bootstrap import metrics_history
@@ -22,16 +22,14 @@ def update_metrics(
 ) -> DataFrame:
     """Bring the metrics in line with `bars`, the whole stored history, after `changed` was merged.
 
-    A changed bar affects its own row and every later row of its ticker. Only those are replaced,
-    so the months before the earliest change are not rewritten.
+    Only affected rows are replaced, so the months before the earliest change are not rewritten.
     """
     table = store.table(METRICS)
     if not table.exists():
         return table.overwrite(stamped(ticker_metrics(bars), METRICS, now), notes)
-    earliest = changed.groupBy("ticker").agg(F.min("bar_date").alias("changed_from"))
-    histories, is_affected = bars.join(earliest, "ticker"), F.expr("bar_date >= changed_from")
-    rows = stamped(with_features(histories, is_affected), METRICS, now)
-    days = histories.where(is_affected).select("bar_date")
+    histories = changed_histories(bars, changed)
+    rows = stamped(with_features(histories, F.col("is_affected")), METRICS, now)
+    days = histories.where("is_affected").select("bar_date")
     return table.revise(days, lambda stored: upsert(stored, rows, METRICS), notes)
 
 

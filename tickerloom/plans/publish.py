@@ -5,13 +5,28 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.functions.vectors import round_vector
 from tickerloom.operators.constraints import enforce
-from tickerloom.operators.merge import stamped, upsert
+from tickerloom.operators.features import changed_histories, with_features
+from tickerloom.operators.merge import replace, stamped, upsert
+from tickerloom.operators.signals import news_price_signals
 from tickerloom.plans.reporting import summary
 from tickerloom.plans.together import together
-from tickerloom.schemas import CHUNKS, MARKET_TABLES, RUN_TABLES, TableSpec
+from tickerloom.schemas import (
+    ARTICLES,
+    CHUNKS,
+    MARKET_TABLES,
+    METRICS,
+    PRICE_BARS,
+    RUN_METRICS,
+    RUN_TABLES,
+    SIGNALS,
+    TableSpec,
+)
+from tickerloom.scratch import materialize
+from tickerloom.settings import MOVE_THRESHOLD
 from tickerloom.sources.sql_export import export_load_statements
 from tickerloom.sources.store import Notes, Store, Table
 
@@ -24,6 +39,23 @@ def run_outputs(run: Store) -> dict[str, DataFrame]:
     return {spec.name: run.table(spec).read() for spec in RUN_TABLES}
 
 
+def with_full_history(
+    serving: Store, outputs: Mapping[str, DataFrame], move_threshold: float = MOVE_THRESHOLD
+) -> dict[str, DataFrame]:
+    """The outputs, with metrics and signals computed over the stored history as well.
+
+    A refresh sees only its lookback window, so its first rows have warm-up values and its peaks
+    drift. Published as they are, they replace the better figures of earlier runs.
+    """
+    delivered = outputs[PRICE_BARS.name]
+    stored = serving.table(PRICE_BARS).read().drop(PRICE_BARS.stamp)
+    bars = replace(stored, delivered.select(*PRICE_BARS.key), delivered)
+    affected = with_features(changed_histories(bars, delivered), F.col("is_affected"))
+    metrics = materialize(affected.select(*RUN_METRICS.columns))
+    signals = materialize(news_price_signals(outputs[ARTICLES.name], metrics, move_threshold))
+    return {**outputs, METRICS.name: metrics, SIGNALS.name: signals}
+
+
 def serving_rows(output: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
     """A refresh's rows in the form of the serving table, stamped with the clock."""
     if spec.name == CHUNKS.name:

@@ -141,13 +141,17 @@ def test_a_disconnect_needs_a_majority_on_the_wrong_side(spark, metrics):
 def test_mentions_take_strings_only_and_their_own_insight(spark, metrics):
     insights = [None, {"ticker": "CCC", "sentiment": "negative"}, {"ticker": "CCC"}]
     payload = json.dumps({"tickers": ["CCC", "CCC", "AAA", 5, None, "bbb"], "insights": insights})
-    # The second payload is corrupted on purpose.
-    stored = articles(spark, ("a", 2, {"payload": payload}), ("b", 2, {"payload": payload + "x"}))
+    # The other two payloads are corrupted on purpose.
+    odd = '{"x": 1, "x": 2, "insights": "none", "tickers": ["BBB"]}'
+    payloads = {"a": payload, "b": payload + "x", "c": odd}
+    stored = articles(spark, *((key, 2, {"payload": text}) for key, text in payloads.items()))
     found = mentions.mention_signals(stored, metrics)
     assert rows_of(found, "article_id", "ticker", "is_primary", "sentiment", "signal_strength") == [
         ("a", "AAA", True, None, "material"),
         ("a", "CCC", False, "negative", "strong"),
         ("b", "AAA", True, None, "material"),
+        ("c", "AAA", True, None, "material"),
+        ("c", "BBB", False, None, "routine"),
     ]
 
 

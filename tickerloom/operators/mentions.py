@@ -1,9 +1,9 @@
 """The tickers that an article mentions besides the one it is stored under."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json_text import is_json, variant_string
+from tickerloom.functions.json_text import json_object, variant_string
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.signals import with_same_day_move
@@ -13,37 +13,39 @@ from tickerloom.settings import MOVE_THRESHOLD
 # An article that mentions more tickers than this is not simply expanded into pairs.
 LONG_LINEUP = 16
 
-_PAYLOAD_SCHEMA = (
-    "struct<tickers: array<variant>, insights: array<struct<ticker: string, sentiment: string>>>"
-)
+_INSIGHTS_SCHEMA = "array<struct<ticker: string, sentiment: string>>"
 
 
 def _with_mentions(articles: DataFrame) -> DataFrame:
     """Add `mentioned`, the distinct tickers of each article, and the `insights` of its payload."""
-    payload = F.col("payload")
-    parsed = F.try_variant_get(F.try_parse_json(payload), "$", _PAYLOAD_SCHEMA)
+    # As variants, a field or element of an unexpected type does not spoil the others.
+    parsed = json_object(F.col("payload"), "tickers: variant, insights: variant")
+    listed = F.transform(F.col("parsed.tickers").try_cast("array<variant>"), variant_string)
+    mentioned = F.array_union(F.array("ticker"), F.coalesce(F.array_compact(listed), F.array()))
+    insights = F.col("parsed.insights").try_cast(_INSIGHTS_SCHEMA)
     # A one-element generator keeps Spark from parsing the payload again for each use.
-    fields = articles.select("*", F.inline(F.array(F.when(is_json(payload), parsed))))
-    listed = F.coalesce(F.array_compact(F.transform("tickers", variant_string)), F.array())
-    mentioned = F.array_union(F.array("ticker"), listed)
-    return fields.withColumn("mentioned", mentioned).drop("tickers")
+    read = articles.withColumn("parsed", F.explode(F.array(parsed)))
+    return read.withColumns({"mentioned": mentioned, "insights": insights}).drop("parsed")
 
 
 def mention_signals(
     articles: DataFrame, metrics: DataFrame, threshold: float = MOVE_THRESHOLD
 ) -> DataFrame:
     """One signal per article and mentioned ticker, with the sentiment given for that ticker."""
-
-    def describe(ticker: Column) -> Column:
-        insight = F.get(F.filter("insights", lambda each: each["ticker"] == ticker), 0)
-        return F.struct(
-            ticker.alias("ticker"),
-            (ticker == F.col("ticker")).alias("is_primary"),
-            insight["sentiment"].alias("sentiment"),
-        )
-
-    mentions = _with_mentions(articles).select(
-        "id", "published_utc", F.inline(F.transform("mentioned", describe))
+    listed = _with_mentions(articles).selectExpr(
+        "id",
+        "published_utc",
+        "mentioned",
+        "ticker AS stored_under",
+        "insights.ticker AS subjects",
+        "insights.sentiment AS sentiments",
+    )
+    mentions = listed.withColumn("ticker", F.explode("mentioned")).selectExpr(
+        "id",
+        "published_utc",
+        "ticker",
+        "ticker = stored_under AS is_primary",
+        "get(sentiments, int(array_position(subjects, ticker)) - 1) AS sentiment",
     )
     return with_same_day_move(mentions, metrics, threshold).select(
         "article_id",

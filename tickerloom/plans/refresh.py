@@ -118,23 +118,20 @@ def refresh_tables(
     _require_bars(usable(bars))
     dated = ingest.with_summary(ingest.date_news(usable(articles)))
 
-    def price_leg() -> None:
-        metrics = refresh_metrics(store, store.table(RUN_BARS).overwrite(usable(bars)))
-        refresh_signals(store, dated, metrics, settings)
+    def price_leg() -> DataFrame:
+        return refresh_metrics(store, store.table(RUN_BARS).overwrite(usable(bars)))
+
+    def text_leg() -> DataFrame:
+        written = store.table(RUN_ARTICLES).overwrite(dated)
+        refresh_chunks(store, written, pages, settings)
+        return written
 
     def report_failures() -> None:
         table = store.table(QUARANTINE)
         log_reasons("unusable responses", table.overwrite(unusable(bars, articles)), table.location)
 
-    together(
-        store.spark,
-        [
-            price_leg,
-            lambda: refresh_chunks(store, dated, pages, settings),
-            lambda: store.table(RUN_ARTICLES).overwrite(dated),
-            report_failures,
-        ],
-    )
+    metrics, documents, _ = together(store.spark, [price_leg, text_leg, report_failures])
+    refresh_signals(store, documents, metrics, settings)
 
 
 def _article_deliveries(news: DataFrame, settings: RefreshSettings) -> DataFrame:

@@ -29,6 +29,13 @@ def test_questions_about_the_market(desk):
     assert rows_of(desk.signals("b"), "daily_return_pct") == [(-4.0,)]
     with pytest.raises(ValueError, match="no_tickers"):
         desk.compare(" , ")
+    with pytest.raises(ValueError, match="blank_text"):
+        desk.search("\t")
+
+
+def test_a_visit_counts_even_with_an_empty_watchlist(desk):
+    assert desk.visit().isEmpty()
+    assert rows_of(desk.store.table(VISITS).read(), "email") == [(desk.email,)]
 
 
 def test_a_watchlist_and_visits_of_ones_own(desk):

@@ -285,6 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand, and show or write its result."""
     args = build_parser().parse_args(argv)
     if args.handler is None:
         for name, query in all_queries().items():

@@ -65,6 +65,8 @@ class Desk:
         self, text: str, ticker: str = "", limit: int = 5, probes: int | None = None
     ) -> DataFrame:
         """The passages nearest to a text: exactly, or from that many cells of the index."""
+        if not text.strip():
+            raise ValueError("the request was rejected: blank_text")
         asked = self._row(SEARCH_REQUESTS, query_id=0, query_text=text, ticker=ticker)
         query = embed_queries(asked, configured_encoder(self.store.spark))
         if probes:

@@ -146,8 +146,10 @@ def visit_digest(
     The digest is computed in full first. If that fails, no cursor has moved.
     """
     watched, visits = store.table(WATCHLIST).read(), store.table(VISITS)
+    visitors = watched.select("email").distinct()
     if email is not None:
         watched = watched.where(F.col("email") == email)
+        visitors = store.spark.range(1).select(F.lit(email).alias("email"))
     digest = materialize(dashboard.visit_digest(watched, visits.read(), metrics, signals))
-    merge_into(visits, watched.select("email").distinct().withColumn("last_seen_at", instant(now)))
+    merge_into(visits, visitors.withColumn("last_seen_at", instant(now)))
     return digest

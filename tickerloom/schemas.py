@@ -51,7 +51,7 @@ class TableSpec:
 
     A merge changes only the `updatable` columns of a row that exists, and sets the audit time
     `stamp` on every row that it touches. Files are sorted by `sort_by`, so that lookups on those
-    columns can skip most of them.
+    columns can skip most of them. `json_columns` are strings that hold JSON.
     """
 
     name: str
@@ -315,8 +315,6 @@ MARKET_TABLES = (PRICE_BARS, METRICS, ARTICLES, SIGNALS, CHUNKS)
 USER_TABLES = (WATCHLIST, VISITS, NOTES, REPORTS)
 SERVING_TABLES = MARKET_TABLES + USER_TABLES
 
-# The five outputs of one refresh. Each run replaces them whole, and they carry no audit time.
-
 
 def _run_output(serving: TableSpec, renamed: Mapping[str, str], **extra: str) -> TableSpec:
     columns = {
@@ -328,6 +326,7 @@ def _run_output(serving: TableSpec, renamed: Mapping[str, str], **extra: str) ->
     return TableSpec(serving.name, {**columns, **extra}, Rules(key=key))
 
 
+# The five outputs of one refresh. Each run replaces them whole, and they carry no audit time.
 RUN_BARS = _run_output(PRICE_BARS, {})
 RUN_METRICS = _run_output(METRICS, {})
 RUN_ARTICLES = _run_output(ARTICLES, {}, bar_date="date", source_text="string")
@@ -335,6 +334,7 @@ RUN_SIGNALS = _run_output(SIGNALS, {})
 RUN_CHUNKS = _run_output(CHUNKS, {"id": "chunk_id"})
 RUN_TABLES = (RUN_BARS, RUN_METRICS, RUN_ARTICLES, RUN_SIGNALS, RUN_CHUNKS)
 
+# The responses and elements that a refresh could not use. A whole response has position -1.
 QUARANTINE = TableSpec(
     "quarantined_responses",
     {

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.features import ticker_metrics
-from tickerloom.operators.ingest import dedupe_news, ingest_news
+from tickerloom.operators.ingest import date_news, dedupe_news, in_lookback, ingest_news
 from tickerloom.operators.joins import drop_keys, keep_keys
 from tickerloom.operators.merge import replace, stamped
 from tickerloom.operators.signals import news_price_signals
@@ -56,7 +56,8 @@ def stream_signals(
                 lambda: _merge_headlines(store, responses),
             ],
         )
-        repriced = drop_keys(keep_keys(articles, tickers), ids)
+        in_window = date_news(articles).where(in_lookback(settings.as_of, settings.lookback_days))
+        repriced = drop_keys(keep_keys(in_window.drop("bar_date"), tickers), ids)
         affected = materialize(keep_keys(articles, ids).unionByName(repriced))
         needed = bars.join(affected.select("ticker").distinct(), "ticker", "left_semi")
         graded = news_price_signals(affected, ticker_metrics(needed), settings.move_threshold)

@@ -2,21 +2,27 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import salted_join
-from tickerloom.scratch import materialize
+from tickerloom.scratch import stage
+
+# The edges that a task holds in memory at a time.
+BLOCK_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges `low` < `high` into one edge from each node to the smallest of its component.
 
     The number of iterations grows with the logarithm of the longest chain. Each one ends in a
-    checkpoint, so a lost executor costs one step and plans do not grow.
+    written table, so a lost executor costs one step and plans do not grow.
     """
-    edges = _condense(edges.select("low", "high"))
+    # Reading the first result back packs its small files together, so the blocks fill up.
+    edges = _condense(_condense(edges.select("low", "high")))
     while not _is_settled(edges):
         edges = _condense(_small_star(_condense(_large_star(edges))))
     return edges.distinct()
@@ -48,24 +54,32 @@ def _is_settled(edges: DataFrame) -> bool:
 
 
 def _condense(edges: DataFrame) -> DataFrame:
-    """Reduce each partition to one edge per node, as a combiner does before a shuffle."""
-    return materialize(edges.mapInArrow(_spanning_stars, edges.schema))
+    """Reduce each block of edges to one edge per node, as a combiner does before a shuffle."""
+    return stage(edges.mapInArrow(_spanning_stars, edges.schema))
 
 
 def _spanning_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root_of(node):
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parent
-        return node
-
+    block, size = [], 0
     for batch in batches:
-        for ends in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
-            low, high = sorted(map(root_of, ends))
-            if low != high:
-                parents[high] = low
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch([[root_of(node) for node in nodes], nodes], schema=batch.schema)
+        block.append(batch)
+        size += batch.num_rows
+        if size >= BLOCK_EDGES:
+            yield _stars(pa.concat_batches(block))
+            block, size = [], 0
+    if size:
+        yield _stars(pa.concat_batches(block))
+
+
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Hook each root to its smallest neighbouring root and flatten the trees, until none is left."""
+    ends = pa.concat_arrays(edges.columns)
+    nodes = ends.unique().sort()
+    pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        pairs = roots[pairs]
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(roots[leaves]), nodes.take(leaves)], schema=edges.schema)

@@ -49,11 +49,13 @@ def salted_join(
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), "_hot")
         .limit(MAX_HOT_KEYS)
-        .toArrow()
+        .agg(F.to_json(F.collect_list(F.struct("_hot", "_salts"))))
+        .first()[0]
     )
-    if hot.num_rows == 0:
+    if hot == "[]":
         return rows.join(lookup, list(keys), how)
-    salts = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    listed = F.from_json(F.lit(hot), "array<struct<_hot: bigint, _salts: bigint>>")
+    salts = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
 
     def salted(side: DataFrame, salt_sql: str) -> DataFrame:
         marked = side.join(salts, key_hash == F.col("_hot"), "left")

@@ -31,3 +31,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a reliable checkpoint."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Write the rows to shared storage as Parquet, and return a scan of them.
+
+    Unlike a checkpoint, this computes them only once, and readers can skip columns.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

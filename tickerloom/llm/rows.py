@@ -25,18 +25,17 @@ def keyed(docs: DataFrame, **columns: Column) -> DataFrame:
 def carry(docs: DataFrame, **columns: Column) -> DataFrame:
     """Like `keyed`, but the input's columns travel along, under names that cannot clash."""
     columns = key_columns() | columns
-    named = (value.alias(name) for name, value in columns.items())
+    named = (value.alias(f"_{name}") for name, value in columns.items())
     return docs.select("*", *named).toDF(*_carried_names(docs), *columns)
 
 
 def restore(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     """The columns that `carry` took from `docs`, then the results, which replace their namesakes."""
-    kept = [
-        F.col(carried).alias(name)
-        for carried, name in zip(_carried_names(docs), docs.columns)
-        if name.lower() not in results
-    ]
-    return rows.select(*kept, *(value.alias(name) for name, value in results.items()))
+    names = zip(_carried_names(docs), docs.columns)
+    kept = {carried: name for carried, name in names if name.lower() not in results}
+    # Renamed in a second step: inside a lambda, an alias would hide the work column of its name.
+    computed = rows.select(*kept, *(value.alias(f"_{name}") for name, value in results.items()))
+    return computed.toDF(*kept.values(), *results)
 
 
 def _carried_names(docs: DataFrame) -> list[str]:

@@ -90,7 +90,7 @@ def _layout(selector: int) -> tuple[np.ndarray, np.ndarray]:
 def _fullest_selectors(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each value, the selector that fits the most values from it on without leaving its block."""
     # Of the `covered` values after each one: the widest, where a block's first counts as too wide.
-    widths = np.frexp(values.astype(np.float32))[1].astype(np.uint8)
+    widths = np.frexp(values)[1].astype(np.uint8)
     following = np.append(widths, np.zeros(2 * COUNTS[0], np.uint8))
     following[bounds] = 255
     following, covered = following[1:], 1

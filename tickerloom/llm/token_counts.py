@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickerloom.llm.batches import expand_runs, offsets_of, per_worker, pieces
+from tickerloom.functions.workers import per_worker
+from tickerloom.llm.batches import expand_runs, offsets_of, pieces
 from tickerloom.llm.words import text_or_empty
 
 PIECE_BYTES = 2 * 2**20

@@ -20,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.llm.batches import offsets_of, per_worker, pieces
+from tickerloom.functions.workers import per_worker
+from tickerloom.llm.batches import offsets_of, pieces
 from tickerloom.llm.simple8b import PackedIds, decode, encode
 from tickerloom.llm.vocabularies import TextEncoder
 from tickerloom.llm.words import text_or_empty

@@ -11,7 +11,7 @@ import pytest
 
 from tests.builders import evaluate
 from tickerloom.functions.html_text import main_text
-from tickerloom.functions.json_text import is_json, json_items, json_string
+from tickerloom.functions.json_text import is_json, json_items, json_string, json_strings
 from tickerloom.functions.matrices import best_columns
 from tickerloom.functions.rounding import percent, round_decimal
 from tickerloom.functions.text import clean_symbol, symbol_list, text_windows
@@ -116,6 +116,8 @@ def test_json_items_keep_their_type(spark):
     cases = {
         '{"items":[{"a":1},"x",null,2,[]]}': ['{"a":1}', '"x"', "null", "2", "[]"],
         '{"items":[{"a":1,"a":2}]}': ['{"a":1,"a":2}'],
+        '{"items":[{"a":1,"a":2},"x",null]}': ['{"a":1,"a":2}', '"x"', "null"],
+        r'{"items":[{"a":1,"a":2},"_\"\\","1",1]}': ['{"a":1,"a":2}', r'"_\"\\"', '"1"', "1"],
         '{"items":"[1]"}': None,
         '{"items":[1]} tail': None,
         "[]": None,
@@ -123,6 +125,16 @@ def test_json_items_keep_their_type(spark):
     check(spark, lambda text: json_items(text, "items"), cases)
 
 
+def test_json_strings_survive_a_neighbour_that_repeats_a_key(spark):
+    cases = {
+        '["u",{"a":1},2,null]': ["u", None, None, None],
+        '["u",{"a":1,"a":2},"{}",2]': ["u", None, "{}", None],
+        '["u"],"items":["v"]': None,
+        '"u"': None,
+    }
+    check(spark, json_strings, cases)
+
+
 def test_main_text_of_pages(spark):
     cases = {
         "<body>out<ARTICLE class=x>one<p>two</Article><article>next</article></body>": "one two",

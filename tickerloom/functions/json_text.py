@@ -56,11 +56,6 @@ def json_string(text: Column) -> Column:
     return F.when(text.rlike(r'^\s*"'), F.get(_any_value_and_seal(text), 0))
 
 
-def json_array(text: Column) -> Column:
-    """The elements of a JSON array as variants; null if the text is anything else."""
-    return F.when(is_json(text), F.try_variant_get(F.try_parse_json(text), "$", "array<variant>"))
-
-
 def json_object(text: Column, fields: str) -> Column:
     """The declared `fields` of a JSON object as a struct.
 
@@ -75,8 +70,42 @@ def json_items(text: Column, field: str) -> Column:
     """The elements of an array in a JSON object, each as JSON text; null without such an array."""
     variants = json_object(text, f"{field}: array<variant>")[field]
     exact = F.transform(variants, lambda item: F.coalesce(F.to_json(item), F.lit("null")))
-    # Variants refuse an object that repeats a key, although it is valid JSON.
-    return F.coalesce(exact, json_object(text, f"{field}: array<string>")[field])
+
+    def as_json(value: Column, is_string: Column) -> Column:
+        quoted = F.to_json(value.cast("variant"))
+        return F.coalesce(F.when(is_string, quoted), value, F.lit("null"))
+
+    return F.coalesce(exact, _without_variants(text, field, as_json))
+
+
+def json_strings(text: Column, field: str | None = None) -> Column:
+    """The strings of a JSON array, with null for each other element; null without such an array.
+
+    The array is the whole text, or else that `field` of an object.
+    """
+    if field is None:
+        wrapped = F.concat(F.lit('{"items":'), text, F.lit("}"))
+        return F.when(is_json(text), json_strings(wrapped, "items"))
+    exact = F.transform(
+        json_object(text, f"{field}: array<variant>")[field],
+        lambda item: F.when(F.schema_of_variant(item) == "STRING", item.cast("string")),
+    )
+    fallback = _without_variants(text, field, lambda value, is_string: F.when(is_string, value))
+    return F.coalesce(exact, fallback)
+
+
+def _without_variants(
+    text: Column, field: str, combine: Callable[[Column, Column], Column]
+) -> Column:
+    """Combine each element of an array, read as text, with whether it was a string.
+
+    Variants refuse an object that repeats a key, although it is valid JSON. Read as text, a string
+    loses its quotes, so a second reading with a mark in every string tells which ones were.
+    """
+    marked = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', '"_$1"')
+    marks = json_object(marked, f"_{field}: array<string>")[f"_{field}"]
+    values = json_object(text, f"{field}: array<string>")[field]
+    return F.zip_with(values, marks, lambda value, mark: combine(value, mark.startswith("_")))
 
 
 def json_records(text: Column, field: str) -> Column:
@@ -88,8 +117,3 @@ def json_records(text: Column, field: str) -> Column:
     may_quote_an_object = text.contains('"{')
     plain = json_object(text, f"{field}: array<string>")[field]
     return F.when(may_quote_an_object, json_items(text, field)).otherwise(plain)
-
-
-def variant_string(value: Column) -> Column:
-    """The content of a variant that holds a string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -71,7 +71,7 @@ def _spanning_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """Hook each root to its smallest neighbouring root and flatten the trees, until none is left."""
+    """Hook each root to its smallest neighbouring root and flatten the trees, while any meet."""
     ends = pa.concat_arrays(edges.columns)
     nodes = ends.unique().sort()
     pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)

@@ -1,9 +1,9 @@
 """The tickers that an article mentions besides the one it is stored under."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json_text import json_object, variant_string
+from tickerloom.functions.json_text import json_records, json_strings
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.signals import with_same_day_move
@@ -13,19 +13,21 @@ from tickerloom.settings import MOVE_THRESHOLD
 # An article that mentions more tickers than this is not simply expanded into pairs.
 LONG_LINEUP = 16
 
-_INSIGHTS_SCHEMA = "array<struct<ticker: string, sentiment: string>>"
-
 
 def _with_mentions(articles: DataFrame) -> DataFrame:
     """Add `mentioned`, the distinct tickers of each article, and the `insights` of its payload."""
-    # As variants, a field or element of an unexpected type does not spoil the others.
-    parsed = json_object(F.col("payload"), "tickers: variant, insights: variant")
-    listed = F.transform(F.col("parsed.tickers").try_cast("array<variant>"), variant_string)
-    mentioned = F.array_union(F.array("ticker"), F.coalesce(F.array_compact(listed), F.array()))
-    insights = F.col("parsed.insights").try_cast(_INSIGHTS_SCHEMA)
-    # A one-element generator keeps Spark from parsing the payload again for each use.
-    read = articles.withColumn("parsed", F.explode(F.array(parsed)))
-    return read.withColumns({"mentioned": mentioned, "insights": insights}).drop("parsed")
+
+    def insight(raw: Column) -> Column:
+        return F.when(raw.startswith("{"), F.from_json(raw, "ticker string, sentiment string"))
+
+    # Read apart, so that a field or element of an unexpected form does not spoil the others.
+    listed = F.array_except(json_strings(F.col("payload"), "tickers"), F.lit([None]))
+    return articles.withColumns(
+        {
+            "mentioned": F.array_union(F.array("ticker"), F.coalesce(listed, F.array())),
+            "insights": F.transform(json_records(F.col("payload"), "insights"), insight),
+        }
+    )
 
 
 def mention_signals(
@@ -63,30 +65,61 @@ def peer_groups(articles: DataFrame, min_articles: int = 2) -> DataFrame:
 
     Two tickers are linked if at least `min_articles` articles mention both. A group is named after
     its smallest ticker, and `links` counts a ticker's direct partners.
+
+    Tickers that always appear together are *twins* and have the same partners. Only the first of
+    them forms pairs, so a list of thousands that articles keep repeating counts as one ticker.
     """
-    lineups = materialize(
+    # Named in the step before `explode`, beside which it would be hashed once per ticker.
+    lineups = (
         _with_mentions(articles)
         .groupBy(F.sort_array("mentioned").alias("tickers"))
-        .agg(F.count("*").alias("articles"))
+        .agg(F.count("*").alias("articles"), F.md5(F.to_json("tickers")).alias("lineup"))
+    )
+    mentions = materialize(lineups.selectExpr("lineup", "articles", "explode(tickers) AS ticker"))
+    tickers = materialize(_with_twins(mentions, min_articles))
+    firsts = tickers.where(F.expr("ticker = first") & (F.col("articles") >= min_articles))
+    shortened = (
+        salted_join(mentions, firsts.select("ticker"), ["ticker"], spread_by="lineup")
+        .groupBy("lineup", "articles")
+        .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
+        .groupBy("tickers")
+        .agg(F.sum("articles").alias("articles"))
     )
-    links = materialize(_links(lineups, min_articles))
-    degrees = links.groupBy(F.col("low").alias("ticker")).count()
-    degrees = degrees.unionByName(links.groupBy(F.col("high").alias("ticker")).count())
-    tickers = (
-        lineups.select(F.explode("tickers").alias("ticker"), F.lit(0).alias("count"))
-        .unionByName(degrees)
-        .groupBy("ticker")
-        .agg(F.sum("count").alias("links"))
+    links = materialize(_links(materialize(shortened), min_articles))
+
+    ends = links.selectExpr("stack(2, low, high, high, low) AS (first, ticker)")
+    partners = (
+        salted_join(ends, firsts.select("ticker", "twins"), ["ticker"], spread_by="first")
+        .groupBy("first")
+        .agg(F.sum("twins").alias("partners"))
+        .join(connected_components(links).toDF("root", "first"), "first", "left")
     )
-    roots = connected_components(links).selectExpr("high AS ticker", "low AS root")
     members = materialize(
-        tickers.join(roots, "ticker", "left").withColumn("group_id", F.coalesce("root", "ticker"))
+        salted_join(tickers, partners, ["first"], spread_by="ticker", how="left").selectExpr(
+            "ticker",
+            "coalesce(root, first) AS group_id",
+            "twins - 1 + coalesce(partners, 0) AS links",
+        )
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     grouped = salted_join(members, sizes, ["group_id"], spread_by="ticker")
     return grouped.select("ticker", "group_id", "group_size", "links")
 
 
+def _with_twins(mentions: DataFrame, min_articles: int) -> DataFrame:
+    """Each ticker with its `articles`, and the `first` and number of `twins`, itself included."""
+    # A 128-bit fingerprint of the ticker's lineups. One too rare for any link has no twins.
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "lineup")) for half in range(2)]
+    articles = F.sum("articles")
+    company = F.struct(*halves, F.when(articles < min_articles, F.col("ticker")))
+    tickers = materialize(
+        mentions.groupBy("ticker").agg(company.alias("company"), articles.alias("articles"))
+    )
+    twins = tickers.groupBy("company").agg(F.min("ticker"), F.count("*"))
+    twins = twins.toDF("company", "first", "twins")
+    return salted_join(tickers, twins, ["company"], spread_by="ticker").drop("company")
+
+
 def _links(lineups: DataFrame, min_articles: int) -> DataFrame:
     """The linked pairs, as `low` < `high`. A lineup is a set of tickers with its article count.
 

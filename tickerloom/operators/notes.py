@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.json_text import is_json, json_array, json_string, keep_if, variant_string
+from tickerloom.functions.json_text import is_json, json_string, json_strings, keep_if
 from tickerloom.functions.text import clean_symbol, null_to_empty, strip
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.ranking import first_per_key, number_rows, top_n
@@ -74,6 +74,27 @@ def assign_ids(drafts: DataFrame, id_column: str, last_id: int) -> DataFrame:
     return numbered.withColumn(id_column, F.col(id_column) + last_id)
 
 
+def deleted_notes(notes: DataFrame, requests: DataFrame, retractions: DataFrame) -> DataFrame:
+    """The `note_id`s that their owners deleted or retracted while the note existed.
+
+    A note has the `request_id` that saved it, and one without has always existed. A retraction
+    follows all requests of its instant. Only the last call for a note matters.
+    """
+    deletions = (
+        requests.where("request_type = 'delete_note'")
+        .groupBy("email", "note_id")
+        .agg(F.expr("max(struct(requested_at AS created_at, request_id)) AS last_call"))
+    )
+    retracted = retractions.groupBy("email", F.col("saved_request_id").alias("request_id")).agg(
+        F.max("requested_at").alias("last_call")
+    )
+    by_id = notes.join(deletions, ["email", "note_id"]).where(
+        "request_id IS NULL OR last_call > struct(created_at, request_id)"
+    )
+    by_request = notes.join(retracted, ["email", "request_id"]).where("last_call >= created_at")
+    return by_id.select("note_id").union(by_request.select("note_id"))
+
+
 def list_reports(reports: DataFrame, limit: int = 25) -> DataFrame:
     """Every user's newest reports, ranked, with doubly encoded citations decoded."""
     newest = top_n(reports, ["email"], [F.desc("created_at"), "report_id"], limit)
@@ -82,7 +103,7 @@ def list_reports(reports: DataFrame, limit: int = 25) -> DataFrame:
 
 def citation_sources(reports: DataFrame, articles: DataFrame) -> DataFrame:
     """Each cited string with the stored article at that URL; nulls mark an unknown source."""
-    elements = F.transform(json_array(F.col("decoded")), variant_string)
+    elements = json_strings(F.col("decoded"))
     cited = materialize(
         reports.withColumn("decoded", decode_citations(F.col("citations")))
         .select("report_id", "ticker", F.posexplode(elements).alias("position", "citation"))

@@ -132,11 +132,18 @@ def test_a_pretrained_model_pools_over_the_whole_text(spark, tmp_path, pretraine
 
 def test_other_model_folders_go_to_sentence_transformers(spark, tmp_path, configure, monkeypatch):
     # A made-up stand-in for the optional package.
-    model = SimpleNamespace(encode=lambda texts, batch_size: np.ones((len(texts), 384)))
+    def encode(texts, batch_size):
+        seen = [text.split()[:8] for text in texts]
+        return np.array([[words.count(w) / len(words) for w in ("rise", "fall")] for words in seen])
+
+    tokenizer = SimpleNamespace(tokenize=str.split, num_special_tokens_to_add=lambda: 2)
+    model = SimpleNamespace(encode=encode, tokenizer=tokenizer, max_seq_length=10)
     package = SimpleNamespace(SentenceTransformer=lambda folder, local_files_only: model)
     monkeypatch.setitem(sys.modules, "sentence_transformers", package)
     configure(encoders.MODEL_SETTING, str(tmp_path))
-    assert encoders.configured_encoder(spark).load()(pa.array(["a", "b"])).shape == (2, 384)
+    texts = pa.array(["rise " * 30 + "fall " * 40, "fall"])
+    pooled = encoders.configured_encoder(spark).load()(texts)
+    np.testing.assert_allclose(pooled, [[30, 40], [0, 1]])
 
 
 def test_queries_are_stripped_and_embedded_at_stored_precision(spark):

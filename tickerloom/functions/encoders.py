@@ -126,7 +126,11 @@ class OnnxEncoder:
 
 @dataclass(frozen=True)
 class SentenceTransformerEncoder:
-    """A model saved by the optional `sentence-transformers` package, readable on every executor."""
+    """A model saved by the optional `sentence-transformers` package, readable on every executor.
+
+    The package cuts a text off at the model's token limit. So a longer one is halved until its
+    parts fit, and their vectors are pooled by their numbers of tokens.
+    """
 
     folder: str
     dimension: int = EMBEDDING_DIMENSION
@@ -140,7 +144,25 @@ class SentenceTransformerEncoder:
         from sentence_transformers import SentenceTransformer
 
         model = SentenceTransformer(self.folder, local_files_only=True)
-        return lambda texts: model.encode(texts.to_pylist(), batch_size=self.batch_size)
+        room = model.max_seq_length - model.tokenizer.num_special_tokens_to_add()
+
+        def parts(text: str) -> list[tuple[str, int]]:
+            tokens = len(model.tokenizer.tokenize(text))
+            if tokens <= room or len(text) == 1:
+                return [(text, max(tokens, 1))]
+            space = text.rfind(" ", 1, len(text) // 2 + 1)
+            cut = space if space > len(text) // 4 else len(text) // 2
+            return parts(text[:cut]) + parts(text[cut:])
+
+        def encode(texts: pa.Array) -> np.ndarray:
+            listed = [(n, *part) for n, text in enumerate(texts) for part in parts(text.as_py())]
+            owners, windows, weights = zip(*listed)
+            vectors = model.encode(list(windows), batch_size=self.batch_size)
+            pooled = np.zeros((len(texts), vectors.shape[1]))
+            np.add.at(pooled, list(owners), vectors * np.array(weights)[:, None])
+            return pooled
+
+        return encode
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:

@@ -7,6 +7,7 @@ unclosed element runs to the end of the page, so broken pages take linear time t
 import html
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,7 +60,9 @@ def _first_element(name: str) -> str:
 
 
 def _decode_entities(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], texts.type)
+    has_entity = pc.match_substring(texts, "&").fill_null(False)
+    decoded = [html.unescape(text) for text in texts.filter(has_entity).to_pylist()]
+    return pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
 
 
 def main_text(page: Column | str) -> Column:

@@ -10,7 +10,7 @@ T = TypeVar("T")
 
 
 def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast an object with its class. Each Python worker loads it once, for all of its tasks."""
+    """Broadcast an object with its class. Each Python worker loads it once for all its tasks."""
     shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
     def get() -> T:

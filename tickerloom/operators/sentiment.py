@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,11 @@ from tickerloom.functions.text import null_to_empty
 
 LABELS = ("negative", "neutral", "positive")
 
-# Bounds the model that is sent to every task, however large the corpus is.
-MAX_VOCABULARY = 1 << 18
+# Every term counts towards one of this many features, so the model's size is fixed.
+HASHED_FEATURES = 1 << 18
+
+# Small, since the many features that no term uses would otherwise outweigh a small corpus.
+SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,7 @@ def _with_terms(articles: DataFrame) -> DataFrame:
         return F.array_distinct(found)
 
     title_words = F.transform(words("title"), lambda word: F.concat(F.lit("title:"), word))
-    # A term that every article has keeps the vocabulary from being empty.
-    return articles.withColumn("terms", F.concat(title_words, words("description"), F.lit([":"])))
+    return articles.withColumn("terms", F.concat(title_words, words("description")))
 
 
 def train_sentiment(articles: DataFrame) -> PipelineModel | None:
@@ -58,8 +60,8 @@ def train_sentiment(articles: DataFrame) -> PipelineModel | None:
             stringOrderType="alphabetAsc",
             handleInvalid="skip",
         ),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_VOCABULARY),
-        NaiveBayes(),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
+        NaiveBayes(smoothing=SMOOTHING),
     ]
     return Pipeline(stages=stages).fit(_with_terms(labelled))
 

@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Write the rows to shared storage as Parquet, and return a scan of them.
 
-    Unlike a checkpoint, this computes them only once, and readers can skip columns.
+    Unlike a checkpoint, this tells Spark their true size, and readers can skip columns.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)

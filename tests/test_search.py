@@ -3,12 +3,19 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import rows_of, table
-from tickerloom.operators import approx_search, nearest, search
-from tickerloom.operators.cells import train_cells
+from tickerloom.desk import Desk
+from tickerloom.functions.encoders import HashingEncoder
+from tickerloom.functions.matrices import unit_rows
+from tickerloom.operators import approx_search, cells, nearest, search
+from tickerloom.operators.cells import assign_cells, train_cells
+from tickerloom.operators.passages import with_stored_embedding
+from tickerloom.plans import indexing
 from tickerloom.plans.indexing import CELL_CENTRES, build_vector_index, open_vector_index
+from tickerloom.plans.publish import publish_rows
 from tickerloom.schemas import ARTICLES, CHUNKS, EMBEDDING_DIMENSION, SEARCH_REQUESTS
 from tickerloom.sources.store import Store
 
@@ -229,3 +236,98 @@ def test_a_half_written_index_is_not_opened(spark, store, crash_before_commit):
         build_vector_index(store, passages)
     with pytest.raises(FileNotFoundError):
         open_vector_index(store)
+
+
+def passages_of(spark, vectors):
+    rows = [{"id": f"{n:05d}", "article_id": str(n), "embedding": v} for n, v in enumerate(vectors)]
+    return table(spark, CHUNKS, rows).checkpoint()
+
+
+def hard_corpus(kind):
+    generator = np.random.default_rng(3)
+    noise = generator.normal(size=(400, EMBEDDING_DIMENSION))
+    if kind == "rescaled copies":
+        return np.vstack([noise[:80], generator.uniform(0.1, 9, size=(320, 1)) * noise[80]])
+    templates = generator.normal(size=(3, EMBEDDING_DIMENSION))[np.arange(400) % 3]
+    return {"near copies": templates + 0.01 * noise, "no structure": noise}[kind]
+
+
+@pytest.mark.parametrize(
+    "kind, seed_grid", [("rescaled copies", 2**-11), ("near copies", 1.0), ("no structure", 2**-11)]
+)
+def test_half_the_cells_are_used_and_settled_from_poor_starts(spark, monkeypatch, kind, seed_grid):
+    monkeypatch.setattr(cells, "_FIRST_BREADTH", 1)
+    monkeypatch.setattr(cells, "_SEED_GRID", seed_grid)
+    passages, units = passages_of(spark, hard_corpus(kind)), unit_rows(hard_corpus(kind))
+    placed = rows_of(assign_cells(passages, train_cells(passages)), "id", "cell", "similarity")
+    _, numbers, similarity = map(np.array, zip(*placed))
+    centres = unit_rows(np.stack([units[numbers == cell].mean(axis=0) for cell in set(numbers)]))
+    assert 10 <= len(centres) and numbers.max() < 20
+    assert np.mean((units @ centres.T).max(axis=1) > similarity + 0.01) <= 0.1
+
+
+def test_cells_that_do_not_settle_are_refused(chunks):
+    with pytest.raises(cells.UnsettledError):
+        train_cells(chunks, max_restless=-1, max_passes=2)
+
+
+def test_related_passages_raise_their_effort_on_many_small_subjects(spark):
+    generator = np.random.default_rng(5)
+    vectors = np.repeat(generator.normal(size=(1_000, EMBEDDING_DIMENSION)), 4, axis=0)
+    vectors += generator.normal(size=vectors.shape)
+    passages, units = passages_of(spark, vectors), unit_rows(vectors)
+    related = approx_search.related_passages(passages, train_cells(passages).cells)
+    exact = np.sort(units @ units.T, axis=1)[:, -4:-1].mean()
+    assert related.selectExpr("avg(similarity)").first()[0] >= exact - 0.03
+
+
+def test_a_filtered_query_scores_only_its_tickers_chunks():
+    probes = pa.table({"only_ticker": ["B", None, "UNKNOWN", "B"]})
+    contests = nearest._contests(probes, pa.table({"ticker": ["A", "B", "A"]}))
+    assert [(list(a), list(b)) for a, b in contests] == [([1], [0, 1, 2]), ([0, 3], [1])]
+
+
+def test_a_task_emits_k_rows_per_query_however_many_batches_it_reads(
+    chunks, queries, corpus, questions, configure, monkeypatch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    emitted, rank = [], nearest._ranked
+    monkeypatch.setattr(nearest, "_ranked", lambda hits, k: emitted.append(hits) or rank(hits, k))
+    expected = exact_hits(corpus, questions)
+    assert_hits(search.vector_topk(chunks.coalesce(1), queries), expected)
+    assert emitted[0].count() == len(expected)
+
+
+def test_the_index_follows_the_published_chunks(spark, store, caplog):
+    def embedded(**texts):
+        rows = [{"id": f"{key}:0", "article_id": key, "chunk_text": t} for key, t in texts.items()]
+        plain = table(spark, CHUNKS, rows, ticker="A")
+        return with_stored_embedding(plain, "chunk_text", HashingEncoder()).checkpoint()
+
+    def entries():
+        return rows_of(open_vector_index(store).members, "chunk_id", "chunk_text", "is_new")
+
+    stored = store.table(CHUNKS)
+    built = build_vector_index(store, stored.overwrite(embedded(a="rates rise", b="oil falls")))
+    for _ in range(2):
+        publish_rows(store, CHUNKS, embedded(a="rates rise", b="oil rallies", c="chips are short"))
+        assert entries() == [
+            ("a:0", "rates rise", False),
+            ("b:0", "oil rallies", True),
+            ("c:0", "chips are short", True),
+        ]
+    assert np.array_equal(open_vector_index(store).cells.centres, built.cells.centres)
+    assert Desk(store).search("short chips", probes=1).first().chunk_text == "chips are short"
+
+    assert "lags" not in caplog.text
+    stored.overwrite(embedded(a="rates rise", b="?!"))
+    assert len(entries()) == 3 and "lags 1 writes" in caplog.text
+    indexing.update_vector_index(store)
+    assert entries() == [("a:0", "rates rise", False)]
+
+
+def test_chunks_of_another_encoder_are_not_searched(spark, store):
+    foreign = [{"id": "a:0", "embedding": padded(1), "model_name": "other-model"}]
+    store.table(CHUNKS).overwrite(table(spark, CHUNKS, foreign))
+    with pytest.raises(ValueError, match="other-model"):
+        Desk(store).search("rates")

@@ -12,7 +12,6 @@ from tickerloom.functions.text import clean_symbol
 from tickerloom.operators import dashboard, lookups, notes, search, watchlist
 from tickerloom.operators.approx_search import approx_vector_topk
 from tickerloom.operators.joins import keep_keys
-from tickerloom.operators.passages import embed_queries
 from tickerloom.plans import user_state
 from tickerloom.plans.indexing import open_vector_index
 from tickerloom.schemas import (
@@ -64,15 +63,20 @@ class Desk:
     def search(
         self, text: str, ticker: str = "", limit: int = 5, probes: int | None = None
     ) -> DataFrame:
-        """The passages nearest to a text: exactly, or from that many cells of the index."""
+        """The passages nearest to a text: exactly, or from that many cells of the index.
+
+        Refuses to search chunks that do not come from the configured encoder.
+        """
         if not text.strip():
             raise ValueError("the request was rejected: blank_text")
         asked = self._row(SEARCH_REQUESTS, query_id=0, query_text=text, ticker=ticker)
-        query = embed_queries(asked, configured_encoder(self.store.spark))
-        if probes:
-            hits = approx_vector_topk(open_vector_index(self.store), query, limit, probes)
+        index = open_vector_index(self.store) if probes else None
+        chunks = index.members if index else self._read(CHUNKS)
+        query = search.embed_questions(asked, chunks, configured_encoder(self.store.spark))
+        if index:
+            hits = approx_vector_topk(index, query, limit, probes, carry=["chunk_text"])
         else:
-            hits = search.vector_topk(self._read(CHUNKS), query, limit, carry=["chunk_text"])
+            hits = search.vector_topk(chunks, query, limit, carry=["chunk_text"])
         return _in_order(search.enrich_hits(hits, self._read(ARTICLES), *search.SOURCE_COLUMNS))
 
     def watchlist(self) -> DataFrame:

@@ -1,30 +1,35 @@
 """Approximate search through cells, after the inverted file of Jégou et al. (2011).
 
 Only the choice of candidates is approximate: every reported similarity is a true cosine, and
-whatever finds too few candidates in its cells is searched exactly.
+nothing gets fewer hits than an exact search would give it.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.matrices import row_blocks
 from tickerloom.functions.vectors import has_direction
-from tickerloom.operators.cells import Cells, with_nearest_cells
+from tickerloom.operators.cells import Cells, cell_ranker, with_nearest_cells
+from tickerloom.operators.joins import salted_join
 from tickerloom.operators.nearest import nearest, nearest_within_cells
 from tickerloom.operators.ranking import top_n
 from tickerloom.operators.search import as_probes
 from tickerloom.schemas import EMBEDDING_DIMENSION
 from tickerloom.scratch import materialize
 
-# A passage is compared with about this many others at least, when its neighbours are sought.
-_MIN_NEIGHBOUR_CANDIDATES = 128
+# The effort for related passages is tuned on this many, against their exact neighbours.
+TUNING_PASSAGES = 1_000
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Cells, and their `members`: chunk_id, ticker, article_id, embedding, cell and similarity."""
+    """Cells, and their `members`: the chunks, with `chunk_id` for `id`, and with their `cell`."""
 
     cells: Cells
     members: DataFrame
@@ -40,99 +45,156 @@ class VectorIndex:
 
 
 def approx_vector_topk(
-    index: VectorIndex, queries: DataFrame, k: int = 5, probes: int | None = None
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 5,
+    probes: int | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The `k` best chunks for each query among its `probes` nearest cells.
+    """The `k` best chunks for each query among its `probes` nearest cells, with their `carry`.
 
-    With as many probes as cells the result is exact. A query for a ticker with fewer chunks than
-    those cells hold is always searched exactly, since that is the cheaper way.
+    Only cells that hold competing chunks count, and more are probed until they hold `k` of them.
+    With as many probes as cells the result is exact.
     """
     probes = index.default_probes if probes is None else probes
     if probes < 1:
         raise ValueError(f"probes must be positive, got {probes}")
-    members = index.members.drop("similarity")
-    asked = as_probes(queries, index.dimension)
-    # Fewer tickers than there are cells can be this large.
-    large = members.groupBy("ticker").count().where(F.col("count") > probes * index.cells.mean_size)
-    tickers = [row.ticker for row in large.collect()]
-    broad = asked.where(F.isnull("only_ticker") | F.col("only_ticker").isin(tickers))
-    routed = with_nearest_cells(broad, "vector", index.cells, probes)
-    width = index.dimension + min(probes, index.cells.used)
-    found = materialize(nearest(routed, members, k, width).drop("cell"))
-
-    served = found.where(F.col("rank") == k).select("probe_id")
-    rest = nearest(asked.join(served, "probe_id", "left_anti"), members.drop("cell"), k, width)
-    hits = found.join(served, "probe_id", "left_semi").unionByName(rest)
+    routed = _route(as_probes(queries, index.dimension), index, k, probes)
+    members = index.members.select("chunk_id", "ticker", "article_id", *carry, "embedding", "cell")
+    hits = nearest(routed, members, k, index.dimension + min(max(probes, k), index.cells.used))
     return hits.selectExpr(
-        "probe_id AS query_id", "rank", "chunk_id", "ticker", "article_id", "similarity"
+        "probe_id AS query_id", "rank", "chunk_id", "ticker", "article_id", *carry, "similarity"
     )
 
 
+def _route(asked: DataFrame, index: VectorIndex, k: int, probes: int) -> DataFrame:
+    """Add the `cells` that each query probes. The empty scope stands for all tickers."""
+    rank, used = cell_ranker(asked.sparkSession, index.cells), index.cells.used
+    n_cells = len(index.cells.sizes)
+
+    def choose(vectors: pa.Array, cells: pa.Array, counts: pa.Array) -> pa.Array:
+        chosen = []
+        for block in row_blocks(len(vectors), used):
+            orders = rank(vectors[block], used)
+            for order, numbers, sizes in zip(orders, cells[block], counts[block]):
+                held = np.bincount(numbers.values, sizes.values, minlength=n_cells)
+                order = order[held[order] > 0]
+                chosen.append(order[: max(probes, held[order].cumsum().searchsorted(k) + 1)])
+        return pa.array(chosen, pa.list_(pa.int32()))
+
+    scope = F.explode(F.array_distinct(F.array(F.lit(""), "ticker"))).alias("scope")
+    holdings = (
+        index.members.select("cell", scope)
+        .groupBy("scope", "cell")
+        .count()
+        .groupBy("scope")
+        .agg(F.collect_list(F.struct("cell", "count")).alias("held"))
+    )
+    scoped = asked.withColumn("scope", F.coalesce("only_ticker", F.lit("")))
+    cells = F.arrow_udf(choose, "array<int>")("vector", "held.cell", "held.count")
+    informed = salted_join(scoped, holdings, ["scope"], spread_by="probe_id")
+    return informed.select(*asked.columns, cells.alias("cells"))
+
+
 def search_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     """Recall and the share of chunks scored at 1, 2, 4, ... probes, ignoring ticker filters.
 
     A true neighbour is returned exactly if its cell is probed. So one exact search and each
     query's order of the cells give the whole curve, without a search per effort.
     """
-    used = index.cells.used
+    used, sizes = index.cells.used, index.cells.sizes
+    efforts = np.unique(np.minimum(2 ** np.arange(used.bit_length() + 1), used))
+    rank = cell_ranker(queries.sparkSession, index.cells)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), used)):
+            orders = rank(block["vector"], used)
+            found = [
+                np.bincount(homes.values, minlength=len(sizes))[order].cumsum()[efforts - 1]
+                for order, homes in zip(orders, block["homes"])
+            ]
+            totals = {
+                "queries": len(block),
+                "neighbours": len(block["homes"].flatten()),
+                "found": np.sum(found, axis=0),
+                "scored": sizes[orders].sum(axis=0).cumsum()[efforts - 1],
+            }
+            columns = np.broadcast_arrays(efforts, *totals.values())
+            yield pa.record_batch([list(column) for column in columns], names=["probes", *totals])
+
     asked = as_probes(queries.withColumn("ticker", F.lit("")), index.dimension)
-    exact = nearest(asked, index.members.drop("similarity"), k, index.dimension)
-    neighbours = exact.groupBy("probe_id", "cell").agg(F.count("*").alias("neighbours"))
-    sizes = index.members.groupBy("cell").agg(F.count("*").alias("chunks"))
-    visits = with_nearest_cells(asked, "vector", index.cells, used).select(
-        "probe_id", F.posexplode("cells").alias("place", "cell")
-    )
-    effort = F.expr(f"int(least(shiftleft(1L, int(ceil(log2(place + 0.75)))), {used})) AS probes")
-    steps = (
-        visits.join(sizes, "cell")
-        .join(neighbours, ["probe_id", "cell"], "left")
-        .groupBy(effort)
+    members = index.members.select("chunk_id", "ticker", "embedding", "cell")
+    exact = nearest(asked, members, k, index.dimension)
+    homes = exact.groupBy("probe_id").agg(F.collect_list("cell").alias("homes"))
+    schema = "probes bigint, queries bigint, neighbours bigint, found bigint, scored bigint"
+    return (
+        asked.join(homes, "probe_id")
+        .mapInArrow(tally, schema)
+        .groupBy(F.col("probes").cast("int").alias("probes"))
         .agg(
-            F.expr("count_if(place = 0) AS queries"),
-            F.expr("coalesce(sum(neighbours), 0) AS neighbours"),
-            F.sum("chunks").alias("chunks"),
+            F.lit(used).alias("cells"),
+            F.sum("queries").alias("queries"),
+            (F.sum("found") / F.sum("neighbours")).alias("recall"),
+            (F.sum("scored") / F.sum("queries") / int(sizes.sum())).alias("share_scored"),
         )
     )
-    # One row per power of two, so these windows are tiny.
-    so_far = Window.orderBy("probes")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return steps.select(
-        "probes",
-        F.lit(used).alias("cells"),
-        F.sum("queries").over(overall).alias("queries"),
-        (F.sum("neighbours").over(so_far) / F.sum("neighbours").over(overall)).alias("recall"),
-        (F.sum("chunks").over(so_far) / F.sum("chunks").over(overall)).alias("share_scored"),
-    )
 
 
 def related_passages(
-    chunks: DataFrame, cells: Cells, k: int = 3, probes: int | None = None
+    chunks: DataFrame, cells: Cells, k: int = 3, probes: int | None = None, max_loss: float = 0.025
 ) -> DataFrame:
-    """For every chunk with a direction, `k` close chunks of other articles."""
-    probes = probes or max(2, math.ceil(_MIN_NEIGHBOUR_CANDIDATES / max(cells.mean_size, 1)))
+    """For every chunk with a direction, `k` close chunks of other articles.
+
+    Unless `probes` is given, the effort is doubled until a sample shows that the mean similarity
+    is at most `max_loss` below that of the exact neighbours.
+    """
     passages = chunks.where(has_direction("embedding")).selectExpr(
         "id AS chunk_id", "article_id", "embedding"
     )
-    routed = materialize(with_nearest_cells(passages, "embedding", cells, probes))
-    members = routed.withColumn("_cell", F.get("cells", 0)).drop("cells")
-    members = _thin_out_copies(members, cells, k)
-    seekers = routed.selectExpr(
-        "chunk_id AS probe_id", "embedding AS vector", "article_id AS not_article", "cells"
+    homed = materialize(with_nearest_cells(passages, "embedding", cells, 1))
+    members = _thin_out_copies(homed.withColumn("_cell", F.get("cells", 0)).drop("cells"), cells, k)
+    seekers = homed.selectExpr(
+        "chunk_id AS probe_id", "embedding AS vector", "article_id AS not_article"
     )
-    visiting = seekers.withColumn("_cell", F.explode("cells")).drop("cells")
+    probes = probes or _sufficient_probes(seekers, members, cells, k, max_loss)
+    routed = materialize(with_nearest_cells(seekers, "vector", cells, probes))
+    visiting = routed.withColumn("_cell", F.explode("cells")).drop("cells")
     found = materialize(nearest_within_cells(visiting, members, k).drop("article_id"))
 
     served = found.where(F.col("rank") == k).select("probe_id")
-    if served.count() < routed.count():
-        rest = seekers.drop("cells").join(served, "probe_id", "left_anti")
-        one_cell = {"_cell": F.lit(0)}
-        exact = nearest_within_cells(
-            materialize(rest).withColumns(one_cell), members.withColumns(one_cell), k
-        )
+    if served.count() < homed.count():
+        rest = materialize(seekers.join(served, "probe_id", "left_anti"))
+        exact = nearest(rest, members.drop("_cell"), k, cells.centres.shape[1])
         found = found.join(served, "probe_id", "left_semi").unionByName(exact.drop("article_id"))
     return found.selectExpr("probe_id AS chunk_id", "rank", "chunk_id AS neighbor_id", "similarity")
 
 
+def _sufficient_probes(
+    seekers: DataFrame, members: DataFrame, cells: Cells, k: int, max_loss: float
+) -> int:
+    """The first effort whose loss on the sample, plus three standard errors, is small enough."""
+    probes = 2
+    if cells.used <= probes:
+        return probes
+    sample = materialize(seekers.orderBy(F.xxhash64("probe_id")).limit(TUNING_PASSAGES))
+    members, dimension = members.withColumnRenamed("_cell", "cell"), cells.centres.shape[1]
+    exact = nearest(sample, members, k, dimension)
+    best = materialize(exact.selectExpr("probe_id", "rank", "similarity AS best"))
+    while probes < cells.used:
+        routed = with_nearest_cells(sample, "vector", cells, probes)
+        found = nearest(routed, members, k, dimension + probes)
+        losses = (
+            best.join(found, ["probe_id", "rank"], "left")
+            .groupBy("probe_id")
+            .agg(F.expr("avg(best - coalesce(similarity, -1)) AS loss"))
+        )
+        bound = losses.selectExpr("avg(loss) + 3 * stddev_pop(loss) / sqrt(count(*))").first()[0]
+        if bound is None or bound <= max_loss:
+            break
+        probes *= 2
+    return probes
+
+
 def _thin_out_copies(members: DataFrame, cells: Cells, k: int) -> DataFrame:
     """Drop the copies of a vector that can be nobody's neighbour.
 

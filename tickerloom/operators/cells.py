@@ -1,18 +1,18 @@
 """Cells of similar passages, learnt by spherical k-means over all vectors.
 
-With n vectors there are about √n cells. Only the centres leave the executors, and `MAX_CELLS`
-bounds them; a corpus that would need more gets larger cells instead.
+With n vectors there are ⌈√n⌉ cells. They lie inside about ⁴√n coarse cells, and a vector is
+compared only with the centres in its nearest coarse ones. Only the centres leave the executors:
+1.5 kB each, or 380 MB for the 60 billion vectors that fill 100 TB.
 """
 
-import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.matrices import (
@@ -25,23 +25,31 @@ from tickerloom.functions.matrices import (
     unit_rows,
 )
 from tickerloom.functions.vectors import has_direction
-
-log = logging.getLogger(__name__)
-
-# 200 MB of 384-dimensional centres, reached at 17 billion vectors.
-MAX_CELLS = 1 << 17
+from tickerloom.functions.workers import per_worker
+from tickerloom.operators.ranking import first_per_key
 
 # A vector is restless if another centre is nearer than its own by more than this cosine.
 RESTLESS_GAIN = 0.01
 
+# About this many vectors are also compared with every centre, to measure how many are restless.
+AUDITED_VECTORS = 20_000
+
+_FIRST_BREADTH = 8
+_COARSE_PASSES = 5
 _CROWDING = 8
+_SAME_DIRECTION = 1 - 1e-6
+
+# Unit vectors are compared as multiples of this. Their products then add up without rounding in
+# double precision, so a vector's cell does not depend on the batch or the machine that computes it.
+_GRID = 2.0**-23
 
-# Unit vectors are compared as multiples of 1/2048. Their products then add up without rounding in
-# single precision, so a vector's cell does not depend on the batch or the machine that computes it.
-_GRID = 2048
+# Seeds differ even on this grid, so that rescaled copies of a vector count as one.
+_SEED_GRID = 2.0**-11
 
-# A tally is a cell's number of members, its number of restless ones, and the sum of its vectors.
+# A tally counts a cell's members, and of the audited ones all, the restless and the misrouted. The
+# sum of the members' vectors follows.
 _TALLY_SCHEMA = "cell int, tally array<double>"
+_TALLY_COUNTS = 4
 
 
 @dataclass(frozen=True)
@@ -65,48 +73,113 @@ class Cells:
         return np.flatnonzero(self.sizes > _CROWDING * math.sqrt(self.sizes.sum())).tolist()
 
 
+class Router:
+    """Finds a vector's cell among those inside its `breadth` nearest coarse cells."""
+
+    def __init__(self, centres: np.ndarray, breadth: int) -> None:
+        used = np.flatnonzero(centres.any(axis=1)).astype(np.int32)
+        anchors = _on_grid(unit_rows(centres[used]))
+        coarse = anchors[:: max(math.isqrt(len(used)), 1)]
+        groups = []
+        for _ in range(_COARSE_PASSES if len(used) else 0):
+            groups = list(positions_by_value(_closest(anchors, coarse)[0]).values())
+            coarse = _on_grid(unit_rows(np.stack([anchors[rows].sum(axis=0) for rows in groups])))
+        self.breadth = breadth
+        self._coarse = coarse
+        self._fine = [(used[rows], anchors[rows].astype(np.float32)) for rows in groups]
+
+    def route(self, units: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each unit vector, and their cosine."""
+        points = _on_grid(units.astype(np.float32))
+        cell, cosine = np.zeros(len(points), np.int32), np.full(len(points), -np.inf)
+        breadth = len(self._fine) if exact else self.breadth
+        visitors, groups = best_columns(points @ self._coarse.T, breadth)
+        for group, visits in positions_by_value(groups).items():
+            rows, (numbers, anchors) = visitors[visits], self._fine[group]
+            closest, score = _closest(points[rows], anchors)
+            is_better = score > cosine[rows]
+            cell[rows[is_better]] = numbers[closest[is_better]]
+            cosine[rows[is_better]] = score[is_better]
+        return cell, cosine
+
+    def cosines(self, units: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The cosine of each unit vector with the given cell; 0 if that one has no direction."""
+        found = np.zeros(len(units))
+        for numbers, anchors in self._fine:
+            rows = np.flatnonzero(np.isin(cells, numbers))
+            found[rows] = row_dots(units[rows], anchors[numbers.searchsorted(cells[rows])])
+        return found
+
+
 @dataclass(frozen=True)
 class Clustering:
-    """Trained cells, and the `anchors` by which their members were chosen."""
+    """Trained cells, and the `router` by which their members were chosen."""
 
     cells: Cells
-    anchors: np.ndarray
+    router: Router
+
 
+class UnsettledError(RuntimeError):
+    """The cells did not settle within the allowed number of passes."""
 
-def train_cells(chunks: DataFrame, max_restless: float = 0.08, max_passes: int = 50) -> Clustering:
-    """Cluster the chunks that have a direction, until the restless share is `max_restless`."""
+
+def train_cells(chunks: DataFrame, max_restless: float = 0.08, max_passes: int = 100) -> Clustering:
+    """Cluster the chunks that have a direction, until the restless share is `max_restless`.
+
+    The search through the coarse cells widens while it misses too many vectors' nearest centres.
+    While fewer than half the cells are used, the largest ones that can be split fill the others.
+    """
     # Packed into bytes, a vector passes from the cache to NumPy as one copy.
-    packed = F.arrow_udf(_pack, "binary")("embedding").alias("unit")
-    units = chunks.where(has_direction("embedding")).select(packed)
+    packed = F.arrow_udf(_pack, "unit binary, rough binary")("embedding").alias("packed")
+    units = (
+        chunks.where(has_direction("embedding"))
+        .select(packed, F.xxhash64("id").alias("draw"))
+        .select("packed.unit", F.xxhash64("packed.rough").alias("direction"), "draw")
+    )
     units.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         count = units.count()
         if count == 0:
-            return Clustering(Cells(np.empty((0, 0)), np.empty(0, np.int64)), np.empty((0, 0)))
-        anchors = _on_grid(_seeds(units, min(math.isqrt(count - 1) + 1, MAX_CELLS)))
-        clustering = Clustering(_regroup(units, anchors, None)[0], anchors)
-        for _ in range(max_passes):
-            anchors = _on_grid(unit_rows(clustering.cells.centres))
-            cells, restless = _regroup(units, anchors, clustering.anchors)
-            if restless <= max_restless * count:
-                return clustering
-            clustering = Clustering(cells, anchors)
-        log.warning("the cells have not settled after %d passes", max_passes)
-        return clustering
+            nothing = np.empty((0, 0))
+            return Clustering(Cells(nothing, np.empty(0, np.int64)), Router(nothing, 1))
+        is_audited = F.pmod("draw", max(count // AUDITED_VECTORS, 1)) == 0
+        flagged = units.select("unit", is_audited.alias("is_audited"))
+        return _settle(flagged, _seeds(units, math.isqrt(count - 1) + 1), max_restless, max_passes)
     finally:
         units.unpersist()
 
 
+def _settle(
+    units: DataFrame, centres: np.ndarray, max_restless: float, max_passes: int
+) -> Clustering:
+    """Each pass forms the next cells, and tells whether the last ones had settled."""
+    last, breadth = None, _FIRST_BREADTH
+    for _ in range(max_passes):
+        router = Router(centres, breadth)
+        cells, restless, misrouted = _regroup(units, centres.shape, router, last)
+        if last and restless <= max_restless:
+            return last
+        if misrouted > max_restless / 4:
+            breadth *= 2
+        last, centres = Clustering(cells, router), cells.centres
+        if 2 * cells.used < len(centres) and (outliers := _outliers(units, router)).num_rows:
+            largest_first = np.argsort(-cells.sizes[outliers["cell"].to_numpy()], kind="stable")
+            empty = np.flatnonzero(cells.sizes == 0)[: outliers.num_rows]
+            last, centres = None, centres.copy()
+            centres[empty] = _unpack(outliers["unit"])[largest_first]
+    raise UnsettledError(f"the cells have not settled after {max_passes} passes")
+
+
 def assign_cells(chunks: DataFrame, clustering: Clustering) -> DataFrame:
     """Add to each chunk with a direction its `cell`, and its `similarity` to that cell's centre."""
-    centres = unit_rows(clustering.cells.centres)
-    shared = chunks.sparkSession.sparkContext.broadcast((clustering.anchors, centres))
+    centres = unit_rows(clustering.cells.centres).astype(np.float32)
+    shared = per_worker(chunks.sparkSession, (clustering.router, centres))
 
     def assign(vectors: pa.Array) -> pa.Array:
-        anchors, directions = shared.value
+        router, directions = shared()
         units = unit_rows(to_matrix(vectors))
-        cell = _closest(_on_grid(units.astype(np.float32)), anchors)
-        similarity = row_dots(units, directions[cell]).clip(-1.0, 1.0)
+        cell, _ = router.route(units)
+        similarity = row_dots(units, unit_rows(directions[cell])).clip(-1.0, 1.0)
         return pa.StructArray.from_arrays([cell, similarity], ["cell", "similarity"])
 
     placed = F.arrow_udf(assign, "cell int, similarity double")("embedding")
@@ -114,28 +187,42 @@ def assign_cells(chunks: DataFrame, clustering: Clustering) -> DataFrame:
     return members.select(*chunks.columns, "_placed.*")
 
 
-def with_nearest_cells(rows: DataFrame, vector: str, cells: Cells, count: int) -> DataFrame:
-    """Add `cells`: the `count` non-empty cells nearest to each row's vector, nearest first."""
+def cell_ranker(spark: SparkSession, cells: Cells) -> Callable[[pa.Array, int], np.ndarray]:
+    """A function for tasks that lists so many non-empty cells per vector, nearest first."""
     used = np.flatnonzero(cells.sizes).astype(np.int32)
-    centres = _on_grid(unit_rows(cells.centres[used]))
-    shared = rows.sparkSession.sparkContext.broadcast((used, centres))
+    shared = per_worker(spark, (used, _on_grid(unit_rows(cells.centres[used])).astype(np.float32)))
 
-    def route(vectors: pa.Array) -> pa.Array:
-        numbers, anchors = shared.value
+    def rank(vectors: pa.Array, count: int) -> np.ndarray:
+        numbers, anchors = shared()
         if not len(numbers):
-            return to_vectors(np.empty((len(vectors), 0), np.int32))
+            return np.empty((len(vectors), 0), np.int32)
         points = _on_grid(unit_rows(to_matrix(vectors)))
         blocks = row_blocks(len(points), len(anchors))
         nearest = [best_columns(points[block] @ anchors.T, count)[1] for block in blocks]
-        return to_vectors(numbers[np.concatenate(nearest)].reshape(len(points), -1))
+        return numbers[np.concatenate(nearest)].reshape(len(points), -1)
+
+    return rank
+
+
+def with_nearest_cells(rows: DataFrame, vector: str, cells: Cells, count: int) -> DataFrame:
+    """Add `cells`: the `count` non-empty cells nearest to each row's vector, nearest first."""
+    rank = cell_ranker(rows.sparkSession, cells)
+
+    def route(vectors: pa.Array) -> pa.Array:
+        return to_vectors(rank(vectors, count))
 
     return rows.withColumn("cells", F.arrow_udf(route, "array<int>")(vector))
 
 
 def _pack(vectors: pa.Array) -> pa.Array:
+    def as_bytes(matrix: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(matrix)]
+        rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), buffers)
+        return rows.cast("binary")
+
     units = unit_rows(to_matrix(vectors)).astype(np.float32)
-    row_type = pa.binary(units[0].nbytes)
-    return pa.Array.from_buffers(row_type, len(units), [None, pa.py_buffer(units)]).cast("binary")
+    rough = np.rint(units / _SEED_GRID).astype(np.int16)
+    return pa.StructArray.from_arrays([as_bytes(units), as_bytes(rough)], ["unit", "rough"])
 
 
 def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -144,37 +231,53 @@ def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _on_grid(units: np.ndarray) -> np.ndarray:
-    return np.rint(units * _GRID).astype(np.float32, copy=False)
+    return np.rint(units.astype(np.float64) / _GRID) * _GRID
 
 
-def _closest(points: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+def _closest(points: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     blocks = row_blocks(len(points), len(anchors))
-    closest = [(points[block] @ anchors.T).argmax(axis=1) for block in blocks]
-    return np.concatenate(closest).astype(np.int32)
+    closest = np.concatenate([(points[block] @ anchors.T).argmax(axis=1) for block in blocks])
+    return closest, row_dots(points, anchors[closest])
 
 
 def _seeds(units: DataFrame, count: int) -> np.ndarray:
-    """Starting centres: the distinct vectors with the smallest hashes. Copies weigh nothing."""
-    hashed = units.withColumn("hash", F.xxhash64("unit"))
-    chosen = hashed.select("hash").distinct().orderBy("hash").limit(count)
-    seeds = hashed.join(F.broadcast(chosen), "hash", "left_semi").dropDuplicates(["hash"])
-    return _unpack(seeds.toArrow().sort_by("hash")["unit"])
+    """Starting centres: the distinct directions with the smallest hashes, then all-zero rows."""
+    chosen = units.select("direction").distinct().orderBy("direction").limit(count)
+    holders = units.join(F.broadcast(chosen), "direction", "left_semi")
+    seeds = first_per_key(holders, ["direction"], ["draw"]).toArrow().sort_by("direction")
+    return np.pad(_unpack(seeds["unit"]), [(0, count - seeds.num_rows), (0, 0)])
+
+
+def _outliers(units: DataFrame, router: Router) -> pa.Table:
+    """Of each `cell` that holds several directions, the `unit` vector that fits it worst."""
+    shared = per_worker(units.sparkSession, router)
+
+    def place(packed: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(shared().route(_unpack(packed)), ["cell", "cosine"])
+
+    placed = units.select("unit", F.arrow_udf(place, "cell int, cosine double")("unit").alias("at"))
+    worst = first_per_key(placed.select("unit", "at.*"), ["cell"], ["cosine", "unit"])
+    return worst.where(F.col("cosine") < _SAME_DIRECTION).toArrow().sort_by("cell")
 
 
 def _regroup(
-    units: DataFrame, anchors: np.ndarray, previous: np.ndarray | None
-) -> tuple[Cells, int]:
-    """One pass: the cells that form around `anchors`, and how many vectors were restless before."""
-    shared = units.sparkSession.sparkContext.broadcast((anchors, previous))
+    units: DataFrame, shape: tuple[int, int], router: Router, last: Clustering | None
+) -> tuple[Cells, float, float]:
+    """One pass: the cells that `router` forms, and the shares of restless and misrouted vectors."""
+    shared = per_worker(units.sparkSession, (router, last.router if last else router))
 
     def tally_vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        new, old = shared.value
+        new, old = shared()
         vectors = _unpack(batch["unit"])
-        points = _on_grid(vectors)
-        cell = _closest(points, new)
-        gain = row_dots(points, new[cell] - new[cell if old is None else _closest(points, old)])
-        restless = gain > RESTLESS_GAIN * _GRID**2
-        return cell, np.column_stack([np.ones_like(gain), restless, vectors])
+        cell, cosine = new.route(vectors)
+        is_audited = batch["is_audited"].to_numpy(zero_copy_only=False)
+        audited = vectors[is_audited]
+        enough = new.route(audited, exact=True)[1] - RESTLESS_GAIN
+        counts = np.zeros((len(vectors), _TALLY_COUNTS), np.float32)
+        counts[:, 0], counts[:, 1] = 1, is_audited
+        counts[is_audited, 2] = new.cosines(audited, old.route(audited)[0]) < enough
+        counts[is_audited, 3] = cosine[is_audited] < enough
+        return cell, np.column_stack([counts, vectors])
 
     def read_tallies(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
         return batch["cell"].to_numpy(), to_matrix(batch["tally"])
@@ -185,12 +288,12 @@ def _regroup(
         .mapInArrow(lambda batches: _add_up(map(read_tallies, batches)), _TALLY_SCHEMA)
         .toArrow()
     )
-    shared.destroy()
     used, tallies = read_tallies(totals)
-    cells = Cells(np.zeros(anchors.shape), np.zeros(len(anchors), np.int64))
-    cells.centres[used] = tallies[:, 2:] / tallies[:, :1]
+    cells = Cells(np.zeros(shape), np.zeros(shape[0], np.int64))
+    cells.centres[used] = tallies[:, _TALLY_COUNTS:] / tallies[:, :1]
     cells.sizes[used] = tallies[:, 0]
-    return cells, int(tallies[:, 1].sum())
+    _, audited, restless, misrouted = tallies[:, :_TALLY_COUNTS].sum(axis=0)
+    return cells, restless / audited, misrouted / audited
 
 
 def _add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:

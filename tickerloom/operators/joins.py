@@ -42,7 +42,7 @@ def salted_join(
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    tasks = F.ceil(F.count("*") * fan_out / HOT_KEY_ROWS)
+    tasks = F.ceil(F.count("*") * min(fan_out, HOT_KEY_ROWS) / HOT_KEY_ROWS)
     hot = (
         rows.groupBy(key_hash.alias("_hot"))
         .agg(F.least(tasks, F.lit(MAX_SALTS)).alias("_salts"))

@@ -1,13 +1,13 @@
 """Keyed changes to a table, as functions from its rows to its new rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import instant
-from tickerloom.operators.joins import drop_keys
+from tickerloom.operators.joins import MAX_BROADCAST_KEYS, drop_keys
 from tickerloom.operators.ranking import first_per_key
 from tickerloom.schemas import TableSpec
 
@@ -17,6 +17,11 @@ def stamped(rows: DataFrame, spec: TableSpec, now: datetime) -> DataFrame:
     return rows.withColumn(spec.stamp, instant(now)).select(*spec.columns)
 
 
+def checksum(*columns: str) -> Column:
+    """An aggregate that tells whether a batch is the same as before, in any order of its rows."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(38)")).cast("string")
+
+
 def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Insert new keys whole, and give matched keys the table's updatable columns and audit time.
 
@@ -36,6 +41,21 @@ def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     return old.join(new, spec.key, "full").selectExpr(*map(merged, spec.columns))
 
 
+def change_matching(
+    stored: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a change that concerns only the rows with these keys; the others are not shuffled.
+
+    The keys are counted first. If they are too many to broadcast, `change` gets all rows.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return change(stored)
+    matching, others = (
+        stored.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti")
+    )
+    return change(matching).unionByName(others)
+
+
 def replace(stored: DataFrame, doomed: DataFrame, rows: DataFrame) -> DataFrame:
     """Drop the rows that agree with `doomed`, and add `rows` in their place."""
     return drop_keys(stored, doomed).unionByName(rows.select(*stored.columns))

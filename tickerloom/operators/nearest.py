@@ -4,8 +4,8 @@
 only that ticker's members compete) and `not_article` (that article's members do not). *Members*
 have `chunk_id`, `embedding` and the columns that those filters need; any others are passed on.
 
-A task scores a block of probes against a block of members with one matrix product and emits only
-each probe's best `k`, so no row per pair ever exists. Spark then merges those short lists.
+A task scores a block of probes against a block of members with one matrix product and keeps only
+each probe's best `k` so far, so no row per pair ever exists. Spark then merges those short lists.
 """
 
 from collections.abc import Iterator
@@ -66,6 +66,8 @@ def nearest(
     if "cells" in probes.columns:
         probes = probes.withColumn("_cell", F.explode("cells")).drop("cells")
         members = members.withColumn("_cell", F.col("cell"))
+    elif "only_ticker" not in probes.columns:
+        probes, members = (side.withColumn("_cell", F.lit(0)) for side in (probes, members))
     else:
         # Filtered probes meet only their ticker; all others share the cell with the empty name.
         probes = probes.withColumn("_cell", F.expr("coalesce(only_ticker, '')"))
@@ -136,24 +138,38 @@ def _scan(
         probes_of_cell = {cell: owners[positions] for cell, positions in places.items()}
         probes = probes.drop_columns("cells")
         members = members.where(f"cell IN ({', '.join(map(str, probes_of_cell)) or 'NULL'})")
-    if probes["only_ticker"].null_count == 0:
+    if "only_ticker" in probes.column_names and probes["only_ticker"].null_count == 0:
         members = members.where(F.col("ticker").isin(probes["only_ticker"].unique().to_pylist()))
     shared = members.sparkSession.sparkContext.broadcast((probes, probes_of_cell))
     names = schema.names
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batch: pa.Table) -> list[pa.Table]:
         everyone, routes = shared.value
+        if routes is None:
+            return [_match(everyone, batch, names, k, decimals)]
+        return [
+            _match(everyone.take(routes[cell]), batch.take(rows), names, k, decimals)
+            for cell, rows in positions_by_value(batch["cell"].to_numpy()).items()
+        ]
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
         for batch in map(pa.table, batches):
-            if routes is None:
-                yield from _match(everyone, batch, names, k, decimals).to_batches()
-                continue
-            for cell, rows in positions_by_value(batch["cell"].to_numpy()).items():
-                visitors = everyone.take(routes[cell])
-                yield from _match(visitors, batch.take(rows), names, k, decimals).to_batches()
+            best = [_leading(pa.concat_tables([*best, *score(batch)]), k)]
+        for hits in best:
+            yield from hits.to_batches()
 
     return members.mapInArrow(score_batches, schema)
 
 
+def _leading(hits: pa.Table, k: int) -> pa.Table:
+    """Each probe's best `k` hits."""
+    order = [("probe_id", "ascending"), ("similarity", "descending"), ("chunk_id", "ascending")]
+    ordered = hits.sort_by(order)
+    firsts = pc.rank(ordered["probe_id"].combine_chunks(), tiebreaker="min").to_numpy()
+    return ordered.filter(pa.array(np.arange(1, len(ordered) + 1) < firsts + k))
+
+
 def _match(
     probes: pa.Table, members: pa.Table, names: list[str], k: int, decimals: int | None
 ) -> pa.Table:
@@ -179,30 +195,39 @@ def _best_pairs(
     if left.shape[1] != right.shape[1]:
         raise ValueError(f"queries have {left.shape[1]} components, chunks {right.shape[1]}")
     is_blank = ~right.any(axis=1)
-    wanted_ticker, ticker = _shared_codes(probes, "only_ticker", members, "ticker")
     barred_article, article = _shared_codes(probes, "not_article", members, "article_id")
-    found = []
-    for block in row_blocks(len(left), len(right)):
-        scores = left[block] @ right.T
-        scores[:, is_blank] = _NO_SCORE
-        scores *= 10.0 ** (_TIE_PLACES if decimals is None else decimals)
-        np.rint(scores, out=scores)
-        if ticker is not None:
-            wanted = wanted_ticker[block, None]
-            scores[(wanted >= 0) & (wanted != ticker)] = -np.inf
-        if article is not None:
-            scores[barred_article[block, None] == article] = -np.inf
-        rows, columns = best_columns(scores, k)
-        rows += block.start
-        # A matrix product may round equal vectors differently, depending on where they stand.
-        # Scoring the winners row by row gives reprints exactly the same similarity in every task.
-        found.append((rows, columns, row_dots(left[rows], right[columns])))
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for askers, rivals in _contests(probes, members):
+        candidates = right[rivals].T
+        for block in row_blocks(len(askers), len(rivals)):
+            scores = left[askers[block]] @ candidates
+            scores[:, is_blank[rivals]] = _NO_SCORE
+            scores *= 10.0 ** (_TIE_PLACES if decimals is None else decimals)
+            np.rint(scores, out=scores)
+            if article is not None:
+                scores[barred_article[askers[block], None] == article[rivals]] = -np.inf
+            rows, columns = best_columns(scores, k)
+            rows, columns = askers[block][rows], rivals[columns]
+            # A matrix product may round equal vectors differently, depending on where they stand.
+            # Scoring the winners row by row gives reprints the same similarity in every task.
+            found.append((rows, columns, row_dots(left[rows], right[columns])))
     rows, columns, similarity = map(np.concatenate, zip(*found))
     if decimals is not None:
         similarity = round_half_away(similarity, decimals)
     return rows, columns, np.where(is_blank[columns], np.nan, similarity.clip(-1.0, 1.0))
 
 
+def _contests(probes: pa.Table, members: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rows of the probes with each ticker filter, and of the only members that they score."""
+    wanted, held = _shared_codes(probes, "only_ticker", members, "ticker")
+    everyone = np.arange(members.num_rows)
+    if wanted is None:
+        return [(np.arange(probes.num_rows), everyone)]
+    rivals = positions_by_value(held) | {-1: everyone}
+    askers = positions_by_value(wanted)
+    return [(rows, rivals[ticker]) for ticker, rows in askers.items() if ticker in rivals]
+
+
 def _shared_codes(
     probes: pa.Table, filter_column: str, members: pa.Table, column: str
 ) -> tuple[np.ndarray | None, np.ndarray | None]:

@@ -10,10 +10,10 @@ from tickerloom.functions.rounding import round_decimal
 from tickerloom.functions.text import clean_symbol, empty_to_null, null_to_empty, strip
 from tickerloom.functions.vectors import STORED_DECIMALS, has_direction, is_finite
 from tickerloom.operators.features import latest_rows
-from tickerloom.operators.joins import keep_keys
+from tickerloom.operators.joins import keep_keys, salted_join
 from tickerloom.operators.lookups import period_summary
 from tickerloom.operators.nearest import nearest
-from tickerloom.operators.passages import non_blank_queries
+from tickerloom.operators.passages import embed_queries, non_blank_queries
 from tickerloom.operators.signals import is_notable, signal_lists
 from tickerloom.schemas import EMBEDDING_DIMENSION
 from tickerloom.scratch import materialize
@@ -103,6 +103,22 @@ def text_topk(
     return hits.where("similarity IS NOT NULL")
 
 
+def other_model(chunks: DataFrame, encoder: Encoder) -> str | None:
+    """The name of a model other than this encoder that some of the chunks come from, if any."""
+    foreign = chunks.where(F.col("model_name") != encoder.name).select("model_name").first()
+    return foreign.model_name if foreign else None
+
+
+def embed_questions(queries: DataFrame, chunks: DataFrame, encoder: Encoder) -> DataFrame:
+    """Give query texts the vectors with which to search the stored vectors of these chunks.
+
+    The vectors of different models cannot be compared, so chunks of another one are refused.
+    """
+    if (name := other_model(chunks, encoder)) is not None:
+        raise ValueError(f"chunks of {name} cannot be searched with {encoder.name}; re-embed them")
+    return materialize(embed_queries(queries, encoder))
+
+
 def enrich_hits(hits: DataFrame, articles: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` of each hit's article; nulls if the article is gone.
 
@@ -156,7 +172,8 @@ def research_briefs(
             "daily_return AS signal_return",
         )
     )
-    briefs = sources.join(prices, "ticker", "left").join(strongest, "ticker", "left")
+    facts = prices.join(strongest, "ticker", "full")
+    briefs = salted_join(sources, facts, ["ticker"], spread_by="query_id", how="left")
     return briefs.select(
         "query_id",
         "ticker",

@@ -1,6 +1,7 @@
-"""Building the approximate search index, and moving the search table to another encoder."""
+"""Keeping the approximate search index, and moving the search table to another encoder."""
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
@@ -12,31 +13,32 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.encoders import Encoder
 from tickerloom.functions.matrices import to_matrix, to_vectors
+from tickerloom.functions.vectors import has_direction
 from tickerloom.operators.approx_search import VectorIndex
-from tickerloom.operators.cells import Cells, assign_cells, train_cells
-from tickerloom.operators.merge import stamped
+from tickerloom.operators.cells import Cells, Clustering, Router, assign_cells, train_cells
+from tickerloom.operators.joins import keep_keys
+from tickerloom.operators.merge import replace, stamped
 from tickerloom.operators.passages import with_stored_embedding
 from tickerloom.plans.together import together
-from tickerloom.schemas import CHUNKS, Rules, TableSpec
+from tickerloom.schemas import CHUNKS, RUN_CHUNKS, Rules, TableSpec, by_hash
+from tickerloom.scratch import materialize
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 CELL_CENTRES = TableSpec(
     "vector_cell_centres",
     {"cell": "int", "members": "bigint", "centre": "array<double>"},
     Rules(key=("cell",)),
 )
+
+# A member `is_new` if it joined after the centres were trained.
 CELL_MEMBERS = TableSpec(
     "vector_cell_members",
-    {
-        "chunk_id": "string",
-        "ticker": "string",
-        "article_id": "string",
-        "embedding": "array<float>",
-        "cell": "int",
-        "similarity": "double",
-    },
+    {**RUN_CHUNKS.columns, "is_new": "boolean", "cell": "int", "similarity": "double"},
     Rules(key=("chunk_id",)),
+    partitioning=by_hash("cell"),
     sort_by=("cell", "ticker"),
 )
 
@@ -44,38 +46,80 @@ FILES_PER_STEP = 10_000
 
 
 def build_vector_index(store: Store, chunks: DataFrame) -> VectorIndex:
-    """Train cells over the chunks, and write their centres and their members.
+    """Train cells over the store's current chunks, and write their centres and their members.
 
     A cell's members are stored together, so a search skips the row groups that it does not probe.
-    Only a crowded cell is dealt over all writers.
     """
+    version = store.table(CHUNKS).version
     clustering = train_cells(chunks)
     cells = clustering.cells
-    passages = chunks.selectExpr("id AS chunk_id", "ticker", "article_id", "embedding")
-    piece = F.when(F.col("cell").isin(cells.crowded), F.col("chunk_id"))
-    members = assign_cells(passages, clustering).withColumn("piece", piece)
-    members = members.hint("rebalance", "cell", "piece")
+    members = assign_cells(_entries(chunks), clustering).withColumn("is_new", F.lit(False))
     columns = [np.arange(len(cells.sizes)), cells.sizes, to_vectors(cells.centres)]
     centres = store.spark.createDataFrame(pa.table(columns, names=list(CELL_CENTRES.columns)))
-    build = {"build": uuid.uuid4().hex}
+    build = {"build": uuid.uuid4().hex, "breadth": clustering.router.breadth}
     written, _ = together(
         store.spark,
         [
-            lambda: store.table(CELL_MEMBERS).overwrite(members, build),
+            lambda: store.table(CELL_MEMBERS).overwrite(members, build | {"chunks": version}),
             lambda: store.table(CELL_CENTRES).overwrite(centres, build),
         ],
     )
     return VectorIndex(cells, written)
 
 
+def index_lag(store: Store) -> int | None:
+    """How many writes to the chunk table the index has not seen; None without a finished index."""
+    centres, members = (store.table(spec).notes() for spec in (CELL_CENTRES, CELL_MEMBERS))
+    if "chunks" not in members or centres.get("build") != members["build"]:
+        return None
+    return store.table(CHUNKS).version - members["chunks"]
+
+
 def open_vector_index(store: Store) -> VectorIndex:
-    """The index that `build_vector_index` last wrote to the store."""
-    centres, members = store.table(CELL_CENTRES), store.table(CELL_MEMBERS)
-    if not centres.exists() or centres.notes() != members.notes():
+    """The store's index. Warns if it lags behind the chunk table."""
+    lag = index_lag(store)
+    if lag is None:
         raise FileNotFoundError(f"{store.root} holds no finished vector index; build it first")
-    rows = centres.read().toArrow().sort_by("cell")
+    if lag:
+        log.warning("the vector index of %s lags %d writes behind its chunks", store.root, lag)
+    return VectorIndex(_read_cells(store), store.table(CELL_MEMBERS).read())
+
+
+def update_vector_index(store: Store, touched: DataFrame | None = None) -> None:
+    """Bring the store's index, if it has one, in line with its chunks. The centres do not move.
+
+    `touched` lists the `chunk_id`s or the `article_id`s of the last write. If the index has missed
+    only that write, no other chunk is compared.
+    """
+    chunks, members, lag = store.table(CHUNKS), store.table(CELL_MEMBERS), index_lag(store)
+    if not lag:
+        return
+    cells, version = _read_cells(store), chunks.version
+    if not cells.used:
+        build_vector_index(store, chunks.read())
+        return
+    wanted, held = _entries(chunks.read()), members.read()
+    if touched is not None and lag == 1:
+        wanted, held = keep_keys(wanted, touched), keep_keys(held, touched)
+    content = F.xxhash64(*RUN_CHUNKS.columns).alias("content")
+    sides = wanted.select("chunk_id", content).union(held.select("chunk_id", content))
+    stale = materialize(sides.groupBy(*sides.columns).count().where("count = 1").select("chunk_id"))
+
+    # New vectors did not shape the centres, so they look further than those that did.
+    clustering = Clustering(cells, Router(cells.centres, 2 * members.notes()["breadth"]))
+    fresh = assign_cells(keep_keys(wanted, stale), clustering).withColumn("is_new", F.lit(True))
+    members.revise(stale, lambda stored: replace(stored, stale, fresh), {"chunks": version})
+
+
+def _entries(chunks: DataFrame) -> DataFrame:
+    named = chunks.where(has_direction("embedding")).withColumnRenamed("id", "chunk_id")
+    return named.select(*RUN_CHUNKS.columns)
+
+
+def _read_cells(store: Store) -> Cells:
+    rows = store.table(CELL_CENTRES).read().toArrow().sort_by("cell")
     matrix = to_matrix(rows["centre"]) if rows.num_rows else np.empty((0, 0))
-    return VectorIndex(Cells(matrix, rows["members"].to_numpy()), members.read())
+    return Cells(matrix, rows["members"].to_numpy())
 
 
 def reembed_chunks(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.vectors import round_vector
 from tickerloom.operators.constraints import enforce
 from tickerloom.operators.features import changed_histories, with_features
-from tickerloom.operators.merge import replace, stamped, upsert
+from tickerloom.operators.merge import change_matching, checksum, replace, stamped, upsert
 from tickerloom.operators.signals import news_price_signals
+from tickerloom.plans.indexing import update_vector_index
 from tickerloom.plans.reporting import summary
 from tickerloom.plans.together import together
 from tickerloom.schemas import (
@@ -71,44 +72,62 @@ def _check(output: DataFrame, spec: TableSpec, now: datetime) -> int:
 
 def merge_into(table: Table, changes: DataFrame, notes: Notes | None = None) -> DataFrame:
     """Upsert rows by the table's own rules, rewriting only the partitions that they touch."""
-    keys = changes.select(*table.spec.key)
-    return table.revise(keys, lambda stored: upsert(stored, changes, table.spec), notes)
+    keys, merge = changes.select(*table.spec.key), partial(upsert, changes=changes, spec=table.spec)
+    return table.revise(keys, lambda stored: change_matching(stored, keys, merge), notes)
 
 
-def publish_table(table: Table, output: DataFrame, now: datetime) -> DataFrame:
+def publish_rows(
+    store: Store, spec: TableSpec, rows: DataFrame, notes: Notes | None = None
+) -> DataFrame:
+    """Merge rows into a serving table. Chunks also join the store's vector index, if it has one."""
+    merged = merge_into(store.table(spec), rows, notes)
+    if spec.name == CHUNKS.name:
+        update_vector_index(store, rows.selectExpr("id AS chunk_id"))
+    return merged
+
+
+def publish_table(store: Store, spec: TableSpec, output: DataFrame, now: datetime) -> DataFrame:
     """Check one output of a refresh and merge it into its serving table."""
-    if not _check(output, table.spec, now) and table.exists():
-        return table.read()
-    return merge_into(table, serving_rows(output, table.spec, now))
+    if not _check(output, spec, now) and store.table(spec).exists():
+        return store.table(spec).read()
+    return publish_rows(store, spec, serving_rows(output, spec, now))
 
 
 def publish_refresh(serving: Store, outputs: Mapping[str, DataFrame], now: datetime) -> DataFrame:
     """Merge all five outputs, and report the rows inserted, updated and untouched per table.
 
-    Nothing is merged unless every output passes its checks. The clock identifies the publication:
-    called again with the same `now`, the job skips finished tables and reports the same figures.
+    Nothing is merged unless every output passes its checks. Called again with the same rows and
+    the same `now`, the job skips finished tables and reports the same figures. If the store has a
+    vector index, the published chunks join it.
     """
     spark = serving.spark
     sizes = together(spark, [partial(_check, outputs[s.name], s, now) for s in MARKET_TABLES])
     merges = [
-        partial(_publish_once, serving.table(spec), outputs[spec.name], size, now)
+        partial(_publish_once, serving, spec, outputs[spec.name], size, now)
         for spec, size in zip(MARKET_TABLES, sizes)
     ]
+    receipts = together(spark, merges)
+    # An earlier attempt may have stopped between the chunks and their index.
+    update_vector_index(serving)
     counts = "inserted bigint, updated bigint, untouched bigint, row_count bigint"
-    return summary(spark, together(spark, merges), f"table_name string, {counts}")
+    return summary(spark, receipts, f"table_name string, {counts}")
 
 
-def _publish_once(table: Table, output: DataFrame, changed: int, now: datetime) -> tuple:
+def _publish_once(
+    store: Store, spec: TableSpec, output: DataFrame, changed: int, now: datetime
+) -> tuple:
+    table = store.table(spec)
+    run = [now.isoformat(), output.agg(checksum(*output.columns)).first()[0]]
     receipt = table.notes().get("publication", {})
-    if receipt.get("clock") != now.isoformat():
-        receipt = {"clock": now.isoformat(), "before": table.read().count(), "changed": changed}
+    if receipt.get("run") != run:
+        receipt = {"run": run, "before": table.read().count(), "changed": changed}
         if changed or not table.exists():
-            merge_into(table, serving_rows(output, table.spec, now), {"publication": receipt})
+            publish_rows(store, spec, serving_rows(output, spec, now), {"publication": receipt})
     # Keys are unique and nothing is deleted, so three row counts give all the figures.
     after = table.read().count()
     inserted = after - receipt["before"]
     updated = receipt["changed"] - inserted
-    return table.spec.name, inserted, updated, receipt["before"] - updated, after
+    return spec.name, inserted, updated, receipt["before"] - updated, after
 
 
 def export_load_script(run: Store, folder: str) -> DataFrame:

@@ -28,6 +28,10 @@ class Partitioning:
     expression: str
     columns: tuple[str, ...]
 
+    @property
+    def is_hashed(self) -> bool:
+        return "{buckets}" in self.expression
+
 
 def by_month(column: str) -> Partitioning:
     """One partition per calendar month of a date column."""
@@ -116,6 +120,16 @@ USER_REQUESTS = TableSpec(
     },
 )
 
+NOTE_RETRACTIONS = TableSpec(
+    "note_retractions",
+    {
+        "retraction_id": "bigint",
+        "requested_at": "timestamp",
+        "email": "string",
+        "saved_request_id": "bigint",
+    },
+)
+
 SEARCH_REQUESTS = TableSpec(
     "search_requests",
     {"query_id": "bigint", "query_text": "string", "ticker": "string", "embedding": "array<float>"},
@@ -185,7 +199,7 @@ ARTICLES = TableSpec(
     Rules(key=("id",), required=("id", "ticker", "title", "payload", "synced_at")),
     updatable=("title", "description", "sentiment"),
     stamp="synced_at",
-    partitioning=by_utc_month("published_utc"),
+    partitioning=by_hash("id"),
     sort_by=("ticker", "published_utc"),
     json_columns=("payload",),
 )
@@ -242,7 +256,10 @@ CHUNKS = TableSpec(
     ),
     updatable=("chunk_text", "embedding"),
     stamp="embedded_at",
-    partitioning=by_utc_month("embedded_at"),
+    # By the article's part of the id, so that a key names its bucket and an article has only one.
+    partitioning=Partitioning(
+        "pmod(xxhash64(regexp_replace(id, ':[0-9]+$', '')), {buckets})", ("id",)
+    ),
     sort_by=("ticker", "id"),
 )
 

@@ -26,6 +26,10 @@ class Folder:
         entries = self._file_system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._file_system.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._path(name))
         try:

@@ -30,6 +30,10 @@ class Inputs:
             return Store(self.spark, self.folder).table(spec).read()
         return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{_file_name(spec)}")
 
+    def read_optional(self, spec: TableSpec) -> DataFrame:
+        """All rows of a table, which are none if the folder lacks it."""
+        return self.read(spec) if self.has(spec) else self.spark.createDataFrame([], spec.ddl)
+
     def read_spread(self, spec: TableSpec) -> DataFrame:
         """All rows of a table whose rows are costly to process; see `spread`."""
         return spread(self.read(spec))

@@ -33,6 +33,9 @@ Check = Callable[[DataFrame], None]
 BUCKETS_SETTING = "spark.tickerloom.hashBuckets"
 DEFAULT_BUCKETS = 8
 
+# A table that is written whole and turns out to have buckets of twice this size gets more of them.
+BUCKET_BYTES = 2**30
+
 # A partition that appends have split over this many folders is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 16
 
@@ -79,6 +82,7 @@ class _Commit:
     folders: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
     buckets: int = DEFAULT_BUCKETS
+    partitioned_by: str | None = None
 
 
 class Table:
@@ -98,9 +102,14 @@ class Table:
     def location(self) -> str:
         return self._folder.uri
 
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._current().version
+
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self._current().version > 0
+        return self.version > 0
 
     def notes(self) -> Notes:
         """What jobs have recorded with their writes."""
@@ -121,6 +130,14 @@ class Table:
             return self.read()
         return self._scan(self._folders_around(current, touched))
 
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows of the partitions that were written to after that version."""
+        if version == 0:
+            return self.read()
+        folders = self._current().folders
+        changed = set(map(_partition_of, set(folders) - set(self._commit(version).folders)))
+        return self._scan([folder for folder in folders if _partition_of(folder) in changed])
+
     def overwrite(
         self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None
     ) -> DataFrame:
@@ -142,7 +159,7 @@ class Table:
     ) -> DataFrame:
         """Replace the partitions around `touched` by what `change` makes of their rows.
 
-        `change` may add any rows. It may alter or drop only those that agree with `touched`.
+        `change` may add any rows. It may alter or drop only those that are sure to be among them.
         """
         current = self._current()
         if current.version == 0:
@@ -184,9 +201,12 @@ class Table:
             else:
                 step //= 2
         if version != self._known.version:
-            self._known = _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+            self._known = self._commit(version)
         return self._known
 
+    def _commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = self.spec.columns.items()
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
@@ -209,9 +229,10 @@ class Table:
 
     def _folders_around(self, current: _Commit, touched: DataFrame) -> list[str]:
         folders = list(current.folders)
-        if self.spec.partitioning is None or not folders:
+        layout = self.spec.partitioning
+        if layout is None or layout.expression != current.partitioned_by or not folders:
             return folders
-        if not set(self.spec.partitioning.columns) <= set(touched.columns):
+        if not set(layout.columns) <= set(touched.columns):
             touched = keep_keys(self._scan(folders), touched)
         # One value per month or hash bucket, however many rows are touched.
         partitions = touched.selectExpr(self._partition_sql(current.buckets)).distinct()
@@ -234,8 +255,15 @@ class Table:
         written = self._save(rows.unionByName(self._scan(crowded)) if crowded else rows, buckets)
         if check:
             check(self._scan(written))
+        layout = self.spec.partitioning
+        if layout and layout.is_hashed and not kept:
+            needed = sum(map(self._folder.size, written)) // BUCKET_BYTES
+            if needed >= 2 * buckets:
+                buckets, written = needed, self._save(self._scan(written), needed)
         folders = sorted({*kept, *written} - set(crowded))
-        commit = _Commit(base.version + 1, folders, {**base.notes, **(notes or {})}, buckets)
+        partitioned_by = base.partitioned_by if kept else layout and layout.expression
+        notes = {**base.notes, **(notes or {})}
+        commit = _Commit(base.version + 1, folders, notes, buckets, partitioned_by)
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit), indent=1))
         self._known = commit
         self.register()

@@ -36,6 +36,12 @@ def test_filters_reach_the_scan(plan_of):
     assert scans and all("In(ticker" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("query", [prices.recent_metrics, prices.compare_tickers])
+def test_requested_tickers_are_picked_below_the_feature_windows(plan_of, query):
+    (scan,) = [line for line in plan_of(query).splitlines() if "price_bars" in line]
+    assert "In(ticker" in scan
+
+
 def test_ranked_lists_are_cut_before_the_shuffle(plan_of):
     assert "25, Partial" in plan_of(users.list_reports)
     assert "TakeOrderedAndProject" in plan_of(news.top_signals)

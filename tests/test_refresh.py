@@ -5,10 +5,13 @@ import math
 import uuid
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import at, bar_json, bars, body, day, frame, noon, responses, rows_of, table
 from tickerloom.functions.encoders import HashingEncoder
@@ -72,6 +75,22 @@ def test_the_universe_falls_back_in_the_given_order(spark, tmp_path):
     assert rows_of(capped) == [("A", 1, "watchlist"), ("B", 2, "watchlist")]
 
 
+def test_only_failures_of_the_source_shrink_the_universe(spark, tmp_path):
+    # A deliberately corrupt file, made up for the test.
+    (tmp_path / "broken.parquet").write_text("not Parquet")
+    corrupt = spark.read.schema(WATCHLIST.ddl).parquet(str(tmp_path / "broken.parquet"))
+    assert ticker_universe(spark, lambda: corrupt).first().source == "fallback"
+    failing = spark.range(1).selectExpr("string(raise_error('executor trouble')) AS symbol")
+    with pytest.raises(PySparkException, match="executor trouble"):
+        ticker_universe(spark, lambda: failing)
+
+
+def test_a_refresh_embeds_whole_texts(spark, store, prices):
+    long_story = responses(spark, "news", body({"id": "a", "description": "word " * 4_000}))
+    refresh.refresh_tables(store, prices, long_story, SETTINGS)
+    assert publish.run_outputs(store)[CHUNKS.name].count() == 29
+
+
 def test_a_refresh_covers_the_watched_tickers_and_quarantines_failures(spark, run):
     signals = spark.table("refresh_run.news_price_signals")
     assert rows_of(signals, "article_id", "ticker", "signal_strength") == [("a", "AAA", "strong")]
@@ -119,6 +138,15 @@ def test_publishing_survives_a_stop_and_a_repeat(spark, store, run, crash_before
     assert vector == pytest.approx([round(component, 6) for component in vector], abs=3e-8)
 
 
+def test_a_corrected_run_is_published_under_the_same_clock(spark, store, run):
+    outputs = publish.run_outputs(run)
+    publish.publish_refresh(store, outputs, at(5))
+    corrected = bars(spark, AAA=[100, 50]).drop(PRICE_BARS.stamp)
+    publish.publish_refresh(store, outputs | {PRICE_BARS.name: corrected}, at(5))
+    assert rows_of(store.table(PRICE_BARS).read(), "close") == [(50,), (100,)]
+    assert store.table(ARTICLES).version == 1
+
+
 def test_nothing_is_published_if_one_output_breaks_the_rules(spark, store, run, tmp_path):
     outputs = publish.run_outputs(run)
     narrow = replace(SETTINGS, encoder=HashingEncoder(8))
@@ -164,6 +192,52 @@ def test_daily_runs_resume_and_corrections_reach_later_rows(spark, store, crash_
     assert daily.catch_up(store, landed).inputFiles() == resumed.inputFiles()
 
 
+def test_responses_that_land_after_their_run_are_merged(spark, store):
+    landed = responses(
+        spark,
+        "bars",
+        {"fetched_at": noon(3), "body": body(bar_json(1, 1.0))},
+        {"fetched_at": noon(4), "body": body(bar_json(3, 4.0))},
+        {"fetched_at": noon(3).replace(hour=22), "body": body(bar_json(2, 2.0), bar_json(3, 3.0))},
+    )
+    daily.catch_up(store, landed.where("response_id < 3"))
+    assert rows_of(daily.catch_up(store, landed), "close") == [(1.0,), (2.0,), (4.0,)]
+
+
+def test_a_new_day_reads_only_the_end_of_the_history(spark, store):
+    closes = [900.0] + [100.0 + number % 11 for number in range(200)]
+    history = bars(spark, AAA=closes, SHORT=closes[:3])
+    stored = store.table(PRICE_BARS)
+    stored.overwrite(history.where(history.bar_date < day(201)))
+    daily.affected_metrics(store, PRICE_BARS, history)
+    # The first months are made unreadable, to show that nothing reads them again.
+    for file in stored.read_around(history.where(history.bar_date < day(150))).inputFiles():
+        Path(urlparse(file).path).write_text("gone")
+
+    new_day = history.where(history.bar_date == day(201))
+    publish.merge_into(stored, new_day)
+    expected = ticker_metrics(history).where(f"bar_date = '{day(201)}'")
+    assert rows_of(daily.affected_metrics(store, PRICE_BARS, new_day)) == rows_of(expected)
+
+
+def test_a_split_rescales_older_bars_once_even_after_a_stop(spark, store, crash_before_commit):
+    store.table(PRICE_BARS).overwrite(bars(spark, SPLIT=[None, *[90] * 7], FEW=[90] * 6))
+    delivered = bars(spark, SPLIT=[30] * 9, FEW=[30] * 6).where(f"bar_date > '{day(2)}'")
+    crash_before_commit(PRICE_BARS.name)
+    with pytest.raises(OSError, match="staged crash"):
+        daily.merge_adjusting_splits(store, delivered, at(1))
+    for _ in range(2):
+        daily.merge_adjusting_splits(store, delivered, at(1))
+        old = store.table(PRICE_BARS).read().where(f"bar_date <= '{day(2)}'")
+        assert rows_of(old, "ticker", "close", "volume") == [
+            *[("FEW", 90, 100)] * 2,
+            ("SPLIT", 30, 300),
+            ("SPLIT", None, 300),
+        ]
+    assert rows_of(store.table(METRICS).read().where("daily_return != 0"), "ticker") == [("FEW",)]
+    assert rows_of(store.table(daily.RESTATEMENTS).read()) == [("SPLIT", 1 / 3, at(1))]
+
+
 def load_into_duckdb(folder, spec, times: int = 2) -> pa.Table:
     """Execute a table's exported statements, by default twice, and return the loaded rows."""
     types = {"timestamp": "timestamptz", "array<string>": "jsonb", "array<float>": "vector"}

@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import bars, day, noon, requests, rows_of, table
 from tickerloom.operators import coverage, dashboard, lookups, mentions, signals
+from tickerloom.operators.event_study import news_event_study
 from tickerloom.operators.features import ticker_metrics
 from tickerloom.schemas import ARTICLES, VISITS, WATCHLIST
 
@@ -180,6 +181,37 @@ def test_one_article_that_mentions_everything_is_not_expanded(spark):
     assert rows_of(found.where("links > 0")) == [("T1", "T1", 2, 1), ("T2", "T1", 2, 1)]
 
 
+def test_two_articles_that_mention_everything_form_no_pairs(spark):
+    everything = [f"T{number}" for number in range(100_000)]
+    lineups = [everything, [*everything, "X"], ["T5", "X"]]
+    found = mentions.peer_groups(mentioning(spark, lineups))
+    assert rows_of(found.groupBy("links", "group_id", "group_size").count()) == [
+        (1, "T0", 100_001, 1),
+        (99_999, "T0", 100_001, 99_999),
+        (100_000, "T0", 100_001, 1),
+    ]
+
+
+def test_a_repeated_key_among_the_insights_costs_no_mention(spark):
+    payload = '{"tickers":["B"],"insights":[{"x":1,"x":2},{"ticker":"B","sentiment":"negative"}]}'
+    story = {"id": "a", "ticker": "A", "payload": payload, "published_utc": noon(1)}
+    articles = table(spark, ARTICLES, [story])
+    found = mentions.mention_signals(articles, ticker_metrics(bars(spark, A=[1], B=[1])))
+    assert rows_of(found, "ticker", "sentiment") == [("A", None), ("B", "negative")]
+
+
+def test_an_event_study_by_hand(spark):
+    metrics = ticker_metrics(bars(spark, A=[100, 100, 150, 75], B=[100, 100, 100, 0]))
+    tones = ["positive", "positive", "negative", None]
+    rows = [{"id": str(number), "sentiment": tone} for number, tone in enumerate(tones)]
+    articles = table(spark, ARTICLES, rows, ticker="A", published_utc=noon(3))
+    assert rows_of(news_event_study(articles, metrics)) == [
+        ("positive", "strong", -1, 1, 0.0, None, 0.0),
+        ("positive", "strong", 0, 1, 0.25, None, 0.25),
+        ("positive", "strong", 1, 1, 0.0, None, 0.25),
+    ]
+
+
 def test_peers_need_two_joint_mentions(spark, as_on_a_cluster):
     lineups = ["DC", "CD", "CBX", "CB", "BA", "EF", "EF", "G"]
     assert rows_of(mentions.peer_groups(mentioning(spark, lineups))) == [

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, bar_json, body, day, responses, rows_of, table
 from tests.comparison import assert_same_table, run_sql
+from tickerloom.functions.encoders import HashingEncoder
 from tickerloom.operators.ingest import ingest_news
 from tickerloom.operators.passages import chunk_articles, embed_chunks
 from tickerloom.plans.publish import serving_rows
@@ -28,12 +30,13 @@ from tickerloom.schemas import (
     VISITS,
     WATCHLIST,
 )
-from tickerloom.settings import RefreshSettings
+from tickerloom.settings import LOOKBACK_DAYS, MOVE_THRESHOLD, Chunking
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.responses import parse_quotes
 from tickerloom.streaming import news, prices, requests, signals
 
-SETTINGS = RefreshSettings(AS_OF)
+REPLAY = [MOVE_THRESHOLD, (AS_OF - timedelta(LOOKBACK_DAYS), AS_OF)]
+EMBEDDING = [Chunking(), HashingEncoder()]
 
 
 @pytest.fixture(scope="module")
@@ -86,8 +89,8 @@ def run_with_a_crash(seeded, landing, crash_before_commit):
     [
         (prices.stream_bars_upsert, [PRICE_RESPONSES], [], PRICE_BARS),
         (prices.stream_metrics, [PRICE_RESPONSES], [], METRICS),
-        (prices.stream_move_alerts, [PRICE_RESPONSES], [SETTINGS], prices.MOVE_ALERTS),
-        (signals.stream_signals, [PRICE_RESPONSES, NEWS_RESPONSES], [SETTINGS], SIGNALS),
+        (prices.stream_move_alerts, [PRICE_RESPONSES], REPLAY, prices.MOVE_ALERTS),
+        (signals.stream_signals, [PRICE_RESPONSES, NEWS_RESPONSES], REPLAY, SIGNALS),
         (news.stream_news_upsert, [NEWS_RESPONSES], [], ARTICLES),
         (news.stream_news_counts, [NEWS_RESPONSES], [], news.NEWS_COUNTS),
     ],
@@ -112,9 +115,9 @@ def test_the_watchlist_follows_request_time_not_arrival(run_with_a_crash, seeded
 
 def test_the_search_index_ends_with_the_winning_deliveries(run_with_a_crash, seeded, source):
     job = news.stream_search_index
-    run_with_a_crash(job, [NEWS_RESPONSES], SETTINGS, crash_in="search_index_articles")
+    run_with_a_crash(job, [NEWS_RESPONSES], *EMBEDDING, crash_in="search_index_articles")
     articles = ingest_news(source.read(NEWS_RESPONSES))
-    chunks = embed_chunks(chunk_articles(articles), SETTINGS.encoder)
+    chunks = embed_chunks(chunk_articles(articles), HashingEncoder())
     expected = serving_rows(chunks, CHUNKS, at(0)).drop(CHUNKS.stamp)
     assert rows_of(seeded.table(CHUNKS).read().drop(CHUNKS.stamp)) == rows_of(expected)
 
@@ -155,15 +158,28 @@ def test_a_correction_withdraws_an_alert(spark, store, land):
         ([bar_json(0, 109)], []),
     ):
         stream = land(PRICE_RESPONSES, *delivered)
-        prices.stream_move_alerts(store, stream, SETTINGS).awaitTermination()
+        prices.stream_move_alerts(store, stream).awaitTermination()
         alerts = store.table(prices.MOVE_ALERTS).read()
         assert rows_of(alerts, "bar_date", "signal_strength") == expected
 
 
+def test_a_running_stream_alerts_on_a_bar_dated_after_its_start(spark, store, land):
+    store.table(WATCHLIST).overwrite(table(spark, WATCHLIST, [{"email": "e", "symbol": "AAA"}]))
+    stream = land(PRICE_RESPONSES, bar_json(0, 100))
+    running = prices.stream_move_alerts(store, stream, interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        land(PRICE_RESPONSES, bar_json(20_000, 120))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(store.table(prices.MOVE_ALERTS).read(), "bar_date") == [(day(20_000),)]
+
+
 def test_a_shortened_article_loses_chunks_and_an_unchanged_one_is_left_alone(store, land):
     def chunks_after(description):
         stream = land(NEWS_RESPONSES, {"id": "a", "description": description})
-        news.stream_search_index(store, stream, SETTINGS).awaitTermination()
+        news.stream_search_index(store, stream, *EMBEDDING).awaitTermination()
         return rows_of(store.table(CHUNKS).read(), "id", "embedded_at")
 
     first = chunks_after("long " * 200)

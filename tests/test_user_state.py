@@ -9,7 +9,16 @@ from tests.builders import START, at, frame, requests, rows_of, table
 from tickerloom.operators import lookups, notes, watchlist
 from tickerloom.plans import user_state
 from tickerloom.plans.reporting import rejections
-from tickerloom.schemas import ARTICLES, METRICS, NOTES, REPORTS, SIGNALS, VISITS, WATCHLIST
+from tickerloom.schemas import (
+    ARTICLES,
+    METRICS,
+    NOTE_RETRACTIONS,
+    NOTES,
+    REPORTS,
+    SIGNALS,
+    VISITS,
+    WATCHLIST,
+)
 
 ANN, BOB = "ann@test.example", "bob@test.example"
 WATCHLIST_REQUESTS = ["add_symbol", "preset_symbol", "remove_symbol"]
@@ -224,3 +233,20 @@ def test_the_digest_uses_the_old_cursors_and_then_moves_them(spark, store):
     digest = user_state.visit_digest(store, move, table(spark, SIGNALS, []), now)
     assert rows_of(store.table(VISITS).read()) == [(ANN, now), (BOB, now), ("other", START)]
     assert rows_of(digest, "email", "since") == [(ANN, START), (BOB, None)]
+
+
+def test_mixed_note_requests_apply_in_time_order_and_only_once(spark, store):
+    stored = {"note_id": 10, "email": ANN, "created_at": at(99)}
+    store.table(NOTES).overwrite(table(spark, NOTES, [stored]))
+    save = {"request_type": "save_note", "symbol": "A", "note_text": "text"}
+
+    def delete(note_id, **more):
+        return {"request_type": "delete_note", "note_id": note_id, **more}
+
+    steps = [delete(10), delete(11), *[save] * 6, delete(12), delete(13, email=BOB)]
+    log = requests(spark, None, *steps)
+    calls = [(at(6), ANN, 6), (at(6), ANN, 7), (at(9), ANN.upper(), 8), (at(9), ANN, None)]
+    retractions = frame(spark, NOTE_RETRACTIONS.ddl, [(n, *call) for n, call in enumerate(calls)])
+    for _ in range(2):
+        notes_left = user_state.replay_note_requests(store, log, retractions)
+        assert rows_of(notes_left, "note_id") == [(11,), (13,), (15,), (16,)]

@@ -18,6 +18,7 @@ from tickerloom.schemas import (
     ARTICLE_PAGES,
     CHUNKS,
     NEWS_RESPONSES,
+    NOTE_RETRACTIONS,
     PRICE_RESPONSES,
     SERVING_TABLES,
     USER_REQUESTS,
@@ -116,11 +117,10 @@ def run_apply_requests(spark: SparkSession, args: Arguments) -> None:
     """Apply a log of requests to watchlists, notes, reports and visit cursors."""
     inputs, store = Inputs(spark, args.data), _store(spark, args)
     log, quotes = inputs.read(USER_REQUESTS), parse_quotes(inputs.read(PRICE_RESPONSES))
-    user_state.replay_watchlist_requests(store, log, quotes)
-    user_state.delete_notes(store, log)
-    user_state.append_notes(store, log)
-    user_state.append_reports(store, log, args.report_owner, args.report_model)
-    user_state.advance_visits(store, log)
+    retractions = inputs.read_optional(NOTE_RETRACTIONS)
+    user_state.apply_user_requests(
+        store, log, retractions, quotes, args.report_owner, args.report_model
+    )
 
 
 def run_digest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -130,9 +130,12 @@ def run_digest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def run_index(spark: SparkSession, args: Arguments) -> None:
-    """Build the approximate search index over the store's chunks."""
+    """Build the approximate search index over the store's chunks, or bring it up to date."""
     store = _store(spark, args)
-    indexing.build_vector_index(store, store.table(CHUNKS).read())
+    if args.update and indexing.index_lag(store) is not None:
+        indexing.update_vector_index(store)
+    else:
+        indexing.build_vector_index(store, store.table(CHUNKS).read())
 
 
 def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -148,7 +151,8 @@ def run_reembed(spark: SparkSession, args: Arguments) -> None:
 
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Keep one of the store's tables current from the files that land in a data folder."""
-    inputs, store, settings = Inputs(spark, args.data), _store(spark, args), _settings(spark, args)
+    inputs, store, threshold = Inputs(spark, args.data), _store(spark, args), args.move_threshold
+    chunking, encoder = _chunking(args), configured_encoder(spark)
 
     def read_quotes() -> DataFrame:
         return parse_quotes(inputs.read(PRICE_RESPONSES))
@@ -156,10 +160,10 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     job, sources, *further = {
         "bars": (prices.stream_bars_upsert, [PRICE_RESPONSES]),
         "metrics": (prices.stream_metrics, [PRICE_RESPONSES]),
-        "alerts": (prices.stream_move_alerts, [PRICE_RESPONSES], settings),
-        "signals": (signals.stream_signals, [PRICE_RESPONSES, NEWS_RESPONSES], settings),
+        "alerts": (prices.stream_move_alerts, [PRICE_RESPONSES], threshold),
+        "signals": (signals.stream_signals, [PRICE_RESPONSES, NEWS_RESPONSES], threshold),
         "articles": (news.stream_news_upsert, [NEWS_RESPONSES]),
-        "search-index": (news.stream_search_index, [NEWS_RESPONSES], settings),
+        "search-index": (news.stream_search_index, [NEWS_RESPONSES], chunking, encoder),
         "news-counts": (news.stream_news_counts, [NEWS_RESPONSES]),
         "watchlist": (requests.stream_watchlist_state, [USER_REQUESTS], read_quotes),
         "notes": (requests.stream_append_notes, [USER_REQUESTS]),
@@ -178,12 +182,16 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
     return Store(spark, args.store, args.namespace)
 
 
+def _chunking(args: Arguments) -> Chunking:
+    return Chunking(args.chunk_size, args.chunk_overlap, max_chunks=args.max_chunks or None)
+
+
 def _settings(spark: SparkSession, args: Arguments) -> RefreshSettings:
     return RefreshSettings(
         as_of=args.as_of,
         lookback_days=args.lookback_days,
         move_threshold=args.move_threshold,
-        chunking=Chunking(args.chunk_size, args.chunk_overlap, max_chunks=args.max_chunks or None),
+        chunking=_chunking(args),
         encoder=configured_encoder(spark),
         fallback_tickers=args.fallback_tickers,
         max_tickers=args.max_tickers,
@@ -191,14 +199,18 @@ def _settings(spark: SparkSession, args: Arguments) -> RefreshSettings:
     )
 
 
-def _add_settings(command: argparse.ArgumentParser) -> None:
-    add = command.add_argument_group("refresh settings").add_argument
-    add("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-    add("--lookback-days", type=int, default=LOOKBACK_DAYS)
+def _add_processing(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("grading and chunking").add_argument
     add("--move-threshold", type=float, default=MOVE_THRESHOLD)
     add("--chunk-size", type=int, default=Chunking.size)
     add("--chunk-overlap", type=int, default=Chunking.overlap)
-    add("--max-chunks", type=int, default=Chunking.max_chunks, help="per article; 0 for no limit")
+    add("--max-chunks", type=int, help="per article; default: as many as its text needs")
+
+
+def _add_scope(command: argparse.ArgumentParser) -> None:
+    add = command.add_argument_group("what a refresh covers").add_argument
+    add("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    add("--lookback-days", type=int, default=LOOKBACK_DAYS)
     add("--fallback-tickers", default=FALLBACK_TICKERS)
     add("--max-tickers", type=int)
     add("--articles-per-ticker", type=int)
@@ -247,7 +259,8 @@ def build_parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", run_refresh, "data", "run")
     refreshing.add_argument("--watchlist", default="", help="store or JDBC URL; default: --data")
     refreshing.add_argument("--bodies", action="store_true", help="index page bodies")
-    _add_settings(refreshing)
+    _add_scope(refreshing)
+    _add_processing(refreshing)
 
     publishing = command("publish", run_publish, "run", "store")
     publishing.add_argument("--full-history", action="store_true", help="avoid warm-up values")
@@ -264,7 +277,8 @@ def build_parser() -> argparse.ArgumentParser:
     applying.add_argument("--report-model", default=REPORT_MODEL)
 
     with_clock(command("digest", run_digest, "store"))
-    command("index", run_index, "store")
+    index = command("index", run_index, "store")
+    index.add_argument("--update", action="store_true", help="keep an existing index's centres")
 
     searching = command("search", run_search, "store")
     searching.add_argument("text")
@@ -278,7 +292,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     streaming.add_argument("--files-per-batch", type=int)
-    _add_settings(streaming)
+    _add_processing(streaming)
 
     command("superseded", run_superseded, "store")
     return parser

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.times import utc_date
 from tickerloom.operators.features import ticker_snapshot, with_percent
-from tickerloom.operators.joins import salted_join
+from tickerloom.operators.joins import keep_keys, salted_join
 from tickerloom.operators.ranking import number_rows, top_n
 from tickerloom.operators.signals import grade_moves, is_notable
 from tickerloom.schemas import WATCHLIST
-from tickerloom.scratch import materialize
+from tickerloom.scratch import materialize, stage
 from tickerloom.settings import MOVE_THRESHOLD
 
 DIGEST_LENGTH = 20
 
+# Only the entries of a visit's own period of this many days are compared with it one by one.
+PERIOD_DAYS = 30
+_TYPICAL_PERIODS = 100
+
 _IS_UNSEEN = "unix_date(bar_date) >= first_day"
 
 _NEWEST_METRICS = (
@@ -177,9 +181,29 @@ def _since_visit(
     """
     watchers = _watchers(watchlist, visits)
     view = ["ticker", "first_day"]
-    visible = entries.join(watchers.select(*view).distinct(), "ticker").where(_IS_UNSEEN)
+    views = stage(watchers.select(*view, _period("first_day").alias("period")).distinct())
+    entries = keep_keys(entries, views.select("ticker"))
+    visible = _contenders(entries, views, limit).join(views, ["ticker", "period"]).where(_IS_UNSEEN)
     best = top_n(visible, [*view, "section"], _largest_first(), limit).drop("rank")
     candidates = salted_join(watchers, best, view, spread_by="email", fan_out=limit)
     ranked = top_n(candidates, ["email", "section"], _largest_first(), limit)
     shown = ranked.select("email", "section", "rank", "since", *entries.drop("section").columns)
     return with_percent(shown, "daily_return")
+
+
+def _period(day: str) -> Column:
+    return F.expr(f"floor({day} / {PERIOD_DAYS})")
+
+
+def _contenders(entries: DataFrame, views: DataFrame, limit: int) -> DataFrame:
+    """For a visit in each `period`: that period's entries, and the best of all later ones."""
+    dated = stage(entries.withColumn("period", _period("unix_date(bar_date)")))
+
+    def best(rows: DataFrame) -> DataFrame:
+        return top_n(rows, ["ticker", "period", "section"], _largest_first(), limit).drop("rank")
+
+    visited = views.selectExpr("ticker", "period AS visited").distinct()
+    fan_out = limit * _TYPICAL_PERIODS
+    paired = salted_join(visited, best(dated), ["ticker"], spread_by="visited", fan_out=fan_out)
+    later = paired.where("period > visited").withColumn("period", F.col("visited")).drop("visited")
+    return dated.unionByName(best(later))

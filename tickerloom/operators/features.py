@@ -42,9 +42,14 @@ def daily_return(bars: DataFrame) -> DataFrame:
 
 
 def drawdown(bars: DataFrame) -> DataFrame:
-    """Add `drawdown_from_high`: the change of `close` from the highest close so far."""
-    so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _with_change(bars, "drawdown_from_high", F.max("close").over(so_far))
+    """Add `drawdown_from_high`: the change of `close` from the highest close so far.
+
+    If the bars are only the end of a history, the column `earlier_peak` stands for the others.
+    """
+    peak = F.max("close").over(history().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    if "earlier_peak" in bars.columns:
+        peak = F.greatest(peak, "earlier_peak")
+    return _with_change(bars, "drawdown_from_high", peak)
 
 
 def moving_averages(bars: DataFrame, *lengths: int) -> DataFrame:
@@ -104,9 +109,35 @@ def changed_histories(bars: DataFrame, changed: DataFrame) -> DataFrame:
 
     A change affects the features of its own bar and of every later bar of its ticker.
     """
-    earliest = changed.groupBy("ticker").agg(F.min("bar_date").alias("changed_from"))
     is_affected = "bar_date >= changed_from AS is_affected"
-    return bars.join(earliest, "ticker").selectExpr(*bars.columns, is_affected)
+    return bars.join(_earliest(changed), "ticker").selectExpr(*bars.columns, is_affected)
+
+
+def _earliest(changed: DataFrame) -> DataFrame:
+    return changed.groupBy("ticker").agg(F.min("bar_date").alias("changed_from"))
+
+
+def month_summaries(bars: DataFrame) -> DataFrame:
+    """Per `ticker` and `month`: the number of `bars`, and the highest close as `peak`."""
+    months = bars.groupBy("ticker", F.trunc("bar_date", "month").alias("month"))
+    return months.agg(F.count("*").alias("bars"), F.max("close").alias("peak"))
+
+
+def months_to_read(summaries: DataFrame, changed: DataFrame) -> DataFrame:
+    """The months of each changed ticker that hold its affected bars and the twenty before them.
+
+    Each has the date that the ticker `changed_from`, and the `earlier_peak` of the months left out.
+    """
+    ticker = Window.partitionBy("ticker")
+    later = ticker.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    unchanged_bars = F.expr("IF(month < trunc(changed_from, 'month'), bars, 0)")
+    return (
+        summaries.join(_earliest(changed).dropna(), "ticker")
+        .withColumn("is_read", F.coalesce(F.sum(unchanged_bars).over(later), F.lit(0)) < LONG_ROWS)
+        .withColumn("earlier_peak", F.max(F.expr("IF(is_read, NULL, peak)")).over(ticker))
+        .where("is_read")
+        .select("ticker", "month", "changed_from", "earlier_peak")
+    )
 
 
 def ticker_metrics(bars: DataFrame, newest: int | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ that ask the same thing are answered once, and the answer is then fanned out to
 join, so a popular ticker or a busy account is neither ranked twice nor served by a single task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import clean_symbol, null_to_empty, symbol_list
 from tickerloom.operators.features import latest_rows, with_percent
-from tickerloom.operators.joins import salted_join
+from tickerloom.operators.joins import HOT_KEY_ROWS, keep_keys, salted_join
 from tickerloom.operators.ranking import top_n
 from tickerloom.operators.signals import LIST_KEY, SHOWN_COLUMNS, signal_lists
 from tickerloom.operators.symbols import split_symbols
@@ -30,12 +31,15 @@ DEFAULT_DEPTHS = {
 # About how many rows one request becomes.
 _TYPICAL_DEPTH = 20
 
+# Metrics, or a function that gives at least the newest so many rows of the given tickers.
+Metrics = DataFrame | Callable[[int, DataFrame], DataFrame]
 
-def recent_metrics(requests: DataFrame, metrics: DataFrame) -> DataFrame:
+
+def recent_metrics(requests: DataFrame, metrics: Metrics) -> DataFrame:
     """For each `get_metrics` request, its ticker's newest rows, with percentage twins."""
     asked = materialize(_asked(requests, "get_metrics").withColumnRenamed("symbol", "ticker"))
     fractions = ("daily_return", "volatility_20d", "drawdown_from_high")
-    answers = _down_to_depth(latest_rows(metrics, _deepest(asked)), asked, ["ticker"])
+    answers = _newest_asked(asked, metrics)
     return _fan_out(asked, with_percent(answers, *fractions), ["ticker"]).select(
         "request_id", "rank", *RUN_METRICS.columns, *(f"{name}_pct" for name in fractions)
     )
@@ -55,10 +59,10 @@ def period_summary(ranked: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def compare_tickers(requests: DataFrame, metrics: DataFrame) -> DataFrame:
+def compare_tickers(requests: DataFrame, metrics: Metrics) -> DataFrame:
     """For each `compare` request, its listed tickers side by side, best period return first."""
     asked = materialize(split_symbols(_asked(requests, "compare"), "symbol"))
-    periods = _down_to_depth(latest_rows(metrics, _deepest(asked)), asked, ["ticker"])
+    periods = _newest_asked(asked, metrics)
     answers = with_percent(period_summary(periods, "ticker", "depth"), "volatility_20d")
     best_first = Window.partitionBy("request_id").orderBy(F.desc("period_return"), "ticker")
     return _fan_out(asked, answers, ["ticker"]).select(
@@ -91,7 +95,7 @@ def ticker_signals(requests: DataFrame, signals: DataFrame) -> DataFrame:
             "coalesce(symbol, '') AS list_ticker",
         )
     )
-    answers = _down_to_depth(signal_lists(signals, _deepest(asked)), asked, LIST_KEY)
+    answers = _down_to_depth(asked, LIST_KEY, partial(signal_lists, signals))
     answered = _fan_out(asked, with_percent(answers, "daily_return"), LIST_KEY)
     return answered.select("request_id", "rank", *SHOWN_COLUMNS)
 
@@ -103,8 +107,8 @@ def list_notes(requests: DataFrame, notes: DataFrame) -> DataFrame:
     asked = materialize(asked.withColumn("list_ticker", null_to_empty("symbol")).drop("symbol"))
     # A note stands in its owner's list of all notes and in the list of its ticker.
     listed = notes.withColumn("list_ticker", F.expr("explode(array_distinct(array('', ticker)))"))
-    ranked = top_n(listed, key, [F.desc("created_at"), "note_id"], _deepest(asked))
-    return _fan_out(asked, _down_to_depth(ranked, asked, key), key).select(
+    rank = partial(top_n, listed, key, [F.desc("created_at"), "note_id"])
+    return _fan_out(asked, _down_to_depth(asked, key, rank), key).select(
         "request_id", "rank", "note_id", "ticker", "note_text", "author", "created_at"
     )
 
@@ -122,14 +126,28 @@ def _asked(requests: DataFrame, request_type: str, *columns: str) -> DataFrame:
     )
 
 
-def _deepest(asked: DataFrame) -> int:
-    return asked.agg(F.max("depth")).first()[0] or 0
+def _newest_asked(asked: DataFrame, metrics: Metrics) -> DataFrame:
+    """The newest metric rows of the tickers asked for. No other ticker's features are computed."""
+    tickers = asked.select("ticker").distinct()
+
+    def rank(depth: int) -> DataFrame:
+        rows = metrics(depth, tickers) if callable(metrics) else keep_keys(metrics, tickers)
+        return latest_rows(rows, depth)
+
+    return _down_to_depth(asked, ["ticker"], rank)
 
 
-def _down_to_depth(ranked: DataFrame, asked: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The leading rows of each ranked list, once for every depth at which it is asked for."""
+def _down_to_depth(
+    asked: DataFrame, key: Sequence[str], rank: Callable[[int], DataFrame]
+) -> DataFrame:
+    """The leading rows of each list, once for every depth at which it is asked for."""
+    deepest = asked.agg(F.max("depth")).first()[0] or 0
     questions = asked.select(*key, "depth").distinct()
-    return ranked.join(questions, list(key)).where("rank <= depth")
+    if deepest**2 <= HOT_KEY_ROWS:
+        answers = questions.join(rank(deepest), list(key))
+    else:
+        answers = salted_join(questions, rank(deepest), key, "depth", fan_out=deepest)
+    return answers.where("rank <= depth")
 
 
 def _fan_out(asked: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,41 +1,80 @@
 """Daily runs that keep the stored bars and their full-history metrics current."""
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import instant, midnight, utc_date
-from tickerloom.operators.features import changed_histories, ticker_metrics, with_features
+from tickerloom.operators import features, splits
 from tickerloom.operators.ingest import ingest_bars
-from tickerloom.operators.merge import stamped, upsert
+from tickerloom.operators.merge import checksum, replace, stamped
 from tickerloom.plans.bootstrap import metrics_history
 from tickerloom.plans.publish import merge_into
-from tickerloom.schemas import METRICS, PRICE_BARS
-from tickerloom.scratch import materialize
+from tickerloom.schemas import METRICS, PRICE_BARS, RUN_METRICS, Rules, TableSpec, by_month
+from tickerloom.scratch import materialize, stage
 from tickerloom.settings import LOOKBACK_DAYS
 from tickerloom.sources.store import Notes, Store
 
+log = logging.getLogger(__name__)
+
+RESTATEMENTS = TableSpec(
+    "price_restatements",
+    {"ticker": "string", "ratio": "double", "restated_at": "timestamp"},
+    Rules(key=("ticker", "restated_at")),
+    updatable=("ratio",),
+)
+
+_MONTHS = TableSpec(
+    "months",
+    {"ticker": "string", "month": "date", "bars": "bigint", "peak": "double"},
+    partitioning=by_month("month"),
+    sort_by=("ticker",),
+)
+
+
+def affected_metrics(store: Store, spec: TableSpec, changed: DataFrame) -> DataFrame:
+    """The features of a table of bars, from each ticker's first `bar_date` in `changed` on.
+
+    They are those of the whole history, but only its end is read. A small table of monthly counts
+    and peaks stands for the rest, and catches up here with whatever was written to the bars.
+    """
+    bars, months = store.table(spec), store.table(_MONTHS.named(f"{spec.name}_months"))
+    seen, version = months.notes().get("bars_version", 0), bars.version
+    if seen == 0 or seen != version:
+        fresh = materialize(features.month_summaries(bars.read_since(seen)))
+        months.revise(fresh.select("month"), lambda _: fresh, {"bars_version": version})
+    tails = materialize(features.months_to_read(months.read(), changed))
+    recent = bars.read_around(tails.selectExpr("month AS bar_date"))
+    rows = recent.withColumn("month", F.trunc("bar_date", "month")).join(tails, ["ticker", "month"])
+    affected = features.with_features(rows, F.expr("bar_date >= changed_from"))
+    return stage(affected.select(*RUN_METRICS.columns))
+
 
 def update_metrics(
-    store: Store, bars: DataFrame, changed: DataFrame, now: datetime, notes: Notes | None = None
+    store: Store, changed: DataFrame, now: datetime, notes: Notes | None = None
 ) -> DataFrame:
-    """Bring the metrics in line with `bars`, the whole stored history, after `changed` was merged.
+    """Bring the metrics in line with the stored bars, after `changed` was merged into those.
 
     Only affected rows are replaced, so the months before the earliest change are not rewritten.
     """
     table = store.table(METRICS)
     if not table.exists():
-        return table.overwrite(stamped(ticker_metrics(bars), METRICS, now), notes)
-    histories = changed_histories(bars, changed)
-    rows = stamped(with_features(histories, F.col("is_affected")), METRICS, now)
-    days = histories.where("is_affected").select("bar_date")
-    return table.revise(days, lambda stored: upsert(stored, rows, METRICS), notes)
+        metrics = features.ticker_metrics(store.table(PRICE_BARS).read())
+        return table.overwrite(stamped(metrics, METRICS, now), notes)
+    metrics = affected_metrics(store, PRICE_BARS, changed)
+    return merge_into(table, stamped(metrics, METRICS, now), notes)
 
 
 def finished_runs(store: Store) -> list[date]:
     """The dates whose run is complete."""
-    return [date.fromisoformat(day) for day in store.table(METRICS).notes().get("runs", [])]
+    return sorted(map(date.fromisoformat, _recorded_runs(store)))
+
+
+def _recorded_runs(store: Store) -> dict[str, str]:
+    """For each finished run, by its date, the checksum of the responses that it saw."""
+    return store.table(METRICS).notes().get("run_inputs", {})
 
 
 def daily_refresh(
@@ -43,17 +82,18 @@ def daily_refresh(
 ) -> DataFrame:
     """Merge the bars that were fetched on one UTC date, and update the metrics.
 
-    The run is recorded as finished in the same commit as its metrics. If it stops before that,
-    running it again merges the same bars again, which changes nothing.
+    The run is recorded as finished in the same commit as its metrics, and all later runs as
+    unfinished. If it stops before that, running it again merges the same bars again.
     """
     start, end = midnight(run_date), midnight(run_date + timedelta(1))
-    fetched_at = F.col("fetched_at")
-    landed = responses.where((fetched_at >= instant(start)) & (fetched_at < instant(end)))
+    is_due = (F.col("fetched_at") >= instant(start)) & (F.col("fetched_at") < instant(end))
+    landed = responses.where("endpoint = 'bars'").where(is_due)
+    runs = {day: seen for day, seen in _recorded_runs(store).items() if day < run_date.isoformat()}
+    runs[run_date.isoformat()] = landed.agg(checksum("response_id")).first()[0]
     delivered = ingest_bars(landed, run_date, lookback_days)
     changes = materialize(delivered.withColumnRenamed("fetched_at", PRICE_BARS.stamp))
-    bars = merge_into(store.table(PRICE_BARS), changes)
-    runs = [day.isoformat() for day in sorted({*finished_runs(store), run_date})]
-    return update_metrics(store, bars, changes, end, {"runs": runs})
+    merge_into(store.table(PRICE_BARS), changes)
+    return update_metrics(store, changes, end, {"run_inputs": runs})
 
 
 def catch_up(
@@ -64,15 +104,42 @@ def catch_up(
 ) -> DataFrame:
     """Make one run per date on which bars were fetched, from the first unfinished one on.
 
-    Later runs are repeated even if they had finished, so an old run never has the last word.
+    A date for which more responses have landed since its run is unfinished again. Later runs are
+    repeated even if they had finished, so an old run never has the last word.
     """
-    fetched = responses.where("endpoint = 'bars'").select(utc_date("fetched_at")).distinct()
-    days = sorted(day for (day,) in fetched.collect() if through is None or day <= through)
-    unfinished = set(days) - set(finished_runs(store))
-    if unfinished:
-        for day in days[days.index(min(unfinished)) :]:
+    by_day = responses.where("endpoint = 'bars'").groupBy(utc_date("fetched_at"))
+    for day, landed in sorted(by_day.agg(checksum("response_id")).collect()):
+        is_due = through is None or day <= through
+        if is_due and _recorded_runs(store).get(day.isoformat()) != landed:
             daily_refresh(store, responses, day, lookback_days)
     metrics = store.table(METRICS)
     if not metrics.exists():
         return metrics.overwrite(metrics_history(store.table(PRICE_BARS).read()))
     return metrics.read()
+
+
+def merge_adjusting_splits(store: Store, delivered: DataFrame, now: datetime) -> DataFrame:
+    """Merge a run's bars, and rescale the rest of each history that they restate.
+
+    Returns the bars that changed, each with the `factor` that it was rescaled by. The bars are
+    written last: only until then do they show the ratio, which a repeat after a stop needs again.
+    """
+    bars, metrics = store.table(PRICE_BARS), store.table(METRICS)
+    stored = bars.read()
+    ratios = stage(splits.restated_tickers(stored, delivered))
+    if count := ratios.count():
+        report = store.table(RESTATEMENTS)
+        merge_into(report, ratios.withColumn("restated_at", instant(now)))
+        log.warning("the history of %d tickers is rescaled; see %s", count, report.location)
+
+    changes = stage(splits.adjusted_bars(stored, delivered, ratios))
+    rows = stamped(changes, PRICE_BARS, now)
+    history = replace(stored, rows.select(*PRICE_BARS.key), rows)
+    if metrics.exists():
+        histories = features.changed_histories(history, changes)
+        affected = features.with_features(histories, F.col("is_affected"))
+        merge_into(metrics, stage(stamped(affected, METRICS, now)))
+    else:
+        metrics.overwrite(metrics_history(history))
+    merge_into(bars, rows)
+    return changes

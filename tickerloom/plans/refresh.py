@@ -15,7 +15,7 @@ from tickerloom.operators.features import ticker_metrics
 from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.passages import chunk_articles, embed_chunks, source_text
 from tickerloom.operators.signals import news_price_signals
-from tickerloom.operators.symbols import ticker_universe
+from tickerloom.operators.symbols import numbered_universe, watched_symbols
 from tickerloom.plans.reporting import log_reasons
 from tickerloom.plans.together import together
 from tickerloom.schemas import (
@@ -27,7 +27,7 @@ from tickerloom.schemas import (
     RUN_SIGNALS,
     RUN_TABLES,
 )
-from tickerloom.scratch import materialize
+from tickerloom.scratch import materialize, stage
 from tickerloom.settings import RefreshSettings
 from tickerloom.sources.responses import article_records, bar_records, unusable, usable
 from tickerloom.sources.store import Store
@@ -111,8 +111,8 @@ def refresh_tables(
     bars, articles = together(
         store.spark,
         [
-            lambda: materialize(ingest.dedupe_bars(bar_records(prices).where(wanted))),
-            lambda: materialize(ingest.dedupe_news(_article_deliveries(news, settings))),
+            lambda: stage(ingest.dedupe_bars(bar_records(prices).where(wanted))),
+            lambda: stage(ingest.dedupe_news(_article_deliveries(news, settings))),
         ],
     )
     _require_bars(usable(bars))
@@ -152,9 +152,10 @@ def market_refresh(
     pages: DataFrame | None = None,
 ) -> DataFrame:
     """Refresh the five tables for the watched tickers, and count each table as written."""
-    universe = ticker_universe(
-        store.spark, read_watchlist, settings.fallback_tickers, settings.max_tickers
-    )
-    tickers = materialize(universe.selectExpr("symbol AS ticker"))
+    universe = watched_symbols(read_watchlist)
+    if universe is None or settings.max_tickers is not None:
+        fallback, most = settings.fallback_tickers, settings.max_tickers
+        universe = materialize(numbered_universe(store.spark, universe, fallback, most))
+    tickers = universe.selectExpr("symbol AS ticker")
     refresh_tables(store, keep_keys(prices, tickers), keep_keys(news, tickers), settings, pages)
     return table_counts({spec.name: store.table(spec).read() for spec in RUN_TABLES})

@@ -19,6 +19,7 @@ from tickerloom.plans.reporting import report_rejections
 from tickerloom.plans.together import together
 from tickerloom.schemas import NOTES, REPORTS, VISITS, WATCHLIST, TableSpec
 from tickerloom.scratch import materialize
+from tickerloom.settings import DEFAULT_ACCOUNT, REPORT_MODEL
 from tickerloom.sources.store import Store, Table
 
 
@@ -125,11 +126,27 @@ def delete_notes(store: Store, requests: DataFrame) -> DataFrame:
     deletions = requests.where("request_type = 'delete_note'")
     doomed = deletions.select("email", "note_id")
     receipts = deletion_receipts(table.read(), deletions, doomed.columns)
+    _drop_notes(store, doomed)
+    return receipts.withColumnRenamed("hit", "deleted")
+
+
+def _drop_notes(store: Store, doomed: DataFrame) -> DataFrame:
+    table = store.table(with_request_ids(NOTES))
     if table.exists():
         appended = table.read().where("request_id IS NOT NULL")
         store.table(_deleted_from(NOTES)).append(keep_keys(appended, doomed))
-    table.revise(doomed, lambda stored: drop_keys(stored, doomed), {"last_id": _last_id(table)})
-    return receipts.withColumnRenamed("hit", "deleted")
+    numbering = {"last_id": _last_id(table)}
+    return table.revise(doomed, lambda stored: drop_keys(stored, doomed), numbering)
+
+
+def replay_note_requests(store: Store, requests: DataFrame, retractions: DataFrame) -> DataFrame:
+    """Save, delete and retract notes as if one by one, in the order of their requests.
+
+    Deletions never shift an id, so all notes are numbered first. Those that a later call of their
+    owner names are then dropped.
+    """
+    saved = append_notes(store, requests)
+    return _drop_notes(store, materialize(notes.deleted_notes(saved, requests, retractions)))
 
 
 def advance_visits(store: Store, requests: DataFrame) -> DataFrame:
@@ -138,6 +155,26 @@ def advance_visits(store: Store, requests: DataFrame) -> DataFrame:
     return merge_into(store.table(VISITS), visits.agg(F.max("requested_at").alias("last_seen_at")))
 
 
+def apply_user_requests(
+    store: Store,
+    requests: DataFrame,
+    retractions: DataFrame,
+    quotes: DataFrame,
+    owner: str = DEFAULT_ACCOUNT,
+    model_name: str = REPORT_MODEL,
+) -> None:
+    """Apply a log of mixed writes to all four user tables. After a stop, apply it again."""
+    together(
+        store.spark,
+        [
+            lambda: replay_watchlist_requests(store, requests, quotes),
+            lambda: replay_note_requests(store, requests, retractions),
+            lambda: append_reports(store, requests, owner, model_name),
+            lambda: advance_visits(store, requests),
+        ],
+    )
+
+
 def visit_digest(
     store: Store, metrics: DataFrame, signals: DataFrame, now: datetime, email: str | None = None
 ) -> DataFrame:

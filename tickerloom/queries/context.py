@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.functions.encoders import configured_encoder
 from tickerloom.operators.features import ticker_metrics
+from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.signals import news_price_signals
 from tickerloom.schemas import ARTICLES, METRICS, PRICE_BARS, SIGNALS, TableSpec
 from tickerloom.scratch import scratch_folder
-from tickerloom.settings import RefreshSettings
+from tickerloom.settings import Chunking, RefreshSettings
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.store import Store
 
@@ -17,21 +18,28 @@ from tickerloom.sources.store import Store
 AS_OF = date(2025, 6, 30)
 CLOCK = datetime(2025, 7, 1, tzinfo=UTC)
 
+# The queries reproduce a serving store that holds twenty chunks per article at most.
+BUDGETED_CHUNKING = Chunking(max_chunks=20)
+
 
 def refresh_settings(spark: SparkSession, as_of: date = AS_OF) -> RefreshSettings:
-    """The default settings, with the encoder that the session names."""
-    return RefreshSettings(as_of, encoder=configured_encoder(spark))
+    """The default settings, with the chunk budget and the encoder that the session names."""
+    return RefreshSettings(as_of, chunking=BUDGETED_CHUNKING, encoder=configured_encoder(spark))
 
 
-def read_metrics(spark: SparkSession, data_dir: str, newest: int | None = None) -> DataFrame:
-    """The folder's metrics table, or else the features of its bars.
+def read_metrics(
+    spark: SparkSession, data_dir: str, newest: int | None = None, tickers: DataFrame | None = None
+) -> DataFrame:
+    """The folder's metrics table, or else the features of its bars, of all or of some `tickers`.
 
     With `newest`, the caller needs only that many rows of each ticker; it may be given more.
     """
     inputs = Inputs(spark, data_dir)
-    if inputs.has(METRICS):
-        return inputs.read(METRICS).drop(METRICS.stamp)
-    return ticker_metrics(inputs.read(PRICE_BARS), newest)
+    is_stored = inputs.has(METRICS)
+    rows = inputs.read(METRICS if is_stored else PRICE_BARS)
+    if tickers is not None:
+        rows = keep_keys(rows, tickers)
+    return rows.drop(METRICS.stamp) if is_stored else ticker_metrics(rows, newest)
 
 
 def read_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.times import instant
-from tickerloom.operators import coverage, ingest, lookups, mentions, sentiment, signals
+from tickerloom.operators import (
+    coverage,
+    event_study,
+    ingest,
+    lookups,
+    mentions,
+    sentiment,
+    signals,
+)
 from tickerloom.operators.features import with_percent
 from tickerloom.operators.joins import keep_keys
 from tickerloom.queries.context import read_metrics, read_signals
@@ -95,6 +103,11 @@ def peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.peer_groups(_articles(spark, data_dir))
 
 
+def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-adjusted returns before and after news days, by tone and signal strength."""
+    return event_study.news_event_study(_articles(spark, data_dir), read_metrics(spark, data_dir))
+
+
 def learn_article_sentiment(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:

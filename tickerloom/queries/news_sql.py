@@ -125,3 +125,25 @@ WITH RECURSIVE mentions AS {_MENTIONS}, linked AS (
 SELECT ticker, min(peer) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM linked l WHERE l.ticker = r.ticker) AS links
 FROM reachable r GROUP BY ticker"""
+
+NEWS_EVENT_STUDY = f"""
+WITH sessions AS (
+    SELECT ticker, bar_date, row_number() OVER (PARTITION BY ticker ORDER BY bar_date) AS session,
+           change - avg(change) OVER (PARTITION BY bar_date) AS excess
+    FROM (SELECT *, CASE WHEN close > 0 THEN daily_return END AS change FROM ({TICKER_METRICS}))
+), news_days AS (
+    SELECT ticker, bar_date, signal_strength,
+           count(*) FILTER (sentiment = 'positive')
+               - count(*) FILTER (sentiment = 'negative') AS lean
+    FROM ({NEWS_PRICE_SIGNALS}) GROUP BY ALL
+), means AS (
+    SELECT ['negative', 'neutral', 'positive'][sign(lean) + 2] AS tone,
+           signal_strength, CAST(s.session - e.session AS INTEGER) AS session_offset,
+           count(*) AS events, avg(s.excess) AS mean_excess,
+           stddev_samp(s.excess) / sqrt(count(*)) AS std_error
+    FROM news_days JOIN sessions e USING (ticker, bar_date) JOIN sessions s USING (ticker)
+    WHERE s.session - e.session BETWEEN -5 AND 20 AND s.excess IS NOT NULL GROUP BY ALL
+)
+SELECT *, sum(mean_excess) OVER (
+           PARTITION BY tone, signal_strength ORDER BY session_offset) AS cumulative_excess
+FROM means"""

@@ -9,9 +9,8 @@ from tickerloom.functions.encoders import configured_encoder
 from tickerloom.functions.vectors import round_vector
 from tickerloom.operators import ingest, passages
 from tickerloom.plans import indexing
-from tickerloom.queries.context import CLOCK, scratch_store
+from tickerloom.queries.context import BUDGETED_CHUNKING, CLOCK, scratch_store
 from tickerloom.schemas import ARTICLE_PAGES, CHUNKS, EMBEDDINGS, NEWS_RESPONSES, SEARCH_REQUESTS
-from tickerloom.settings import Chunking
 from tickerloom.sources.inputs import Inputs
 
 
@@ -29,13 +28,13 @@ def article_source_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that a refresh embeds, within its budget of twenty per article."""
-    return passages.chunk_articles(article_source_text(spark, data_dir))
+    """Each article's text as overlapping windows, within a budget of twenty per article."""
+    return passages.chunk_articles(article_source_text(spark, data_dir), BUDGETED_CHUNKING)
 
 
 def chunk_whole_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows over each article's whole text, however long it is."""
-    return passages.chunk_articles(article_source_text(spark, data_dir), Chunking(max_chunks=None))
+    return passages.chunk_articles(article_source_text(spark, data_dir))
 
 
 def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:

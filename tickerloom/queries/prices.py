@@ -1,6 +1,7 @@
 """Features of the stored price history."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,10 @@ def lookback_bars(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest features with their percentage twins, for screening the market."""
-    newest = read_metrics(spark, data_dir, newest=1)
-    return features.with_percent(newest, "daily_return", "volatility_20d", "drawdown_from_high")
+    metrics = read_metrics(spark, data_dir, newest=1)
+    newest = metrics.withColumn("_is_newest", features.is_among_newest(1)).where("_is_newest")
+    fractions = ("daily_return", "volatility_20d", "drawdown_from_high")
+    return features.with_percent(newest.select(*metrics.columns), *fractions)
 
 
 def grade_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def approx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a ticker's newest features."""
     requests = Inputs(spark, data_dir).read(USER_REQUESTS)
-    return lookups.recent_metrics(requests, read_metrics(spark, data_dir))
+    return lookups.recent_metrics(requests, partial(read_metrics, spark, data_dir))
 
 
 def compare_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def compare_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     answers, _ = together(
         spark,
         [
-            lambda: lookups.compare_tickers(requests, read_metrics(spark, data_dir)),
+            lambda: lookups.compare_tickers(requests, partial(read_metrics, spark, data_dir)),
             lambda: report_rejections(store, "compare", empty),
         ],
     )

@@ -119,6 +119,16 @@ def daily_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.catch_up(store, inputs.read_spread(PRICE_RESPONSES)).drop(METRICS.stamp)
 
 
+def adjust_split_history(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
+    """Merge a refresh's bars and rescale older ones, so that a split leaves no false move."""
+    store, key = scratch_store(Inputs(spark, data_dir), PRICE_BARS), PRICE_BARS.key
+    changed = daily.merge_adjusting_splits(store, ingest_bars(spark, data_dir), now)
+    metrics = store.table(METRICS).read().select(*key, "daily_return", "drawdown_from_high")
+    bars = store.table(PRICE_BARS).read().drop(PRICE_BARS.stamp)
+    scaled = bars.join(changed.select(*key, "factor"), key, "left").fillna({"factor": 1.0})
+    return scaled.join(metrics, key)
+
+
 def bootstrap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load the nine serving tables, repeat the set-up to no effect, and list them."""
     inputs = Inputs(spark, data_dir)
@@ -155,4 +165,4 @@ def _serving_store(inputs: Inputs, *specs: TableSpec) -> Store:
 
 
 def _merged(inputs: Inputs, spec: TableSpec, output: DataFrame, now: datetime) -> DataFrame:
-    return publish.publish_table(_serving_store(inputs, spec).table(spec), output, now)
+    return publish.publish_table(_serving_store(inputs, spec), spec, output, now)

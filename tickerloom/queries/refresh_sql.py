@@ -102,6 +102,22 @@ DAILY_REFRESH_RESUME = metrics_of(f"""(
     SELECT ticker, bar_date, close, volume
     FROM price_bars ANTI JOIN delivered USING (ticker, bar_date))""")
 
+ADJUST_SPLIT_HISTORY = f"""
+WITH delivered AS ({INGEST_BARS}), restated AS (
+    SELECT ticker, quantile_disc(d.close / s.close, 0.5) AS ratio
+    FROM delivered d JOIN price_bars s USING (ticker, bar_date) WHERE d.close > 0 AND s.close > 0
+    GROUP BY ticker HAVING count(*) >= 5 AND (ratio < 0.9 OR ratio > 1.1)
+), adjusted AS (
+    SELECT *, 1e0 AS factor FROM delivered UNION ALL
+    SELECT ticker, bar_date, open * factor, high * factor, low * factor, close * factor,
+           if(ratio IS NULL, volume, TRY_CAST(trunc(volume / ratio) AS BIGINT)),
+           vwap * factor, factor
+    FROM (SELECT *, coalesce(ratio, 1) AS factor FROM price_bars LEFT JOIN restated USING (ticker))
+    ANTI JOIN delivered USING (ticker, bar_date)
+)
+SELECT a.*, daily_return, drawdown_from_high
+FROM adjusted a JOIN ({metrics_of("adjusted")}) USING (ticker, bar_date)"""
+
 BOOTSTRAP_STORE = """
 SELECT 'price_bars' AS table_name, 9 AS column_count, count(*) AS row_count FROM price_bars
 UNION ALL SELECT 'ticker_metrics', 11, 0

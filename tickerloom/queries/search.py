@@ -1,16 +1,28 @@
 """Searching the stored passages."""
 
+import logging
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickerloom.functions.encoders import HashingEncoder, configured_encoder
+from tickerloom.functions.encoders import MODEL_SETTING, Encoder, HashingEncoder, configured_encoder
+from tickerloom.functions.times import instant
+from tickerloom.functions.vectors import has_direction
 from tickerloom.operators import approx_search, search
 from tickerloom.operators.cells import train_cells
 from tickerloom.operators.passages import non_blank_queries
-from tickerloom.plans.indexing import build_vector_index
+from tickerloom.plans.indexing import build_vector_index, open_vector_index
+from tickerloom.plans.publish import publish_rows
 from tickerloom.queries.context import read_metrics, read_signals, scratch_store
+from tickerloom.queries.passages import reembed_chunks
 from tickerloom.schemas import ARTICLES, CHUNKS, SEARCH_REQUESTS
 from tickerloom.sources.inputs import Inputs
 
+log = logging.getLogger(__name__)
+
+INDEX_BUILT_AT = datetime(2025, 4, 1, tzinfo=UTC)
+
 
 def search_news(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The passages nearest to each query's vector, exactly, with their source articles."""
@@ -39,7 +51,25 @@ def search_news_lexical(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 def search_news_by_text(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Search by meaning with the model in `spark.tickerloom.model`, or by words without one."""
     chunks, queries, articles = _tables(spark, data_dir)
-    hits = search.text_topk(chunks, queries, configured_encoder(spark), k, carry=["chunk_text"])
+    encoder = _announced_encoder(spark)
+    hits = search.text_topk(chunks, queries, encoder, k, carry=["chunk_text"])
+    cited = search.enrich_hits(hits, articles, *search.SOURCE_COLUMNS)
+    return cited.withColumn("model_name", F.lit(encoder.name))
+
+
+def search_stored_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Embed only the questions, and search a written chunk table of the same encoder.
+
+    If the folder's chunks come from another model, a re-embedded table is written first.
+    """
+    chunks, queries, articles = _tables(spark, data_dir)
+    encoder = _announced_encoder(spark)
+    if (name := search.other_model(chunks, encoder)) is not None:
+        log.warning("the stored chunks come from %s, so a re-embedded copy is searched", name)
+        chunks = reembed_chunks(spark, data_dir)
+    asked = search.embed_questions(queries, chunks, encoder)
+    carry = ["chunk_text", "model_name"]
+    hits = search.vector_topk(chunks, asked, k, carry=carry, dimension=encoder.dimension)
     return search.enrich_hits(hits, articles, *search.SOURCE_COLUMNS)
 
 
@@ -60,6 +90,22 @@ def train_vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new_index(spark, data_dir).members.select("chunk_id", "cell", "similarity")
 
 
+def update_vector_index(
+    spark: SparkSession, data_dir: str, built_at: datetime = INDEX_BUILT_AT
+) -> DataFrame:
+    """Index the chunks from before an instant, publish the later ones, and show the index."""
+    inputs = Inputs(spark, data_dir)
+    chunks, store = inputs.read(CHUNKS).where(has_direction("embedding")), scratch_store(inputs)
+    is_old = F.col(CHUNKS.stamp) < instant(built_at)
+    if chunks.where(is_old).isEmpty():
+        is_old = F.lit(True)
+    build_vector_index(store, store.table(CHUNKS).overwrite(chunks.where(is_old)))
+    publish_rows(store, CHUNKS, chunks.where(~is_old))
+    return open_vector_index(store).members.select(
+        "chunk_id", "ticker", "article_id", "chunk_text", "is_new", "cell", "similarity"
+    )
+
+
 def approx_vector_topk(
     spark: SparkSession, data_dir: str, k: int = 5, probes: int | None = None
 ) -> DataFrame:
@@ -80,6 +126,13 @@ def related_passages(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
     return approx_search.related_passages(chunks, train_cells(chunks).cells, k)
 
 
+def _announced_encoder(spark: SparkSession) -> Encoder:
+    encoder = configured_encoder(spark)
+    if isinstance(encoder, HashingEncoder):
+        log.warning("%s is not set, so texts match by shared words, not by meaning", MODEL_SETTING)
+    return encoder
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return inputs.read(CHUNKS), inputs.read(SEARCH_REQUESTS), inputs.read(ARTICLES)

@@ -1,12 +1,13 @@
 """The streaming jobs, run until they have worked off the files that are there."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.functions.encoders import configured_encoder
 from tickerloom.plans.user_state import with_request_ids
-from tickerloom.queries.context import AS_OF, refresh_settings, scratch_store
+from tickerloom.queries.context import AS_OF, BUDGETED_CHUNKING, scratch_store
 from tickerloom.queries.landing import parse_quotes
 from tickerloom.schemas import (
     ARTICLES,
@@ -21,6 +22,7 @@ from tickerloom.schemas import (
     VISITS,
     WATCHLIST,
 )
+from tickerloom.settings import LOOKBACK_DAYS
 from tickerloom.sources.inputs import Inputs
 from tickerloom.streaming import news, prices, requests, signals
 
@@ -44,17 +46,17 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_move_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The alerts that stand after all price responses have streamed in."""
     inputs = Inputs(spark, data_dir)
-    store, settings = scratch_store(inputs, WATCHLIST, VISITS), refresh_settings(spark, as_of)
-    prices.stream_move_alerts(store, inputs.stream(PRICE_RESPONSES), settings).awaitTermination()
+    store, responses = scratch_store(inputs, WATCHLIST, VISITS), inputs.stream(PRICE_RESPONSES)
+    prices.stream_move_alerts(store, responses, dates=_lookback(as_of)).awaitTermination()
     return store.table(prices.MOVE_ALERTS).read()
 
 
 def stream_signals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The signals after both the price and the news responses have streamed in."""
     inputs = Inputs(spark, data_dir)
-    store, settings = scratch_store(inputs), refresh_settings(spark, as_of)
+    store = scratch_store(inputs)
     streams = inputs.stream(PRICE_RESPONSES), inputs.stream(NEWS_RESPONSES)
-    signals.stream_signals(store, *streams, settings).awaitTermination()
+    signals.stream_signals(store, *streams, dates=_lookback(as_of)).awaitTermination()
     return store.table(SIGNALS).read().drop(SIGNALS.stamp)
 
 
@@ -69,8 +71,9 @@ def stream_news_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded chunks after all news responses have streamed into an empty table."""
     inputs = Inputs(spark, data_dir)
-    store, settings = scratch_store(inputs), refresh_settings(spark)
-    news.stream_search_index(store, inputs.stream(NEWS_RESPONSES), settings).awaitTermination()
+    store, responses = scratch_store(inputs), inputs.stream(NEWS_RESPONSES)
+    encoder = configured_encoder(spark)
+    news.stream_search_index(store, responses, BUDGETED_CHUNKING, encoder).awaitTermination()
     return store.table(CHUNKS).read().withColumnRenamed("id", "chunk_id").drop(CHUNKS.stamp)
 
 
@@ -97,3 +100,7 @@ def stream_append_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests.stream_append_notes(store, inputs.stream(USER_REQUESTS)).awaitTermination()
     notes = store.table(with_request_ids(NOTES)).read()
     return notes.where("request_id IS NOT NULL").select("request_id", *NOTES.columns)
+
+
+def _lookback(as_of: date) -> prices.Dates:
+    return as_of - timedelta(LOOKBACK_DAYS), as_of

@@ -1,8 +1,10 @@
 """Watchlists, visits, notes and reports of all users at once."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.operators import dashboard, lookups, notes, symbols
 from tickerloom.operators.features import SPARKLINE_ROWS
@@ -11,10 +13,12 @@ from tickerloom.queries.context import CLOCK, read_metrics, read_signals, scratc
 from tickerloom.queries.landing import parse_quotes
 from tickerloom.schemas import (
     ARTICLES,
+    NOTE_RETRACTIONS,
     NOTES,
     PRICE_BARS,
     REPORTS,
     USER_REQUESTS,
+    USER_TABLES,
     VISITS,
     WATCHLIST,
     TableSpec,
@@ -139,6 +143,20 @@ def append_reports(
     return user_state.append_reports(store, requests, owner, model_name).drop("request_id")
 
 
+def apply_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all write requests in time order, and list the rows of the four user tables."""
+    inputs = Inputs(spark, data_dir)
+    store, requests = scratch_store(inputs, *USER_TABLES), inputs.read(USER_REQUESTS)
+    quotes = parse_quotes(spark, data_dir)
+    user_state.apply_user_requests(store, requests, inputs.read_optional(NOTE_RETRACTIONS), quotes)
+    tables = [
+        store.table(spec).read().withColumn("table_name", F.lit(spec.name)) for spec in USER_TABLES
+    ]
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    key = ["table_name", "email", "symbol", "note_id", "report_id"]
+    return rows.select(*key, *rows.drop(*key).columns)
+
+
 def citation_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each citation of each report, traced to a stored article where there is one."""
     inputs = Inputs(spark, data_dir)

@@ -152,6 +152,31 @@ SELECT (SELECT coalesce(max(report_id), 0) FROM analysis_reports)
 FROM {requests_of("save_report")}
 WHERE symbol IS NOT NULL AND question IS NOT NULL AND answer IS NOT NULL"""
 
+_SURVIVING_NOTES = f"""
+WITH saves AS (
+    SELECT request_id, (SELECT coalesce(max(note_id), 0) FROM research_notes)
+               + row_number() OVER (ORDER BY requested_at, request_id) AS note_id
+    FROM {requests_of("save_note")}
+    WHERE {stripped("note_text")} != '' AND (surface != 'web' OR clean != '')
+)
+SELECT n.* FROM ({APPEND_NOTES}) n LEFT JOIN saves s USING (note_id)
+WHERE NOT EXISTS (
+    FROM user_requests d
+    WHERE d.request_type = 'delete_note' AND d.email = n.email AND d.note_id = n.note_id
+      AND (s.request_id IS NULL OR (d.requested_at, d.request_id) > (n.created_at, s.request_id))
+) AND NOT EXISTS (
+    FROM note_retractions r
+    WHERE r.email = n.email AND r.saved_request_id = s.request_id AND r.requested_at >= n.created_at
+)"""
+
+APPLY_USER_REQUESTS = f"""
+SELECT table_name, email, symbol, note_id, report_id, latest_price, updated_at, last_seen_at,
+       ticker, note_text, author, question, answer, citations, model_name, created_at
+FROM (SELECT 'watchlist' AS table_name, * FROM ({REPLAY_WATCHLIST_REQUESTS})
+      UNION ALL BY NAME SELECT 'user_visits' AS table_name, * FROM ({ADVANCE_VISITS})
+      UNION ALL BY NAME SELECT 'research_notes' AS table_name, * FROM ({_SURVIVING_NOTES})
+      UNION ALL BY NAME SELECT 'analysis_reports' AS table_name, * FROM ({APPEND_REPORTS}))"""
+
 CITATION_SOURCES = f"""
 WITH elements AS (
     SELECT report_id, ticker, unnest(items) AS item,

@@ -18,14 +18,14 @@ REPORT_MODEL = "analyst-2"
 class Chunking:
     """How text is cut into passages. Lengths count Unicode code points.
 
-    A window must be longer than `min_chars` to be kept. With `max_chunks=None` an article yields
-    as many windows as its text needs.
+    A window must be longer than `min_chars` to be kept. An article yields as many windows as its
+    text needs, unless `max_chunks` sets a budget, which drops the rest of the text.
     """
 
     size: int = 800
     overlap: int = 100
     min_chars: int = 50
-    max_chunks: int | None = 20
+    max_chunks: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.size:

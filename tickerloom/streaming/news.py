@@ -1,22 +1,25 @@
 """Streams of news responses."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickerloom.functions.encoders import Encoder
 from tickerloom.operators.ingest import date_news, dedupe_news, ingest_news
 from tickerloom.operators.joins import keep_keys
-from tickerloom.operators.merge import replace
+from tickerloom.operators.merge import change_matching, replace
+from tickerloom.plans.indexing import update_vector_index
 from tickerloom.operators.passages import chunk_articles, embed_chunks
 from tickerloom.plans.publish import merge_into, serving_rows
-from tickerloom.schemas import ARTICLES, CHUNKS, Rules, TableSpec, by_month, by_utc_month
+from tickerloom.schemas import ARTICLES, CHUNKS, Rules, TableSpec, by_hash, by_month
 from tickerloom.scratch import materialize
-from tickerloom.settings import RefreshSettings
+from tickerloom.settings import Chunking
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.responses import article_records, usable
-from tickerloom.sources.store import Store
+from tickerloom.sources.store import Store, Table
 from tickerloom.streaming.runner import start
 
 # The stored articles with the two deliveries behind each one: the first, which inserted it, and
@@ -47,10 +50,27 @@ def last_deliveries(job: str, **columns: str) -> TableSpec:
         f"{job}_articles",
         {"id": "string", "ticker": "string", **delivery, **columns},
         Rules(key=("id",)),
-        partitioning=by_utc_month("fetched_at"),
+        partitioning=by_hash("id"),
     )
 
 
+def merge_last_deliveries(table: Table, delivered: DataFrame) -> DataFrame:
+    """Merge a batch into such a table, so that the newest delivery wins whichever came first."""
+    return _merge_versions(table, delivered, dedupe_news)
+
+
+def _merge_versions(
+    table: Table, versions: DataFrame, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let `choose` make one row per id from the new versions and the stored rows of those ids."""
+    ids = versions.select("id")
+
+    def merge(matching: DataFrame) -> DataFrame:
+        return choose(matching.unionByName(versions))
+
+    return table.revise(ids, lambda stored: change_matching(stored, ids, merge))
+
+
 def _first_and_last(versions: DataFrame) -> DataFrame:
     """One row per id: the updatable columns of its last version and the others of its first.
 
@@ -82,15 +102,17 @@ def stream_news_upsert(
             }
         )
         changes = materialize(_first_and_last(deliveries))
-        store.table(DELIVERED_ARTICLES).revise(
-            changes.select("id"), lambda stored: _first_and_last(stored.unionByName(changes))
-        )
+        _merge_versions(store.table(DELIVERED_ARTICLES), changes, _first_and_last)
 
     return start("articles", responses, store, apply, interval)
 
 
 def stream_search_index(
-    store: Store, responses: DataFrame, settings: RefreshSettings, interval: str | None = None
+    store: Store,
+    responses: DataFrame,
+    chunking: Chunking,
+    encoder: Encoder,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Chunk and embed articles as they arrive. One that comes again unchanged is not embedded."""
     spec = last_deliveries("search_index", source_text="string")
@@ -101,15 +123,17 @@ def stream_search_index(
         ids = delivered.select("id")
         revised = delivered
         if indexed.exists():
-            known = keep_keys(indexed.read(), ids)
+            known = keep_keys(indexed.read_around(ids), ids)
             winners = dedupe_news(known.unionByName(delivered))
             revised = materialize(winners.join(known, ["id", "ticker", "source_text"], "left_anti"))
         stale = revised.selectExpr("id AS article_id")
-        embedded = embed_chunks(chunk_articles(revised, settings.chunking), settings.encoder)
+        embedded = embed_chunks(chunk_articles(revised, chunking), encoder)
         chunks = serving_rows(embedded, CHUNKS, datetime.now(UTC))
-        # Chunks go first. After a stop between the two commits, the same articles count as revised.
-        store.table(CHUNKS).revise(stale, lambda stored: replace(stored, stale, chunks))
-        indexed.revise(ids, lambda stored: dedupe_news(stored.unionByName(delivered)))
+        first_chunks = revised.selectExpr("concat(id, ':0') AS id")
+        # Chunks go first. After a stop between the commits, the same articles count as revised.
+        store.table(CHUNKS).revise(first_chunks, lambda stored: replace(stored, stale, chunks))
+        update_vector_index(store, stale)
+        merge_last_deliveries(indexed, delivered)
 
     return start("search_index", responses, store, apply, interval)
 

@@ -1,24 +1,27 @@
 """Streams of price responses."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.operators.dashboard import move_alerts
-from tickerloom.operators.features import ticker_metrics
-from tickerloom.operators.ingest import dedupe_bars, ingest_bars
+from tickerloom.operators.ingest import dedupe_bars
 from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.merge import replace
-from tickerloom.plans.daily import update_metrics
+from tickerloom.plans.daily import affected_metrics, update_metrics
 from tickerloom.schemas import PRICE_BARS, VISITS, WATCHLIST, Rules, TableSpec, by_month
 from tickerloom.scratch import materialize
-from tickerloom.settings import RefreshSettings
+from tickerloom.settings import MOVE_THRESHOLD
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.responses import bar_records, usable
 from tickerloom.sources.store import Store, Table
 from tickerloom.streaming.runner import start
 
+# A first and a last date.
+Dates = tuple[date, date]
+
 # The stored bars with the delivery behind each one. Its fetch time is the audit time.
 DELIVERED_BARS = PRICE_BARS.with_columns(response_id="bigint", position="int")
 
@@ -49,16 +52,13 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
     return table.revise(deliveries.select("bar_date"), newest)
 
 
-def merge_window(
-    store: Store, job: str, responses: DataFrame, settings: RefreshSettings
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into a job's own bars of the lookback window.
-
-    Returns all of those bars, and the tickers that the batch touched.
-    """
-    deliveries = materialize(ingest_bars(responses, settings.as_of, settings.lookback_days))
-    bars = merge_deliveries(store.table(DELIVERED_BARS.named(f"{job}_bars")), deliveries)
-    return bars, materialize(deliveries.select("ticker").distinct())
+def merge_own_bars(table: Table, responses: DataFrame, dates: Dates | None) -> DataFrame:
+    """Merge a batch into a job's own bars. Returns the keys that it delivered."""
+    deliveries = _deliveries(responses)
+    if dates:
+        deliveries = deliveries.where(F.col("bar_date").between(*dates))
+    merge_deliveries(table, deliveries)
+    return deliveries.select(*PRICE_BARS.key)
 
 
 def _deliveries(responses: DataFrame) -> DataFrame:
@@ -83,28 +83,32 @@ def stream_metrics(
 
     def apply(batch: DataFrame) -> None:
         deliveries = _deliveries(batch)
-        bars = merge_deliveries(store.table(DELIVERED_BARS), deliveries)
-        update_metrics(store, bars, deliveries, datetime.now(UTC))
+        merge_deliveries(store.table(DELIVERED_BARS), deliveries)
+        update_metrics(store, deliveries, datetime.now(UTC))
 
     return start("metrics", responses, store, apply, interval)
 
 
 def stream_move_alerts(
-    store: Store, responses: DataFrame, settings: RefreshSettings, interval: str | None = None
+    store: Store,
+    responses: DataFrame,
+    threshold: float = MOVE_THRESHOLD,
+    dates: Dates | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Alert watchers to notable moves, and withdraw the alerts that a correction voids."""
+    """Alert watchers to notable moves, and withdraw the alerts that a correction voids.
+
+    Bars of every date count, unless a replay of the past restricts them to `dates`.
+    """
+    own_bars = DELIVERED_BARS.named("move_alerts_bars")
 
     def apply(batch: DataFrame) -> None:
-        bars, tickers = merge_window(store, "move_alerts", spread(batch), settings)
-        touched = keep_keys(bars, tickers)
-        alerts = move_alerts(
-            keep_keys(store.table(WATCHLIST).read(), tickers.toDF("symbol")),
-            store.table(VISITS).read(),
-            ticker_metrics(touched),
-            settings.move_threshold,
-        )
-        store.table(MOVE_ALERTS).revise(
-            touched.select("bar_date"), lambda stored: replace(stored, tickers, alerts)
-        )
+        changed = merge_own_bars(store.table(own_bars), batch, dates)
+        metrics = affected_metrics(store, own_bars, changed)
+        symbols = changed.selectExpr("ticker AS symbol").distinct()
+        watched = keep_keys(store.table(WATCHLIST).read(), symbols)
+        alerts = move_alerts(watched, store.table(VISITS).read(), metrics, threshold)
+        regraded = metrics.select(*PRICE_BARS.key)
+        store.table(MOVE_ALERTS).revise(regraded, lambda stored: replace(stored, regraded, alerts))
 
     return start("move_alerts", responses, store, apply, interval)

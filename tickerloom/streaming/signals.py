@@ -10,21 +10,22 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.operators.features import ticker_metrics
-from tickerloom.operators.ingest import date_news, dedupe_news, in_lookback, ingest_news
-from tickerloom.operators.joins import drop_keys, keep_keys
+from tickerloom.operators.ingest import date_news, ingest_news
+from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.merge import replace, stamped
 from tickerloom.operators.signals import news_price_signals
+from tickerloom.plans.daily import affected_metrics
 from tickerloom.plans.together import together
 from tickerloom.schemas import SIGNALS
 from tickerloom.scratch import materialize
-from tickerloom.settings import RefreshSettings
+from tickerloom.settings import MOVE_THRESHOLD
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.store import Store
-from tickerloom.streaming.news import last_deliveries
-from tickerloom.streaming.prices import merge_window
+from tickerloom.streaming.news import last_deliveries, merge_last_deliveries
+from tickerloom.streaming.prices import DELIVERED_BARS, Dates, merge_own_bars
 from tickerloom.streaming.runner import start
 
+_BARS = DELIVERED_BARS.named("signals_bars")
 _HEADLINES = last_deliveries(
     "signals", title="string", sentiment="string", published_utc="timestamp"
 )
@@ -32,37 +33,38 @@ _HEADLINES = last_deliveries(
 
 def _merge_headlines(store: Store, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into the job's articles. Returns all of them, and the ids in the batch."""
-    delivered = materialize(ingest_news(responses).select(*_HEADLINES.columns))
-    ids = delivered.select("id")
-    table = store.table(_HEADLINES)
-    return table.revise(ids, lambda stored: dedupe_news(stored.unionByName(delivered))), ids
+    delivered = materialize(ingest_news(spread(responses)).select(*_HEADLINES.columns))
+    articles = merge_last_deliveries(store.table(_HEADLINES), delivered)
+    return date_news(articles), delivered.select("id")
 
 
 def stream_signals(
     store: Store,
     prices: DataFrame,
     news: DataFrame,
-    settings: RefreshSettings,
+    threshold: float = MOVE_THRESHOLD,
+    dates: Dates | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Grade each headline as soon as both it and its bar have arrived, in either order."""
+    """Grade each headline as soon as both it and its bar have arrived, in either order.
+
+    Bars of every date count, unless a replay of the past restricts them to `dates`.
+    """
 
     def apply(batch: DataFrame) -> None:
-        responses = spread(batch)
-        (bars, tickers), (articles, ids) = together(
+        priced, (articles, ids) = together(
             store.spark,
             [
-                lambda: merge_window(store, "signals", responses, settings),
-                lambda: _merge_headlines(store, responses),
+                lambda: merge_own_bars(store.table(_BARS), batch, dates),
+                lambda: _merge_headlines(store, batch),
             ],
         )
-        in_window = date_news(articles).where(in_lookback(settings.as_of, settings.lookback_days))
-        repriced = drop_keys(keep_keys(in_window.drop("bar_date"), tickers), ids)
-        affected = materialize(keep_keys(articles, ids).unionByName(repriced))
-        needed = bars.join(affected.select("ticker").distinct(), "ticker", "left_semi")
-        graded = news_price_signals(affected, ticker_metrics(needed), settings.move_threshold)
-        rows = stamped(graded, SIGNALS, datetime.now(UTC))
-        stale = affected.selectExpr("id AS article_id")
+        reported = keep_keys(articles, ids).select(*_BARS.key)
+        metrics = affected_metrics(store, _BARS, priced.union(reported))
+        affected = keep_keys(articles, metrics.select(*_BARS.key))
+        graded = news_price_signals(affected, metrics, threshold)
+        rows = materialize(stamped(graded, SIGNALS, datetime.now(UTC)))
+        stale = rows.select("article_id").union(ids)
         store.table(SIGNALS).revise(stale, lambda stored: replace(stored, stale, rows))
 
     both = prices.where("endpoint = 'bars'").unionByName(news.where("endpoint = 'news'"))

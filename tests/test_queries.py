@@ -1,35 +1,96 @@
-"""Every ready-made query against its SQL statement, and on tables without rows."""
+"""Every ready-made query against its SQL statement: on a sample, on odd rows and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_table, run_sql
+from tickerloom.plans import bootstrap
 from tickerloom.plans.refresh import NoBarsError
 from tickerloom.queries.catalog import all_queries, sql_statement
+from tickerloom.schemas import SERVING_TABLES
+from tickerloom.sources.inputs import Inputs
+from tickerloom.sources.store import Store
 
 QUERIES = all_queries()
 
 # Operators that mean work per pair of rows, or one Python call per row.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The queries that refuse to replace a table when no bar has arrived.
+NEED_BARS = {
+    "refresh_metrics",
+    "refresh_signals",
+    "largest_moves",
+    "market_refresh",
+    "export_load_script",
+    "publish_refresh",
+    "ingest_bars",
+    "upsert_bars",
+    "upsert_metrics",
+    "upsert_signals",
+}
+
+# The queries that read stored metrics or signals where a folder has them.
+READ_DERIVED = [
+    name
+    for name, query in QUERIES.items()
+    if {"read_metrics", "read_signals"} & set(query.__code__.co_names) or name == "compare_tickers"
+]
+
+CASES = [(name, tables) for tables in ("sample", "odd", "empty") for name in QUERIES]
+CASES += [(name, "store") for name in READ_DERIVED]
+
 
 @pytest.fixture(scope="module")
-def folders(data_root, tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
+def folders(spark, data_root, tmp_path_factory):
+    empty, store = tmp_path_factory.mktemp("empty"), tmp_path_factory.mktemp("store")
     for file in (data_root / "sf0.001").glob("*.parquet"):
         pq.write_table(pq.read_schema(file).empty_table(), empty / file.name)
-    return {"sample": data_root / "sf0.01", "empty": empty}
+        (store / file.name).symlink_to(file)
+    inputs, backfilled = Inputs(spark, str(store)), Store(spark, str(store))
+    rows = {spec.name: inputs.read(spec) for spec in SERVING_TABLES if inputs.has(spec)}
+    bootstrap.ensure_tables(backfilled, rows)
+    bootstrap.backfill(backfilled)
+    given = {"sample": data_root / "sf0.01", "odd": data_root / "odd"}
+    return given | {"empty": empty, "store": store}
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def checked_steps(spark):
+    """Check the plan of every write and checkpoint, which the final plan no longer shows."""
+    frame_type = type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def checked_write(writer, *arguments):
+        assert_scalable(writer._df)
+        return write(writer, *arguments)
+
+    def checked_checkpoint(rows):
+        assert_scalable(rows)
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        patch.setattr(frame_type, "checkpoint", checked_checkpoint)
+        yield
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders, checked_steps):
     """The selected queries, run a few at a time since each one leaves most cores idle."""
 
     def run(name, tables):
         result = QUERIES[name](spark, str(folders[tables]))
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        assert_scalable(result)
+        return result.toArrow()
 
     items = request.session.items
     selected = [item.callspec.params for item in items if item.module is request.module]
@@ -38,14 +99,15 @@ def results(request, spark, folders):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["sample", "empty"])
+@pytest.mark.parametrize("name, tables", CASES)
 def test_query(results, folders, name, tables):
+    if not folders[tables].exists():
+        pytest.skip(f"the test data has no folder {folders[tables].name}")
     outcome = results[name, tables]
-    if tables == "empty" and isinstance(outcome.exception(), NoBarsError):
+    if tables == "empty" and name in NEED_BARS:
+        assert isinstance(outcome.exception(), NoBarsError)
         return
-    rows, plan = outcome.result()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert rows.num_rows > 0 or tables == "empty"
+    rows = outcome.result()
+    assert rows.num_rows > 0 or tables != "sample"
     if statement := sql_statement(QUERIES[name]):
         assert_same_table(rows, run_sql(statement, folders[tables]))

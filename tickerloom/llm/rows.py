@@ -65,9 +65,10 @@ def total_length(spans: Column) -> Column:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each job's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")

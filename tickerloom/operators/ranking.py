@@ -46,13 +46,15 @@ def running(
     order: Columns,
     aggregate: Callable[[str], Column],
     values: Mapping[str, Column],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Add, for each of `values`, its aggregate over the key's rows up to and including this one.
 
     `aggregate` must also combine its own partial results, as `sum`, `min` and `max` do, and
     `order` should be unique within a key. A plain window is used only if every group is small.
+    Group sizes are counted in `census`, if that is given as a cheaper stand-in for the rows.
     """
-    if not keys or has_hot_key(rows, keys):
+    if not keys or has_hot_key(rows if census is None else census, keys):
         return _running_by_ranges(rows, keys, order, aggregate, values)
     return rows.withColumns(dict(values)).withColumns(
         {name: aggregate(name).over(_so_far(keys, order)) for name in values}

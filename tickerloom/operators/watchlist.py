@@ -37,11 +37,12 @@ def _priced_events(valid: DataFrame, quotes: DataFrame) -> DataFrame:
     quoted = quotes.selectExpr(
         "symbol", "fetched_at AS requested_at", "struct(fetched_at, response_id, price) AS quote"
     )
-    from_web = valid.where(is_web_add()).select(*_EVENT).distinct()
-    timeline = from_web.unionByName(quoted, allowMissingColumns=True)
+    from_web = valid.where(is_web_add()).select(*_EVENT)
+    timeline = from_web.distinct().unionByName(quoted, allowMissingColumns=True)
+    census = from_web.select("symbol").union(quotes.select("symbol"))
     # A quote has no request id, so it sorts before the requests of the same instant.
     order = ["requested_at", "request_id", "quote.response_id"]
-    priced = running(timeline, ["symbol"], order, F.max, {"newest": F.col("quote")})
+    priced = running(timeline, ["symbol"], order, F.max, {"newest": F.col("quote")}, census)
     return (
         priced.where("request_id IS NOT NULL")
         .select(*_EVENT, "newest.price")
@@ -119,10 +120,10 @@ def apply_removals(watchlist: DataFrame, removals: DataFrame) -> DataFrame:
     return drop_keys(watchlist, removals.select(*KEY))
 
 
-def _without_void_presets(events: DataFrame) -> DataFrame:
-    """Drop the presets that precede an add or a removal of their key; they can never matter."""
+def _without_void_presets(events: DataFrame, *request_types: str) -> DataFrame:
+    """Drop the presets that precede an event of these types for their key; they never matter."""
     is_preset = F.col("request_type") == "preset_symbol"
-    overriding = events.where("request_type IN ('add_symbol', 'remove_symbol')")
+    overriding = events.where(F.col("request_type").isin(*request_types))
     last = overriding.groupBy(*KEY).agg(F.expr(f"max({_SEQUENCE}) AS overridden"))
     presets = salted_join(events.where(is_preset), last, KEY, spread_by="request_id", how="left")
     live = presets.where(f"overridden IS NULL OR {_SEQUENCE} > overridden").drop("overridden")
@@ -136,9 +137,8 @@ def deciding_events(events: DataFrame) -> DataFrame:
     """
     kind = [*KEY, "request_type", F.isnull("price")]
     kind.append(F.expr("IF(request_type = 'preset_symbol', request_id, NULL)"))
-    return first_per_key(
-        _without_void_presets(events), kind, [F.desc("requested_at"), F.desc("request_id")]
-    )
+    live = _without_void_presets(events, "add_symbol", "remove_symbol")
+    return first_per_key(live, kind, [F.desc("requested_at"), F.desc("request_id")])
 
 
 def replay(events: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def replay(events: DataFrame) -> DataFrame:
     `events` is read several times, so it should be a scan or a checkpoint.
     """
     decisive = (
-        _without_void_presets(events)
+        _without_void_presets(events, "remove_symbol")
         .groupBy(*KEY)
         .agg(
             _last("remove_symbol").alias("removed"),

@@ -30,7 +30,8 @@ def test_a_store_is_set_up_refreshed_and_queried(spark, store, data_root, tmp_pa
     run("backfill --store {store}")
     bars, notes = count(PRICE_BARS), count(NOTES)
     run("refresh --data {data} --run {tmp}/run --watchlist {store} --as-of 2025-06-30 --bodies")
-    run("publish --run {tmp}/run --store {store} --clock 2025-07-01T00:00Z --full-history")
+    options = "--clock 2025-07-01T00:00Z --full-history --adjust-splits"
+    run("publish --run {tmp}/run --store {store} " + options)
     assert count(METRICS) == count(PRICE_BARS) > bars
 
     run("apply-requests --data {data} --store {store}")

@@ -19,6 +19,7 @@ from tickerloom.schemas import (
     CHUNKS,
     NEWS_RESPONSES,
     NOTE_RETRACTIONS,
+    PRICE_BARS,
     PRICE_RESPONSES,
     SERVING_TABLES,
     USER_REQUESTS,
@@ -97,6 +98,8 @@ def run_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 def run_publish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a run's five tables into the store."""
     store, outputs = _store(spark, args), publish.run_outputs(Store(spark, args.run))
+    if args.adjust_splits:
+        daily.merge_adjusting_splits(store, outputs[PRICE_BARS.name], args.clock)
     if args.full_history:
         outputs = publish.with_full_history(store, outputs, args.move_threshold)
     return publish.publish_refresh(store, outputs, args.clock)
@@ -264,6 +267,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     publishing = command("publish", run_publish, "run", "store")
     publishing.add_argument("--full-history", action="store_true", help="avoid warm-up values")
+    publishing.add_argument("--adjust-splits", action="store_true", help="rescale older bars")
     publishing.add_argument("--move-threshold", type=float, default=MOVE_THRESHOLD)
     with_clock(publishing)
 

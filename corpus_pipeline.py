@@ -2,8 +2,12 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables
 `documents` and `benchmark`. All but the last return the columns that they were given.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +16,9 @@ from tickerloom.llm.jaccard import drop_near_duplicates
 from tickerloom.llm.mixing import cycle_weights, mix_sources, repeat_epochs
 from tickerloom.llm.quality import apply_quality_rules
 from tickerloom.llm.queries import SHARDS, SOURCE_WEIGHTS, read_benchmark, read_documents
-from tickerloom.llm.sharding import interleave_shards
+from tickerloom.llm.sharding import interleave_shards, write_shards
 from tickerloom.scratch import stage
+from tickerloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.tables), args.output)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
-    """What operators read, beside the whole row as `document`, where no result replaces a column."""
+    """What operators read, beside the whole row as `document`, in which they replace nothing."""
     return docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

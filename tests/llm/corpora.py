@@ -24,8 +24,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "\x00",
-    "no break here\x1fat\x85all",
-    "ÉTÉ İstanbul Kelvin ΟΔΟΣ 😀😀 é 漢字",
+    "no\xa0break\u2003here\x1fat\x85all",
+    "ÉTÉ İstanbul \u212aelvin ΟΔΟΣ 😀😀 e\u0301 漢字",
 ]
 
 # Names that operators use for their own work.

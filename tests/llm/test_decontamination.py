@@ -25,7 +25,8 @@ def assert_equals_brute_force(spark, rows, items, window, gram):
         for start in range(max(len(words) - window + 1, 1) if words else 0):
             owners[tuple(words[start : start + window])].add(item_id)
 
-    found = collected(find_contamination(frame(spark, rows), benchmark_of(spark, items), window, gram))
+    docs, benchmark = frame(spark, rows), benchmark_of(spark, items)
+    found = collected(find_contamination(docs, benchmark, window, gram))
     assert bag(found) == bag(rows)
     for row in found:
         words, hit, ids = plain_words(row["text"]), set(), set()
@@ -44,7 +45,7 @@ def test_every_quoted_window_is_found_and_nothing_shorter(spark, as_on_a_cluster
     items = [
         (2, " ".join(question)),
         (10, " ".join(question[12:])),
-        (2, "İstanbul Kelvin"),
+        (2, "İstanbul \u212aelvin"),
         (3, "kelvin"),
         (4, "ONE!"),
         (None, prose("unnamed", 10)),

@@ -25,7 +25,10 @@ from tickerloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups,
 def expected_groups(rows, size, threshold):
     """Each row's id, set size, component id and component size, from comparing all pairs."""
     texts = [spaced_words(lowered(row["text"])) for row in rows]
-    sets = [{tuple(w[i : i + size]) for i in range(max(len(w) - size + 1, 1))} - {()} for w in texts]
+    sets = [
+        {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()}
+        for words in texts
+    ]
     groups = [{i} for i in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -43,7 +46,8 @@ def families(seed):
     """Chains of edits, with many similarities close to any threshold."""
     draw, texts = random.Random(seed), []
     for family in range(25):
-        words = f"{prose('header', 8 * (family % 4))} {prose(family, draw.randrange(3, 90))}".split()
+        header = prose("header", 8 * (family % 4)).split()
+        words = header + prose(family, draw.randrange(3, 90)).split()
         for _ in range(draw.randrange(1, 12)):
             texts.append(draw.choice([" ", "\n", "\t "]).join(words))
             at = draw.randrange(len(words))
@@ -61,11 +65,13 @@ def families(seed):
 
 
 @pytest.mark.parametrize("size, threshold, max_common", [(5, 0.75, 1000), (2, 0.6, 3)])
-def test_components_equal_brute_force(spark, as_on_a_cluster, monkeypatch, size, threshold, max_common):
+def test_components_equal_brute_force(
+    spark, as_on_a_cluster, monkeypatch, size, threshold, max_common
+):
     monkeypatch.setattr(shingles, "MAX_COMMON", max_common)
     exactly_at_threshold = ["a b c d e f g h", "a b c d e f g", "a b c d e f x"]
     long = prose("long", 30_000)
-    texts = [*families(size), *exactly_at_threshold, "Two words", "two  WORDS", long, long + " more"]
+    texts = [*families(size), *exactly_at_threshold, "Two words", "two  WORDS", long, f"{long} a"]
     rows = with_odd_rows(rows_of(texts))
     found = near_duplicate_groups(frame(spark, rows), size, threshold)
     assert bag(collected(found), *found.columns) == expected_groups(rows, size, threshold)
@@ -80,7 +86,7 @@ def test_a_large_group_of_near_copies_verifies_few_pairs_and_keeps_one_row(spark
 
     monkeypatch.setattr(jaccard, "_verify", recording)
     words = prose("original", 150).split()
-    variants = [" ".join([*words[: i % 150], f"edit{i}", *words[i % 150 + 1 :]]) for i in range(600)]
+    variants = [" ".join([*words[: i % 150], f"v{i}", *words[i % 150 + 1 :]]) for i in range(600)]
     rows = rows_of([*variants, *[prose("copied", 80)] * 300, prose("alone", 80), None])
     kept = collected(drop_near_duplicates(frame(spark, [*rows, rows[0], rows[-1]])))
     assert bag(kept) == bag([rows[0], rows[600], rows[-2], rows[-1]])

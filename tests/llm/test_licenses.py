@@ -9,7 +9,7 @@ from tickerloom.llm.licenses import license_word_idf, scan_licenses
 
 def test_family_names_equal_brute_force(spark):
     draw = random.Random(0)
-    parts = ["GNU General", "public", "Public License", "license,", "Apache", "CC", "by", "-", "mit"]
+    parts = ["GNU General", "Public License", *"public license, Apache CC by - mit".split()]
     texts = [" ".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(150)]
     texts += ["cc-by-cc_by", "MİT license", "summit license", prose(0, 60_000) + " CC BY" * 5000]
     rows = with_odd_rows(rows_of(texts))
@@ -37,7 +37,7 @@ def test_notices_need_all_key_phrases_near_their_places(spark):
         f"{opening} {prose(0, 30)} are permitted",
         "All rights reserved.",
     ]
-    found = sorted(collected(scan_licenses(frame(spark, rows_of(texts)))), key=lambda r: r["doc_id"])
+    found = collected(scan_licenses(frame(spark, rows_of(texts))).orderBy("doc_id"))
     for template, row in zip(NOTICES, found):
         assert (template.label, 1.0) in [(m["label"], m["score"]) for m in row["matches"]]
     reworded, denied, torn_apart, cut_off = found[len(NOTICES) :]

@@ -61,7 +61,8 @@ def test_every_source_gives_exactly_its_target(spark, as_on_a_cluster):
 def test_reruns_agree_whatever_the_partitions(spark, configure):
     def taken(rows, seed):
         docs = frame(spark, rows)
-        return bag(collected(mix_sources(docs, cycle_weights(docs, [1]), seed=seed)), "doc_id", "taken")
+        mixed = mix_sources(docs, cycle_weights(docs, [1]), seed=seed)
+        return bag(collected(mixed), "doc_id", "taken")
 
     first = taken(ROWS, 0)
     configure("spark.sql.shuffle.partitions", 3)
@@ -70,7 +71,8 @@ def test_reruns_agree_whatever_the_partitions(spark, configure):
 
 def test_given_weights_and_sizes(spark):
     docs = frame(spark, rows_of(["x" * 10] * 40, ["a", "b", "unlisted", None]))
-    weights = spark.sql("VALUES ('a', 1), ('a', 2), (NULL, 1), ('b', -1), ('gone', 9) t(source, weight)")
+    listed = "('a', 1), ('a', 2), (NULL, 1), ('b', -1), ('gone', 9)"
+    weights = spark.sql(f"VALUES {listed} AS weights(source, weight)")
     rows = collected(mix_sources(docs, weights, share=0.5, size=F.col("n_chars")))
     assert words_by_source(rows, lambda row: row["taken"]) == Counter({"a": 150, None: 50})
     rows = collected(mix_sources(docs, weights, share=9, max_epochs=2, size=F.col("n_chars")))

@@ -19,7 +19,7 @@ def passes_luhn(value):
 PLAIN_FORMS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: all(float(p) <= 255 for p in value.split("."))),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and passes_luhn(value)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(v)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
 
@@ -53,9 +53,11 @@ def test_seeds_equal_the_plain_patterns(spark, as_on_a_cluster):
 
 
 def test_very_long_runs_neither_overflow_nor_crawl(spark):
-    texts = ["1 " * 200_000, "7" * 400_000, "a" * 400_000 + "@", "a@b" + ".c" * 200_000, "a@b.c " * 20_000]
+    texts = ["1 " * 200_000, "7" * 400_000, "a" * 400_000 + "@", "a@b" + ".c" * 200_000]
+    texts.append("a@b.c " * 20_000)
     found = collected(find_personal_data(frame(spark, rows_of(texts))))
-    assert {row["doc_id"]: len(row["spans"]) for row in found} == {0: 0, 1: 0, 2: 0, 3: 1, 4: 20_000}
+    assert {row["doc_id"]: len(row["spans"]) for row in found if row["spans"]} == {3: 1, 4: 20_000}
+    assert len(found) == len(texts)
 
 
 def test_trusted_patterns_discover_identifiers_round_by_round(spark):

@@ -10,7 +10,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     question, original = prose("question", 20), prose("original", 200)
     clean = [original, *(prose(i, 60 + i) for i in range(59))]
     # Junk, copies and a leak, all made up for the test.
-    unwanted = [None, "too short", "buy now " * 90, original, original + " again", prose(-1, 70) + " " + question]
+    unwanted = [None, "too short", "buy now " * 90, original, original + " again"]
+    unwanted.append(f"{prose('leak', 70)} {question}")
     rows = rows_of(clean + unwanted, ["a", "b", "c"])
     frame(spark, [*rows, rows[0]]).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark_of(spark, [(1, question)]).write.parquet(str(tmp_path / "benchmark.parquet"))

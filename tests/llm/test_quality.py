@@ -10,7 +10,7 @@ def expected_counts(text):
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {i + step for i, gram in enumerate(windows) if seen[gram] > 1 for step in range(3)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -23,7 +23,7 @@ def expected_counts(text):
 
 def test_counts_equal_brute_force(spark):
     draw = random.Random(0)
-    parts = ["a", "A", "b", "😀", "<#>", " ", " ", " ", "\n", "\n", "\r\n", "\t", " "]
+    parts = ["a", "A", "b", "😀", "<#>", " ", " ", " ", "\n", "\n", "\r\n", "\t", "\xa0"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(120))) for _ in range(200)]
     rows = with_odd_rows(rows_of([*texts, "a a a a", "a a a", prose(1, 100_000), "x " * 100_000]))
     judged = collected(apply_quality_rules(frame(spark, rows)))
@@ -48,14 +48,16 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
         "bullet_lines": "\n".join(f"- {line}" for line in lines),
         "ellipsis_lines": "\n".join(f"{line}.. " for line in lines),
     }
-    judged = collected(apply_quality_rules(frame(spark, rows_of([clean, prose(3, 50), *junk.values()]))))
+    rows = rows_of([clean, prose(3, 50), *junk.values()])
+    judged = collected(apply_quality_rules(frame(spark, rows)))
     broken = {row["text"]: row["broken_rules"] for row in judged}
     assert sorted(row["doc_id"] for row in judged if row["kept"]) == [0, 1]
     assert [name for name, text in junk.items() if name not in broken[text]] == []
 
 
 def test_unknown_languages_and_empty_ratios_break_no_rule(spark):
-    rows = [row | {"lang": lang} for row, lang in zip(rows_of(["x z", "x z", None]), ["en", "fi", "en"])]
+    rows = rows_of(["x z", "x z", None])
+    rows[1]["lang"] = "fi"
     rules = [Rule("stop_words", "n_stop_words", "n_words", low=0.1)]
     judged = collected(apply_quality_rules(frame(spark, rows), rules))
     assert bag(judged, "doc_id", "kept") == {(0, False): 1, (1, True): 1, (2, True): 1}

@@ -24,7 +24,7 @@ def assert_equals_brute_force(spark, rows, length):
     for row in found:
         text = (row["text"] or "").encode()
         starts = runs({start for start, window in enumerate(windows(row)) if seen[window] > 1})
-        removed = {place for run in starts for place in range(run["start"], run["end"] + length - 1)}
+        removed = {at for run in starts for at in range(run["start"], run["end"] + length - 1)}
         assert row["removed_spans"] == runs(removed)
         assert (row["n_bytes"], row["n_removed"]) == (len(text), len(removed))
         assert row["kept"] == bytes(byte for place, byte in enumerate(text) if place not in removed)
@@ -36,12 +36,15 @@ def test_passages_around_the_full_length(spark, as_on_a_cluster):
         passage = prose(size, 400).replace("ü", "u")[:size]
         texts += [f"{prose(-size, 90)}<{passage}>", f"[{passage}]{prose(size + 0.5, 70)}"]
     twice, shared = prose("twice", 80), prose("shared", 80)
-    texts += [f"{twice} | {twice}", f"ä{shared}ä", f"Ĥ{shared}ö", "a" * 400, "b" * 401, "xy" * 90_000]
+    texts += [f"{twice} | {twice}", f"ä{shared}ä", f"Ĥ{shared}ö"]
+    texts += ["a" * 400, "b" * 401, "xy" * 90_000]
     texts += [prose("long", 20_000) + shared, *[prose("copied", 100)] * 9, "short", "short"]
     assert_equals_brute_force(spark, with_odd_rows(rows_of(texts)), 400)
 
 
-@pytest.mark.parametrize("length, alphabet", [(14, "ab"), (9, "a\x00é"), (1, "abcdefgh" * 9 + "éXYZ")])
+@pytest.mark.parametrize(
+    "length, alphabet", [(14, "ab"), (9, "a\x00é"), (1, "abcdefgh" * 9 + "éXYZ")]
+)
 def test_matches_across_many_bucket_boundaries(spark, monkeypatch, length, alphabet):
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_BUCKET", 25)
     monkeypatch.setattr(suffix_dedup, "WINDOWS_PER_BLOCK", 37)

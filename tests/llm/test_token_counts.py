@@ -9,7 +9,7 @@ from tests.llm.corpora import ODD_TEXTS, bag, collected, frame, prose, rows_of,
 from tickerloom.llm.token_counts import BOUNDARY_RULES, BytePairOffsets, count_tokens, join_fields
 from tickerloom.llm.vocabularies import read_tokenizer_file
 
-PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def characters_of_tokens():
     """For each token of a text, the set of code points that it holds a byte of."""
     lines = map(str.split, read_tokenizer_file("byte_bpe_50k.tiktoken").splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    plain = tiktoken.Encoding("plain", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def of(text):
         owners = (place for place, character in enumerate(text or "") for _ in character.encode())
@@ -43,7 +43,8 @@ def test_attribution_equals_brute_force(spark, tokenizer, characters_of_tokens,
 
     rows = [(i, text, [*sections(), None, ("open", 3, None)]) for i, text in enumerate(texts)]
     schema = "doc_id int, text string, parts array<struct<name: string, start: int, end: int>>"
-    for row in collected(count_tokens(spark.createDataFrame(rows, schema), tokenizer, "parts", rule)):
+    docs = spark.createDataFrame(rows, schema)
+    for row in collected(count_tokens(docs, tokenizer, "parts", rule)):
         spans = [set(range(section["start"], section["end"])) for section in row["sections"]]
         assert sum(map(len, spans)) == len(set().union(*spans))
         counts, crossing = Counter(), 0
@@ -56,20 +57,22 @@ def test_attribution_equals_brute_force(spark, tokenizer, characters_of_tokens,
             }[rule]
             counts[order[0] if order else None] += 1
             crossing += any(token - spans[i] for i in touched)
-        assert [section["n_tokens"] for section in row["sections"]] == [counts[i] for i in range(len(spans))]
+        assert [s["n_tokens"] for s in row["sections"]] == [counts[i] for i in range(len(spans))]
         totals = (counts.total(), crossing, counts[None])
         assert (row["n_tokens"], row["n_crossing"], row["n_unassigned"]) == totals
 
 
 def test_whole_texts_are_counted_by_line(spark, tokenizer, characters_of_tokens):
-    texts = ["# Title\n- item\nsome text", "<|endoftext|>", prose(0, 30_000), f"a{' ' * 200}b\n" + "\t" * 129]
+    texts = ["# Title\n- item\nsome text", "<|endoftext|>", prose(0, 30_000)]
+    texts.append(f"a{' ' * 200}b\n" + "\t" * 129)
     rows = with_odd_rows(rows_of(texts))
     found = collected(count_tokens(frame(spark, rows), tokenizer))
     expected = Counter((row["doc_id"], len(characters_of_tokens(row["text"]))) for row in rows)
     assert bag(found, "doc_id", "n_tokens") == expected
     first = next(row for row in found if row["doc_id"] == 0)
     counted = [(section["name"], section["n_tokens"]) for section in first["sections"]]
-    assert (counted, first["n_unassigned"]) == ([("heading", 2), ("list_item", 2), ("paragraph", 2)], 2)
+    assert counted == [("heading", 2), ("list_item", 2), ("paragraph", 2)]
+    assert first["n_unassigned"] == 2
 
 
 def test_fields_are_encoded_as_one_text(spark, tokenizer):

@@ -70,7 +70,8 @@ def _winnow(texts: DataFrame, gram: int) -> DataFrame:
 
     def minima(marks: Column) -> Column:
         starts = indexes(F.size(words) - length + 1)
-        return F.transform(starts, lambda at: F.array_min(F.slice(marks, at + 1, length - size + 1)))
+        choices = length - size + 1
+        return F.transform(starts, lambda start: F.array_min(F.slice(marks, start + 1, choices)))
 
     marks = F.transform(indexes(F.size(words) - size + 1), mark)
     return (
@@ -91,7 +92,7 @@ def _sift(fingerprints: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def _with_context(fingerprints: DataFrame, gram: int) -> DataFrame:
-    """Replace the text by the words that a window around the fingerprint can reach, nearest first."""
+    """Keep only the words in reach of a window around the fingerprint, nearest first."""
     words, length, position = F.col("words"), F.col("length"), F.col("position")
     size = F.least(length, F.lit(gram))
     behind = F.least(position, length - size)

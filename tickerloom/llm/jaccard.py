@@ -105,14 +105,11 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per prefix `token` of each set; `rest` counts the set's tokens from that one on."""
     above, below = threshold.as_integer_ratio()
     length = F.expr(f"size(tokens) + 1 - int((n_shingles * {above} + {below - 1}) DIV {below})")
-    return sets.select(
-        "digest",
-        "n_shingles",
-        F.size("tokens").alias("n_tokens"),
-        F.slice("tokens", 1, length).alias("prefix"),
-    ).select(
-        "digest", "n_shingles", "n_tokens", F.posexplode("prefix").alias("position", "token")
-    ).selectExpr("token", "digest", "n_shingles", "bigint(n_tokens - position) AS rest")
+    return (
+        sets.withColumns({"n_tokens": F.size("tokens"), "tokens": F.slice("tokens", 1, length)})
+        .selectExpr("digest", "n_shingles", "n_tokens", "posexplode(tokens) AS (position, token)")
+        .selectExpr("token", "digest", "n_shingles", "bigint(n_tokens - position) AS rest")
+    )
 
 
 def _meet_hubs(postings: DataFrame) -> DataFrame:
@@ -163,8 +160,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         for batch in batches:
             sizes = (batch["low_size"].to_numpy() + batch["high_size"].to_numpy()).tolist()
             verdicts = [
-                overlap_reaches(low.values.to_numpy(), high.values.to_numpy(), math.ceil(share * size))
-                for low, high, size in zip(batch["low_tokens"], batch["high_tokens"], sizes)
+                overlap_reaches(low.values.to_numpy(), high.values.to_numpy(), math.ceil(share * n))
+                for low, high, n in zip(batch["low_tokens"], batch["high_tokens"], sizes)
             ]
             yield batch.select(["low", "high"]).filter(pa.array(verdicts, pa.bool_()))
 
@@ -175,7 +172,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
 
 
 def overlap_reaches(ours: np.ndarray, theirs: np.ndarray, needed: int) -> bool:
-    """Whether two sorted sets share `needed` tokens. Their suffixes are compared last, if at all."""
+    """Whether two sorted sets share `needed` tokens. Suffixes are compared last, if at all."""
     if min(len(ours), len(theirs)) < needed:
         return False
     border = min(ours[-needed], theirs[-needed])

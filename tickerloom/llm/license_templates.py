@@ -60,7 +60,9 @@ NOTICES = (
     Template("agpl", "under the terms of the [GNU Affero General Public License]"),
     Template("gfdl", "under the terms of the [GNU Free Documentation License]"),
     Template("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
-    Template("mpl", "This Source Code Form is subject to the terms of the [Mozilla Public License]"),
+    Template(
+        "mpl", "This Source Code Form is subject to the terms of the [Mozilla Public License]"
+    ),
     Template("epl", "made available under the terms of the [Eclipse Public License]"),
     Template(
         "mit",
@@ -78,7 +80,9 @@ NOTICES = (
         "[Permission to use, copy, modify], and/or distribute this software for any purpose "
         "[with or without fee] is hereby granted",
     ),
-    Template("unlicense", "This is [free and unencumbered software] released into the public domain"),
+    Template(
+        "unlicense", "This is [free and unencumbered software] released into the public domain"
+    ),
     Template("cc-by", "licensed under a [Creative Commons Attribution] 4.0 International License"),
     Template("cc-by-sa", "Licensed under [CC BY-SA] 4.0"),
     Template("cc-by-nc", "Licensed under [CC BY-NC] 4.0"),

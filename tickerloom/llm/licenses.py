@@ -31,7 +31,7 @@ def scan_licenses(
     verified: that phrase must stand there, and every other key phrase within `slack` words of its
     place. ASCII punctuation and the case of A-Z are ignored. Documents are never shuffled.
 
-    A match has the `start` (in words from 0) and number of its `template`, a `label`, and a `score`:
+    A match has the `start` (in words from 0) and number of its `template`, a `label` and a `score`:
     the share, by IDF, of the template's words that are found around it. Null and empty texts have
     no matches and the score 0. Repeated rows get equal results.
     """

@@ -22,7 +22,7 @@ MIN_IDENTIFIER_CHARS = 6
 # How far to look for the words of a pattern on either side of a mention.
 CONTEXT_CHARS = 64
 
-# Every pattern counts as holding this many unknown entities more, so a few lucky ones prove nothing.
+# Each pattern counts as holding so many more unknown entities, so a few lucky ones prove nothing.
 PATTERN_DOUBT = 2
 
 
@@ -82,7 +82,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     mentions = stage(_outside_seeds(_mentions(docs)))
     known = bootstrap(mentions, rounds, min_confidence)
     seeds = mentions.where("is_seed").withColumn("confidence", F.lit(1.0))
-    others = salted_join(mentions.where("NOT is_seed"), known, ["entity"], spread_by="id_hash, start")
+    others = salted_join(mentions.where("NOT is_seed"), known, ["entity"], "id_hash, start")
 
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     order = F.array_position(F.lit(list(FORMS)), F.col("kind"))
@@ -115,7 +115,7 @@ def bootstrap(mentions: DataFrame, rounds: int, min_confidence: float) -> DataFr
         )
         reached = salted_join(edges, trusted, ["pattern"], spread_by="entity").drop("pattern")
         known = stage(
-            known.unionByName(reached).groupBy("entity").agg(F.max("confidence").alias("confidence"))
+            known.unionByName(reached).groupBy("entity").max("confidence").toDF(*known.columns)
         )
         n_before, n_known = n_known, known.count()
         if n_known == n_before:
@@ -202,4 +202,4 @@ def _outside_seeds(mentions: DataFrame) -> DataFrame:
     reach = F.max(F.when(is_seed, end)).over(document.orderBy(start))
     next_start = F.min(F.when(is_seed, start)).over(document.orderBy(start.desc()))
     overlaps = F.coalesce((reach > start) | (next_start < end), F.lit(False))
-    return mentions.withColumn("overlaps", overlaps).where("is_seed OR NOT overlaps").drop("overlaps")
+    return mentions.withColumn("stays", is_seed | ~overlaps).where("stays").drop("stays")

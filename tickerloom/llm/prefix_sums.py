@@ -24,7 +24,7 @@ def random_fraction(seed: int, *columns: str) -> Column:
 
 
 def range_offsets(rows: DataFrame) -> DataFrame:
-    """For each `group` and `range`: the `offset` that earlier ranges sum to, and the group's `total`."""
+    """Per `group` and `range`: the sum of earlier ranges as `offset`, and the group's `total`."""
     group = Window.partitionBy("group")
     sums = _with_range(rows).groupBy("group", "range").agg(F.sum("amount").alias("amount"))
     return stage(
@@ -38,7 +38,7 @@ def range_offsets(rows: DataFrame) -> DataFrame:
 
 
 def with_sum_before(rows: DataFrame, offsets: DataFrame, *tie_breakers: str) -> DataFrame:
-    """Add `before`, the amount of the group's earlier rows, and any further columns of `offsets`."""
+    """Add `before`, the amount of the group's earlier rows, and other columns of `offsets`."""
     so_far = (
         Window.partitionBy("group", "range")
         .orderBy("fraction", *tie_breakers)

@@ -1,4 +1,4 @@
-"""Ready-made `(spark, data_dir)` queries: each operator over a folder's `documents`, as a report."""
+"""Ready-made `(spark, data_dir)` queries: each operator's report on a folder's `documents`."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,7 +143,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that occur twice, and a digest of the rest."""
+    """What each document loses to repeated strings of 400 bytes, and a digest of the rest."""
     return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -6,7 +6,8 @@ _LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE
-texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 words AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts),
@@ -31,6 +32,8 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
 
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_STARTS = "range(1, len(words) - size + 2)"
+_WINDOWS = f"unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN {_STARTS}])"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH
@@ -39,14 +42,10 @@ items AS (
     SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words, least(len(words), 10) AS size
     FROM benchmark WHERE size > 0),
 item_windows AS (
-    SELECT item_id,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
+    SELECT item_id, {_WINDOWS} AS phrase
     FROM items),
 text_windows AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS place,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
+    SELECT doc_id, size, unnest({_STARTS}) AS place, {_WINDOWS} AS phrase
     FROM texts JOIN (SELECT DISTINCT size FROM items) ON size <= len(words)),
 hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + size)) AS word

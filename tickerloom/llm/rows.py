@@ -30,7 +30,7 @@ def carry(docs: DataFrame, **columns: Column) -> DataFrame:
 
 
 def restore(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
-    """The columns that `carry` took from `docs`, then the results, which replace their namesakes."""
+    """The columns that `carry` took from `docs`, then the results, which replace any namesakes."""
     names = zip(_carried_names(docs), docs.columns)
     kept = {carried: name for carried, name in names if name.lower() not in results}
     # Renamed in a second step: inside a lambda, an alias would hide the work column of its name.

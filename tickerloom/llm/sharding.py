@@ -1,4 +1,4 @@
-"""Sharding by proportional stratified interleaving, so that every shard has the corpus's mixture."""
+"""Sharding by proportional stratified interleaving, so that each shard has the corpus's mixture."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         _rank(spaced.withColumn("group", F.lit(0)))
         .withColumn("shard", F.expr(f"before * {shards} DIV total"))
         .withColumn("slot", F.expr(f"before - (shard * total + {shards - 1}) DIV {shards}"))
-        .select(*_IDENTITY, F.struct(F.col("shard").cast("int").alias("shard"), "slot").alias("place"))
+        .selectExpr(*_IDENTITY, "struct(int(shard) AS shard, slot) AS place")
     )
     placed = _hand_out(rows, places)
     return restore(placed, docs, shard=F.col("place.shard"), slot=F.col("place.slot"))

@@ -30,7 +30,7 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_root):
     folder = data_root / "sf0.01"
     labels = spark.read.parquet(str(folder / "labels.parquet"))
     judged = queries.quality_verdicts(spark, str(folder)).where("n_words >= 50")
-    rows = collected(judged)
+    rows = collected(judged.join(labels, "doc_id"))
     assert sum(row["kept"] == bool(row["quality"]) for row in rows) >= 0.9 * len(rows) > 0
 
 

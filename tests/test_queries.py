@@ -31,6 +31,7 @@ NEED_BARS = {
     "upsert_bars",
     "upsert_metrics",
     "upsert_signals",
+    "adjust_split_history",
 }
 
 # The queries that read stored metrics or signals where a folder has them.

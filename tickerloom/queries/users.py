@@ -154,7 +154,7 @@ def apply_user_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
     key = ["table_name", "email", "symbol", "note_id", "report_id"]
-    return rows.select(*key, *rows.drop(*key).columns)
+    return rows.select(*key, *rows.drop(*key, "created_at").columns, "created_at")
 
 
 def citation_sources(spark: SparkSession, data_dir: str) -> DataFrame:

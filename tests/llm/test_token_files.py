@@ -14,6 +14,7 @@ from tickerloom.llm.token_files import read_token_files, write_token_files
 from tickerloom.llm.vocabularies import TextEncoder, WordEncoder, read_tokenizer_file
 
 RUNS = st.lists(st.tuples(st.integers(0, 32), st.integers(0, 3000)), max_size=6)
+CHARACTERS = st.sampled_from("aSsTéÉßÿÀ×µªİΣ😀.,'!1 \n\x01\x0b\xa0\u0301")
 
 
 @settings(deadline=None)
@@ -68,12 +69,26 @@ def test_words_beyond_the_memory_are_encoded_alike(monkeypatch):
     definition = read_tokenizer_file("word_bpe_49k.json")
     by_word, by_text = WordEncoder(definition), TextEncoder(definition)
     for seed in range(4):
-        texts = pa.array([prose(seed, 50), *ODD_TEXTS[1:], "a ́b 's' s", prose(0, 9)])[seed % 2 :]
+        awkward = [f"\x01 x{seed}\x01", "a \u0301b 's' s"]
+        texts = pa.array([prose(seed, 50), *ODD_TEXTS[1:], *awkward, prose(0, 9)])[seed % 2 :]
         assert all(map(np.array_equal, by_word.encode(texts), by_text.encode(texts)))
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(read_tokenizer_file("byte_bpe_50k.json"))
 
 
+@pytest.fixture(scope="module")
+def both_encoders():
+    definition = read_tokenizer_file("word_bpe_49k.json")
+    return WordEncoder(definition), TextEncoder(definition)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(CHARACTERS)))
+def test_any_texts_get_the_same_ids_word_by_word(both_encoders, texts):
+    by_word, by_text = (encoder.encode(pa.array(texts, pa.string())) for encoder in both_encoders)
+    assert all(map(np.array_equal, by_word, by_text))
+
+
 def test_files_are_not_overwritten_and_damage_is_noticed(spark, tmp_path):
     docs = frame(spark, rows_of([prose(0, 50)]))
     encoder = WordEncoder(read_tokenizer_file("word_bpe_49k.json"))

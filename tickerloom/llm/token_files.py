@@ -30,8 +30,8 @@ from tickerloom.scratch import stage
 from tickerloom.sources.files import Folder
 
 MAGIC = b"SIMPLE8B"
-SEGMENT_TEXT_BYTES = 4 * 2**20
-SEGMENTS_PER_TASK = 16
+SEGMENT_TEXT_BYTES = 2 * 2**20
+SEGMENTS_PER_TASK = 32
 
 _N_ARRAYS = 7
 _SEGMENTS = "part bigint, file string, offset bigint, n_bytes bigint, n_tokens bigint"

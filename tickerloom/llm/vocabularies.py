@@ -1,17 +1,28 @@
 """Reading tokenizer files, and turning batches of texts into token ids."""
 
 import os
-from itertools import chain
+import re
+from collections.abc import Sequence
+from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from tickerloom.llm.batches import expand_runs, offsets_of, split_words
+from tickerloom.llm.batches import split_words
 
-TEXTS_PER_CALL = 256
-REMEMBERED_WORDS = 800_000
+WORDS_PER_CALL = 256
+REMEMBERED_WORDS = 1_000_000
+
+# A word that is one token, and that texts hardly ever hold.
+_DIVIDER = "\x01"
+
+# The letters of ASCII and Latin-1, and a word of them with at most a full stop or a comma after it.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[.,]?")
+
+_ID = np.dtype("<u4")
 
 
 def read_tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,17 +42,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without special tokens added, and the offsets of each text's ids."""
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids, lengths = [np.empty(0, np.uint32)], []
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            batch = texts.slice(start, TEXTS_PER_CALL).to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-            lengths += map(len, lists)
-        return np.concatenate(ids), offsets_of(np.array(lengths, np.int64))
+        """The ids of all texts, with no special tokens added, and the offsets of each text's."""
+        encoded = _encode_each(self._tokenizer, texts.to_pylist())
+        return _flatten(pa.array(encoded, pa.large_binary()))
 
 
 class WordEncoder(TextEncoder):
@@ -52,23 +55,66 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
-        probe = pa.array([" Two words,\n\tand  more \r\n"])
-        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
+        probe = " Two words,\n\tand  more \r\n"
+        whole, *parts = _encode_each(self._tokenizer, [probe, *probe.split()])
+        if whole != b"".join(parts):
             raise ValueError("this tokenizer encodes white space, so it needs a TextEncoder")
+        self._for_plain_words = _shortcut(self._tokenizer)
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_offsets = split_words(texts)
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
-        new_ids, new_offsets = super().encode(numbered.dictionary[n_known:])
-        ids = np.append(self._ids, new_ids)
-        offsets = np.append(self._offsets, new_offsets[1:] + len(self._ids))
-        self._words = numbered.dictionary[:REMEMBERED_WORDS]
-        self._offsets = offsets[: REMEMBERED_WORDS + 1]
-        self._ids = ids[: self._offsets[-1]]
-
-        numbers = numbered.indices[n_known:].to_numpy()
-        lengths = np.diff(offsets)[numbers]
-        return ids[expand_runs(offsets[numbers], lengths)], offsets_of(lengths)[word_offsets]
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        is_new = np.equal(encoded, None)
+        learnt = self._learn(distinct[is_new].tolist())
+        encoded[is_new] = np.fromiter(map(learnt.get, distinct[is_new]), object)
+        ids, offsets = _flatten(pa.array(encoded, pa.large_binary()).take(numbered.indices))
+        return ids, offsets[word_offsets]
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        learnt = {}
+        for tokenizer, select in ((self._for_plain_words, filter), (self._tokenizer, filterfalse)):
+            selected = select(_PLAIN_WORD.fullmatch, words)
+            while some := list(islice(selected, WORDS_PER_CALL)):
+                learnt.update(zip(some, _encode_words(tokenizer, some)))
+        self._known.update(islice(learnt.items(), REMEMBERED_WORDS - len(self._known)))
+        return learnt
+
+
+def _shortcut(tokenizer: Tokenizer) -> Tokenizer:
+    """The same model without the costly patterns before it, if plain words come out the same."""
+    lean = Tokenizer(tokenizer.model)
+    lean.normalizer = normalizers.Lowercase()
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    lean.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.BertPreTokenizer(), as_bytes])
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    stems = [_LETTERS, _LETTERS[::-1], *_LETTERS, *filter(str.isalpha, added)]
+    probes = [stem + mark for stem in stems for mark in ("", ".", ",")]
+    return lean if _encode_each(lean, probes) == _encode_each(tokenizer, probes) else tokenizer
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
+
+
+def _encode_words(tokenizer: Tokenizer, words: Sequence[str]) -> list[bytes]:
+    """Encode the words as one text with dividers, or else one by one, which is slower."""
+    joined, divider = _encode_each(tokenizer, [f" {_DIVIDER} ".join(words), _DIVIDER])
+    is_divider = np.frombuffer(joined, _ID) == int.from_bytes(divider, "little")
+    cuts = np.flatnonzero(is_divider) * _ID.itemsize
+    if len(divider) != _ID.itemsize or len(cuts) != len(words) - 1:
+        return _encode_each(tokenizer, words)
+    starts, ends = [0, *(cuts + _ID.itemsize).tolist()], [*cuts.tolist(), None]
+    return [joined[start:end] for start, end in zip(starts, ends)]
+
+
+def _flatten(encoded: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a newly built array as one run, and the offsets of its elements."""
+    _, offsets, data = encoded.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1) // _ID.itemsize
+    return np.frombuffer(data or b"", _ID, offsets[-1]), offsets

@@ -16,9 +16,6 @@ LABELS = ("negative", "neutral", "positive")
 # Every term counts towards one of this many features, so the model's size is fixed.
 HASHED_FEATURES = 1 << 18
 
-# Small, since the many features that no term uses would otherwise outweigh a small corpus.
-SMOOTHING = 0.05
-
 
 @dataclass(frozen=True)
 class Accuracy:
@@ -51,8 +48,13 @@ def _with_terms(articles: DataFrame) -> DataFrame:
 def train_sentiment(articles: DataFrame) -> PipelineModel | None:
     """Fit naive Bayes to the labelled articles; None if there are none."""
     labelled = articles.where(is_labelled())
-    if labelled.isEmpty():
+    sizes = dict(labelled.groupBy("sentiment").count().collect())
+    if not sizes:
         return None
+    # All labels weigh the same. Smoothing over so many features would else favour the commonest.
+    even = sum(sizes.values()) / len(sizes)
+    label = F.col("sentiment")
+    weight = F.coalesce(*(F.when(label == name, even / size) for name, size in sizes.items()))
     stages = [
         StringIndexer(
             inputCol="sentiment",
@@ -61,9 +63,9 @@ def train_sentiment(articles: DataFrame) -> PipelineModel | None:
             handleInvalid="skip",
         ),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
-        NaiveBayes(smoothing=SMOOTHING),
+        NaiveBayes(weightCol="weight"),
     ]
-    return Pipeline(stages=stages).fit(_with_terms(labelled))
+    return Pipeline(stages=stages).fit(_with_terms(labelled).withColumn("weight", weight))
 
 
 def predict_sentiment(model: PipelineModel | None, articles: DataFrame) -> DataFrame:

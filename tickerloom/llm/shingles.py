@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickerloom.llm.batches import pieces, run_starts, split_words
@@ -33,13 +33,14 @@ MAX_COMMON = 1_000_000
 _COMMON_CLASS = 127
 _HASH_BITS = 56
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PARCELS = "bucket int, cells binary, holders binary"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles; a shorter text is one shingle."""
     words, offsets = split_words(texts)
     encoded = words.dictionary_encode()
-    spellings = encoded.dictionary.cast(pa.large_binary()).to_pylist()
+    spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.array([xxhash.xxh3_64_intdigest(word.lower()) for word in spellings], np.uint64)
     hashes = hashes[encoded.indices.to_numpy()]
     shingles = _window_hashes(hashes, size)
@@ -137,40 +138,40 @@ def _shared_cells(texts: DataFrame, size: int, common: Broadcast, buckets: int)
             is_posted = _find(common.value, shingles) < 0
             holders = np.repeat(holders, [len(one) for one in sets])[is_posted]
             cells = _cells(shingles[is_posted], buckets)
-            order = np.argsort((cells >> 32).astype(np.min_scalar_type(buckets)), kind="stable")
-            holders, cells = holders[order], cells[order]
-            starts = run_starts(cells >> 32)
-            columns = [cells[starts] >> 32, _pack(cells.astype("<u4"), starts), _pack(holders, starts)]
-            yield pa.record_batch(columns, names=["bucket", "cells", "holders"])
-
-    return (
-        texts.select("text_hash", "text")
-        .mapInArrow(post, "bucket bigint, cells binary, holders binary")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "text_hash bigint, cells array<bigint>")
-        .groupBy("text_hash")
-        .agg(F.sort_array(F.flatten(F.collect_list("cells"))).alias("cells"))
-    )
+            yield _parcels(cells >> 32, cells.astype("<u4"), holders)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        reports, holders = _count_bucket(parcels)
+        return pa.table(_parcels(holders % buckets, reports, holders))
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
 
+    posted = texts.select("text_hash", "text").mapInArrow(post, _PARCELS)
+    reported = by_bucket(posted).applyInArrow(count, _PARCELS)
+    return by_bucket(reported).applyInArrow(_by_holder, "text_hash bigint, cells array<bigint>")
 
-def _count_bucket(postings: pa.Table) -> pa.Table:
-    """Count the distinct texts of each cell, and report those above one to their holders."""
-    cells = np.frombuffer(b"".join(postings["cells"].to_pylist()), "<u4")
-    holders = np.frombuffer(b"".join(postings["holders"].to_pylist()), np.int64)
+
+def _count_bucket(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Count the distinct texts of each cell; returns a report for each holder of a shared one."""
+    cells, holders = _unpack(parcels["cells"], "<u4"), _unpack(parcels["holders"], "<i8")
     order = np.argsort(cells)
     order = order[_run_sizes(cells[order]) > 1]
     order = order[np.lexsort((holders[order], cells[order]))]
     order = order[run_starts(cells[order], holders[order])]
     counts = _run_sizes(cells[order])
     order, counts = order[counts > 1], counts[counts > 1]
-
     classes = np.minimum(np.rint(5 * np.log2(counts)).astype(np.int64), _COMMON_CLASS)
-    reports = ((postings["bucket"][0].as_py() << 32) + cells[order].astype(np.int64)) << 7 | classes
-    by_holder = np.argsort(holders[order])
-    holders = holders[order][by_holder]
-    starts = run_starts(holders)
-    lists = pa.ListArray.from_arrays(np.append(starts, len(holders)), reports[by_holder])
-    return pa.table({"text_hash": holders[starts], "cells": lists})
+    shared = (parcels["bucket"][0].as_py() << 32) + cells[order].astype(np.int64)
+    return shared << 7 | classes, holders[order]
+
+
+def _by_holder(parcels: pa.Table) -> pa.Table:
+    reports, holders = _unpack(parcels["cells"], "<i8"), _unpack(parcels["holders"], "<i8")
+    order = np.lexsort((reports, holders))
+    starts = run_starts(holders[order])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(order)), reports[order])
+    return pa.table({"text_hash": holders[order[starts]], "cells": lists})
 
 
 def _tokens(
@@ -200,5 +201,17 @@ def _run_sizes(ordered: np.ndarray) -> np.ndarray:
     return np.repeat(sizes, sizes)
 
 
-def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.array([run.tobytes() for run in np.split(values, starts)[1:]], pa.binary())
+def _parcels(buckets: np.ndarray, cells: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the bytes of the cells and holders that go there."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts = run_starts(buckets[order])
+    packed = [
+        pa.array([run.tobytes() for run in np.split(values[order], starts)[1:]], pa.binary())
+        for values in (cells, holders)
+    ]
+    numbers = buckets[order[starts]].astype(np.int32)
+    return pa.record_batch([numbers, *packed], names=["bucket", "cells", "holders"])
+
+
+def _unpack(packed: pa.ChunkedArray, data_type: str) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), data_type)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickerloom.llm.batches import pieces, run_starts
-from tickerloom.llm.multikey import SortedStrings, sort_strings
+from tickerloom.llm.multikey import sort_strings
 from tickerloom.llm.rows import (
     KEY,
     carry,
@@ -33,7 +33,7 @@ from tickerloom.llm.rows import (
     restore,
     total_length,
 )
-from tickerloom.llm.words import text_or_empty
+from tickerloom.llm.words import let, text_or_empty
 from tickerloom.operators.joins import salted_join
 from tickerloom.scratch import stage
 
@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         n_bytes=F.length("text").cast("bigint"),
         removed_spans=spans,
         n_removed=total_length(spans),
-        kept=_without(F.col("text"), spans),
+        kept=let(F.col("text"), lambda whole: _without(whole, spans)),
     )
 
 
@@ -171,13 +171,15 @@ def _suffixes(texts: DataFrame, stretches: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "anchor", "end")).alias("wanted"))
     )
 
-    def cut(stretch: Column) -> Column:
+    def cut(text: Column, stretch: Column) -> Column:
         start, anchor, end = stretch["start"], stretch["anchor"], stretch["end"]
-        lead = F.substring("text", anchor + 1, end - anchor)
-        before = F.substring("text", start + 1, anchor - start)
+        lead = F.substring(text, anchor + 1, end - anchor)
+        before = F.substring(text, start + 1, anchor - start)
         return F.struct(anchor.alias("anchor"), lead.alias("lead"), before.alias("before"))
 
-    return stage(texts.join(stage(wanted), KEY).select(*KEY, F.inline(F.transform("wanted", cut))))
+    # Bound once, since every read of a binary column copies all of it.
+    parts = let(F.col("text"), lambda text: F.transform("wanted", lambda one: cut(text, one)))
+    return stage(texts.join(stage(wanted), KEY).select(*KEY, F.inline(parts)))
 
 
 def _compare_all(suffixes: DataFrame, length: int) -> Iterator[DataFrame]:
@@ -208,35 +210,39 @@ def _compare(buckets: DataFrame, length: int, is_turned: bool) -> DataFrame:
         rows = [row for batch in batches for row in batch.to_pylist()]
         if not rows:
             return
+        rows.sort(key=lambda row: len(row["before"]), reverse=True)
         leads = [row.pop("lead") for row in rows]
         trails = [row.pop("before")[::-1] for row in rows]
-        by_lead = sort_strings(leads)
-        results, handed_on = [], {}
-        for row, back, forth in zip(rows, *_reach(by_lead, leads, trails, length)):
+        matches, results = zip(*_match_windows(leads, trails, length)), []
+        for row, lead, trail, (back, forth, at_boundary) in zip(rows, leads, trails, matches):
             if forth:
                 back, forth = (forth - core, back + core) if is_turned else (back, forth)
                 results.append(row | {"start": row["anchor"] - back, "end": row["anchor"] + forth})
-        for row, lead, trail, common in zip(rows, leads, trails, by_lead.common_with_ends()):
-            if len(lead[:common]) + len(trail) >= length:
-                handed_on.setdefault((lead[:core][::-1] + trail, lead[core:common][::-1]), row)
-        results += [row | {"lead": ends[0], "before": ends[1]} for ends, row in handed_on.items()]
+            if at_boundary:
+                turned = {"lead": lead[:core][::-1] + trail, "before": lead[core:at_boundary][::-1]}
+                results.append(row | turned)
         yield pa.RecordBatch.from_pylist(results, _COMPARED)
 
     return buckets.mapInArrow(compare, from_arrow_schema(_COMPARED))
 
 
-def _reach(
-    by_lead: SortedStrings, leads: list[bytes], trails: list[bytes], length: int
-) -> tuple[list[int], list[int]]:
-    """How many bytes of each trail and each lead lie in a window that another stretch has too."""
-    by_trail = sort_strings(trails)
+def _match_windows(leads: list[bytes], trails: list[bytes], length: int) -> list[list[int]]:
+    """Sort a bucket's stretches both ways, and give three lengths for each.
+
+    They say how far its repeated windows reach into the trail, how far into the lead, and how much
+    of the lead it hands on. A window at a boundary is handed on by its first holder alone.
+    """
+    by_lead, by_trail = sort_strings(leads), sort_strings(trails)
+    with_ends = by_lead.common_with_ends()
     lead_sizes, trail_sizes = (np.array([len(one) for one in side]) for side in (leads, trails))
-    back, forth = np.zeros((2, len(leads)), np.int64)
-    for offset in range(trail_sizes.max() + 1):
-        holders = np.flatnonzero((trail_sizes >= offset) & (lead_sizes >= length - offset))
-        windows = by_lead.classes(length - offset) << 32 | by_trail.classes(offset)
-        _, kinds, counts = np.unique(windows[holders], return_inverse=True, return_counts=True)
-        repeated = holders[counts[kinds] > 1]
-        back[repeated] = offset
-        forth[repeated] = np.maximum(forth[repeated], length - offset)
-    return back.tolist(), forth.tolist()
+    back, forth, at_boundary = reaches = np.zeros((3, len(leads)), np.int64)
+    for behind in range(trail_sizes.max(), -1, -1):
+        ahead = length - behind
+        holders = np.flatnonzero((trail_sizes >= behind) & (lead_sizes >= ahead))
+        windows = by_lead.classes(ahead) << 32 | by_trail.classes(behind)
+        _, firsts, kinds, counts = np.unique_all(windows[holders])
+        repeated, firsts = holders[counts[kinds] > 1], holders[firsts]
+        back[repeated] = np.maximum(back[repeated], behind)
+        forth[repeated] = ahead
+        at_boundary[firsts[with_ends[firsts] >= ahead]] = ahead
+    return reaches.tolist()

@@ -3,4 +3,5 @@
 They read a DataFrame of documents with `doc_id` and `text`, and some also `lang` or `source`.
 Every row is a document of its own: a repeated row is a copy, and a null or repeated `doc_id` is
 only a label. Operators that add columns keep all others, and replace those with a result's name.
+A table without rows gives a result without rows, and a text of any length is processed whole.
 """

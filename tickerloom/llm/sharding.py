@@ -19,7 +19,7 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Only keys are ranked; the documents themselves are shuffled once. A null source is a source of
     its own, and null or empty texts are placed like any other. Repeated rows, such as the epochs
-    of a mix, are shuffled apart. With fewer rows than shards, some shards stay empty.
+    of a mix, are numbered and shuffled apart. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")

@@ -15,6 +15,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerloom.llm.batches import pieces, run_starts, split_words
 from tickerloom.llm.rows import KEY
@@ -95,9 +96,8 @@ def ordered_sets(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
                 .append_column("tokens", pa.array(linkable, pa.list_(pa.int64())))
             )
 
-    schema = texts.selectExpr(
-        *labels, "0L AS n_shingles", "binary(NULL) AS digest", "CAST(NULL AS array<bigint>) AS tokens"
-    ).schema
+    added = StructType.fromDDL("n_shingles bigint, digest binary, tokens array<bigint>")
+    schema = StructType([*texts.select(*labels).schema, *added])
     informed = salted_join(texts, classes, ["text_hash"], spread_by="id_hash", how="left")
     informed = informed.withColumn("cells", F.coalesce("cells", F.array()))
     return stage(informed.mapInArrow(order, schema))

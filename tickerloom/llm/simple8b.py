@@ -50,7 +50,7 @@ def decode(packed: PackedIds, first_block: int = 0, end_block: int = -1) -> np.n
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Greedily fill words with the blocks between `bounds`; returns them and the blocks' offsets."""
+    """Greedily fill words with the blocks between `bounds`; returns words and block offsets."""
     fullest = _fullest_selectors(values, bounds)
     is_first = np.zeros(len(values), bool)
     places, ends = bounds[:-1], bounds[1:]
@@ -77,7 +77,8 @@ def unpack(words: np.ndarray) -> np.ndarray:
     for selector in np.unique(selectors):
         chosen = np.flatnonzero(selectors == selector)
         slots, shifts = _layout(selector)
-        values[firsts[chosen] + slots] = words[chosen] >> shifts & np.uint64(2 ** WIDTHS[selector] - 1)
+        mask = np.uint64(2 ** WIDTHS[selector] - 1)
+        values[firsts[chosen] + slots] = words[chosen] >> shifts & mask
     return values
 
 
@@ -88,7 +89,7 @@ def _layout(selector: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fullest_selectors(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each value, the selector that fits the most values from it on without leaving its block."""
+    """For each value, the selector that fits the most values of its block from it on."""
     # Of the `covered` values after each one: the widest, where a block's first counts as too wide.
     widths = np.frexp(values)[1].astype(np.uint8)
     following = np.append(widths, np.zeros(2 * COUNTS[0], np.uint8))

@@ -8,7 +8,8 @@ anchor on, and its `trail` the bytes before the anchor, nearest first. All of it
 first bytes of the lead, the *core*, so a stretch whose core occurs once needs no sorting.
 
 Sampled splitters range-partition the other suffixes, and each bucket sorts its own. Windows that
-start d bytes before their anchors are equal if the trails agree in d bytes and the leads in the rest.
+start d bytes before their anchors are equal if their trails agree in d bytes and their leads in all
+the others.
 """
 
 import math
@@ -44,18 +45,17 @@ SUFFIXES_PER_BUCKET = 30_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _KEY_FIELDS = dict.fromkeys(KEY, pa.int64())
 _SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32()}
+_STRETCH_FIELDS = {**_SPAN_FIELDS, "anchor": pa.int32()}
 _SCANNED = pa.schema(
     {
         **_KEY_FIELDS,
         "digest": pa.binary(),
         "n_bytes": pa.int32(),
-        "stretches": pa.list_(pa.struct({**_SPAN_FIELDS, "anchor": pa.int32(), "core": pa.int64()})),
+        "stretches": pa.list_(pa.struct({**_STRETCH_FIELDS, "core": pa.int64()})),
         "repeats": pa.list_(pa.struct(_SPAN_FIELDS)),
     }
 )
-_COMPARED = pa.schema(
-    {**_KEY_FIELDS, "anchor": pa.int32(), **_SPAN_FIELDS, "lead": pa.binary(), "before": pa.binary()}
-)
+_COMPARED = pa.schema(_KEY_FIELDS | _STRETCH_FIELDS | {"lead": pa.binary(), "before": pa.binary()})
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -145,7 +145,7 @@ def _scan(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _stretches(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """Start, end and anchor of each stretch. An anchor is the first of a window's smallest hashes."""
+    """Start, end and anchor of each stretch. An anchor is a window's first smallest hash."""
     core = _core_length(length)
     choices, unused_bits = length - core + 1, np.uint64(64 - 8 * min(core, 8))
     for base in range(0, len(text) - length + 1, WINDOWS_PER_BLOCK):

@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickerloom.functions.workers import per_worker
 from tickerloom.llm.batches import expand_runs, offsets_of, pieces
@@ -63,7 +64,8 @@ class BytePairOffsets:
 
     def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Each token's start and end in code points. Part of a character spans all of it."""
-        bounds = offsets_of(self._sizes[self._encoding.encode_to_numpy(text, disallowed_special=())])
+        ids = self._encoding.encode_to_numpy(text, disallowed_special=())
+        bounds = offsets_of(self._sizes[ids])
         if text.isascii():
             return bounds[:-1], bounds[1:]
         begun = np.cumsum(np.frombuffer(text.encode(), np.uint8) & 0xC0 != 0x80)
@@ -76,9 +78,11 @@ def join_fields(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -
     start, sections = F.lit(0), []
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        name = F.lit(field).alias("name")
+        sections.append(F.struct(name, start.alias("start"), end.alias("end")))
         start = end + len(separator)
-    return rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(*sections)})
+    text = F.concat_ws(separator, *values)
+    return rows.withColumns({"text": text, "sections": F.array(*sections)})
 
 
 def count_tokens(
@@ -117,9 +121,7 @@ def count_tokens(
 
     given = [F.col(sections).alias("given")] if is_given else []
     texts = docs.select("doc_id", text_or_empty().alias("text"), *given)
-    schema = texts.select("doc_id").schema
-    for field in from_arrow_schema(_COUNTS):
-        schema.add(field)
+    schema = StructType([texts.schema["doc_id"], *from_arrow_schema(_COUNTS)])
     return texts.mapInArrow(count, schema)
 
 

@@ -30,8 +30,8 @@ from tickerloom.scratch import stage
 from tickerloom.sources.files import Folder
 
 MAGIC = b"SIMPLE8B"
-SEGMENT_TEXT_BYTES = 2 * 2**20
-SEGMENTS_PER_TASK = 32
+SEGMENT_TEXT_BYTES = 4 * 2**20
+SEGMENTS_PER_TASK = 16
 
 _N_ARRAYS = 7
 _SEGMENTS = "part bigint, file string, offset bigint, n_bytes bigint, n_tokens bigint"
@@ -88,7 +88,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         files, root = _file_system(uri)
         for segment in (row for batch in batches for row in batch.to_pylist()):
             with files.open_input_file(f"{root}/{segment['file']}") as file:
-                doc_ids, ids, offsets = _from_bytes(file.read_at(segment["n_bytes"], segment["offset"]))
+                content = file.read_at(segment["n_bytes"], segment["offset"])
+            doc_ids, ids, offsets = _from_bytes(content)
             runs = [run.tobytes() for run in np.split(ids.astype("<u4"), offsets[1:-1])]
             starts = offsets[:-1] + segment["start"]
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": runs})

@@ -3,11 +3,12 @@
 import os
 import re
 from collections.abc import Sequence
-from itertools import filterfalse, islice
+from itertools import compress, filterfalse, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tickerloom.llm.batches import split_words
@@ -65,14 +66,30 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_offsets = split_words(texts)
         numbered = words.dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        is_new = np.equal(encoded, None)
-        learnt = self._learn(distinct[is_new].tolist())
-        encoded[is_new] = np.fromiter(map(learnt.get, distinct[is_new]), object)
-        ids, offsets = _flatten(pa.array(encoded, pa.large_binary()).take(numbered.indices))
+        parts = [self._look_up(part) for part in self._parts(numbered.dictionary)]
+        encoded = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+        ids, offsets = _flatten(encoded.take(numbered.indices))
         return ids, offsets[word_offsets]
 
+    def _parts(self, words: pa.Array) -> list[pa.Array]:
+        """Split off a plain word's mark and lower its case, where the tokenizer does so too."""
+        if self._for_plain_words is self._tokenizer:
+            return [words]
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD.pattern}$")
+        stems = pc.ascii_lower(pc.ascii_rtrim(words, ".,"))
+        commas = pc.if_else(pc.ends_with(words, ","), ",", "")
+        marks = pc.if_else(pc.ends_with(words, "."), ".", commas)
+        return [pc.if_else(is_plain, stems, words), pc.if_else(is_plain, marks, "")]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        is_new = known.is_null()
+        new = list(compress(distinct, is_new.to_numpy(zero_copy_only=False).tolist()))
+        learnt = pa.array(list(map(self._learn(new).get, new)), pa.large_binary())
+        return pc.replace_with_mask(known, is_new, learnt).take(numbered.indices)
+
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         learnt = {}
         for tokenizer, select in ((self._for_plain_words, filter), (self._tokenizer, filterfalse)):

@@ -93,6 +93,33 @@ def test_a_large_group_of_near_copies_verifies_few_pairs_and_keeps_one_row(spark
     assert len(set(verified)) == len(verified) < 15 * len(variants)
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """How many pairs of postings each prefix join makes, before any filter."""
+    counts, candidates = [], jaccard._candidates
+
+    def recording(met, threshold):
+        counts.append(met.count())
+        return candidates(met, threshold)
+
+    monkeypatch.setattr(jaccard, "_candidates", recording)
+    return counts
+
+
+def test_pages_that_are_mostly_one_template_do_not_meet_pair_by_pair(spark, meetings):
+    texts = [f"{prose('template', 164)} {prose(i, 40)}" for i in range(300)]
+    found = collected(near_duplicate_groups(frame(spark, rows_of(texts))))
+    assert bag(found, "component_size") == {(1,): len(texts)}
+    assert sum(meetings) < 60 * len(texts)
+
+
+def test_two_large_groups_that_just_miss_each_other_do_not_meet_pair_by_pair(spark, meetings):
+    texts = [f"{prose('template', 164)} {prose(i % 2, 40)} v{i}" for i in range(300)]
+    found = collected(near_duplicate_groups(frame(spark, rows_of(texts))))
+    assert bag(found, "component_id") == {(0,): 150, (1,): 150}
+    assert sum(meetings) < 60 * len(texts)
+
+
 @given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)), st.integers(1, 20))
 def test_the_suffix_filter_never_changes_a_verdict(ours, theirs, needed):
     arrays = (np.array(sorted(tokens), np.int64) for tokens in (ours, theirs))

@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.rows import KEY, carry, keyed, releasing_shuffles, restore
@@ -88,7 +88,7 @@ def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
     stars = stage(connected_components(_verify(with_hubs, sets, threshold)))
 
     labelled = stage(_with_component(postings, stars, spread_by="token"))
-    remaining = _candidates(_meet_other_components(labelled), threshold)
+    remaining = _candidates(_meet_other_components(labelled, threshold), threshold)
     remaining = stage(remaining.join(with_hubs, ["low", "high"], "left_anti"))
     if remaining.isEmpty():
         return stars
@@ -120,23 +120,39 @@ def _meet_hubs(postings: DataFrame) -> DataFrame:
     return salted_join(postings, stage(hubs.where("held > 1")), ["token"], spread_by="digest")
 
 
-def _meet_other_components(postings: DataFrame) -> DataFrame:
-    """Pair the holders of a token across components, without ever pairing within the largest."""
-    largest = stage(
-        postings.groupBy("token", "component")
-        .count()
-        .groupBy("token")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
-        .where("parts > 1")
+def _meet_other_components(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair each posting with the sets of other components that are indexed under its token.
+
+    The smaller set of a similar pair passes the positional filter against its own size too, so only
+    such postings are indexed. A posting first meets each component as a whole, and goes on to its
+    members only if some of them could be similar. Pairs within a component are never formed.
+    """
+    size = F.col("n_shingles")
+    indexed = postings.where(_can_reach(F.col("rest"), 2 * size, threshold)).selectExpr(
+        "token", "component AS host", "struct(digest, n_shingles, rest) AS other"
+    )
+    hosts = stage(
+        indexed.groupBy("token", "host").agg(
+            F.min("other.n_shingles").alias("smallest"),
+            F.max("other.rest").alias("longest_rest"),
+            F.count("*").alias("members"),
+        )
     )
-    outsiders = stage(
-        salted_join(postings, largest, ["token"], spread_by="digest")
-        .where("component != largest.component")
-        .select("token", F.struct("digest", "n_shingles", "rest", "component").alias("other"))
+    per_token = hosts.groupBy("token").agg(F.sum("members").alias("members"))
+    fan_out = per_token.agg(F.max("members")).first()[0] or 1
+    visits = stage(
+        salted_join(postings, hosts, ["token"], spread_by="digest", fan_out=fan_out)
+        .where("component != host AND smallest <= n_shingles")
+        .where(_can_reach(F.least("rest", "longest_rest"), size + F.col("smallest"), threshold))
+        .select(*postings.columns, "host")
     )
-    fan_out = outsiders.groupBy("token").count().agg(F.max("count")).first()[0] or 1
-    met = salted_join(postings, outsiders, ["token"], spread_by="digest", fan_out=fan_out)
-    return met.where("component != other.component")
+    return salted_join(visits, indexed, ["token", "host"], spread_by="digest", fan_out=fan_out)
+
+
+def _can_reach(overlap: Column, summed_sizes: Column, threshold: Fraction) -> Column:
+    """Whether so many common tokens make two sets similar."""
+    above, below = threshold.as_integer_ratio()
+    return overlap * (above + below) >= summed_sizes * above
 
 
 def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
@@ -144,7 +160,7 @@ def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
     above, below = threshold.as_integer_ratio()
     ours, theirs = F.col("n_shingles"), F.col("other.n_shingles")
     length_filter = F.least(ours, theirs) * below >= F.greatest(ours, theirs) * above
-    positional_filter = F.least("rest", "other.rest") * (above + below) >= (ours + theirs) * above
+    positional_filter = _can_reach(F.least("rest", "other.rest"), ours + theirs, threshold)
     return (
         met.where(length_filter & positional_filter & (F.col("digest") != F.col("other.digest")))
         .selectExpr("least(digest, other.digest) AS low", "greatest(digest, other.digest) AS high")

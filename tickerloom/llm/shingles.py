@@ -30,9 +30,10 @@ SHINGLES_PER_BUCKET = 1_500_000
 COMMON_IN_PIECE = 4
 MAX_COMMON = 1_000_000
 
-# A token is a shingle's frequency class, from 1 to 127, above 56 bits of its hash.
-_COMMON_CLASS = 127
-_HASH_BITS = 56
+# A token is a shingle's frequency class above 55 bits of its hash. The buckets give the classes up
+# to 127. The counts of the broadcast shingles are lower bounds, so their classes follow after those.
+_LAST_CLASS = 127
+_HASH_BITS = 55
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PARCELS = "bucket int, cells binary, holders binary"
 
@@ -70,18 +71,20 @@ def ordered_sets(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     `tokens` lists, rarest first, the shingles that some other text holds too. It is null where they
     are too few for any other set to reach the threshold. The digest of an empty set is null.
     """
-    common, n_postings = _survey(texts, size)
-    shared_common = texts.sparkSession.sparkContext.broadcast(common)
+    commonest, counts, n_postings = _survey(texts, size)
+    common = texts.sparkSession.sparkContext.broadcast(
+        {"shingles": commonest, "classes": (_LAST_CLASS + _classes(counts)).astype(np.uint8)}
+    )
     cores = texts.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(n_postings / SHINGLES_PER_BUCKET), cores)
-    classes = stage(_shared_cells(texts, size, shared_common, buckets))
+    classes = stage(_shared_cells(texts, size, common, buckets))
     labels = ["doc_id", *KEY]
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, PIECE_BYTES):
             sets = shingle_sets(piece["text"], size)
             tokens = [
-                _tokens(shingles, cells.values.to_numpy(), shared_common.value, buckets)
+                _tokens(shingles, cells.values.to_numpy(), common.value, buckets)
                 for shingles, cells in zip(sets, piece["cells"])
             ]
             linkable = [
@@ -103,8 +106,8 @@ def ordered_sets(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     return stage(informed.mapInArrow(order, schema))
 
 
-def _survey(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """The commonest shingles, sorted, and the summed size of all sets."""
+def _survey(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The commonest shingles, sorted, with their counts, and the summed size of all sets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, PIECE_BYTES):
@@ -122,9 +125,11 @@ def _survey(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
         .agg(F.sum("texts").alias("texts"))
         .orderBy(F.desc("texts"), "shingle")
         .limit(MAX_COMMON)
-        .agg(F.sort_array(F.collect_list("shingle")))
+        .toArrow()
+        .sort_by("shingle")
     )
-    return np.array(commonest.first()[0], np.int64), counted.agg(F.sum("total")).first()[0] or 0
+    n_postings = counted.agg(F.sum("total")).first()[0] or 0
+    return commonest["shingle"].to_numpy(), commonest["texts"].to_numpy(), n_postings
 
 
 def _shared_cells(texts: DataFrame, size: int, common: Broadcast, buckets: int) -> DataFrame:
@@ -135,7 +140,7 @@ def _shared_cells(texts: DataFrame, size: int, common: Broadcast, buckets: int)
             holders, firsts = np.unique(piece["text_hash"].to_numpy(), return_index=True)
             sets = shingle_sets(piece["text"].take(firsts), size)
             shingles = np.concatenate(sets)
-            is_posted = _find(common.value, shingles) < 0
+            is_posted = _find(common.value["shingles"], shingles) < 0
             holders = np.repeat(holders, [len(one) for one in sets])[is_posted]
             cells = _cells(shingles[is_posted], buckets)
             yield _parcels(cells >> 32, cells.astype("<u4"), holders)
@@ -161,9 +166,13 @@ def _count_bucket(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     order = order[run_starts(cells[order], holders[order])]
     counts = _run_sizes(cells[order])
     order, counts = order[counts > 1], counts[counts > 1]
-    classes = np.minimum(np.rint(5 * np.log2(counts)).astype(np.int64), _COMMON_CLASS)
     shared = (parcels["bucket"][0].as_py() << 32) + cells[order].astype(np.int64)
-    return shared << 7 | classes, holders[order]
+    return shared << 7 | _classes(counts), holders[order]
+
+
+def _classes(counts: np.ndarray) -> np.ndarray:
+    """Five classes for each doubling of the count."""
+    return np.minimum(np.rint(5 * np.log2(counts)).astype(np.int64), _LAST_CLASS)
 
 
 def _by_holder(parcels: pa.Table) -> pa.Table:
@@ -175,10 +184,12 @@ def _by_holder(parcels: pa.Table) -> pa.Table:
 
 
 def _tokens(
-    shingles: np.ndarray, reports: np.ndarray, common: np.ndarray, buckets: int
+    shingles: np.ndarray, reports: np.ndarray, common: dict[str, np.ndarray], buckets: int
 ) -> np.ndarray:
-    classes = np.append(reports & 127, 0)[_find(reports >> 7, _cells(shingles, buckets))]
-    classes[_find(common, shingles) >= 0] = _COMMON_CLASS
+    classes = np.append(reports & _LAST_CLASS, 0)[_find(reports >> 7, _cells(shingles, buckets))]
+    places = _find(common["shingles"], shingles)
+    is_common = places >= 0
+    classes[is_common] = common["classes"][places[is_common]]
     return np.sort((classes << _HASH_BITS | shingles & (2**_HASH_BITS - 1))[classes > 0])
 
 

@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import (
+    ODD_TEXTS,
     bag,
     collected,
     frame,
@@ -19,16 +20,23 @@ from tests.llm.corpora import (
     with_odd_rows,
 )
 from tickerloom.llm import jaccard, shingles
-from tickerloom.llm.jaccard import drop_near_duplicates, near_duplicate_groups, overlap_reaches
+from tickerloom.llm.jaccard import (
+    count_overlap,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
+
+
+def set_of(text, size):
+    words = spaced_words(lowered(text))
+    starts = range(max(len(words) - size + 1, 1))
+    return frozenset(tuple(words[start : start + size]) for start in starts) - {()}
 
 
 def expected_groups(rows, size, threshold):
     """Each row's id, set size, component id and component size, from comparing all pairs."""
-    texts = [spaced_words(lowered(row["text"])) for row in rows]
-    sets = [
-        {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()}
-        for words in texts
-    ]
+    sets = [set_of(row["text"], size) for row in rows]
     groups = [{i} for i in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(str(threshold)) * len(sets[a] | sets[b]):
@@ -77,6 +85,28 @@ def test_components_equal_brute_force(
     assert bag(collected(found), *found.columns) == expected_groups(rows, size, threshold)
 
 
+def test_links_equal_brute_force_and_copies_share_a_set(spark):
+    texts = [*families(1), *ODD_TEXTS]
+    rows = rows_of(texts)
+    links, members = map(collected, similar_pairs(frame(spark, [*rows, rows[0]])))
+    assert bag(members, "doc_id") == bag([*rows, rows[0]], "doc_id")
+
+    named = {(row["set_id"], set_of(texts[row["doc_id"]], 5)) for row in members}
+    sets = dict(named)
+    assert len(named) == len(sets) == len(set(sets.values()))
+    assert not sets.pop(None)
+    scored = [
+        (low, high, len(sets[low] & sets[high]) / len(sets[low] | sets[high]))
+        for low, high in combinations(sorted(sets), 2)
+    ]
+    expected = Counter(link for link in scored if link[2] >= 0.75)
+    assert expected and bag(links, "low_set", "high_set", "similarity") == expected
+
+
+def test_no_documents_have_no_links(spark):
+    assert [collected(part) for part in similar_pairs(frame(spark, []))] == [[], []]
+
+
 def test_a_large_group_of_near_copies_verifies_few_pairs_and_keeps_one_row(spark, monkeypatch):
     verified, verify = [], jaccard._verify
 
@@ -123,4 +153,5 @@ def test_two_large_groups_that_just_miss_each_other_do_not_meet_pair_by_pair(spa
 @given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)), st.integers(1, 20))
 def test_the_suffix_filter_never_changes_a_verdict(ours, theirs, needed):
     arrays = (np.array(sorted(tokens), np.int64) for tokens in (ours, theirs))
-    assert overlap_reaches(*arrays, needed) == (len(ours & theirs) >= needed)
+    overlap = len(ours & theirs)
+    assert count_overlap(*arrays, needed) == (overlap if overlap >= needed else 0)

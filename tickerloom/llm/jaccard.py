@@ -8,6 +8,7 @@ Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 200
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,18 +54,52 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.75
     return restore(first_per_key(kept, KEY, KEY), docs)
 
 
-def _members(docs: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Every row with the `first` row and the size of its component."""
+class SimilarPairs(NamedTuple):
+    """`links` (`low_set`, `high_set`, `similarity`) and their `members` (`doc_id`, `set_id`)."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> SimilarPairs:
+    """Every link behind `near_duplicate_groups`, once and with its Jaccard similarity.
+
+    Documents with equal sets, repeated rows among them, share a `set_id` instead of being paired.
+    That of a null or blank text is null. Since n near copies can have n²/2 links, prefer the groups
+    unless the pairs themselves are wanted.
+    """
+    exact = _checked(size, threshold)
+    with releasing_shuffles(docs.sparkSession):
+        rows, sets = _shingled(docs, size, exact)
+        postings = stage(_prefix_postings(sets, exact)).withColumn("component", F.col("digest"))
+        candidates = stage(_candidates(_meet_other_components(postings, exact), exact))
+        links = stage(_verify(candidates, sets, exact))
+    return SimilarPairs(
+        links.selectExpr("hex(low) AS low_set", "hex(high) AS high_set", "similarity"),
+        rows.selectExpr("doc_id", "hex(digest) AS set_id"),
+    )
+
+
+def _checked(size: int, threshold: float) -> Fraction:
     if size < 1 or not 0 < threshold <= 1:
         raise ValueError("size must be at least 1, and threshold above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    texts = keyed(docs, doc_id=F.col("doc_id"), text=text_or_empty())
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _shingled(docs: DataFrame, size: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Every row with the `digest` of its set, and the distinct sets that could have a link."""
+    rows = ordered_sets(keyed(docs, doc_id=F.col("doc_id"), text=text_or_empty()), size, threshold)
+    linkable = rows.where("tokens IS NOT NULL").select("digest", "n_shingles", "tokens")
+    return rows.drop("tokens"), stage(first_per_key(linkable, ["digest"], ["n_shingles"]))
+
+
+def _members(docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Every row with the `first` row and the size of its component."""
+    exact = _checked(size, threshold)
     itself = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", *KEY)
     with releasing_shuffles(docs.sparkSession):
-        rows = ordered_sets(texts, size, exact)
-        linkable = rows.where("tokens IS NOT NULL").select("digest", "n_shingles", "tokens")
-        stars = _link(stage(first_per_key(linkable, ["digest"], ["n_shingles"])), exact)
-        members = stage(_with_component(rows.drop("tokens"), stars, spread_by="id_hash"))
+        rows, sets = _shingled(docs, size, exact)
+        members = stage(_with_component(rows, _link(sets, exact), spread_by="id_hash"))
         components = stage(
             members.groupBy("component").agg(
                 F.min(itself).alias("first"), F.count("*").alias("component_size")
@@ -92,7 +127,8 @@ def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
     remaining = stage(remaining.join(with_hubs, ["low", "high"], "left_anti"))
     if remaining.isEmpty():
         return stars
-    return stage(connected_components(stars.unionByName(_verify(remaining, sets, threshold))))
+    links = _verify(remaining, sets, threshold).drop("similarity")
+    return stage(connected_components(stars.unionByName(links)))
 
 
 def _with_component(rows: DataFrame, stars: DataFrame, spread_by: str) -> DataFrame:
@@ -169,35 +205,38 @@ def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose sets are similar enough."""
+    """The pairs whose sets are similar enough, with their `similarity`."""
 
     def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = threshold / (1 + threshold)
         for batch in batches:
-            sizes = (batch["low_size"].to_numpy() + batch["high_size"].to_numpy()).tolist()
-            verdicts = [
-                overlap_reaches(low.values.to_numpy(), high.values.to_numpy(), math.ceil(share * n))
-                for low, high, n in zip(batch["low_tokens"], batch["high_tokens"], sizes)
+            sizes = batch["low_size"].to_numpy() + batch["high_size"].to_numpy()
+            overlaps = [
+                count_overlap(low.values.to_numpy(), high.values.to_numpy(), math.ceil(share * n))
+                for low, high, n in zip(batch["low_tokens"], batch["high_tokens"], sizes.tolist())
             ]
-            yield batch.select(["low", "high"]).filter(pa.array(verdicts, pa.bool_()))
+            similarity = np.divide(overlaps, sizes - overlaps)
+            scored = batch.select(["low", "high"]).append_column("similarity", pa.array(similarity))
+            yield scored.filter(pa.array(similarity > 0))
 
     for end, other_end in (("low", "high"), ("high", "low")):
         side = sets.toDF(end, f"{end}_size", f"{end}_tokens")
         pairs = salted_join(pairs, side, [end], spread_by=other_end)
-    return pairs.mapInArrow(keep_similar, "low binary, high binary")
+    return pairs.mapInArrow(keep_similar, "low binary, high binary, similarity double")
 
 
-def overlap_reaches(ours: np.ndarray, theirs: np.ndarray, needed: int) -> bool:
-    """Whether two sorted sets share `needed` tokens. Suffixes are compared last, if at all."""
+def count_overlap(ours: np.ndarray, theirs: np.ndarray, needed: int) -> int:
+    """How many tokens two sorted sets share, or 0 if fewer than `needed`. Suffixes come last."""
     if min(len(ours), len(theirs)) < needed:
-        return False
+        return 0
     border = min(ours[-needed], theirs[-needed])
     our_cut, their_cut = (tokens.searchsorted(border, "right") for tokens in (ours, theirs))
-    needed -= len(np.intersect1d(ours[:our_cut], theirs[:their_cut], assume_unique=True))
+    overlap = len(np.intersect1d(ours[:our_cut], theirs[:their_cut], assume_unique=True))
     ours, theirs = ours[our_cut:], theirs[their_cut:]
-    if _overlap_bound(ours, theirs, SUFFIX_FILTER_DEPTH) < needed:
-        return False
-    return len(np.intersect1d(ours, theirs, assume_unique=True)) >= needed
+    if overlap + _overlap_bound(ours, theirs, SUFFIX_FILTER_DEPTH) < needed:
+        return 0
+    overlap += len(np.intersect1d(ours, theirs, assume_unique=True))
+    return overlap if overlap >= needed else 0
 
 
 def _overlap_bound(ours: np.ndarray, theirs: np.ndarray, depth: int) -> int:

@@ -3,8 +3,8 @@
 import random
 import re
 
-from tests.llm.corpora import bag, collected, frame, rows_of, with_odd_rows
-from tickerloom.llm.pii import DISCOVERED, find_personal_data
+from tests.llm.corpora import ODD_TEXTS, bag, collected, frame, rows_of, with_odd_rows
+from tickerloom.llm.pii import DISCOVERED, find_personal_data, redact
 
 
 def digits(value):
@@ -60,6 +60,24 @@ def test_very_long_runs_neither_overflow_nor_crawl(spark):
     assert len(found) == len(texts)
 
 
+def test_redaction_masks_every_span_and_nothing_else(spark):
+    masked = {
+        "😀 a@b.example, é 10.0.0.1": "😀 <email>, é <ip>",
+        "a@10.0.0.1.example stays.": "<email> stays.",
+        "10.0.0.1@b.example": "<email>",
+        "call +1 555 0100 22x@b.example now": "call <phone> now",
+        "10.0.0.1+1 555 0100 22": "<ip><phone>",
+        "ü a@b.c " * 20_000: "ü <email> " * 20_000,
+        **{text: text for text in ODD_TEXTS},
+    }
+    docs = frame(spark, rows_of(masked) * 2)
+    found = find_personal_data(docs, rounds=0)
+    assert bag(collected(redact(found)), "doc_id", "text") == bag(
+        rows_of(masked.values()) * 2, "doc_id", "text"
+    )
+    assert collected(redact(found.limit(0))) == []
+
+
 def test_trusted_patterns_discover_identifiers_round_by_round(spark):
     handles = [f"user_{i:03d}" for i in range(20)]
     texts = [

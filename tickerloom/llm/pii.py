@@ -94,6 +94,33 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     return restore(carry(docs).join(found, KEY, "left"), docs, spans=F.coalesce("spans", F.array()))
 
 
+def redact(found: DataFrame) -> DataFrame:
+    """Replace the `spans` of `find_personal_data` in each `text` by their kind, as in `<email>`.
+
+    Overlapping spans become one mark, named after the first and then the longest of them. A text
+    without spans stays as it is, null or not. All other columns still describe the original text.
+    Rows are handled one by one, without a shuffle.
+    """
+    text, spans = F.col("text"), F.col("spans")
+
+    def placed(span: Column) -> Column:
+        return F.struct(span["start"].alias("start"), -span["end"], span["kind"].alias("kind"))
+
+    def masked(chars: Column) -> Column:
+        def part(resume: Column, span: Column) -> Column:
+            length = F.coalesce(span["start"].cast("int"), F.size(chars)) - resume
+            kept = F.array_join(F.slice(chars, resume + 1, length), "")
+            mark = F.concat(F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(length >= 0, F.concat_ws("", kept, mark))
+
+        # With starts and ends sorted apart, the uncovered text runs from one end to the next start.
+        resumes = F.array_prepend(F.sort_array(spans["end"].cast("array<int>")), 0)
+        return F.array_join(F.zip_with(resumes, F.sort_array(F.transform(spans, placed)), part), "")
+
+    redacted = F.when(F.size(spans) > 0, let(F.split(text, ""), masked)).otherwise(text)
+    return restore(carry(found, text=text, spans=spans), found, text=redacted)
+
+
 def bootstrap(mentions: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
     """Pass confidence back and forth between entities and patterns; returns the known entities.
 

@@ -163,7 +163,7 @@ def _meet_other_components(postings: DataFrame, threshold: Fraction) -> DataFram
     such postings are indexed. A posting first meets each component as a whole, and goes on to its
     members only if some of them could be similar. Pairs within a component are never formed.
     """
-    size = F.col("n_shingles")
+    postings, size = _contested(postings), F.col("n_shingles")
     indexed = postings.where(_can_reach(F.col("rest"), 2 * size, threshold)).selectExpr(
         "token", "component AS host", "struct(digest, n_shingles, rest) AS other"
     )
@@ -174,15 +174,22 @@ def _meet_other_components(postings: DataFrame, threshold: Fraction) -> DataFram
             F.count("*").alias("members"),
         )
     )
-    per_token = hosts.groupBy("token").agg(F.sum("members").alias("members"))
-    fan_out = per_token.agg(F.max("members")).first()[0] or 1
+    per_token = hosts.groupBy("token").agg(F.count("*").alias("hosts"), F.max("members").alias("n"))
+    most_hosts, most_members = (n or 1 for n in per_token.agg(F.max("hosts"), F.max("n")).first())
     visits = stage(
-        salted_join(postings, hosts, ["token"], spread_by="digest", fan_out=fan_out)
+        salted_join(postings, hosts, ["token"], spread_by="digest", fan_out=most_hosts)
         .where("component != host AND smallest <= n_shingles")
         .where(_can_reach(F.least("rest", "longest_rest"), size + F.col("smallest"), threshold))
         .select(*postings.columns, "host")
     )
-    return salted_join(visits, indexed, ["token", "host"], spread_by="digest", fan_out=fan_out)
+    return salted_join(visits, indexed, ["token", "host"], spread_by="digest", fan_out=most_members)
+
+
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings of the tokens that more than one component holds."""
+    spread = postings.groupBy("token").agg(F.expr("min(component) != max(component) AS is_shared"))
+    tokens = stage(spread.where("is_shared").select("token"))
+    return stage(salted_join(postings, tokens, ["token"], spread_by="digest"))
 
 
 def _can_reach(overlap: Column, summed_sizes: Column, threshold: Fraction) -> Column:

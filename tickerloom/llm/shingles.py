@@ -31,7 +31,7 @@ COMMON_IN_PIECE = 4
 MAX_COMMON = 1_000_000
 
 # A token is a shingle's frequency class above 55 bits of its hash. The buckets give the classes up
-# to 127. The counts of the broadcast shingles are lower bounds, so their classes follow after those.
+# to 127. The counts of the broadcast shingles are lower bounds, so their classes come after those.
 _LAST_CLASS = 127
 _HASH_BITS = 55
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

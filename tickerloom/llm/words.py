@@ -42,15 +42,16 @@ def count_matches(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)).cast("bigint")
 
 
-def plain_words(text: Column) -> Column:
-    """The words without ASCII punctuation, with A-Z and no other letters in lower case."""
+def ascii_lower(word: Column) -> Column:
+    """A-Z, and no other letters, in lower case."""
+    # `lower` is much faster than `translate`, but it also changes letters beyond ASCII.
+    exact = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(exact)
 
-    def lowered(word: Column) -> Column:
-        # `lower` is much faster than `translate`, but it also changes letters beyond ASCII.
-        exact = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-        return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(exact)
 
-    return F.transform(find_all(text, PLAIN_WORD), lowered)
+def plain_words(text: Column) -> Column:
+    """The words without ASCII punctuation, with A-Z and no other letters in lower case."""
+    return F.transform(find_all(text, PLAIN_WORD), ascii_lower)
 
 
 def indexes(count: Column) -> Column:

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.llm.alignment import align_tokenizers
+from tickerloom.llm.byte_tokens import ByteLevelBpe, SentencePieces
 from tickerloom.llm.decontamination import find_contamination
 from tickerloom.llm.jaccard import near_duplicate_groups
 from tickerloom.llm.license_templates import FAMILY_NAMES, NOTICES
 from tickerloom.llm.licenses import scan_licenses
+from tickerloom.llm.main_text import extract_main_text
 from tickerloom.llm.mixing import cycle_weights, mix_sources
 from tickerloom.llm.pii import DISCOVERED, find_personal_data
 from tickerloom.llm.quality import apply_quality_rules
@@ -14,7 +17,7 @@ from tickerloom.llm.sharding import interleave_shards
 from tickerloom.llm.suffix_dedup import remove_repeats
 from tickerloom.llm.token_counts import BytePairOffsets, count_tokens
 from tickerloom.llm.token_files import read_token_files, write_token_files
-from tickerloom.llm.vocabularies import WordEncoder, read_tokenizer_file
+from tickerloom.llm.vocabularies import WordEncoder, read_tokenizer_bytes, read_tokenizer_file
 from tickerloom.llm.words import text_or_empty
 from tickerloom.scratch import scratch_folder
 
@@ -153,5 +156,20 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each of the folder's `pages`, and its length in code points."""
+    texts = extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens."""
+    a = ByteLevelBpe(read_tokenizer_file("byte_bpe_50k.json"))
+    b = SentencePieces(read_tokenizer_bytes("piece_bpe_32k.model"))
+    aligned = align_tokenizers(read_documents(spark, data_dir), a, b).documents
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def _count(items: Column) -> Column:
     return F.size(items).cast("bigint")

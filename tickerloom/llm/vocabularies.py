@@ -26,12 +26,17 @@ _PLAIN_WORD = re.compile(f"[{_LETTERS}]+[.,]?")
 _ID = np.dtype("<u4")
 
 
-def read_tokenizer_file(name: str, folder: str | None = None) -> str:
+def read_tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
     """The content of a file in `folder`, by default the one that `TOKENIZER_DIR` names.
 
     Operators take the content and send it to their tasks, so executors need no copy of the file.
     """
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def read_tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The same for a text file."""
+    return read_tokenizer_bytes(name, folder).decode()
 
 
 class TextEncoder:

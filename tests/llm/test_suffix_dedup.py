@@ -8,38 +8,49 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, collected, frame, prose, rows_of, runs, with_odd_rows
-from tickerloom.llm import suffix_dedup
+from tickerloom.llm import queries, suffix_dedup
 from tickerloom.llm.multikey import sort_strings
 from tickerloom.llm.suffix_dedup import remove_repeats
 
 
-def assert_equals_brute_force(spark, rows, length):
-    def windows(row):
-        text = (row["text"] or "").encode()
+def repeated_bytes(rows, length):
+    """For each text, the positions of the bytes inside a repeated window."""
+
+    def windows(text):
         return [text[start : start + length] for start in range(len(text) - length + 1)]
 
-    seen = Counter(window for row in rows for window in windows(row))
-    found = collected(remove_repeats(frame(spark, rows), length))
+    def covered(text):
+        starts = runs({start for start, window in enumerate(windows(text)) if seen[window] > 1})
+        return {at for run in starts for at in range(run["start"], run["end"] + length - 1)}
+
+    texts = [(row["text"] or "").encode() for row in rows]
+    seen = Counter(window for text in texts for window in windows(text))
+    return {text: covered(text) for text in texts}
+
+
+def assert_equals_brute_force(spark, rows, length, reported_length=None):
+    found = collected(remove_repeats(frame(spark, rows), length, reported_length))
     assert bag(found) == bag(rows)
+    doomed, reported = (repeated_bytes(rows, size) for size in (length, reported_length or length))
     for row in found:
         text = (row["text"] or "").encode()
-        starts = runs({start for start, window in enumerate(windows(row)) if seen[window] > 1})
-        removed = {at for run in starts for at in range(run["start"], run["end"] + length - 1)}
+        removed = doomed[text]
         assert row["removed_spans"] == runs(removed)
+        assert row["repeated_spans"] == runs(reported[text])
         assert (row["n_bytes"], row["n_removed"]) == (len(text), len(removed))
         assert row["kept"] == bytes(byte for place, byte in enumerate(text) if place not in removed)
 
 
 def test_passages_around_the_full_length(spark, as_on_a_cluster):
     texts = []
-    for size in (398, 399, 400, 401, 450, 700, 1500):
+    for size in (199, 200, 398, 399, 400, 401, 450, 700, 1500):
         passage = prose(size, 400).replace("ü", "u")[:size]
         texts += [f"{prose(-size, 90)}<{passage}>", f"[{passage}]{prose(size + 0.5, 70)}"]
     twice, shared = prose("twice", 80), prose("shared", 80)
     texts += [f"{twice} | {twice}", f"ä{shared}ä", f"Ĥ{shared}ö"]
     texts += ["a" * 400, "b" * 401, "xy" * 90_000]
     texts += [prose("long", 20_000) + shared, *[prose("copied", 100)] * 9, "short", "short"]
-    assert_equals_brute_force(spark, with_odd_rows(rows_of(texts)), 400)
+    assert_equals_brute_force(spark, with_odd_rows(rows_of(texts)), 400, 200)
 
 
 @pytest.mark.parametrize(
@@ -74,6 +85,20 @@ def test_a_passage_in_every_document_is_spread_over_the_buckets(spark, monkeypat
     assert sum(by_core) < sum(by_trail) < sum(by_lead) and max(by_core) < len(texts) / 2
 
 
+def test_passages_too_short_to_remove_are_counted(spark, tmp_path):
+    long, short = (" ".join(f"{mark}{n:03d}" for n in range(k)) for mark, k in zip("éb", (51, 50)))
+    texts = [f"1{long}2", f"3{long}4", f"5{short}6", f"7{short}8", prose(0, 300), None]
+    frame(spark, rows_of(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = collected(queries.repeated_strings(spark, str(tmp_path)).orderBy("doc_id"))
+    assert [(row["n_removed"], row["n_passages"]) for row in rows] == [(0, 1)] * 2 + [(0, 0)] * 4
+
+
+def test_a_repeat_within_one_document_is_found_by_the_sort(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_compare_all", lambda suffixes, length: [])
+    docs = frame(spark, rows_of([f"{prose(1, 200)} {prose(2, 200)} {prose(1, 200)}"]))
+    assert remove_repeats(docs).first().n_removed == 0
+
+
 @given(st.lists(st.text("ab", max_size=20).map(str.encode), min_size=1))
 def test_multikey_quicksort_orders_and_compares_neighbours(strings):
     result = sort_strings(strings)

@@ -14,11 +14,11 @@ from tickerloom.llm.mixing import cycle_weights, mix_sources
 from tickerloom.llm.pii import DISCOVERED, find_personal_data
 from tickerloom.llm.quality import apply_quality_rules
 from tickerloom.llm.sharding import interleave_shards
-from tickerloom.llm.suffix_dedup import remove_repeats
+from tickerloom.llm.suffix_dedup import remove_repeats, span_texts
 from tickerloom.llm.token_counts import BytePairOffsets, count_tokens
 from tickerloom.llm.token_files import read_token_files, write_token_files
 from tickerloom.llm.vocabularies import WordEncoder, read_tokenizer_bytes, read_tokenizer_file
-from tickerloom.llm.words import text_or_empty
+from tickerloom.llm.words import SPACED_WORD, count_matches, text_or_empty
 from tickerloom.scratch import scratch_folder
 
 SHARDS = 24
@@ -28,6 +28,10 @@ END_ID = 1
 # What a stored document takes besides its text.
 ID_BYTES = 8
 
+# A passage has more words than this. With its space, a word of prose averages over four bytes.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 4 * PASSAGE_WORDS
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
@@ -146,13 +150,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeated strings of 400 bytes, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    """What each document loses to repeated strings of 400 bytes, and a digest of the rest.
+
+    A repeated passage of over fifty words can be too short to be removed. `n_passages` counts those
+    of any length from 200 bytes on.
+    """
+    found = remove_repeats(read_documents(spark, data_dir), reported_length=PASSAGE_BYTES)
+    repeated = span_texts(text_or_empty(), F.col("repeated_spans"))
+    passages = F.filter(repeated, lambda part: count_matches(part, SPACED_WORD) > PASSAGE_WORDS)
+    return found.select(
         "doc_id",
         "n_bytes",
         "n_removed",
         _count(F.col("removed_spans")).alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _count(passages).alias("n_passages"),
     )
 
 

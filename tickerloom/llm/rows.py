@@ -1,7 +1,7 @@
 """Carrying documents through an operator, and attaching what it found out about them."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,12 +63,17 @@ def total_length(spans: Column) -> Column:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each job's shuffle files when it ends, not at a later garbage collection."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. If it has that value already, it is left alone."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+        if before != value:
+            spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free each job's shuffle files when it ends, not at a later garbage collection."""
+    return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")

@@ -14,7 +14,7 @@ the others.
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +32,22 @@ from tickerloom.llm.rows import (
     merge_spans,
     releasing_shuffles,
     restore,
+    session_setting,
     total_length,
 )
 from tickerloom.llm.words import let, text_or_empty
 from tickerloom.operators.joins import salted_join
+from tickerloom.plans.together import together
 from tickerloom.scratch import stage
 
 PIECE_BYTES = 2 * 2**20
 WINDOWS_PER_BLOCK = 2**16
 SUFFIXES_PER_BUCKET = 30_000
 
+# Sampled suffixes are collected whole, so far fewer are drawn than Spark's usual 100.
+SAMPLES_PER_BUCKET = 10
+_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _KEY_FIELDS = dict.fromkeys(KEY, pa.int64())
 _SPAN_FIELDS = {"start": pa.int32(), "end": pa.int32()}
@@ -51,40 +57,58 @@ _SCANNED = pa.schema(
         **_KEY_FIELDS,
         "digest": pa.binary(),
         "n_bytes": pa.int32(),
+        "length": pa.int32(),
         "stretches": pa.list_(pa.struct({**_STRETCH_FIELDS, "core": pa.int64()})),
-        "repeats": pa.list_(pa.struct(_SPAN_FIELDS)),
+        "runs": pa.list_(pa.struct(_SPAN_FIELDS)),
     }
 )
 _COMPARED = pa.schema(_KEY_FIELDS | _STRETCH_FIELDS | {"lead": pa.binary(), "before": pa.binary()})
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, reported_length: int | None = None
+) -> DataFrame:
     """Remove each byte inside a string of `length` bytes that also starts somewhere else.
 
     Every occurrence goes, the first too. Occurrences may overlap and lie in the same document, but
     none spans two. Adds `n_bytes` (UTF-8), the maximal `removed_spans` (end exclusive), `n_removed`
-    and `kept`. That is binary, since a span may end inside a character.
+    and `kept`. That is binary, since a span may end inside a character. `repeated_spans` are the
+    same for strings of `reported_length` bytes, if that is given; those are listed, not removed.
 
     A null text is empty, and a text shorter than `length` stays whole. Repeated rows are copies of
     each other, so all of them are emptied if they are long enough.
     """
-    if length < 1:
-        raise ValueError(f"length must be at least 1, not {length}")
+    lengths = [length, length if reported_length is None else reported_length]
+    if min(lengths) < 1:
+        raise ValueError(f"lengths must be at least 1, not {min(lengths)}")
     text = text_or_empty().cast("binary")
     with releasing_shuffles(docs.sparkSession):
-        texts = keyed(docs, text=text).where(F.length("text") >= length)
-        removed = stage(merge_spans(_repeated_spans(texts, length)))
-    spans = F.coalesce("spans", F.array())
+        texts = keyed(docs, text=text).where(F.length("text") >= min(lengths))
+        found = _repeated_spans(texts, set(lengths))
+    rows = carry(docs, text=text)
+    for name, size in zip(("removed", "repeated"), lengths):
+        rows = rows.join(found[size].withColumnRenamed("spans", name), KEY, "left")
+    spans = F.coalesce("removed", F.array())
     return restore(
-        carry(docs, text=text).join(removed, KEY, "left"),
+        rows,
         docs,
         n_bytes=F.length("text").cast("bigint"),
         removed_spans=spans,
         n_removed=total_length(spans),
         kept=let(F.col("text"), lambda whole: _without(whole, spans)),
+        repeated_spans=F.coalesce("repeated", F.array()),
     )
 
 
+def span_texts(text: Column, spans: Column) -> Column:
+    """The parts of a text that these spans of bytes cover."""
+
+    def cut(whole: Column, span: Column) -> Column:
+        return F.substring(whole, span["start"] + 1, span["end"] - span["start"]).cast("string")
+
+    return let(text.cast("binary"), lambda whole: F.transform(spans, lambda s: cut(whole, s)))
+
+
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.length(text))
@@ -97,49 +121,60 @@ def _core_length(length: int) -> int:
     return math.ceil(length / 4)
 
 
-def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Spans that together cover all repeated windows. Of equal texts, only one is sorted."""
-    scanned = stage(_scan(texts, length))
+def _repeated_spans(texts: DataFrame, lengths: set[int]) -> dict[int, DataFrame]:
+    """Per length, each text's `spans` of repeated windows. Of equal texts, only one is sorted."""
+    scanned = stage(_scan(texts, lengths))
+    whole = scanned.where(F.col("length") == min(lengths))
     copied = stage(
-        scanned.groupBy("digest")
+        whole.groupBy("digest")
         .agg(F.min("id_hash").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
     copies = stage(
-        salted_join(scanned, copied, ["digest"], spread_by="id_hash")
+        salted_join(whole, copied, ["digest"], spread_by="id_hash")
         .selectExpr(*KEY, "0 AS start", "n_bytes AS end", "id_hash = first AS is_first")
         .distinct()
     )
     distinct = scanned.join(copies.where("NOT is_first"), KEY, "left_anti")
-    suffixes = _suffixes(texts, stage(distinct.select(*KEY, F.inline("stretches"))))
-    found = [copies, scanned.select(*KEY, F.inline("repeats")), *_compare_all(suffixes, length)]
-    return reduce(DataFrame.union, (part.select(*KEY, "start", "end") for part in found))
+    suffixes = _suffixes(texts, stage(distinct.select(*KEY, "length", F.inline("stretches"))))
 
+    def spans_of(length: int) -> DataFrame:
+        has_length = F.col("length") == length
+        found = [
+            copies.where(F.col("end") >= length),
+            scanned.where(has_length).select(*KEY, F.inline("runs")),
+            *_compare_all(suffixes.where(has_length).drop("length"), length),
+        ]
+        spans = (part.select(*KEY, "start", "end") for part in found)
+        return stage(merge_spans(reduce(DataFrame.union, spans)))
 
-def _scan(texts: DataFrame, length: int) -> DataFrame:
-    """Each text's distinct stretches, and the spans of those that it repeats word for word."""
-    core = _core_length(length)
+    with session_setting(texts.sparkSession, _SAMPLE_SETTING, str(SAMPLES_PER_BUCKET)):
+        steps = [partial(spans_of, length) for length in lengths]
+        return dict(zip(lengths, together(texts.sparkSession, steps)))
+
+
+def _scan(texts: DataFrame, lengths: set[int]) -> DataFrame:
+    """Per text and length its stretches, and the `runs` in which each equals the one before.
+
+    A short unit that is repeated on and on has a stretch per unit, which would multiply its bytes
+    by hundreds. Only the first stretch of such a run is sorted.
+    """
 
-    def describe(row: dict) -> dict:
-        text, seen, stretches, repeats = row["text"], {}, [], []
+    def describe(row: dict, length: int) -> dict:
+        text, core, last, stretches, runs = row["text"], _core_length(length), None, [], {}
         for start, end, anchor in _stretches(text, length):
-            first = seen.setdefault(text[start:end], (start, end))
-            if first == (start, end):
-                fingerprint = xxhash.xxh3_64_intdigest(text[anchor : anchor + core]) >> 1
+            if last == (last := text[start:end]):
+                runs[stretches[-1][0]] = end
+            else:
+                fingerprint = xxhash.xxh3_64_intdigest(text[anchor : anchor + core], length) >> 1
                 stretches.append((start, end, anchor, fingerprint))
-                continue
-            if first:
-                repeats.append(first)
-                seen[text[start:end]] = None
-            if start <= repeats[-1][1]:
-                start = repeats.pop()[0]
-            repeats.append((start, end))
-        summary = {"digest": xxhash.xxh3_128_digest(text), "n_bytes": len(text)}
-        return row | summary | {"stretches": stretches, "repeats": repeats}
+        summary = {"digest": xxhash.xxh3_128_digest(text), "n_bytes": len(text), "length": length}
+        return row | summary | {"stretches": stretches, "runs": list(runs.items())}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, PIECE_BYTES):
-            yield pa.RecordBatch.from_pylist([describe(row) for row in piece.to_pylist()], _SCANNED)
+            rows = [describe(row, length) for row in piece.to_pylist() for length in lengths]
+            yield pa.RecordBatch.from_pylist(rows, _SCANNED)
 
     return texts.mapInArrow(scan, from_arrow_schema(_SCANNED))
 
@@ -168,14 +203,15 @@ def _suffixes(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     wanted = (
         salted_join(stretches, cores, ["core"], spread_by="id_hash, anchor")
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "anchor", "end")).alias("wanted"))
+        .agg(F.collect_set(F.struct("length", "start", "anchor", "end")).alias("wanted"))
     )
 
     def cut(text: Column, stretch: Column) -> Column:
         start, anchor, end = stretch["start"], stretch["anchor"], stretch["end"]
         lead = F.substring(text, anchor + 1, end - anchor)
         before = F.substring(text, start + 1, anchor - start)
-        return F.struct(anchor.alias("anchor"), lead.alias("lead"), before.alias("before"))
+        fields = {"length": stretch["length"], "anchor": anchor, "lead": lead, "before": before}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     # Bound once, since every read of a binary column copies all of it.
     parts = let(F.col("text"), lambda text: F.transform("wanted", lambda one: cut(text, one)))

@@ -126,6 +126,15 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert list(found) == [tuple([n for n, _, _ in side] for side in spans(t)) for t in texts]
 
 
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    asked, (a, b) = [], tokenizers()
+    encode, encoder = a.encode, JointEncoder([a, b])
+    monkeypatch.setattr(a, "encode", lambda words: asked.extend(words) or encode(words))
+    for texts in (["one two one", "two"], ["two three"]):
+        encoder.encode(pa.array(texts))
+    assert asked == [" one", " two", " three"]
+
+
 def test_a_vocabulary_with_phrases_gets_whole_texts():
     class Phrases:
         token_bytes = pa.array([b" of the", b" of", b" the"])

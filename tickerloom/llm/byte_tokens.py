@@ -15,13 +15,15 @@ from tokenizers import Tokenizer
 IDS = pa.list_(pa.int32())
 
 # Each worker remembers the tokens of the first words that it meets, up to this many bytes of words.
-REMEMBERED_BYTES = 8 * 2**20
+REMEMBERED_BYTES = 12 * 2**20
 WORDS_PER_CALL = 4_096
 
 _SPACE = ord(" ")
 
 # The bytes that can begin a white-space character in UTF-8.
-_MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+_WHITE_SPACE_LEADS = bytes([*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_WHITE_SPACE = np.isin(np.arange(256), list(_WHITE_SPACE_LEADS))
+_SPANS_WORDS = re.compile(rb"[^ ] (?![%b])" % _WHITE_SPACE_LEADS)
 
 # Byte-level vocabularies show these bytes as themselves, and the others as U+0100 and onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -91,15 +93,14 @@ class SentencePieces:
 class JointEncoder:
     """Encodes texts with several tokenizers, each distinct word only once.
 
-    A *word* begins at a lone space before something other than white space. No token reaches across
-    such a place unless a vocabulary has one with a space after another byte; texts are then encoded
-    whole.
+    A *word* begins at a lone space before something other than white space. If a vocabulary has a
+    token that could reach across such a place, texts are encoded whole instead.
     """
 
     def __init__(self, tokenizers: Sequence[ByteTokenizer]) -> None:
         self._tokenizers = tokenizers
         tokens = (token for one in tokenizers for token in one.token_bytes.to_pylist())
-        self._by_word = not any(map(re.compile(rb"[^ ] ").search, tokens))
+        self._by_word = not any(map(_SPANS_WORDS.search, tokens))
         self._words = pa.array([], pa.binary())
         self._ids = [pa.array([], IDS) for _ in tokenizers]
 
@@ -134,15 +135,20 @@ class JointEncoder:
         return words, starts.searchsorted(borders)
 
     def _look_up(self, words: pa.BinaryArray) -> list[pa.ListArray]:
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        numbered = words.dictionary_encode()
+        # The batch's few words are hashed and the known ones probe them, not the other way round.
+        places = pc.index_in(self._words, numbered.dictionary)
+        rows = np.full(len(numbered.dictionary), -1, np.int32)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+        unknown = numbered.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(unknown))
+
         parts = [[ids] for ids in self._ids]
-        for start in range(known, len(numbered.dictionary), WORDS_PER_CALL):
-            new = numbered.dictionary.slice(start, WORDS_PER_CALL).cast(pa.string()).to_pylist()
+        for start in range(0, len(unknown), WORDS_PER_CALL):
+            some = unknown.slice(start, WORDS_PER_CALL).cast(pa.string()).to_pylist()
             for tokenizer, learnt in zip(self._tokenizers, parts):
-                learnt.append(pa.array(tokenizer.encode(new), IDS))
+                learnt.append(pa.array(tokenizer.encode(some), IDS))
         tables = list(map(pa.concat_arrays, parts))
-        if numbered.dictionary.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = numbered.dictionary, tables
-        return [table.take(numbered.indices[known:]) for table in tables]
+        if self._words.nbytes + unknown.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, unknown]), tables
+        return [table.take(rows[numbered.indices]) for table in tables]

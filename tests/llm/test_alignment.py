@@ -23,6 +23,7 @@ TRICKY = [
     "a▁b is spelt with a space by one of them",
     "  two  spaces \n\n  and\t tabs \xa0 \u3000 x ",
     " ",
+    f"one {'x' * 30_000} long word and {' ' * 30_000} spaces",
     "it's  'll 12345 ½ 😀😀 漢字 \ufffd",
 ]
 
@@ -91,7 +92,7 @@ def brute_force(rows):
 def test_alignment_equals_brute_force(spark, monkeypatch, broadcast_pairs):
     monkeypatch.setattr(alignment, "BROADCAST_PAIRS", broadcast_pairs)
     monkeypatch.setattr(alignment, "PARTIAL_PAIRS", 150)
-    monkeypatch.setattr(alignment, "PIECE_TOKENS", 200)
+    monkeypatch.setattr(alignment, "PIECE_ID_BYTES", 400)
     monkeypatch.setattr(alignment, "PIECE_BYTES", 900)
     monkeypatch.setattr(byte_tokens, "REMEMBERED_BYTES", 2_500)
     texts = [*(prose(seed, 5 * seed) for seed in range(1, 30)), prose(0, 20_000), *TRICKY]
@@ -144,3 +145,8 @@ def test_a_vocabulary_with_phrases_gets_whole_texts():
 
     (ids,) = JointEncoder([Phrases()]).encode(pa.array(["of the", "the"]))
     assert ids.to_pylist() == [[0], [2]]
+
+
+def test_a_tokenizer_that_alters_its_text_is_refused():
+    with pytest.raises(ValueError, match="plain byte-level"):
+        ByteLevelBpe(read_tokenizer_file("word_bpe_49k.json"))

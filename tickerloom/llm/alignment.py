@@ -23,11 +23,14 @@ from tickerloom.llm.byte_tokens import ByteTokenizer, JointEncoder
 from tickerloom.llm.words import text_or_empty
 from tickerloom.scratch import stage
 
+# Per tokenizer, the number of bytes that each id stands for.
+Widths = tuple[np.ndarray, ...]
+
 PIECE_BYTES = 2 * 2**20
-PIECE_TOKENS = 2**16
+PIECE_ID_BYTES = 2**17
 
 # A task hands its counts to Spark whenever it holds more id pairs than this.
-PARTIAL_PAIRS = 1_000_000
+PARTIAL_PAIRS = 500_000
 
 # This many of the most frequent id pairs are broadcast, which is 17 MB. The others are joined.
 BROADCAST_PAIRS = 1_000_000
@@ -64,8 +67,8 @@ def align_tokenizers(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> Ali
     give back exactly. Its counts are 0 and its `groups` empty. Every row is a document, so a
     repeated one counts again. Other columns are ignored, and no rows give no rows.
     """
-    tokens = stage(_encode(docs, JointEncoder([a, b])))
     widths = tuple(pc.binary_length(one.token_bytes).to_numpy() for one in (a, b))
+    tokens = stage(_encode(docs, JointEncoder([a, b]), widths))
     counts = stage(_count_pairs(tokens, widths))
     ids = {"a_id": F.expr("int(pair >> 32)"), "b_id": F.expr(f"int(pair % {2**32})")}
     counts = counts.withColumns(ids)
@@ -78,19 +81,20 @@ def align_tokenizers(docs: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> Ali
     return Alignment(pairs.select(*ids, "documents", "is_best"), documents.drop("rare_pairs"))
 
 
-def _encode(docs: DataFrame, encoder: JointEncoder) -> DataFrame:
+def _encode(docs: DataFrame, encoder: JointEncoder, widths: Widths) -> DataFrame:
+    """Each document's ids `a` and `b`, packed into bytes so that the JVM handles no single id."""
     shared = per_worker(docs.sparkSession, encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, PIECE_BYTES):
-            columns = [piece["doc_id"], *shared().encode(piece["text"])]
-            yield pa.record_batch(columns, ["doc_id", "a", "b"])
+            packed = map(_pack, shared().encode(piece["text"]), widths)
+            yield pa.record_batch([piece["doc_id"], *packed], ["doc_id", "a", "b"])
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, f"{_id_field(texts)}, a array<int>, b array<int>")
+    return texts.mapInArrow(encode, f"{_id_field(texts)}, a binary, b binary")
 
 
-def _count_pairs(tokens: DataFrame, widths: tuple[np.ndarray, ...]) -> DataFrame:
+def _count_pairs(tokens: DataFrame, widths: Widths) -> DataFrame:
     """The number of `documents` that link each `pair` of ids."""
 
     def summed(parts: list[pa.Table]) -> pa.Table:
@@ -99,7 +103,7 @@ def _count_pairs(tokens: DataFrame, widths: tuple[np.ndarray, ...]) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for piece in _token_pieces(batches):
+        for piece in _token_pieces(batches, widths):
             links = _Aligned(piece, widths).links()
             held = links.group_by(links.column_names, use_threads=False).aggregate([])
             counted = held.group_by("pair", use_threads=False).aggregate([([], "count_all")])
@@ -111,11 +115,11 @@ def _count_pairs(tokens: DataFrame, widths: tuple[np.ndarray, ...]) -> DataFrame
         if parts:
             yield from summed(parts).to_batches()
 
-    partial = tokens.select("a", "b").mapInArrow(count, "pair bigint, documents bigint")
+    partial = tokens.mapInArrow(count, "pair bigint, documents bigint")
     return partial.groupBy("pair").agg(F.sum("documents").alias("documents"))
 
 
-def _describe(tokens: DataFrame, widths: tuple[np.ndarray, ...], pairs: DataFrame) -> DataFrame:
+def _describe(tokens: DataFrame, widths: Widths, pairs: DataFrame) -> DataFrame:
     """Each document's figures from the frequent pairs, and its other links as `rare_pairs`."""
     frequent = pairs.select("pair", "documents", "is_best").orderBy(F.desc("documents"), "pair")
     listed = frequent.limit(BROADCAST_PAIRS).toArrow().sort_by("pair")
@@ -125,7 +129,7 @@ def _describe(tokens: DataFrame, widths: tuple[np.ndarray, ...], pairs: DataFram
         known, documents, is_best = shared()
         numbers = pa.array(np.arange(max(map(len, widths)))).cast(pa.string())
         labels = pa.concat_arrays([pc.binary_join_element_wise(numbers, m, "") for m in _MARKS])
-        for piece in _token_pieces(batches):
+        for piece in _token_pieces(batches, widths):
             aligned = _Aligned(piece, widths)
             links = aligned.links()
             borders = links["document"].to_numpy().searchsorted(np.arange(len(piece) + 1))
@@ -171,12 +175,25 @@ def _id_field(rows: DataFrame) -> str:
     return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
 
 
-def _token_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole documents whose hash tables stay in the processor's cache."""
+def _pack(lists: pa.ListArray, vocabulary: np.ndarray) -> pa.BinaryArray:
+    ids = lists.values.to_numpy().astype(np.min_scalar_type(len(vocabulary)))
+    buffers = [None, pa.py_buffer(lists.offsets.to_numpy() * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+
+
+def _unpack(packed: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
+    ids = np.frombuffer(b"".join(packed.to_pylist()), np.min_scalar_type(len(vocabulary)))
+    offsets = offsets_of(pc.binary_length(packed).to_numpy()) // ids.itemsize
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+
+
+def _token_pieces(batches: Iterable[pa.RecordBatch], widths: Widths) -> Iterator[pa.RecordBatch]:
+    """Unpacked runs of whole documents, whose hash tables stay in the processor's cache."""
     for batch in batches:
-        starts = run_starts(batch["a"].offsets.to_numpy()[:-1] // PIECE_TOKENS)
+        starts = run_starts(offsets_of(pc.binary_length(batch["a"]))[:-1] // PIECE_ID_BYTES)
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-            yield batch.slice(start, end - start)
+            ids, *sides = batch.slice(start, end - start).columns
+            yield pa.record_batch([ids, *map(_unpack, sides, widths)], batch.column_names)
 
 
 class _Side:
@@ -196,7 +213,7 @@ class _Side:
 class _Aligned:
     """Both tokenizations of a batch, and on each side the tokens that end a group."""
 
-    def __init__(self, tokens: pa.RecordBatch, widths: tuple[np.ndarray, ...]) -> None:
+    def __init__(self, tokens: pa.RecordBatch, widths: Widths) -> None:
         self.a, self.b = map(_Side, (tokens["a"], tokens["b"]), widths)
         left, right = self.a.table("a"), self.b.table("b")
         cuts = left.join(right, "document_end", join_type="inner", use_threads=False)

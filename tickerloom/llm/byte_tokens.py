@@ -1,6 +1,6 @@
 """Tokenizers whose tokens spell out a text's bytes, run over Arrow batches of texts."""
 
-import os
+import json
 import re
 from collections.abc import Sequence
 from functools import cached_property
@@ -9,14 +9,16 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+
+from tickerloom.llm.token_counts import SPLIT_PATTERN
 
 IDS = pa.list_(pa.int32())
 
 # Each worker remembers the tokens of the first words that it meets, up to this many bytes of words.
-REMEMBERED_BYTES = 12 * 2**20
-WORDS_PER_CALL = 4_096
+REMEMBERED_BYTES = 6 * 2**20
+WORDS_PER_CALL = 512
 
 _SPACE = ord(" ")
 
@@ -41,33 +43,32 @@ class ByteTokenizer(Protocol):
 
 
 class ByteLevelBpe:
-    """A byte-level BPE in the JSON format of the `tokenizers` library."""
-
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    """A plain byte-level BPE in the JSON format of the `tokenizers` library.
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self._definition,)
+    Its ids must rise with the order of its merges. They are then ranks, with which `tiktoken` gives
+    the same tokens nine times as fast.
+    """
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+    def __init__(self, definition: str) -> None:
+        settings = json.loads(definition)
+        ids, merges = settings["model"]["vocab"], settings["model"]["merges"]
+        merged = [ids.get("".join(merge).replace(" ", ""), -1) for merge in merges]
+        is_plain = not settings["normalizer"] and settings["pre_tokenizer"].get("use_regex")
+        if not is_plain or merged != sorted(merged):
+            raise ValueError("not a plain byte-level BPE whose ids follow its merges")
+        shifted = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
+        entries = (entry.translate(shifted) for entry in sorted(ids, key=ids.get))
+        self.token_bytes = pa.array(entry.encode("latin-1") for entry in entries)
 
     @cached_property
-    def token_bytes(self) -> pa.BinaryArray:
-        shifted = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
-        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return pa.array(entry.translate(shifted).encode("latin-1", "replace") for entry in entries)
+    def _encoding(self) -> tiktoken.Encoding:
+        ranks = {token: rank for rank, token in enumerate(self.token_bytes.to_pylist())}
+        return tiktoken.Encoding(
+            "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        return list(map(self._encoding.encode_ordinary, texts))
 
 
 class SentencePieces:

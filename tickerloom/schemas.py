@@ -55,7 +55,8 @@ class TableSpec:
 
     A merge changes only the `updatable` columns of a row that exists, and sets the audit time
     `stamp` on every row that it touches. Files are sorted by `sort_by`, so that lookups on those
-    columns can skip most of them. `json_columns` are strings that hold JSON.
+    columns can skip most of them. `json_columns` are strings that hold JSON. A merge into a table
+    that gets `mostly_inserts` first finds out which keys are new, and appends those.
     """
 
     name: str
@@ -66,6 +67,7 @@ class TableSpec:
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     json_columns: tuple[str, ...] = ()
+    mostly_inserts: bool = False
 
     @property
     def key(self) -> list[str]:
@@ -202,6 +204,7 @@ ARTICLES = TableSpec(
     partitioning=by_hash("id"),
     sort_by=("ticker", "published_utc"),
     json_columns=("payload",),
+    mostly_inserts=True,
 )
 
 SIGNALS = TableSpec(
@@ -261,6 +264,7 @@ CHUNKS = TableSpec(
         "pmod(xxhash64(regexp_replace(id, ':[0-9]+$', '')), {buckets})", ("id",)
     ),
     sort_by=("ticker", "id"),
+    mostly_inserts=True,
 )
 
 WATCHLIST = TableSpec(

@@ -157,6 +157,19 @@ def test_main_text_of_pages(spark):
     check(spark, main_text, cases)
 
 
+def test_elements_are_paired_at_any_depth(spark):
+    def nested(name, opener=None):
+        inner = f"<{name}>in" * 100 + f"</{name.upper()}>in" * 100
+        return f"<{opener or name}>{inner}</{name}>"
+
+    cases = {
+        f"a{nested('table')}b{nested('nav')}c<nav/>d": "a b c d",
+        f"<div>a{nested('div', 'div class=comments')}b</div>": "a b",
+        f"before{nested('article')}after": " ".join(["in"] * 200),
+    }
+    check(spark, main_text, cases)
+
+
 def test_broken_and_huge_pages_are_survived(spark):
     openers = ("<nav>", "<div class='comments'>", "<a x='", "<!--", "<article>", "<a ", "<script>")
     pages = [opener * 20_000 for opener in openers] + ["<article>" + "<p>word " * 100_000]

@@ -1,7 +1,8 @@
-"""The main text of a web page.
+"""The main text of a web page, and its blocks of text.
 
-Markup is removed by regular expressions in the JVM. Their quantifiers are possessive and an
-unclosed element runs to the end of the page, so broken pages take linear time too.
+Markup is cut up by regular expressions in the JVM, whose quantifiers are possessive so that broken
+pages cause no backtracking. A depth counter pairs start and end tags, however deeply they nest. An
+unclosed element runs to the end of the page.
 """
 
 import html
@@ -11,58 +12,39 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.binding import let
 from tickerloom.functions.text import empty_to_null
 
 # Elements that are removed with their content, and the class that marks reader comments.
 _CODE_ELEMENTS = "script|style"
 _FURNITURE_ELEMENTS = "nav|aside|footer|table"
+_BLOCKLESS_ELEMENTS = "head|table"
 _COMMENTS_CLASS = "comments"
 
 # Elements that have no content and no end tag.
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 
-# How deep elements of one name are paired inside a removed element of that name.
-_NESTING_DEPTH = 16
+# Elements other than links that do not end a block of text.
+_INLINE_ELEMENTS = "b|i|em|strong|span|br"
 
+_NAME = r"[a-z][^\s/>]*+"
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _TAG_REST = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+(?:>|\z)"
-_ANY_TAG = rf"(?i)<(?:/?[a-z]{_TAG_REST}|[!?][^>]*+(?:>|\z))"
-
-
-def _content(depth: int) -> str:
-    """Matches up to the end tag of the element whose name is in group 1."""
-    other = rf"[^<]++|<(?!/\1{_NAME_END})"
-    if depth == 0:
-        return f"(?:{other})*+"
-    nested = rf"<\1{_NAME_END}{_TAG_REST}{_content(depth - 1)}(?:</\1{_TAG_REST})?+"
-    return f"(?:{nested}|{other})*+"
-
-
+_DECLARATION = r"[!?][^>]*+(?:>|\z)"
+_ANY_TAG = rf"(?i)<(?:(/?{_NAME}){_TAG_REST}|{_DECLARATION})"
 _CODE = (
-    rf"(?is)<(?:!--.*?(?:-->|\z)"
-    rf"|({_CODE_ELEMENTS}){_NAME_END}{_TAG_REST}{_content(0)}(?:</\1{_TAG_REST})?+)"
+    rf"(?is)<(?:!--.*?(?:-->|\z)|({_CODE_ELEMENTS}){_NAME_END}{_TAG_REST}"
+    rf"(?:[^<]++|<(?!/\1{_NAME_END}))*+(?:</\1{_TAG_REST})?+)"
 )
 _HAS_COMMENTS_CLASS = (
-    rf"(?!(?:{_VOID_ELEMENTS}){_NAME_END})(?:[^<>=\s]++|=\s*+{_QUOTED}?+|\s(?!class\s*=))*+"
+    rf"(?=[a-z])(?!(?:{_VOID_ELEMENTS}){_NAME_END})"
+    rf"(?:[^<>=\s]++|=\s*+{_QUOTED}?+|\s(?!class\s*=))*+"
     rf"""\sclass\s*=\s*(?-i:"{_COMMENTS_CLASS}"|'{_COMMENTS_CLASS}'|{_COMMENTS_CLASS}(?=[\s>]))"""
 )
-_FURNITURE = (
-    rf"(?i)<(?=(?:{_FURNITURE_ELEMENTS}){_NAME_END}|(?=[a-z]){_HAS_COMMENTS_CLASS})"
-    rf"([a-z][^\s/>]*+){_TAG_REST}(?:(?<=/>)|{_content(_NESTING_DEPTH)}(?:</\1{_TAG_REST})?+)"
-)
-
 
-def _first_element(name: str) -> str:
-    """Matches a whole page that has such an element, with the first one's content in group 2."""
-    before = rf"(?:[^<]++|<(?!{name}{_NAME_END}))*+"
-    return rf"(?is)\A{before}<({name}){_TAG_REST}({_content(_NESTING_DEPTH)}).*+"
-
-
-def _decode_entities(texts: pa.Array) -> pa.Array:
-    has_entity = pc.match_substring(texts, "&").fill_null(False)
-    decoded = [html.unescape(text) for text in texts.filter(has_entity).to_pylist()]
-    return pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))
+# Stands for every cut between blocks. Being a tag, it cannot be part of any text.
+_CUT = "<hr>"
 
 
 def main_text(page: Column | str) -> Column:
@@ -71,8 +53,107 @@ def main_text(page: Column | str) -> Column:
     Comments, scripts, styles, navigation, asides, footers, tables and reader comments are left
     out, entities are decoded once and white space is collapsed. Null if no text remains.
     """
-    markup = F.regexp_replace(F.regexp_replace(page, _CODE, " "), _FURNITURE, " ")
-    for container in ("article", "body"):
-        markup = F.regexp_replace(markup, _first_element(container), "$2")
+
+    def container(markup: Column) -> Column:
+        return F.coalesce(_first_element(markup, "article"), _first_element(markup, "body"), markup)
+
+    markup = let(_without(page, _FURNITURE_ELEMENTS, " "), container)
     text = F.arrow_udf(_decode_entities, "string")(F.regexp_replace(markup, _ANY_TAG, " "))
-    return empty_to_null(F.trim(F.regexp_replace(text, r"(?U)\s{2,}+|[\s&&[^ ]]", " ")))
+    return empty_to_null(_collapsed(text))
+
+
+def text_blocks(page: Column | str) -> Column:
+    """A page's non-empty blocks in order: each one's `text`, and whether it `is_linked`.
+
+    Every tag but those of links, emphasis, spans and line breaks ends a block. The head, comments,
+    scripts, styles, tables and reader comments are left out. A block is linked if over half of its
+    code points other than white space lie inside links. A null page has no blocks.
+    """
+
+    def reopened(part: Column) -> Column:
+        """A link that wraps several blocks begins again in each."""
+        is_link = F.ilike(part, F.lit("<a>%"))
+        return F.when(is_link, F.replace(part, F.lit(_CUT), F.lit(f"{_CUT}<a>"))).otherwise(part)
+
+    def whole_and_linked(block: Column) -> Column:
+        linked = F.regexp_replace(block, r"(?is)(?:\A|</a>).*?(?:<a>|\z)|<a>", " ")
+        return F.array(F.regexp_replace(block, "(?i)</?a>", " "), linked)
+
+    def described(texts: Column) -> Column:
+        whole, linked = (F.length(F.regexp_replace(texts[n], r"(?U)\s", "")) for n in (0, 1))
+        return F.struct(_collapsed(texts[0]).alias("text"), (2 * linked > whole).alias("is_linked"))
+
+    # The end tag of the head is optional.
+    closed = F.regexp_replace(F.coalesce(page, F.lit("")), f"(?i)<body{_NAME_END}", "</head>$0")
+    markup = F.regexp_replace(_without(closed, _BLOCKLESS_ELEMENTS, _CUT), _ANY_TAG, "<x$1>")
+    markup = F.regexp_replace(markup, f"(?i)<x/?(?:{_INLINE_ELEMENTS})>", " ")
+    markup = F.regexp_replace(F.regexp_replace(markup, "(?i)<x(/?a)>", "<$1>"), "<x[^>]*+>", _CUT)
+    markup = F.array_join(F.transform(F.split(markup, "(?i)(?=</?a>)"), reopened), "")
+    parts = F.filter(F.split(markup, _CUT), lambda part: part.rlike(r"\S"))
+    decode = F.arrow_udf(_decode_entities, "array<array<string>>")
+    blocks = F.transform(decode(F.transform(parts, whole_and_linked)), described)
+    return F.filter(blocks, lambda block: block["text"] != "")
+
+
+def _without(page: Column | str, elements: str, filler: str) -> Column:
+    """The page with `filler` in place of its code, its reader comments and these elements."""
+    unwanted = f"(?:{elements}){_NAME_END}|{_HAS_COMMENTS_CLASS}"
+    pieces = let(F.regexp_replace(page, _CODE, filler), lambda rest: _pieces(rest, unwanted))
+    kept = F.transform(pieces, lambda p: F.when(p["section"] % 2 == 0, p["text"]).otherwise(filler))
+    return F.array_join(kept, "")
+
+
+def _first_element(markup: Column, name: str) -> Column:
+    """The markup of the first element of that name; null if there is none."""
+    inside = F.filter(_pieces(markup, name + _NAME_END), lambda piece: piece["section"] == 1)
+    return let(F.array_join(inside["text"], ""), lambda element: F.when(element != "", element))
+
+
+def _pieces(markup: Column, start: str) -> Column:
+    """The tags of the markup and what lies between them, each as its `text` and its `section`.
+
+    The outermost elements whose tag matches `start` are the sections 1, 3, 5 and so on. Only tags
+    of an element's own name change the depth inside it, and self-closing ones never do.
+    """
+    paired = rf"<(?:(?={start})(?=(.)))?+(/?{_NAME}){_TAG_REST}(?<!/>)"
+    piece = F.lit(rf"(?is){paired}|</?{_NAME}{_TAG_REST}|.[^<]*+")
+    texts, marks, names = (F.regexp_extract_all(markup, piece, group) for group in range(3))
+
+    # Spark copies the state at every step, so the finished sections' sizes are one short string.
+    def state(name: Column, depth: Column, size: Column, sizes: Column) -> Column:
+        fields = {"name": name, "depth": depth, "size": size, "sizes": sizes}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
+    def advance(so_far: Column, tag: Column) -> Column:
+        name, depth, size, sizes = (so_far[field] for field in ("name", "depth", "size", "sizes"))
+        own, zero, one = F.lower(tag["name"]), F.lit(0), F.lit(1)
+        is_end = own == F.concat(F.lit("/"), name)
+        is_neutral = (own == "") | ((depth == 0) & (tag["mark"] == ""))
+        change = F.when(is_end, -1).otherwise((own == name).cast("int"))
+        return (
+            F.when(is_neutral, state(name, depth, size + 1, sizes))
+            .when(depth == 0, state(own, one, one, F.concat_ws(",", sizes, size)))
+            .when(is_end & (depth == 1), state(name, zero, zero, F.concat_ws(",", sizes, size + 1)))
+            .otherwise(state(name, depth + change, size + 1, sizes))
+        )
+
+    def all_sizes(last: Column) -> Column:
+        return F.split(F.substr(F.concat_ws(",", last["sizes"], last["size"]), F.lit(2)), ",")
+
+    tags = F.arrays_zip(marks.alias("mark"), names.alias("name"))
+    sizes = F.aggregate(tags, state(*map(F.lit, ("", 0, 0, ""))), advance, all_sizes)
+    sections = F.transform(sizes, lambda size, number: F.array_repeat(number, size.cast("int")))
+    return F.arrays_zip(texts.alias("text"), F.flatten(sections).alias("section"))
+
+
+def _collapsed(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"(?U)\s{2,}+|[\s&&[^ ]]", " "))
+
+
+def _decode_entities(texts: pa.Array) -> pa.Array:
+    """Decode strings, or lists of them."""
+    if pa.types.is_list(texts.type):
+        return pa.ListArray.from_arrays(texts.offsets, _decode_entities(texts.values))
+    has_entity = pc.match_substring(texts, "&").fill_null(False)
+    decoded = [html.unescape(text) for text in texts.filter(has_entity).to_pylist()]
+    return pc.replace_with_mask(texts, has_entity, pa.array(decoded, texts.type))

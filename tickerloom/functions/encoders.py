@@ -13,11 +13,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.matrices import to_vectors, unit_rows
+from tickerloom.functions.word_vectors import WordVectors, tokens_of
+from tickerloom.functions.workers import per_worker
 from tickerloom.schemas import EMBEDDING_DIMENSION
+from tickerloom.sources.files import Folder
 
-# The session setting that names the folder of a pretrained model.
+# The session setting that names the folder of a pretrained or a learnt model.
 MODEL_SETTING = "spark.tickerloom.model"
 
+# What the folder of a learnt model holds.
+LEARNT_WORDS = "learnt_words.parquet"
+
 EncodeBatch = Callable[[pa.Array], np.ndarray]
 
 
@@ -56,7 +62,7 @@ class HashingEncoder:
 
     def _slots(self, word: str) -> list[int]:
         """For each token in a word: twice its component, plus one if it counts negatively."""
-        tokens = "".join(c if c.isalpha() or c.isdecimal() else " " for c in word.lower()).split()
+        tokens = tokens_of(word)
         digests = (hashlib.md5(token.encode(), usedforsecurity=False).digest() for token in tokens)
         return [2 * (int.from_bytes(d[:4], "big") % self.dimension) + d[4] % 2 for d in digests]
 
@@ -74,6 +80,24 @@ class HashingEncoder:
         return counts[:, 0::2] - counts[:, 1::2]
 
 
+@dataclass(frozen=True)
+class LearntEncoder:
+    """Word vectors that were learnt from stored passages. They are broadcast to the tasks."""
+
+    name: str
+    vectors: Callable[[], WordVectors]
+    dimension: int = EMBEDDING_DIMENSION
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "LearntEncoder":
+        """The encoder in a folder on any file system that Spark can read."""
+        vectors = WordVectors.from_table(spark.read.parquet(f"{folder}/{LEARNT_WORDS}").toArrow())
+        return cls(f"learnt-{vectors.digest()}", per_worker(spark, vectors))
+
+    def load(self) -> EncodeBatch:
+        return self.vectors().encode
+
+
 @dataclass(frozen=True)
 class OnnxEncoder:
     """A pretrained sentence encoder in ONNX format, with mean pooling.
@@ -166,10 +190,12 @@ class SentenceTransformerEncoder:
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:
-    """The pretrained model that the session names, or word hashing if it names none."""
+    """The model that the session names, or word hashing if it names none."""
     folder = spark.conf.get(MODEL_SETTING, None)
     if not folder:
         return HashingEncoder()
+    if Folder(spark, folder).exists(LEARNT_WORDS):
+        return LearntEncoder.read(spark, folder)
     if Path(folder, "model.onnx").exists():
         return OnnxEncoder(folder)
     return SentenceTransformerEncoder(folder)

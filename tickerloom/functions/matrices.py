@@ -23,6 +23,24 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def to_lists(rows: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:
+    """`count` lists, in which each value stands in the one that `rows` names, in their order."""
+    offsets = np.append(0, np.bincount(rows, minlength=count).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values[np.argsort(rows, kind="stable")])
+
+
+def to_binary(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as bytes, which the JVM passes on as one value."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix))]
+    return pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), buffers).cast("binary")
+
+
+def from_binary(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix that `to_binary` was given."""
+    raw = b"".join(packed.to_numpy(zero_copy_only=False))
+    return np.frombuffer(raw, dtype).reshape(len(packed), -1)
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each row with the same row of the other matrix."""
     return np.einsum("ij,ij->i", left, right)

@@ -1,8 +1,11 @@
 """Expressions over vectors that are stored as arrays of floats."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.matrices import row_dots, to_matrix, unit_rows
+
 STORED_DECIMALS = 6
 
 
@@ -17,6 +20,16 @@ def has_direction(vector: Column | str) -> Column:
     return F.exists(vector, lambda component: component != 0)
 
 
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine of two vectors that have a direction, in double precision."""
+
+    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        units = (unit_rows(to_matrix(side)) for side in (ones, others))
+        return pa.array(row_dots(*units).clip(-1.0, 1.0))
+
+    return F.arrow_udf(cosines, "double")(left, right)
+
+
 def is_finite(vector: Column | str) -> Column:
     """Whether every component is a finite number."""
     return F.forall(

@@ -26,6 +26,8 @@ from tickerloom.functions.matrices import (
     to_matrix,
     unit_rows,
 )
+from tickerloom.functions.vectors import cosine
+from tickerloom.operators.joins import salted_join
 from tickerloom.operators.ranking import top_n
 from tickerloom.scratch import materialize
 
@@ -61,7 +63,7 @@ def nearest(
     most = MAX_BROADCAST_VALUES // values_per_probe
     head = probes.limit(most + 1).toArrow()
     if head.num_rows <= most:
-        return _ranked(_scan(head, members, _hit_schema(probes, members), k, decimals), k)
+        return best_hits(_scan(head, members, _hit_schema(probes, members), k, decimals), k)
     probes = materialize(probes)
     if "cells" in probes.columns:
         probes = probes.withColumn("_cell", F.explode("cells")).drop("cells")
@@ -113,7 +115,15 @@ def nearest_within_cells(
     )
     names = schema.names
     hits = tiles.applyInArrow(lambda left, right: _match(left, right, names, k, decimals), schema)
-    return _ranked(hits, k)
+    return best_hits(hits, k)
+
+
+def rescore(pairs: DataFrame, probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Like `nearest`, where only the listed pairs of `probe_id` and `chunk_id` compete."""
+    joined = salted_join(pairs, members, ["chunk_id"], spread_by="probe_id")
+    both = joined.join(probes.select("probe_id", "vector"), "probe_id")
+    scored = both.withColumn("similarity", cosine("vector", "embedding"))
+    return best_hits(scored.select(*_hit_schema(probes, members).names), k)
 
 
 def _hit_schema(probes: DataFrame, members: DataFrame) -> StructType:
@@ -122,7 +132,8 @@ def _hit_schema(probes: DataFrame, members: DataFrame) -> StructType:
     return StructType([*nullable, StructField("similarity", DoubleType())])
 
 
-def _ranked(hits: DataFrame, k: int) -> DataFrame:
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Each probe's `k` hits of the highest `similarity`, with their `rank`."""
     return top_n(hits, ["probe_id"], [F.desc_nulls_last("similarity"), "chunk_id"], k)
 
 

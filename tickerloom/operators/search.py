@@ -59,6 +59,13 @@ def as_probes(queries: DataFrame, dimension: int) -> DataFrame:
     )
 
 
+def as_hits(found: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """What `nearest` found, in the columns of a search result."""
+    return found.selectExpr(
+        "probe_id AS query_id", "rank", "chunk_id", "ticker", "article_id", *carry, "similarity"
+    )
+
+
 def vector_topk(
     chunks: DataFrame,
     queries: DataFrame,
@@ -74,10 +81,7 @@ def vector_topk(
     an all-zero chunk has a null `similarity` and ranks last.
     """
     members = chunks.selectExpr("id AS chunk_id", "ticker", "article_id", *carry, "embedding")
-    hits = nearest(as_probes(queries, dimension), members, k, dimension, decimals)
-    return hits.selectExpr(
-        "probe_id AS query_id", "rank", "chunk_id", "ticker", "article_id", *carry, "similarity"
-    )
+    return as_hits(nearest(as_probes(queries, dimension), members, k, dimension, decimals), carry)
 
 
 def text_topk(

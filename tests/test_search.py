@@ -12,6 +12,7 @@ from tickerloom.functions.encoders import HashingEncoder
 from tickerloom.functions.matrices import unit_rows
 from tickerloom.operators import approx_search, cells, nearest, search
 from tickerloom.operators.cells import assign_cells, train_cells
+from tickerloom.operators.neighbour_graph import related_passages
 from tickerloom.operators.passages import with_stored_embedding
 from tickerloom.plans import indexing
 from tickerloom.plans.indexing import CELL_CENTRES, build_vector_index, open_vector_index
@@ -202,7 +203,7 @@ def test_related_passages_come_close_to_the_exact_ones(
     chunks, index, directed, monkeypatch, probes, allowed_loss
 ):
     monkeypatch.setattr(nearest, "TILE_ROWS", 100)
-    rows = rows_of(approx_search.related_passages(chunks, index.cells, probes=probes))
+    rows = rows_of(related_passages(chunks, index.cells, probes=probes))
     by_id = {row["id"]: row for row in directed}
     assert [row[:2] for row in rows] == [(key, rank) for key in sorted(by_id) for rank in (1, 2, 3)]
     assert len({(row[0], row[2]) for row in rows}) == len(rows)
@@ -223,7 +224,7 @@ def test_a_passage_surrounded_by_its_own_article_is_searched_exactly(spark):
     rows = [{"id": f"a{n}", "article_id": "a", "embedding": padded(9, n)} for n in range(8)]
     rows += [{"id": f"b{n}", "article_id": "b", "embedding": padded(-9, n)} for n in range(2)]
     passages = table(spark, CHUNKS, rows)
-    related = approx_search.related_passages(passages, train_cells(passages).cells, probes=1)
+    related = related_passages(passages, train_cells(passages).cells, probes=1)
     counts = dict(rows_of(related.groupBy("chunk_id").count()))
     assert counts == {row["id"]: 2 if row["article_id"] == "a" else 3 for row in rows}
 
@@ -266,6 +267,11 @@ def test_half_the_cells_are_used_and_settled_from_poor_starts(spark, monkeypatch
     assert np.mean((units @ centres.T).max(axis=1) > similarity + 0.01) <= 0.1
 
 
+def test_copies_of_one_flat_vector_settle_in_one_cell(spark):
+    flat = passages_of(spark, np.ones((9, EMBEDDING_DIMENSION)))
+    assert train_cells(flat, max_passes=3).cells.used == 1
+
+
 def test_cells_that_do_not_settle_are_refused(chunks):
     with pytest.raises(cells.UnsettledError):
         train_cells(chunks, max_restless=-1, max_passes=2)
@@ -276,7 +282,7 @@ def test_related_passages_raise_their_effort_on_many_small_subjects(spark):
     vectors = np.repeat(generator.normal(size=(1_000, EMBEDDING_DIMENSION)), 4, axis=0)
     vectors += generator.normal(size=vectors.shape)
     passages, units = passages_of(spark, vectors), unit_rows(vectors)
-    related = approx_search.related_passages(passages, train_cells(passages).cells)
+    related = related_passages(passages, train_cells(passages).cells)
     exact = np.sort(units @ units.T, axis=1)[:, -4:-1].mean()
     assert related.selectExpr("avg(similarity)").first()[0] >= exact - 0.03
 
@@ -291,8 +297,8 @@ def test_a_task_emits_k_rows_per_query_however_many_batches_it_reads(
     chunks, queries, corpus, questions, configure, monkeypatch
 ):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
-    emitted, rank = [], nearest._ranked
-    monkeypatch.setattr(nearest, "_ranked", lambda hits, k: emitted.append(hits) or rank(hits, k))
+    emitted, rank = [], nearest.best_hits
+    monkeypatch.setattr(nearest, "best_hits", lambda hits, k: emitted.append(hits) or rank(hits, k))
     expected = exact_hits(corpus, questions)
     assert_hits(search.vector_topk(chunks.coalesce(1), queries), expected)
     assert emitted[0].count() == len(expected)

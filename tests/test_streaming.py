@@ -14,6 +14,7 @@ from tickerloom.functions.encoders import HashingEncoder
 from tickerloom.operators.ingest import ingest_news
 from tickerloom.operators.passages import chunk_articles, embed_chunks
 from tickerloom.plans.publish import serving_rows
+from tickerloom.plans.reporting import CUT_ARTICLES
 from tickerloom.plans.user_state import with_request_ids
 from tickerloom.queries import streams_sql, users_sql
 from tickerloom.queries.context import AS_OF
@@ -185,3 +186,50 @@ def test_a_shortened_article_loses_chunks_and_an_unchanged_one_is_left_alone(sto
     first = chunks_after("long " * 200)
     assert len(first) == 2 and chunks_after("long " * 200) == first
     assert chunks_after("too short") == []
+
+
+def test_counting_forgets_its_state_and_still_knows_a_very_late_repeat(spark, store, tmp_path):
+    def deliver(number, *ids):
+        stories = ({"id": key, "published_utc": "2025-06-01T10:00:00Z"} for key in ids)
+        row = {"response_id": number, "fetched_at": at(number * 7 * 86_400), "body": body(*stories)}
+        responses(spark, "news", row).write.mode("append").parquet(landed)
+
+    def count():
+        stream = Inputs(spark, str(tmp_path)).stream(NEWS_RESPONSES)
+        query = news.stream_news_counts(store, stream, memory="1 millisecond")
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    landed, state_rows = f"{tmp_path}/{NEWS_RESPONSES.name}.parquet", []
+    for week, ids in ((1, "abc"), (2, "def"), (3, "ghi")):
+        deliver(week, *ids)
+        state_rows.append(count())
+    assert state_rows == [6, 6, 6]
+
+    deliver(1, *"abc")
+    deliver(9, *"az")
+    count()
+    assert rows_of(store.table(news.NEWS_COUNTS).read()) == [
+        ("AAA", day(1), 10, 11, at(7 * 86_400))
+    ]
+
+
+def test_facts_count_once_after_a_stop_between_the_two_tables(run_with_a_crash, seeded, source):
+    run_with_a_crash(news.stream_news_counts, [NEWS_RESPONSES], crash_in=news.COUNTED_FACTS.name)
+    expected = run_sql(streams_sql.STREAM_NEWS_COUNTS, source.folder)
+    assert_same_table(seeded.table(news.NEWS_COUNTS).read().toArrow(), expected)
+
+
+def test_streamed_new_articles_rewrite_no_file_and_cuts_are_listed(store, land, caplog):
+    def files_after(*stories):
+        stream = land(NEWS_RESPONSES, *stories)
+        indexing = news.stream_search_index(store, stream, Chunking(max_chunks=2), HashingEncoder())
+        news.stream_news_upsert(store, stream).awaitTermination()
+        indexing.awaitTermination()
+        return {f for spec in (ARTICLES, CHUNKS) for f in store.table(spec).read().inputFiles()}
+
+    before = files_after(*({"id": f"old{n}", "title": "word " * 20} for n in range(30)))
+    new = [{"id": f"new{n}", "title": "word " * (20 if n else 600)} for n in range(30)]
+    assert before < files_after(*new)
+    assert rows_of(store.table(CUT_ARTICLES).read()) == [("new0", 3, 1_500)]
+    assert "cuts 1 articles by 3 chunks" in caplog.text

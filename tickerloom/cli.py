@@ -10,17 +10,29 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.desk import Desk
-from tickerloom.functions.encoders import MODEL_SETTING, configured_encoder
-from tickerloom.plans import bootstrap, daily, indexing, publish, refresh, user_state
+from tickerloom.functions.encoders import MODEL_SETTING, HashingEncoder, configured_encoder
+from tickerloom.plans import (
+    bootstrap,
+    colocation,
+    daily,
+    indexing,
+    learning,
+    publish,
+    refresh,
+    repair,
+    user_state,
+)
 from tickerloom.queries.catalog import all_queries
 from tickerloom.queries.context import read_metrics, read_signals
 from tickerloom.schemas import (
     ARTICLE_PAGES,
+    ARTICLES,
     CHUNKS,
     NEWS_RESPONSES,
     NOTE_RETRACTIONS,
     PRICE_BARS,
     PRICE_RESPONSES,
+    SEARCH_REQUESTS,
     SERVING_TABLES,
     USER_REQUESTS,
     WATCHLIST,
@@ -76,6 +88,11 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
     bootstrap.backfill(_store(spark, args))
 
 
+def run_study(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Grade all headlines at some threshold, from copies of the tables bucketed by ticker."""
+    return colocation.colocate(_store(spark, args), args.buckets).signals(args.move_threshold)
+
+
 def run_refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn landed responses into one run's five tables, for the watched tickers."""
     inputs = Inputs(spark, args.data)
@@ -138,7 +155,7 @@ def run_index(spark: SparkSession, args: Arguments) -> None:
     if args.update and indexing.index_lag(store) is not None:
         indexing.update_vector_index(store)
     else:
-        indexing.build_vector_index(store, store.table(CHUNKS).read())
+        indexing.build_vector_index(store, store.table(CHUNKS).read(), not args.keep_vectors)
 
 
 def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -146,6 +163,20 @@ def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
     return Desk(_store(spark, args)).search(args.text, args.ticker, args.limit, args.probes)
 
 
+def run_learn_encoder(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn an encoder from the stored passages, and compare it with word hashing."""
+    inputs = Inputs(spark, args.data)
+    chunks, judges = inputs.read(CHUNKS), map(inputs.read_optional, (ARTICLES, SEARCH_REQUESTS))
+    encoders = [learning.learn_encoder(chunks, args.target), HashingEncoder()]
+    return learning.compare_encoders(encoders, chunks, *judges)
+
+
+def run_repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Embed the store's missing and stale articles, and delete chunks without an article."""
+    pages, encoder = Inputs(spark, args.data).read_spread(ARTICLE_PAGES), configured_encoder(spark)
+    return repair.repair_search_table(_store(spark, args), pages, encoder, args.clock)
+
+
 def run_reembed(spark: SparkSession, args: Arguments) -> None:
     """Embed all chunks again with the configured encoder, into another store."""
     files = Inputs(spark, args.data).read(CHUNKS).inputFiles()
@@ -199,6 +230,7 @@ def _settings(spark: SparkSession, args: Arguments) -> RefreshSettings:
         fallback_tickers=args.fallback_tickers,
         max_tickers=args.max_tickers,
         articles_per_ticker=args.articles_per_ticker,
+        learn_boilerplate=args.bodies == "learnt",
     )
 
 
@@ -232,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument("--conf", action="append", default=[], help="Spark setting as KEY=VALUE")
-    parser.add_argument("--model", help="folder of a pretrained sentence encoder")
+    parser.add_argument("--model", help="folder of a pretrained or a learnt encoder")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(handler=None)
 
@@ -259,9 +291,19 @@ def build_parser() -> argparse.ArgumentParser:
     command("bootstrap", run_bootstrap, "data", "store")
     command("backfill", run_backfill, "store")
 
+    studying = command("study", run_study, "store")
+    studying.add_argument("--move-threshold", type=float, default=MOVE_THRESHOLD)
+    studying.add_argument("--buckets", type=int, help="default: as many as shuffle partitions")
+
     refreshing = command("refresh", run_refresh, "data", "run")
     refreshing.add_argument("--watchlist", default="", help="store or JDBC URL; default: --data")
-    refreshing.add_argument("--bodies", action="store_true", help="index page bodies")
+    refreshing.add_argument(
+        "--bodies",
+        nargs="?",
+        const="tagged",
+        choices=("tagged", "learnt"),
+        help="index page bodies: what tags mark as such, or what a site does not repeat",
+    )
     _add_scope(refreshing)
     _add_processing(refreshing)
 
@@ -283,6 +325,7 @@ def build_parser() -> argparse.ArgumentParser:
     with_clock(command("digest", run_digest, "store"))
     index = command("index", run_index, "store")
     index.add_argument("--update", action="store_true", help="keep an existing index's centres")
+    index.add_argument("--keep-vectors", action="store_true", help="copy vectors instead of codes")
 
     searching = command("search", run_search, "store")
     searching.add_argument("text")
@@ -290,7 +333,9 @@ def build_parser() -> argparse.ArgumentParser:
     searching.add_argument("--limit", type=int, default=5)
     searching.add_argument("--probes", type=int, help="use the index, probing this many cells")
 
+    command("learn-encoder", run_learn_encoder, "data", "target")
     with_clock(command("reembed", run_reembed, "data", "target"))
+    with_clock(command("repair", run_repair, "data", "store"))
 
     streaming = command("stream", run_stream, "data", "store")
     streaming.add_argument("job", choices=STREAMS)

@@ -5,34 +5,46 @@ nothing gets fewer hits than an exact search would give it.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.matrices import row_blocks
-from tickerloom.functions.vectors import has_direction
-from tickerloom.operators.cells import Cells, cell_ranker, with_nearest_cells
+from tickerloom.functions.matrices import positions_by_value, row_blocks, to_lists
+from tickerloom.operators.cells import Cells, cell_ranker
 from tickerloom.operators.joins import salted_join
-from tickerloom.operators.nearest import nearest, nearest_within_cells
-from tickerloom.operators.ranking import top_n
-from tickerloom.operators.search import as_probes
+from tickerloom.operators.nearest import nearest, rescore
+from tickerloom.operators.quantization import Quantizer
+from tickerloom.operators.search import as_hits, as_probes
 from tickerloom.schemas import EMBEDDING_DIMENSION
 from tickerloom.scratch import materialize
 
-# The effort for related passages is tuned on this many, against their exact neighbours.
-TUNING_PASSAGES = 1_000
+# From codes, this many candidates per hit are shortlisted and then scored exactly.
+SHORTLIST_PER_HIT = 10
+
+
+@dataclass(frozen=True)
+class Compression:
+    """What the codes of an index mean, and how to `fetch` the chunks of some `chunk_id`s."""
+
+    quantizer: Quantizer
+    fetch: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Cells, and their `members`: the chunks, with `chunk_id` for `id`, and with their `cell`."""
+    """Cells, and their `members`: the chunks, with `chunk_id` for `id`, and with their `cell`.
+
+    With a `compression`, members have a `code` in place of their vector and text.
+    """
 
     cells: Cells
     members: DataFrame
+    compression: Compression | None = None
 
     @property
     def dimension(self) -> int:
@@ -54,45 +66,56 @@ def approx_vector_topk(
     """The `k` best chunks for each query among its `probes` nearest cells, with their `carry`.
 
     Only cells that hold competing chunks count, and more are probed until they hold `k` of them.
-    With as many probes as cells the result is exact.
+    With as many probes as cells the result is exact, unless the index is compressed: its codes only
+    shortlist the chunks whose vectors are then fetched and scored.
     """
     probes = index.default_probes if probes is None else probes
     if probes < 1:
         raise ValueError(f"probes must be positive, got {probes}")
-    routed = _route(as_probes(queries, index.dimension), index, k, probes)
-    members = index.members.select("chunk_id", "ticker", "article_id", *carry, "embedding", "cell")
-    hits = nearest(routed, members, k, index.dimension + min(max(probes, k), index.cells.used))
-    return hits.selectExpr(
-        "probe_id AS query_id", "rank", "chunk_id", "ticker", "article_id", *carry, "similarity"
-    )
-
-
-def _route(asked: DataFrame, index: VectorIndex, k: int, probes: int) -> DataFrame:
-    """Add the `cells` that each query probes. The empty scope stands for all tickers."""
-    rank, used = cell_ranker(asked.sparkSession, index.cells), index.cells.used
-    n_cells = len(index.cells.sizes)
-
-    def choose(vectors: pa.Array, cells: pa.Array, counts: pa.Array) -> pa.Array:
-        chosen = []
-        for block in row_blocks(len(vectors), used):
-            orders = rank(vectors[block], used)
-            for order, numbers, sizes in zip(orders, cells[block], counts[block]):
-                held = np.bincount(numbers.values, sizes.values, minlength=n_cells)
-                order = order[held[order] > 0]
-                chosen.append(order[: max(probes, held[order].cumsum().searchsorted(k) + 1)])
-        return pa.array(chosen, pa.list_(pa.int32()))
+    asked, columns = as_probes(queries, index.dimension), ["chunk_id", "ticker", "article_id"]
+    routed = route(asked, index, k, probes)
+    values = index.dimension + min(max(probes, k), index.cells.used)
+    if index.compression is None:
+        members = index.members.select(*columns, *carry, "embedding", "cell")
+        return as_hits(nearest(routed, members, k, values), carry)
+    restored = index.compression.quantizer.decode("code").alias("embedding")
+    members = index.members.select("chunk_id", "ticker", restored, "cell")
+    shortlists = nearest(routed, members, SHORTLIST_PER_HIT * k, values)
+    pairs = materialize(shortlists.select("probe_id", "chunk_id"))
+    chunks = index.compression.fetch(pairs.select("chunk_id")).select(*columns, *carry, "embedding")
+    return as_hits(rescore(pairs, asked, chunks, k), carry)
+
+
+def route(asked: DataFrame, index: VectorIndex, k: int, probes: int) -> DataFrame:
+    """Add the `cells` that each probe visits: the nearest ones that hold competing chunks.
+
+    Only a probe with a ticker is joined to a list of cells, those in which its ticker occurs.
+    """
+    rank, sizes = cell_ranker(asked.sparkSession, index.cells), index.cells.sizes
+
+    def choose(vectors: pa.Array, tickers: pa.Array, cells: pa.Array, counts: pa.Array) -> pa.Array:
+        visitors, visited = [], []
+        scopes = tickers.dictionary_encode().indices.fill_null(-1).to_numpy()
+        for scope, rows in positions_by_value(scopes).items():
+            held = sizes if scope < 0 else np.zeros_like(sizes)
+            if cells[rows[0]].is_valid:
+                held[cells[rows[0]].values] = counts[rows[0]].values
+            orders = rank(vectors.take(rows), max(probes, k), held > 0)
+            is_needed = held[orders].cumsum(axis=1) - held[orders] < k
+            is_needed[:, :probes] = True
+            visitors.append(rows.repeat(is_needed.sum(axis=1)))
+            visited.append(orders[is_needed])
+        return to_lists(np.concatenate(visitors), np.concatenate(visited), len(vectors))
 
-    scope = F.explode(F.array_distinct(F.array(F.lit(""), "ticker"))).alias("scope")
     holdings = (
-        index.members.select("cell", scope)
-        .groupBy("scope", "cell")
+        index.members.join(asked.selectExpr("only_ticker AS ticker"), "ticker", "left_semi")
+        .groupBy(F.col("ticker").alias("only_ticker"), "cell")
         .count()
-        .groupBy("scope")
+        .groupBy("only_ticker")
         .agg(F.collect_list(F.struct("cell", "count")).alias("held"))
     )
-    scoped = asked.withColumn("scope", F.coalesce("only_ticker", F.lit("")))
-    cells = F.arrow_udf(choose, "array<int>")("vector", "held.cell", "held.count")
-    informed = salted_join(scoped, holdings, ["scope"], spread_by="probe_id")
+    cells = F.arrow_udf(choose, "array<int>")("vector", "only_ticker", "held.cell", "held.count")
+    informed = salted_join(asked, holdings, ["only_ticker"], spread_by="probe_id", how="left")
     return informed.select(*asked.columns, cells.alias("cells"))
 
 
@@ -100,27 +123,27 @@ def search_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFra
     """Recall and the share of chunks scored at 1, 2, 4, ... probes, ignoring ticker filters.
 
     A true neighbour is returned exactly if its cell is probed. So one exact search and each
-    query's order of the cells give the whole curve, without a search per effort.
+    query's cells at each effort give the whole curve. The index must hold its vectors.
     """
     used, sizes = index.cells.used, index.cells.sizes
-    efforts = np.unique(np.minimum(2 ** np.arange(used.bit_length() + 1), used))
+    efforts = np.unique(np.minimum(2 ** np.arange(used.bit_length() + 1), used)).tolist()
     rank = cell_ranker(queries.sparkSession, index.cells)
 
+    def totals(block: pa.RecordBatch, effort: int) -> dict[str, int]:
+        probed = rank(block["vector"], effort)
+        visits = np.arange(len(block))[:, None] << 32 | probed
+        homes = pc.list_parent_indices(block["homes"]).to_numpy() << 32 | block["homes"].flatten()
+        return {
+            "probes": effort,
+            "queries": len(block),
+            "neighbours": len(homes),
+            "found": np.isin(homes, visits).sum(),
+            "scored": sizes[probed].sum(),
+        }
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[rows] for batch in batches for rows in row_blocks(len(batch), used)):
-            orders = rank(block["vector"], used)
-            found = [
-                np.bincount(homes.values, minlength=len(sizes))[order].cumsum()[efforts - 1]
-                for order, homes in zip(orders, block["homes"])
-            ]
-            totals = {
-                "queries": len(block),
-                "neighbours": len(block["homes"].flatten()),
-                "found": np.sum(found, axis=0),
-                "scored": sizes[orders].sum(axis=0).cumsum()[efforts - 1],
-            }
-            columns = np.broadcast_arrays(efforts, *totals.values())
-            yield pa.record_batch([list(column) for column in columns], names=["probes", *totals])
+            yield pa.RecordBatch.from_pylist([totals(block, effort) for effort in efforts])
 
     asked = as_probes(queries.withColumn("ticker", F.lit("")), index.dimension)
     members = index.members.select("chunk_id", "ticker", "embedding", "cell")
@@ -138,76 +161,3 @@ def search_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFra
             (F.sum("scored") / F.sum("queries") / int(sizes.sum())).alias("share_scored"),
         )
     )
-
-
-def related_passages(
-    chunks: DataFrame, cells: Cells, k: int = 3, probes: int | None = None, max_loss: float = 0.025
-) -> DataFrame:
-    """For every chunk with a direction, `k` close chunks of other articles.
-
-    Unless `probes` is given, the effort is doubled until a sample shows that the mean similarity
-    is at most `max_loss` below that of the exact neighbours.
-    """
-    passages = chunks.where(has_direction("embedding")).selectExpr(
-        "id AS chunk_id", "article_id", "embedding"
-    )
-    homed = materialize(with_nearest_cells(passages, "embedding", cells, 1))
-    members = _thin_out_copies(homed.withColumn("_cell", F.get("cells", 0)).drop("cells"), cells, k)
-    seekers = homed.selectExpr(
-        "chunk_id AS probe_id", "embedding AS vector", "article_id AS not_article"
-    )
-    probes = probes or _sufficient_probes(seekers, members, cells, k, max_loss)
-    routed = materialize(with_nearest_cells(seekers, "vector", cells, probes))
-    visiting = routed.withColumn("_cell", F.explode("cells")).drop("cells")
-    found = materialize(nearest_within_cells(visiting, members, k).drop("article_id"))
-
-    served = found.where(F.col("rank") == k).select("probe_id")
-    if served.count() < homed.count():
-        rest = materialize(seekers.join(served, "probe_id", "left_anti"))
-        exact = nearest(rest, members.drop("_cell"), k, cells.centres.shape[1])
-        found = found.join(served, "probe_id", "left_semi").unionByName(exact.drop("article_id"))
-    return found.selectExpr("probe_id AS chunk_id", "rank", "chunk_id AS neighbor_id", "similarity")
-
-
-def _sufficient_probes(
-    seekers: DataFrame, members: DataFrame, cells: Cells, k: int, max_loss: float
-) -> int:
-    """The first effort whose loss on the sample, plus three standard errors, is small enough."""
-    probes = 2
-    if cells.used <= probes:
-        return probes
-    sample = materialize(seekers.orderBy(F.xxhash64("probe_id")).limit(TUNING_PASSAGES))
-    members, dimension = members.withColumnRenamed("_cell", "cell"), cells.centres.shape[1]
-    exact = nearest(sample, members, k, dimension)
-    best = materialize(exact.selectExpr("probe_id", "rank", "similarity AS best"))
-    while probes < cells.used:
-        routed = with_nearest_cells(sample, "vector", cells, probes)
-        found = nearest(routed, members, k, dimension + probes)
-        losses = (
-            best.join(found, ["probe_id", "rank"], "left")
-            .groupBy("probe_id")
-            .agg(F.expr("avg(best - coalesce(similarity, -1)) AS loss"))
-        )
-        bound = losses.selectExpr("avg(loss) + 3 * stddev_pop(loss) / sqrt(count(*))").first()[0]
-        if bound is None or bound <= max_loss:
-            break
-        probes *= 2
-    return probes
-
-
-def _thin_out_copies(members: DataFrame, cells: Cells, k: int) -> DataFrame:
-    """Drop the copies of a vector that can be nobody's neighbour.
-
-    A much reprinted passage would otherwise be compared with itself quadratically often. Ties go to
-    the smallest ids and only one article is ever barred, so the first `k` ids of each article, and
-    of those the first 2`k`, give the same neighbours.
-    """
-    if not cells.crowded:
-        return members
-    is_crowded = F.col("_cell").isin(cells.crowded)
-    # Two hashes make a 128-bit fingerprint, far cheaper to sort by than the vector itself.
-    fingerprint = {"_high": F.xxhash64("embedding"), "_low": F.xxhash64(F.lit(1), "embedding")}
-    copies = members.where(is_crowded).withColumns(fingerprint)
-    per_article = top_n(copies, [*fingerprint, "article_id"], ["chunk_id"], k).drop("rank")
-    needed = top_n(per_article, list(fingerprint), ["chunk_id"], 2 * k).select(*members.columns)
-    return members.where(~is_crowded).unionByName(materialize(needed))

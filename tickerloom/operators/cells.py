@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.matrices import (
     best_columns,
+    from_binary,
     positions_by_value,
     row_blocks,
     row_dots,
+    to_binary,
     to_matrix,
     to_vectors,
     unit_rows,
@@ -34,10 +36,18 @@ RESTLESS_GAIN = 0.01
 # About this many vectors are also compared with every centre, to measure how many are restless.
 AUDITED_VECTORS = 20_000
 
+# To list a vector's nearest cells, this many times as many are compared with it.
+CELLS_RANKED_PER_PROBE = 8
+
+# Added to bounds on angles. It covers cosines that are off by a few millionths, even those near 1.
+_ANGLE_SLACK = 0.01
+
 _FIRST_BREADTH = 8
 _COARSE_PASSES = 5
 _CROWDING = 8
-_SAME_DIRECTION = 1 - 1e-6
+
+# On the grid below, the cosine of a vector with itself can fall short of 1 by over two millionths.
+_SAME_DIRECTION = 1 - 4e-6
 
 # Unit vectors are compared as multiples of this. Their products then add up without rounding in
 # double precision, so a vector's cell does not depend on the batch or the machine that computes it.
@@ -63,6 +73,12 @@ class Cells:
     def used(self) -> int:
         return int(np.count_nonzero(self.sizes))
 
+    @property
+    def directions(self) -> np.ndarray:
+        """The centres of the used cells, else zeros. If members cancel out, any direction does."""
+        is_blank = ~self.centres.any(axis=1, keepdims=True)
+        return (self.centres + is_blank) * (self.sizes > 0)[:, None]
+
     @property
     def mean_size(self) -> float:
         return float(self.sizes.sum()) / max(self.used, 1)
@@ -76,7 +92,7 @@ class Cells:
 class Router:
     """Finds a vector's cell among those inside its `breadth` nearest coarse cells."""
 
-    def __init__(self, centres: np.ndarray, breadth: int) -> None:
+    def __init__(self, centres: np.ndarray, breadth: int = _FIRST_BREADTH) -> None:
         used = np.flatnonzero(centres.any(axis=1)).astype(np.int32)
         anchors = _on_grid(unit_rows(centres[used]))
         coarse = anchors[:: max(math.isqrt(len(used)), 1)]
@@ -102,6 +118,56 @@ class Router:
             cosine[rows[is_better]] = score[is_better]
         return cell, cosine
 
+    def rank(self, units: np.ndarray, count: int, is_open: np.ndarray) -> np.ndarray:
+        """The `count` nearest of the cells that are open, or all of them, for each unit vector.
+
+        Coarse cells are taken nearest first: `breadth` of them, and more until they hold several
+        times that many open cells. No centre outside them is looked at.
+        """
+        places = [np.flatnonzero(is_open[numbers]) for numbers, _ in self._fine]
+        held = np.array(list(map(len, places)), np.int64)
+        groups, count = np.flatnonzero(held), min(count, held.sum())
+        ranked, enough = np.empty((len(units), count), np.int32), CELLS_RANKED_PER_PROBE * count
+        for block in row_blocks(len(units), enough + self.breadth * held.max()) if count else []:
+            points = _on_grid(units[block].astype(np.float32))
+            order = groups[np.argsort(-points @ self._coarse[groups].T, axis=1, kind="stable")]
+            before = held[order].cumsum(axis=1) - held[order]
+            is_visited = (before < enough) | (np.arange(len(groups)) < self.breadth)
+            visitors, starts = is_visited.nonzero()[0], before[is_visited]
+            scores = np.full((len(points), starts.max() + held.max()), -np.inf)
+            cells = np.zeros(scores.shape, np.int32)
+            for group, visits in positions_by_value(order[is_visited]).items():
+                numbers, anchors = (values[places[group]] for values in self._fine[group])
+                seats = visitors[visits, None], starts[visits, None] + np.arange(len(numbers))
+                scores[seats], cells[seats] = points[visitors[visits]] @ anchors.T, numbers
+            ranked[block] = cells[best_columns(scores, count)].reshape(-1, count)
+        return ranked
+
+    def bounded(
+        self, lowest: np.ndarray
+    ) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A search for cells, given the `lowest` cosine of each one's members with its centre.
+
+        It takes unit vectors and a cosine for each. It pairs each vector's row with all cells that
+        can have a member of at least that cosine.
+        """
+        radii = np.where(lowest > 0, _angles(lowest), np.pi)
+        coarse_radii = [
+            (_angles(anchors @ centre) + radii[numbers]).max()
+            for centre, (numbers, anchors) in zip(self._coarse, self._fine)
+        ]
+
+        def reach(units: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pairs, widest = [np.empty((2, 0), np.int64)], _angles(floors) + _ANGLE_SLACK
+            for centre, radius, (numbers, anchors) in zip(self._coarse, coarse_radii, self._fine):
+                rows = np.flatnonzero(_angles(units @ centre) - radius <= widest)
+                gaps = _angles(units[rows] @ anchors.T) - radii[numbers]
+                visitors, places = np.nonzero(gaps <= widest[rows, None])
+                pairs.append(np.stack([rows[visitors], numbers[places]]))
+            return tuple(np.hstack(pairs))
+
+        return reach
+
     def cosines(self, units: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The cosine of each unit vector with the given cell; 0 if that one has no direction."""
         found = np.zeros(len(units))
@@ -187,19 +253,12 @@ def assign_cells(chunks: DataFrame, clustering: Clustering) -> DataFrame:
     return members.select(*chunks.columns, "_placed.*")
 
 
-def cell_ranker(spark: SparkSession, cells: Cells) -> Callable[[pa.Array, int], np.ndarray]:
+def cell_ranker(spark: SparkSession, cells: Cells) -> Callable[..., np.ndarray]:
     """A function for tasks that lists so many non-empty cells per vector, nearest first."""
-    used = np.flatnonzero(cells.sizes).astype(np.int32)
-    shared = per_worker(spark, (used, _on_grid(unit_rows(cells.centres[used])).astype(np.float32)))
-
-    def rank(vectors: pa.Array, count: int) -> np.ndarray:
-        numbers, anchors = shared()
-        if not len(numbers):
-            return np.empty((len(vectors), 0), np.int32)
-        points = _on_grid(unit_rows(to_matrix(vectors)))
-        blocks = row_blocks(len(points), len(anchors))
-        nearest = [best_columns(points[block] @ anchors.T, count)[1] for block in blocks]
-        return numbers[np.concatenate(nearest)].reshape(len(points), -1)
+    shared, is_used = per_worker(spark, Router(cells.directions)), cells.sizes > 0
+
+    def rank(vectors: pa.Array, count: int, is_open: np.ndarray = is_used) -> np.ndarray:
+        return shared().rank(unit_rows(to_matrix(vectors)), count, is_open)
 
     return rank
 
@@ -215,19 +274,17 @@ def with_nearest_cells(rows: DataFrame, vector: str, cells: Cells, count: int) -
 
 
 def _pack(vectors: pa.Array) -> pa.Array:
-    def as_bytes(matrix: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(matrix)]
-        rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), buffers)
-        return rows.cast("binary")
-
     units = unit_rows(to_matrix(vectors)).astype(np.float32)
     rough = np.rint(units / _SEED_GRID).astype(np.int16)
-    return pa.StructArray.from_arrays([as_bytes(units), as_bytes(rough)], ["unit", "rough"])
+    return pa.StructArray.from_arrays([to_binary(units), to_binary(rough)], ["unit", "rough"])
 
 
 def _unpack(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    raw = b"".join(packed.to_numpy(zero_copy_only=False))
-    return np.frombuffer(raw, np.float32).reshape(len(packed), -1)
+    return from_binary(packed, np.float32)
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1.0, 1.0))
 
 
 def _on_grid(units: np.ndarray) -> np.ndarray:

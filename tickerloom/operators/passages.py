@@ -1,5 +1,7 @@
 """From articles and their web pages to embedded passages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,15 @@ def attach_bodies(articles: DataFrame, bodies: DataFrame) -> DataFrame:
     return salted_join(articles, lookup, ["article_url"], spread_by="id", how="left")
 
 
-def source_text(articles: DataFrame, pages: DataFrame) -> DataFrame:
+def source_text(
+    articles: DataFrame,
+    pages: DataFrame,
+    extract: Callable[[DataFrame], DataFrame] = extract_bodies,
+) -> DataFrame:
     """The text to index for each article: its page body, else its title and description."""
     summary = summary_text("title", "description").alias("summary")
     summaries = materialize(articles.select("id", "ticker", "article_url", summary))
-    return attach_bodies(summaries, extract_bodies(pages)).selectExpr(
+    return attach_bodies(summaries, extract(pages)).selectExpr(
         "id",
         "ticker",
         "coalesce(body, summary) AS source_text",
@@ -52,6 +58,17 @@ def chunk_articles(articles: DataFrame, chunking: Chunking = Chunking()) -> Data
     )
 
 
+def cut_articles(articles: DataFrame, chunking: Chunking) -> DataFrame:
+    """The articles that exceed the budget of chunks, with the chunks and code points they lose."""
+    step, length = chunking.size - chunking.overlap, F.length("source_text").cast("bigint")
+    budget = F.lit(chunking.max_chunks).cast("int")
+    return articles.select(
+        F.col("id").alias("article_id"),
+        (F.ceil((length - chunking.min_chars) / step) - budget).alias("chunks_cut"),
+        F.greatest(length - budget * step - chunking.overlap, F.lit(0)).alias("chars_cut"),
+    ).where("chunks_cut > 0")
+
+
 def embed_chunks(chunks: DataFrame, encoder: Encoder) -> DataFrame:
     """Give each chunk its `chunk_id`, a unit-length `embedding` and the encoder's name."""
     return chunks.select(

@@ -11,7 +11,7 @@ from tickerloom.operators import features, splits
 from tickerloom.operators.ingest import ingest_bars
 from tickerloom.operators.merge import checksum, replace, stamped
 from tickerloom.plans.bootstrap import metrics_history
-from tickerloom.plans.publish import merge_into
+from tickerloom.plans.merging import merge_into
 from tickerloom.schemas import METRICS, PRICE_BARS, RUN_METRICS, Rules, TableSpec, by_month
 from tickerloom.scratch import materialize, stage
 from tickerloom.settings import LOOKBACK_DAYS
@@ -49,7 +49,7 @@ def affected_metrics(store: Store, spec: TableSpec, changed: DataFrame) -> DataF
     recent = bars.read_around(tails.selectExpr("month AS bar_date"))
     rows = recent.withColumn("month", F.trunc("bar_date", "month")).join(tails, ["ticker", "month"])
     affected = features.with_features(rows, F.expr("bar_date >= changed_from"))
-    return stage(affected.select(*RUN_METRICS.columns))
+    return materialize(affected.select(*RUN_METRICS.columns))
 
 
 def update_metrics(

@@ -4,7 +4,9 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace as altered
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +16,17 @@ from pyspark.sql import functions as F
 from tickerloom.functions.encoders import Encoder
 from tickerloom.functions.matrices import to_matrix, to_vectors
 from tickerloom.functions.vectors import has_direction
-from tickerloom.operators.approx_search import VectorIndex
+from tickerloom.operators.approx_search import Compression, VectorIndex
 from tickerloom.operators.cells import Cells, Clustering, Router, assign_cells, train_cells
 from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.merge import replace, stamped
 from tickerloom.operators.passages import with_stored_embedding
+from tickerloom.operators.quantization import Quantizer, train_quantizer
 from tickerloom.plans.together import together
 from tickerloom.schemas import CHUNKS, RUN_CHUNKS, Rules, TableSpec, by_hash
 from tickerloom.scratch import materialize
 from tickerloom.sources.inputs import spread
-from tickerloom.sources.store import Store
+from tickerloom.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -33,46 +36,65 @@ CELL_CENTRES = TableSpec(
     Rules(key=("cell",)),
 )
 
-# A member `is_new` if it joined after the centres were trained.
+# `content` is a hash of the chunk. A member `is_new` if it joined after the centres were trained.
+_PLACE = {"content": "bigint", "is_new": "boolean", "cell": "int", "similarity": "double"}
 CELL_MEMBERS = TableSpec(
     "vector_cell_members",
-    {**RUN_CHUNKS.columns, "is_new": "boolean", "cell": "int", "similarity": "double"},
+    {**RUN_CHUNKS.columns, **_PLACE},
     Rules(key=("chunk_id",)),
     partitioning=by_hash("cell"),
     sort_by=("cell", "ticker"),
 )
 
+# The same table in a compressed index, and what its codes stand for.
+_LABELS = dict.fromkeys(["chunk_id", "article_id", "ticker", "model_name"], "string")
+CODED_MEMBERS = altered(CELL_MEMBERS, columns={**_LABELS, "code": "binary", **_PLACE})
+DECODER = TableSpec("vector_decoder", {"part": "int", "centroids": "array<float>"})
+
+# Two tables that spare updates and searches a scan of the members. Each notes the version of the
+# members that it describes, and is derived from them again if that is not the current one.
+CELL_SIZES = TableSpec("vector_cell_sizes", {"cell": "int", "members": "bigint"})
+CHUNK_CELLS = TableSpec(
+    "vector_chunk_cells",
+    {"id": "string", "cell": "int", "content": "bigint"},
+    Rules(key=("id",)),
+    partitioning=CHUNKS.partitioning,
+    sort_by=("id",),
+)
+
 FILES_PER_STEP = 10_000
 
 
-def build_vector_index(store: Store, chunks: DataFrame) -> VectorIndex:
+def build_vector_index(store: Store, chunks: DataFrame, compress: bool = False) -> VectorIndex:
     """Train cells over the store's current chunks, and write their centres and their members.
 
     A cell's members are stored together, so a search skips the row groups that it does not probe.
+    With `compress` they hold a code of 96 bytes in place of their vector and text.
     """
-    version = store.table(CHUNKS).version
-    clustering = train_cells(chunks)
-    cells = clustering.cells
-    members = assign_cells(_entries(chunks), clustering).withColumn("is_new", F.lit(False))
+    spark, version = store.spark, store.table(CHUNKS).version
+    clustering, quantizer = together(
+        spark, [partial(train_cells, chunks), lambda: train_quantizer(chunks) if compress else None]
+    )
+    cells, members = clustering.cells, _members(_entries(chunks), clustering, quantizer, False)
     columns = [np.arange(len(cells.sizes)), cells.sizes, to_vectors(cells.centres)]
-    centres = store.spark.createDataFrame(pa.table(columns, names=list(CELL_CENTRES.columns)))
+    centres = spark.createDataFrame(pa.table(columns, names=list(CELL_CENTRES.columns)))
+    writes = [(CODED_MEMBERS if compress else CELL_MEMBERS, members), (CELL_CENTRES, centres)]
+    if quantizer:
+        writes.append((DECODER, spark.createDataFrame(quantizer.as_table()).coalesce(1)))
     build = {"build": uuid.uuid4().hex, "breadth": clustering.router.breadth}
-    written, _ = together(
-        store.spark,
-        [
-            lambda: store.table(CELL_MEMBERS).overwrite(members, build | {"chunks": version}),
-            lambda: store.table(CELL_CENTRES).overwrite(centres, build),
-        ],
-    )
-    return VectorIndex(cells, written)
+    notes = build | {"chunks": version, "is_coded": compress, "is_updated": False}
+    steps = [partial(store.table(spec).overwrite, rows, notes) for spec, rows in writes]
+    return VectorIndex(cells, together(spark, steps)[0], _compression(store))
 
 
 def index_lag(store: Store) -> int | None:
     """How many writes to the chunk table the index has not seen; None without a finished index."""
-    centres, members = (store.table(spec).notes() for spec in (CELL_CENTRES, CELL_MEMBERS))
-    if "chunks" not in members or centres.get("build") != members["build"]:
+    notes = store.table(CELL_MEMBERS).notes()
+    parts = [CELL_CENTRES, DECODER] if notes.get("is_coded") else [CELL_CENTRES]
+    builds = {store.table(spec).notes().get("build") for spec in parts}
+    if "chunks" not in notes or builds != {notes["build"]}:
         return None
-    return store.table(CHUNKS).version - members["chunks"]
+    return store.table(CHUNKS).version - notes["chunks"]
 
 
 def open_vector_index(store: Store) -> VectorIndex:
@@ -82,44 +104,107 @@ def open_vector_index(store: Store) -> VectorIndex:
         raise FileNotFoundError(f"{store.root} holds no finished vector index; build it first")
     if lag:
         log.warning("the vector index of %s lags %d writes behind its chunks", store.root, lag)
-    return VectorIndex(_read_cells(store), store.table(CELL_MEMBERS).read())
+    return VectorIndex(_read_cells(store), _member_table(store).read(), _compression(store))
 
 
 def update_vector_index(store: Store, touched: DataFrame | None = None) -> None:
     """Bring the store's index, if it has one, in line with its chunks. The centres do not move.
 
-    `touched` lists the `chunk_id`s or the `article_id`s of the last write. If the index has missed
-    only that write, no other chunk is compared.
+    `touched` lists the `id`s of the last write. If the index has missed only that write, vectors
+    are read from the buckets of those ids alone. New members are appended, and a cell's bucket is
+    rewritten only if one of its members has changed or gone.
     """
-    chunks, members, lag = store.table(CHUNKS), store.table(CELL_MEMBERS), index_lag(store)
+    chunks, members, lag = store.table(CHUNKS), _member_table(store), index_lag(store)
     if not lag:
         return
-    cells, version = _read_cells(store), chunks.version
+    cells, compression, version = _read_cells(store), _compression(store), chunks.version
     if not cells.used:
-        build_vector_index(store, chunks.read())
+        build_vector_index(store, chunks.read(), compression is not None)
         return
-    wanted, held = _entries(chunks.read()), members.read()
-    if touched is not None and lag == 1:
-        wanted, held = keep_keys(wanted, touched), keep_keys(held, touched)
-    content = F.xxhash64(*RUN_CHUNKS.columns).alias("content")
-    sides = wanted.select("chunk_id", content).union(held.select("chunk_id", content))
-    stale = materialize(sides.groupBy(*sides.columns).count().where("count = 1").select("chunk_id"))
+    locator = _locator(store)
+    is_local = touched is not None and lag == 1
+    stored, located = (_rows_of(t, touched) if is_local else t.read() for t in (chunks, locator))
+    wanted = _entries(stored)
+    compared = wanted.selectExpr("chunk_id AS id", "content AS wanted").join(located, "id", "full")
+    changed = materialize(compared.where("NOT wanted <=> content").selectExpr("id", "cell"))
+    gone = changed.where("cell IS NOT NULL").withColumn("chunk_id", F.col("id"))
 
     # New vectors did not shape the centres, so they look further than those that did.
     clustering = Clustering(cells, Router(cells.centres, 2 * members.notes()["breadth"]))
-    fresh = assign_cells(keep_keys(wanted, stale), clustering).withColumn("is_new", F.lit(True))
-    members.revise(stale, lambda stored: replace(stored, stale, fresh), {"chunks": version})
+    entries = keep_keys(wanted, changed.selectExpr("id AS chunk_id"))
+    fresh = materialize(_members(entries, clustering, compression and compression.quantizer, True))
+    members.revise(
+        gone.select("cell"),
+        partial(replace, doomed=gone.select("chunk_id"), rows=fresh),
+        {"chunks": version, "is_updated": True},
+    )
+
+    described, ids = {"members": members.version}, gone.select("id")
+    relocate = partial(replace, doomed=ids, rows=fresh.withColumnRenamed("chunk_id", "id"))
+    before = pa.table({"cell": np.arange(len(cells.sizes)), "members": cells.sizes})
+    moves = fresh.selectExpr("cell", "1").union(gone.selectExpr("cell", "-1"))
+    counts = store.spark.createDataFrame(before).union(moves)
+    sizes = counts.groupBy("cell").agg(F.sum("members").alias("members"))
+    together(
+        store.spark,
+        [
+            partial(locator.revise, ids, relocate, described),
+            partial(store.table(CELL_SIZES).overwrite, sizes, described),
+        ],
+    )
 
 
 def _entries(chunks: DataFrame) -> DataFrame:
     named = chunks.where(has_direction("embedding")).withColumnRenamed("id", "chunk_id")
-    return named.select(*RUN_CHUNKS.columns)
+    return named.select(*RUN_CHUNKS.columns, F.xxhash64(*RUN_CHUNKS.columns).alias("content"))
+
+
+def _members(
+    entries: DataFrame, clustering: Clustering, quantizer: Quantizer | None, is_new: bool
+) -> DataFrame:
+    placed = assign_cells(entries, clustering).withColumn("is_new", F.lit(is_new))
+    return placed.withColumn("code", quantizer.encode("embedding")) if quantizer else placed
+
+
+def _member_table(store: Store) -> Table:
+    plain = store.table(CELL_MEMBERS)
+    return store.table(CODED_MEMBERS) if plain.notes().get("is_coded") else plain
+
+
+def _compression(store: Store) -> Compression | None:
+    if not store.table(CELL_MEMBERS).notes().get("is_coded"):
+        return None
+
+    def fetch(ids: DataFrame) -> DataFrame:
+        return _entries(_rows_of(store.table(CHUNKS), ids.selectExpr("chunk_id AS id")))
+
+    return Compression(Quantizer.from_table(store.table(DECODER).read().toArrow()), fetch)
+
+
+def _rows_of(table: Table, keys: DataFrame) -> DataFrame:
+    return keep_keys(table.read_around(keys), keys)
+
+
+def _locator(store: Store) -> Table:
+    """The table from chunk to cell. The first update derives it, without reading any vector."""
+    locator, members = store.table(CHUNK_CELLS), _member_table(store)
+    if locator.notes().get("members") != members.version:
+        rows = members.read().withColumnRenamed("chunk_id", "id")
+        locator.overwrite(rows, {"members": members.version})
+    return locator
 
 
 def _read_cells(store: Store) -> Cells:
-    rows = store.table(CELL_CENTRES).read().toArrow().sort_by("cell")
-    matrix = to_matrix(rows["centre"]) if rows.num_rows else np.empty((0, 0))
-    return Cells(matrix, rows["members"].to_numpy())
+    """The centres as they were trained, and the cells' sizes as they are now."""
+    members, counted = _member_table(store), store.table(CELL_SIZES)
+    rows = counts = store.table(CELL_CENTRES).read().toArrow().sort_by("cell")
+    if counted.notes().get("members") == members.version:
+        counts = counted.read().toArrow()
+    elif members.notes().get("is_updated", True):
+        counts = members.read().groupBy("cell").agg(F.count("*").alias("members")).toArrow()
+    sizes = np.zeros(rows.num_rows, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["members"].to_numpy()
+    return Cells(to_matrix(rows["centre"]) if rows.num_rows else np.empty((0, 0)), sizes)
 
 
 def reembed_chunks(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tickerloom.functions.vectors import round_vector
 from tickerloom.operators.constraints import enforce
 from tickerloom.operators.features import changed_histories, with_features
-from tickerloom.operators.merge import change_matching, checksum, replace, stamped, upsert
+from tickerloom.operators.merge import checksum, replace, stamped
 from tickerloom.operators.signals import news_price_signals
 from tickerloom.plans.indexing import update_vector_index
+from tickerloom.plans.merging import change_keys, merge_into
 from tickerloom.plans.reporting import summary
 from tickerloom.plans.together import together
 from tickerloom.schemas import (
@@ -29,7 +30,7 @@ from tickerloom.schemas import (
 from tickerloom.scratch import materialize
 from tickerloom.settings import MOVE_THRESHOLD
 from tickerloom.sources.sql_export import export_load_statements
-from tickerloom.sources.store import Notes, Store, Table
+from tickerloom.sources.store import Notes, Store
 
 
 def run_outputs(run: Store) -> dict[str, DataFrame]:
@@ -70,22 +71,27 @@ def _check(output: DataFrame, spec: TableSpec, now: datetime) -> int:
     return enforce(stamped(output.withColumnRenamed("chunk_id", "id"), spec, now), spec)
 
 
-def merge_into(table: Table, changes: DataFrame, notes: Notes | None = None) -> DataFrame:
-    """Upsert rows by the table's own rules, rewriting only the partitions that they touch."""
-    keys, merge = changes.select(*table.spec.key), partial(upsert, changes=changes, spec=table.spec)
-    return table.revise(keys, lambda stored: change_matching(stored, keys, merge), notes)
-
-
 def publish_rows(
     store: Store, spec: TableSpec, rows: DataFrame, notes: Notes | None = None
 ) -> DataFrame:
     """Merge rows into a serving table. Chunks also join the store's vector index, if it has one."""
     merged = merge_into(store.table(spec), rows, notes)
     if spec.name == CHUNKS.name:
-        update_vector_index(store, rows.selectExpr("id AS chunk_id"))
+        update_vector_index(store, rows.select("id"))
     return merged
 
 
+def replace_chunks(store: Store, doomed: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Delete the chunks with the `id`s in `doomed`, and write `chunks` in place of any equal ids.
+
+    The store's vector index follows. Both inputs are read several times.
+    """
+    ids = doomed.select("id").union(chunks.select("id"))
+    replaced = change_keys(store.table(CHUNKS), ids, lambda stored: replace(stored, ids, chunks))
+    update_vector_index(store, ids)
+    return replaced
+
+
 def publish_table(store: Store, spec: TableSpec, output: DataFrame, now: datetime) -> DataFrame:
     """Check one output of a refresh and merge it into its serving table."""
     if not _check(output, spec, now) and store.table(spec).exists():

@@ -5,6 +5,7 @@ and a lost executor repeats one stage at most.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,21 @@ from tickerloom.operators import ingest
 from tickerloom.operators.audits import table_counts
 from tickerloom.operators.features import ticker_metrics
 from tickerloom.operators.joins import keep_keys
-from tickerloom.operators.passages import chunk_articles, embed_chunks, source_text
+from tickerloom.operators.passages import (
+    chunk_articles,
+    cut_articles,
+    embed_chunks,
+    extract_bodies,
+    source_text,
+)
 from tickerloom.operators.signals import news_price_signals
 from tickerloom.operators.symbols import numbered_universe, watched_symbols
-from tickerloom.plans.reporting import log_reasons
+from tickerloom.plans.reporting import (
+    CUT_ARTICLES,
+    bodies_without_boilerplate,
+    log_cuts,
+    log_reasons,
+)
 from tickerloom.plans.together import together
 from tickerloom.schemas import (
     QUARANTINE,
@@ -69,10 +81,25 @@ def refresh_signals(
 def refresh_chunks(
     store: Store, articles: DataFrame, pages: DataFrame | None, settings: RefreshSettings
 ) -> DataFrame:
-    """Overwrite the chunk table. Without `pages`, chunks come from title and description."""
-    texts = articles if pages is None else source_text(articles, pages)
-    chunks = embed_chunks(chunk_articles(texts, settings.chunking), settings.encoder)
-    return store.table(RUN_CHUNKS).overwrite(chunks)
+    """Overwrite the chunk table. Without `pages`, chunks come from title and description.
+
+    If a budget of chunks is set, the articles that it cuts are listed in the table `cut_articles`.
+    """
+    texts, chunking = articles, settings.chunking
+    if pages is not None:
+        learnt = partial(bodies_without_boilerplate, store)
+        extract = learnt if settings.learn_boilerplate else extract_bodies
+        texts = source_text(articles, pages, extract)
+        texts = texts if chunking.max_chunks is None else materialize(texts)
+
+    def report_cuts() -> None:
+        report = store.table(CUT_ARTICLES)
+        if chunking.max_chunks is not None or report.exists():
+            log_cuts(report.overwrite(cut_articles(texts, chunking)))
+
+    chunks = embed_chunks(chunk_articles(texts, chunking), settings.encoder)
+    write = partial(store.table(RUN_CHUNKS).overwrite, chunks)
+    return together(store.spark, [write, report_cuts])[0]
 
 
 def signal_refresh(

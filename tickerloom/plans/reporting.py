@@ -1,4 +1,4 @@
-"""What a job tells its operator: summaries, and the requests that it turned down."""
+"""What a job tells its operator: summaries, and the requests and text that it left out."""
 
 import logging
 from collections.abc import Sequence
@@ -7,12 +7,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickerloom.operators.boilerplate import strip_boilerplate
 from tickerloom.schemas import Rules, TableSpec, by_utc_month
 from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+CUT_ARTICLES = TableSpec(
+    "cut_articles",
+    {"article_id": "string", "chunks_cut": "bigint", "chars_cut": "bigint"},
+    Rules(key=("article_id",)),
+)
+SITE_BOILERPLATE = TableSpec(
+    "site_boilerplate",
+    {"site": "string", "block": "string", "urls": "bigint", "site_urls": "bigint"},
+    Rules(key=("site", "block")),
+)
+
 
 def summary(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A job's few summary rows as a DataFrame that needs no task to be read."""
@@ -49,3 +61,18 @@ def report_rejections(store: Store, job: str, rejected: DataFrame) -> None:
     new = materialize(new)
     if log_reasons(f"requests rejected by {job}", new, table.location):
         table.append(new)
+
+
+def log_cuts(cut: DataFrame) -> None:
+    """Warn with the totals of `cut_articles`, if there are any."""
+    totals = cut.selectExpr("count(*)", "sum(chunks_cut)", "sum(chars_cut)").first()
+    if totals[0]:
+        log.warning("the chunk budget cuts %d articles by %d chunks and %d code points", *totals)
+
+
+def bodies_without_boilerplate(store: Store, pages: DataFrame) -> DataFrame:
+    """The pages' bodies. The blocks that their sites repeat replace the store's list of those."""
+    stripped, table = strip_boilerplate(pages), store.table(SITE_BOILERPLATE)
+    count = table.overwrite(stripped.boilerplate).count()
+    log.info("%d blocks are repeated by their sites; see %s", count, table.location)
+    return stripped.bodies

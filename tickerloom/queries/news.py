@@ -18,8 +18,9 @@ from tickerloom.operators import (
 )
 from tickerloom.operators.features import with_percent
 from tickerloom.operators.joins import keep_keys
-from tickerloom.queries.context import read_metrics, read_signals
-from tickerloom.schemas import ARTICLES, USER_REQUESTS
+from tickerloom.plans.colocation import colocate
+from tickerloom.queries.context import read_metrics, read_signals, scratch_store
+from tickerloom.schemas import ARTICLES, PRICE_BARS, USER_REQUESTS
 from tickerloom.scratch import materialize
 from tickerloom.sources.inputs import Inputs
 
@@ -44,6 +45,12 @@ def news_price_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.news_price_signals(_articles(spark, data_dir), read_metrics(spark, data_dir))
 
 
+def colocated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket bars and headlines by ticker, and grade the headlines without a further shuffle."""
+    store = scratch_store(Inputs(spark, data_dir), PRICE_BARS, ARTICLES, in_catalog=True)
+    return colocate(store).signals()
+
+
 def top_signals(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The headlines that coincided with the largest notable moves of the whole market."""
     candidates = read_signals(spark, data_dir)

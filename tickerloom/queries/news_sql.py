@@ -37,6 +37,8 @@ FROM ticker_news_documents WHERE published_utc >= TIMESTAMPTZ '2025-06-01 00:00:
 
 NEWS_PRICE_SIGNALS = signals_of(DATED_ARTICLES, TICKER_METRICS)
 
+COLOCATED_SIGNALS = NEWS_PRICE_SIGNALS
+
 TOP_SIGNALS = f"""
 SELECT CAST(row_number() OVER (ORDER BY {STRONGEST_FIRST}) AS INTEGER) AS rank, {_SHOWN}
 FROM ({NEWS_PRICE_SIGNALS}) WHERE abs_return >= 0.03 QUALIFY rank <= 10"""

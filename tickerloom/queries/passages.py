@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from tickerloom.functions.encoders import configured_encoder
 from tickerloom.functions.vectors import round_vector
 from tickerloom.operators import ingest, passages
-from tickerloom.plans import indexing
+from tickerloom.operators.boilerplate import strip_boilerplate
+from tickerloom.plans import indexing, repair
+from tickerloom.plans.reporting import bodies_without_boilerplate, log_cuts
 from tickerloom.queries.context import BUDGETED_CHUNKING, CLOCK, scratch_store
-from tickerloom.schemas import ARTICLE_PAGES, CHUNKS, EMBEDDINGS, NEWS_RESPONSES, SEARCH_REQUESTS
+from tickerloom.schemas import (
+    ARTICLE_PAGES,
+    ARTICLES,
+    CHUNKS,
+    EMBEDDINGS,
+    NEWS_RESPONSES,
+    SEARCH_REQUESTS,
+)
+from tickerloom.scratch import materialize
 from tickerloom.sources.inputs import Inputs
 
 
@@ -20,6 +30,18 @@ def extract_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return bodies.select("fetch_id", "article_url", "body").dropDuplicates(["fetch_id"])
 
 
+def strip_site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every page without its link lists and the blocks that its site repeats."""
+    inputs = Inputs(spark, data_dir)
+    bodies = bodies_without_boilerplate(scratch_store(inputs), inputs.read_spread(ARTICLE_PAGES))
+    return bodies.select("fetch_id", "article_url", "site", "body", "dropped_blocks")
+
+
+def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banners, menus and footers that each site repeats, with their numbers of URLs."""
+    return strip_boilerplate(Inputs(spark, data_dir).read_spread(ARTICLE_PAGES)).boilerplate
+
+
 def article_source_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text to index for each delivered article: its page body, else its summary."""
     inputs = Inputs(spark, data_dir)
@@ -29,7 +51,14 @@ def article_source_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's text as overlapping windows, within a budget of twenty per article."""
-    return passages.chunk_articles(article_source_text(spark, data_dir), BUDGETED_CHUNKING)
+    texts = materialize(article_source_text(spark, data_dir))
+    log_cuts(passages.cut_articles(texts, BUDGETED_CHUNKING))
+    return passages.chunk_articles(texts, BUDGETED_CHUNKING)
+
+
+def cut_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles that a budget of twenty chunks cuts, and how much of each is lost."""
+    return passages.cut_articles(article_source_text(spark, data_dir), BUDGETED_CHUNKING)
 
 
 def chunk_whole_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +84,11 @@ def reembed_chunks(spark: SparkSession, data_dir: str, now: datetime = CLOCK) ->
     inputs = Inputs(spark, data_dir)
     files = inputs.read(CHUNKS).inputFiles()
     return indexing.reembed_chunks(scratch_store(inputs), files, configured_encoder(spark), now)
+
+
+def repair_search_table(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
+    """The search table after missing and stale articles are embedded whole, and orphans deleted."""
+    inputs = Inputs(spark, data_dir)
+    store, pages = scratch_store(inputs, ARTICLES, CHUNKS), inputs.read_spread(ARTICLE_PAGES)
+    repair.repair_search_table(store, pages, configured_encoder(spark), now)
+    return store.table(CHUNKS).read()

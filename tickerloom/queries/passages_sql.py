@@ -71,6 +71,11 @@ CHUNK_ARTICLES = chunks_of(ARTICLE_SOURCE_TEXT)
 
 CHUNK_WHOLE_ARTICLES = chunks_of(ARTICLE_SOURCE_TEXT, "length(source_text) // 700 + 1")
 
+CUT_ARTICLES = f"""
+SELECT article_id, count(*) AS chunks_cut,
+       greatest(max(700 * chunk_index + length(chunk_text)) - 14100, 0) AS chars_cut
+FROM ({CHUNK_WHOLE_ARTICLES}) WHERE chunk_index >= 20 GROUP BY ALL"""
+
 ROUND_VECTORS = """
 SELECT vec_id, list_transform(embedding, lambda x: round_even(CAST(x AS DOUBLE) * 1e6, 0) / 1e6)
            AS rounded,

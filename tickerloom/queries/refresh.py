@@ -1,11 +1,13 @@
 """The refresh, its legs, and the ways in which its output reaches the serving tables."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.operators import ingest, signals, symbols
-from tickerloom.plans import bootstrap, daily, publish, refresh
+from tickerloom.plans import bootstrap, daily, merging, publish, refresh
 from tickerloom.queries.context import AS_OF, CLOCK, refresh_settings, scratch_store
 from tickerloom.queries.landing import ingest_bars, ingest_news
 from tickerloom.schemas import (
@@ -23,7 +25,8 @@ from tickerloom.schemas import (
     WATCHLIST,
     TableSpec,
 )
-from tickerloom.scratch import scratch_folder
+from tickerloom.scratch import scratch_folder, stage
+from tickerloom.settings import Chunking
 from tickerloom.sources.inputs import Inputs
 from tickerloom.sources.store import Store
 
@@ -87,6 +90,19 @@ def publish_refresh(
     return publish.publish_refresh(serving, publish.run_outputs(run), now)
 
 
+def publish_whole_articles(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, now: datetime = CLOCK
+) -> DataFrame:
+    """Refresh and publish without a budget of chunks, and show the resulting search table."""
+    inputs = Inputs(spark, data_dir)
+    run, pages = scratch_store(inputs), inputs.read_spread(ARTICLE_PAGES)
+    settings = replace(refresh_settings(spark, as_of), chunking=Chunking())
+    refresh.refresh_tables(run, *_responses(inputs), settings, pages)
+    serving = _serving_store(inputs, *MARKET_TABLES)
+    publish.publish_refresh(serving, publish.run_outputs(run), now)
+    return serving.table(CHUNKS).read()
+
+
 def upsert_bars(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Merge a refresh's bars into the stored history, taking corrections and new days."""
     return _merged(Inputs(spark, data_dir), PRICE_BARS, ingest_bars(spark, data_dir), now)
@@ -102,6 +118,17 @@ def upsert_news(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> Da
     return _merged(Inputs(spark, data_dir), ARTICLES, ingest_news(spark, data_dir), now)
 
 
+def insert_new_articles(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
+    """Add only the unknown articles to a written table, and show which rows lie in new files."""
+    inputs = Inputs(spark, data_dir)
+    table, file = scratch_store(inputs).table(ARTICLES), F.input_file_name().alias("file")
+    old_files = table.overwrite(inputs.read(ARTICLES)).select(file).groupBy("file").count()
+    delivered = stage(publish.serving_rows(ingest_news(spark, data_dir), ARTICLES, now))
+    extended = merging.insert_absent(table, delivered).select("*", file)
+    placed = extended.join(old_files, "file", "left")
+    return placed.select(*ARTICLES.columns, F.isnull("count").alias("was_written"))
+
+
 def upsert_signals(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Merge a refresh's signals; stored ones take only the move and its grade."""
     return _merged(Inputs(spark, data_dir), SIGNALS, refresh_signals(spark, data_dir), now)

@@ -128,3 +128,8 @@ UNION ALL SELECT 'watchlist', 4, count(*) FROM watchlist
 UNION ALL SELECT 'user_visits', 2, count(*) FROM user_visits
 UNION ALL SELECT 'research_notes', 6, count(*) FROM research_notes
 UNION ALL SELECT 'analysis_reports', 8, count(*) FROM analysis_reports"""
+
+INSERT_NEW_ARTICLES = f"""
+SELECT *, false AS was_written FROM ticker_news_documents
+UNION ALL SELECT * EXCLUDE (bar_date, source_text), {CLOCK}, true
+FROM ({INGEST_NEWS}) ANTI JOIN ticker_news_documents USING (id)"""

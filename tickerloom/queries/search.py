@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.encoders import MODEL_SETTING, Encoder, HashingEncoder, configured_encoder
 from tickerloom.functions.times import instant
-from tickerloom.functions.vectors import has_direction
-from tickerloom.operators import approx_search, search
+from tickerloom.functions.vectors import cosine, has_direction
+from tickerloom.operators import approx_search, bounded_search, neighbour_graph, search
 from tickerloom.operators.cells import train_cells
-from tickerloom.operators.passages import non_blank_queries
+from tickerloom.operators.joins import drop_keys
+from tickerloom.operators.passages import non_blank_queries, with_stored_embedding
+from tickerloom.plans import compression
 from tickerloom.plans.indexing import build_vector_index, open_vector_index
-from tickerloom.plans.publish import publish_rows
+from tickerloom.plans.learning import compare_encoders, learn_encoder
+from tickerloom.plans.publish import publish_rows, replace_chunks
 from tickerloom.queries.context import read_metrics, read_signals, scratch_store
 from tickerloom.queries.passages import reembed_chunks
 from tickerloom.schemas import ARTICLES, CHUNKS, SEARCH_REQUESTS
+from tickerloom.scratch import scratch_folder, stage
 from tickerloom.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -49,14 +53,35 @@ def search_news_lexical(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def search_news_by_text(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Search by meaning with the model in `spark.tickerloom.model`, or by words without one."""
+    """Search by meaning with the model in `spark.tickerloom.model`, or else with a learnt one."""
     chunks, queries, articles = _tables(spark, data_dir)
-    encoder = _announced_encoder(spark)
+    encoder = configured_encoder(spark)
+    if isinstance(encoder, HashingEncoder):
+        log.warning("%s is not set, so an encoder is learnt from the chunks first", MODEL_SETTING)
+        encoder = learn_encoder(chunks, scratch_folder(spark))
     hits = search.text_topk(chunks, queries, encoder, k, carry=["chunk_text"])
     cited = search.enrich_hits(hits, articles, *search.SOURCE_COLUMNS)
     return cited.withColumn("model_name", F.lit(encoder.name))
 
 
+def learn_text_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn an encoder from the stored passages, and embed them and all search texts with it."""
+    inputs = Inputs(spark, data_dir)
+    chunks, queries = inputs.read(CHUNKS), inputs.read(SEARCH_REQUESTS)
+    encoder = learn_encoder(chunks, scratch_folder(spark))
+    compare_encoders([encoder, HashingEncoder()], chunks, inputs.read_optional(ARTICLES), queries)
+    asked = non_blank_queries(queries).selectExpr("'query'", "string(query_id)", "query_text")
+    texts = chunks.selectExpr("'chunk' AS kind", "id", "chunk_text AS text").union(asked)
+    return with_stored_embedding(texts, "text", encoder).drop("text")
+
+
+def encoder_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a learnt encoder and word hashing find passages, for titles and for requests."""
+    chunks, queries, articles = _tables(spark, data_dir)
+    encoders = [learn_encoder(chunks, scratch_folder(spark)), HashingEncoder()]
+    return compare_encoders(encoders, chunks, articles, queries)
+
+
 def search_stored_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Embed only the questions, and search a written chunk table of the same encoder.
 
@@ -106,6 +131,17 @@ def update_vector_index(
     )
 
 
+def prune_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all chunks, delete those whose article is gone, and show who is left in the index."""
+    inputs = Inputs(spark, data_dir)
+    store = scratch_store(inputs)
+    chunks = store.table(CHUNKS).overwrite(inputs.read(CHUNKS))
+    build_vector_index(store, chunks)
+    orphans = drop_keys(chunks, inputs.read(ARTICLES).selectExpr("id AS article_id"))
+    replace_chunks(store, stage(orphans.select("id")), chunks.limit(0))
+    return open_vector_index(store).members.select("chunk_id", "article_id", "ticker")
+
+
 def approx_vector_topk(
     spark: SparkSession, data_dir: str, k: int = 5, probes: int | None = None
 ) -> DataFrame:
@@ -114,6 +150,33 @@ def approx_vector_topk(
     return approx_search.approx_vector_topk(_new_index(spark, data_dir), queries, k, probes)
 
 
+def compress_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every vector as a code of 96 bytes, and show how faithfully each is restored."""
+    inputs = Inputs(spark, data_dir)
+    chunks, store = inputs.read(CHUNKS), scratch_store(inputs)
+    compression.write_codes(store, chunks)
+    compression.report_recall(store, chunks, inputs.read(SEARCH_REQUESTS))
+    originals = chunks.selectExpr("id AS chunk_id", "embedding")
+    both = compression.restored_vectors(store).join(originals, "chunk_id")
+    return both.withColumn("fidelity", cosine("restored", "embedding")).drop("embedding")
+
+
+def compressed_vector_topk(
+    spark: SparkSession, data_dir: str, k: int = 5, probes: int | None = None
+) -> DataFrame:
+    """Search an index of codes, and rank its shortlists by the vectors in the chunk table."""
+    inputs = Inputs(spark, data_dir)
+    index = build_vector_index(scratch_store(inputs, CHUNKS), inputs.read(CHUNKS), compress=True)
+    queries = inputs.read(SEARCH_REQUESTS)
+    return approx_search.approx_vector_topk(index, queries, k, probes, carry=["chunk_text"])
+
+
+def bounded_vector_topk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Exact search through the index, which skips the cells that cannot hold a better chunk."""
+    queries = Inputs(spark, data_dir).read(SEARCH_REQUESTS)
+    return bounded_search.bounded_vector_topk(_new_index(spark, data_dir), queries, k)
+
+
 def approx_search_recall(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Recall against exact search, and the share of chunks scored, at rising search effort."""
     queries = Inputs(spark, data_dir).read(SEARCH_REQUESTS)
@@ -123,7 +186,7 @@ def approx_search_recall(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 def related_passages(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every passage, close passages of other articles: a graph of related coverage."""
     chunks = Inputs(spark, data_dir).read(CHUNKS)
-    return approx_search.related_passages(chunks, train_cells(chunks).cells, k)
+    return neighbour_graph.related_passages(chunks, train_cells(chunks).cells, k)
 
 
 def _announced_encoder(spark: SparkSession) -> Encoder:

@@ -101,3 +101,8 @@ SELECT query_id, ticker, latest_close, trend, period_return, signal_article_id,
        signal_return, similarity AS top_similarity, coalesce(citations, []) AS citations
 FROM hits LEFT JOIN sources USING (query_id) LEFT JOIN periods USING (ticker)
 LEFT JOIN strongest USING (ticker) WHERE rank = 1"""
+
+PRUNE_VECTOR_INDEX = """
+SELECT id AS chunk_id, article_id, ticker FROM ticker_news_chunk_embeddings
+WHERE article_id IN (SELECT id FROM ticker_news_documents)
+  AND len(list_filter(embedding, lambda x: x != 0)) > 0"""

@@ -38,7 +38,10 @@ class Chunking:
 
 @dataclass(frozen=True)
 class RefreshSettings:
-    """One refresh. The two optional quotas, on tickers and on articles, are off by default."""
+    """One refresh. The two optional quotas, on tickers and on articles, are off by default.
+
+    With `learn_boilerplate`, a page's body is what its site does not repeat, whatever its tags say.
+    """
 
     as_of: date
     lookback_days: int = LOOKBACK_DAYS
@@ -48,6 +51,7 @@ class RefreshSettings:
     fallback_tickers: str = FALLBACK_TICKERS
     max_tickers: int | None = None
     articles_per_ticker: int | None = None
+    learn_boilerplate: bool = False
 
     def __post_init__(self) -> None:
         if self.lookback_days < 0:

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerloom.functions.encoders import Encoder
 from tickerloom.operators.ingest import date_news, dedupe_news, ingest_news
-from tickerloom.operators.joins import keep_keys
-from tickerloom.operators.merge import change_matching, replace
-from tickerloom.plans.indexing import update_vector_index
-from tickerloom.operators.passages import chunk_articles, embed_chunks
-from tickerloom.plans.publish import merge_into, serving_rows
+from tickerloom.operators.joins import drop_keys, keep_keys
+from tickerloom.operators.merge import replace
+from tickerloom.operators.passages import chunk_articles, cut_articles, embed_chunks
+from tickerloom.plans.merging import KeyProbe, change_keys
+from tickerloom.plans.publish import replace_chunks, serving_rows
+from tickerloom.plans.reporting import CUT_ARTICLES, log_cuts
 from tickerloom.schemas import ARTICLES, CHUNKS, Rules, TableSpec, by_hash, by_month
 from tickerloom.scratch import materialize
 from tickerloom.settings import Chunking
@@ -37,7 +38,16 @@ NEWS_COUNTS = TableSpec(
         "first_fetched_at": "timestamp",
     },
     Rules(key=("ticker", "bar_date")),
-    updatable=("articles", "deliveries", "first_fetched_at"),
+    partitioning=by_month("bar_date"),
+    sort_by=("ticker", "bar_date"),
+)
+
+# What has been counted: that an article exists, or that a delivery happened.
+_FACT = {"ticker": "string", "bar_date": "date", "is_article": "boolean", "fact": "string"}
+COUNTED_FACTS = TableSpec(
+    "news_counts_facts",
+    _FACT,
+    Rules(key=tuple(_FACT)),
     partitioning=by_month("bar_date"),
     sort_by=("ticker", "bar_date"),
 )
@@ -51,6 +61,7 @@ def last_deliveries(job: str, **columns: str) -> TableSpec:
         {"id": "string", "ticker": "string", **delivery, **columns},
         Rules(key=("id",)),
         partitioning=by_hash("id"),
+        mostly_inserts=True,
     )
 
 
@@ -64,11 +75,7 @@ def _merge_versions(
 ) -> DataFrame:
     """Let `choose` make one row per id from the new versions and the stored rows of those ids."""
     ids = versions.select("id")
-
-    def merge(matching: DataFrame) -> DataFrame:
-        return choose(matching.unionByName(versions))
-
-    return table.revise(ids, lambda stored: change_matching(stored, ids, merge))
+    return change_keys(table, ids, lambda stored: choose(stored.unionByName(versions)))
 
 
 def _first_and_last(versions: DataFrame) -> DataFrame:
@@ -123,48 +130,76 @@ def stream_search_index(
         ids = delivered.select("id")
         revised = delivered
         if indexed.exists():
-            known = keep_keys(indexed.read_around(ids), ids)
+            known = keep_keys(indexed.read_around(KeyProbe(indexed, ids).stored), ids)
             winners = dedupe_news(known.unionByName(delivered))
             revised = materialize(winners.join(known, ["id", "ticker", "source_text"], "left_anti"))
-        stale = revised.selectExpr("id AS article_id")
         embedded = embed_chunks(chunk_articles(revised, chunking), encoder)
-        chunks = serving_rows(embedded, CHUNKS, datetime.now(UTC))
-        first_chunks = revised.selectExpr("concat(id, ':0') AS id")
+        chunks = materialize(serving_rows(embedded, CHUNKS, datetime.now(UTC)))
+        stale = revised.selectExpr("id AS article_id")
         # Chunks go first. After a stop between the commits, the same articles count as revised.
-        store.table(CHUNKS).revise(first_chunks, lambda stored: replace(stored, stale, chunks))
-        update_vector_index(store, stale)
+        replace_chunks(store, _chunks_of(store.table(CHUNKS), stale), chunks)
+        if chunking.max_chunks is not None:
+            cut = cut_articles(revised, chunking)
+            store.table(CUT_ARTICLES).revise(stale, lambda listed: replace(listed, stale, cut))
+            log_cuts(cut)
         merge_last_deliveries(indexed, delivered)
 
     return start("search_index", responses, store, apply, interval)
 
 
+def _chunks_of(chunks: Table, articles: DataFrame) -> DataFrame:
+    """The ids of some articles' chunks. Only buckets in which one has a first chunk are read."""
+    indexed = KeyProbe(chunks, articles.selectExpr("concat(article_id, ':0') AS id")).stored
+    return materialize(keep_keys(chunks.read_around(indexed), articles).select("id"))
+
+
 def stream_news_counts(
-    store: Store, responses: DataFrame, interval: str | None = None
+    store: Store, responses: DataFrame, memory: str = "3 days", interval: str | None = None
 ) -> StreamingQuery:
     """Count deliveries and distinct articles per ticker and day of publication, exactly.
 
     Each delivery states two facts: that it happened, and that its article exists. Spark's state
-    store lets each fact through once, and a running aggregate counts the two kinds. There is no
-    watermark, because an article can turn up weeks late.
+    store absorbs the repeats of a fact for at least the `memory` after its arrival, and forgets it
+    after twice that. What passes is looked up in a table of all counted facts, so a repeat that is
+    weeks late still counts once. Expiry goes by arrival, so no row is ever too late.
     """
     deliveries = date_news(usable(article_records(responses))).where("bar_date IS NOT NULL")
     facts = deliveries.selectExpr(
         "ticker",
         "bar_date",
         "fetched_at",
+        "current_timestamp() AS arrived_at",
         "stack(2, true, id, false, concat(response_id, ':', position)) AS (is_article, fact)",
     )
-    counts = (
-        facts.dropDuplicates(["ticker", "bar_date", "is_article", "fact"])
-        .groupBy("ticker", "bar_date")
-        .agg(
-            F.expr("count_if(is_article) AS articles"),
-            F.expr("count_if(NOT is_article) AS deliveries"),
-            F.min("fetched_at").alias("first_fetched_at"),
-        )
-    )
-
-    def apply(changed: DataFrame) -> None:
-        merge_into(store.table(NEWS_COUNTS), materialize(changed))
+    recent = facts.withWatermark("arrived_at", memory).dropDuplicatesWithinWatermark(list(_FACT))
 
-    return start("news_counts", counts, store, apply, interval, output_mode="update")
+    def apply(batch: DataFrame) -> None:
+        arrived, counted = materialize(batch), store.table(COUNTED_FACTS)
+        if arrived.isEmpty():
+            return
+        probe = KeyProbe(counted, arrived)
+        new = drop_keys(arrived, probe.stored)
+        if not new.isEmpty():
+            _add_counts(store.table(NEWS_COUNTS), new, counted.version)
+            counted.append(new)
+            probe.remember()
+
+    return start(COUNTED_FACTS.name, recent, store, apply, interval)
+
+
+def _add_counts(counts: Table, facts: DataFrame, facts_version: int) -> None:
+    """Count the facts that the table of that version lacks, unless an earlier attempt did."""
+    progress, key = {"facts_version": facts_version}, NEWS_COUNTS.key
+    if counts.notes() == progress:
+        return
+
+    def totals(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("articles", "deliveries"))
+        return rows.groupBy(*key).agg(*sums, F.min("first_fetched_at").alias("first_fetched_at"))
+
+    ones = facts.selectExpr(*key, "int(is_article)", "int(NOT is_article)", "fetched_at")
+    gains = materialize(totals(ones.toDF(*NEWS_COUNTS.columns)))
+    if facts_version == 0:
+        counts.overwrite(gains, progress)
+    else:
+        change_keys(counts, gains.select(*key), lambda old: totals(old.union(gains)), progress)

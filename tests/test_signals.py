@@ -192,6 +192,17 @@ def test_two_articles_that_mention_everything_form_no_pairs(spark):
     ]
 
 
+def test_long_lists_form_no_pairs_though_each_ticker_has_news_of_its_own(spark):
+    everything = [f"T{number}" for number in range(100_000)]
+    own = [[ticker] for ticker in everything] + [["T1", "T2"], ["T3", "X"], ["X", "T3"]]
+    found = mentions.peer_groups(mentioning(spark, [everything, everything, *own]))
+    assert rows_of(found.groupBy("links", "group_id", "group_size").count()) == [
+        (1, "T0", 100_001, 1),
+        (99_999, "T0", 100_001, 99_999),
+        (100_000, "T0", 100_001, 1),
+    ]
+
+
 def test_a_repeated_key_among_the_insights_costs_no_mention(spark):
     payload = '{"tickers":["B"],"insights":[{"x":1,"x":2},{"ticker":"B","sentiment":"negative"}]}'
     story = {"id": "a", "ticker": "A", "payload": payload, "published_utc": noon(1)}

@@ -66,44 +66,87 @@ def peer_groups(articles: DataFrame, min_articles: int = 2) -> DataFrame:
     Two tickers are linked if at least `min_articles` articles mention both. A group is named after
     its smallest ticker, and `links` counts a ticker's direct partners.
 
-    Tickers that always appear together are *twins* and have the same partners. Only the first of
-    them forms pairs, so a list of thousands that articles keep repeating counts as one ticker.
+    Only short lineups are expanded into pairs of tickers. Tickers that stand in the same long ones
+    are *twins*, of which only the first forms pairs. So a list of thousands that articles keep
+    repeating counts as one ticker, whatever other news its members have.
     """
     # Named in the step before `explode`, beside which it would be hashed once per ticker.
-    lineups = (
+    lineups = materialize(
         _with_mentions(articles)
         .groupBy(F.sort_array("mentioned").alias("tickers"))
         .agg(F.count("*").alias("articles"), F.md5(F.to_json("tickers")).alias("lineup"))
     )
-    mentions = materialize(lineups.selectExpr("lineup", "articles", "explode(tickers) AS ticker"))
-    tickers = materialize(_with_twins(mentions, min_articles))
-    firsts = tickers.where(F.expr("ticker = first") & (F.col("articles") >= min_articles))
+    is_long = F.size("tickers") > LONG_LINEUP
+    listed = lineups.where(is_long).selectExpr("lineup", "articles", "explode(tickers) AS ticker")
+    pairs = materialize(_joint_mentions(lineups.where(~is_long)))
+    partners = lineups.selectExpr("explode(tickers) AS ticker", "0L AS links")
+    edges = direct = pairs.where(F.col("articles") >= min_articles).select("low", "high")
+    if not listed.isEmpty():
+        twins = materialize(_with_twins(listed, min_articles))
+        direct = materialize(_links_beyond_lists(pairs, listed, twins, min_articles))
+        list_edges, list_partners = _list_links(listed, twins, min_articles)
+        edges, partners = direct.union(list_edges), partners.union(list_partners)
+
+    members = materialize(
+        partners.union(direct.selectExpr("explode(array(low, high))", "1L"))
+        .groupBy("ticker")
+        .agg(F.sum("links").alias("links"))
+        .join(connected_components(edges).toDF("root", "ticker"), "ticker", "left")
+        .selectExpr("ticker", "coalesce(root, ticker) AS group_id", "links")
+    )
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    grouped = salted_join(members, sizes, ["group_id"], spread_by="ticker")
+    return grouped.select("ticker", "group_id", "group_size", "links")
+
+
+def _list_links(
+    listed: DataFrame, twins: DataFrame, min_articles: int
+) -> tuple[DataFrame, DataFrame]:
+    """What long lineups link by themselves: edges that connect as much, and each ticker's count."""
+    firsts = twins.where(F.expr("ticker = first") & (F.col("articles") >= min_articles))
     shortened = (
-        salted_join(mentions, firsts.select("ticker"), ["ticker"], spread_by="lineup")
+        salted_join(listed, firsts.select("ticker"), ["ticker"], spread_by="lineup")
         .groupBy("lineup", "articles")
         .agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
         .groupBy("tickers")
         .agg(F.sum("articles").alias("articles"))
     )
     links = materialize(_links(materialize(shortened), min_articles))
-
     ends = links.selectExpr("stack(2, low, high, high, low) AS (first, ticker)")
     partners = (
         salted_join(ends, firsts.select("ticker", "twins"), ["ticker"], spread_by="first")
         .groupBy("first")
         .agg(F.sum("twins").alias("partners"))
-        .join(connected_components(links).toDF("root", "first"), "first", "left")
     )
-    members = materialize(
-        salted_join(tickers, partners, ["first"], spread_by="ticker", how="left").selectExpr(
-            "ticker",
-            "coalesce(root, first) AS group_id",
-            "twins - 1 + coalesce(partners, 0) AS links",
-        )
+    counted = salted_join(twins, partners, ["first"], spread_by="ticker", how="left")
+    stars = twins.where("ticker != first").select("first", "ticker")
+    return links.union(stars), counted.selectExpr("ticker", "twins - 1 + coalesce(partners, 0)")
+
+
+def _links_beyond_lists(
+    pairs: DataFrame, listed: DataFrame, twins: DataFrame, min_articles: int
+) -> DataFrame:
+    """The pairs from short lineups that are linked, but would not be by long lineups alone.
+
+    The long lineups of a pair's less listed ticker are looked up for the other one.
+    """
+    ends = pairs.selectExpr("low", "high", "explode(array(low, high)) AS ticker")
+    lookups = materialize(
+        salted_join(ends, twins.select("ticker", "articles"), ["ticker"], spread_by="low, high")
+        .groupBy("low", "high")
+        .agg(F.expr("min_by(ticker, struct(articles, ticker)) AS ticker"), F.count("*").alias("n"))
+        .where("n = 2")
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    grouped = salted_join(members, sizes, ["group_id"], spread_by="ticker")
-    return grouped.select("ticker", "group_id", "group_size", "links")
+    shared = (
+        salted_join(lookups, listed.select("ticker", "lineup"), ["ticker"], spread_by="low, high")
+        .withColumn("ticker", F.expr("IF(ticker = low, high, low)"))
+        .join(listed, ["ticker", "lineup"])
+        .groupBy("low", "high")
+        .agg(F.sum("articles").alias("in_lists"))
+    )
+    missing = min_articles - F.coalesce("in_lists", F.lit(0))
+    weighed = pairs.join(shared, ["low", "high"], "left")
+    return weighed.where(missing.between(1, F.col("articles"))).select("low", "high")
 
 
 def _with_twins(mentions: DataFrame, min_articles: int) -> DataFrame:

@@ -41,7 +41,8 @@ def test_topics_equal_an_exact_decomposition(spark, texts, as_on_a_cluster):
     learnt = learn_word_vectors(passages(spark, [*texts, *texts[:1] * 300, None, ""]))
     words, distinct = learnt.vocabulary.words.to_pylist(), {*texts, ""}
     held = np.array([[word in re.findall(r"\w+", t.lower()) for word in words] for t in distinct])
-    matrix = unit_rows(held * np.log((len(held) + 1) / held.sum(axis=0)))
+    weights = np.ceil(256 * np.log((len(held) + 1) / held.sum(axis=0)))
+    matrix = unit_rows(held * weights)
     exact, topics = np.cov(matrix.T), learnt.topics.astype(float)
     found = topics @ topics.T
     np.testing.assert_allclose(found / found.max(), exact / exact.max(), atol=0.002)

@@ -9,6 +9,7 @@ from tickerloom.operators import bloom, joins, merge
 from tickerloom.plans import merging
 from tickerloom.plans.merging import KeyProbe, insert_absent, key_filter_spec, merge_into
 from tickerloom.schemas import ARTICLES, CHUNKS
+from tickerloom.sources import store as store_module
 from tickerloom.sources.store import Table
 
 FILTER = key_filter_spec(ARTICLES)
@@ -50,6 +51,16 @@ def test_a_mixed_batch_reads_and_rewrites_only_the_bucket_of_its_update(spark, s
     assert stored.version == 2
 
 
+def test_folding_many_appends_spares_the_bulk_of_each_bucket(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 3)
+    stored = store.table(ARTICLES)
+    bulk = set(stored.overwrite(articles(spark, range(40_000))).inputFiles())
+    for first in range(40_000, 40_500, 100):
+        after = stored.append(articles(spark, range(first, first + 100)))
+    assert bulk < set(after.inputFiles()) and after.count() == 40_500
+    assert len({file.rpartition("/")[0] for file in after.inputFiles()}) <= 3 * len(bulk)
+
+
 def test_the_filter_misses_no_key_and_passes_few_others(spark):
     held, others = (spark.range(start, start + 64_000).toDF("key") for start in (0, 10**6))
     blocks = 64_000 // bloom.KEYS_PER_BLOCK

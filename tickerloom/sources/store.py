@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -36,7 +36,7 @@ DEFAULT_BUCKETS = 8
 # A table that is written whole and turns out to have buckets of twice this size gets more of them.
 BUCKET_BYTES = 2**30
 
-# A partition that appends have split over this many folders is rewritten as one.
+# When appends have split a partition over this many folders, its small ones are rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 16
 
 # Each task writes a file per partition. With more tasks than this, a shuffle keeps the files few.
@@ -247,8 +247,10 @@ class Table:
         notes: Notes | None,
         check: Check | None = None,
     ) -> DataFrame:
-        pieces = Counter(map(_partition_of, kept))
-        crowded = [f for f in kept if pieces[_partition_of(f)] >= MAX_FOLDERS_PER_PARTITION]
+        pieces = defaultdict(list)
+        for folder in kept:
+            pieces[_partition_of(folder)].append(folder)
+        crowded = [folder for folders in pieces.values() for folder in self._to_fold(folders)]
         rows = self._conform(rows)
         configured = int(self._store.spark.conf.get(BUCKETS_SETTING, str(base.buckets)))
         buckets = base.buckets if kept else configured
@@ -269,6 +271,15 @@ class Table:
         self.register()
         return self._scan(folders)
 
+    def _to_fold(self, folders: Sequence[str]) -> list[str]:
+        """A crowded partition's folders, but for those that outweigh all smaller ones together."""
+        if len(folders) < MAX_FOLDERS_PER_PARTITION:
+            return []
+        sized = sorted((self._folder.size(folder), folder) for folder in folders)
+        while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+            sized.pop()
+        return [folder for _, folder in sized]
+
     def _save(self, rows: DataFrame, buckets: int) -> list[str]:
         write = f"data/{uuid.uuid4().hex}"
         path = f"{self.location}/{write}"

@@ -41,11 +41,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents, so that each source has its weight's share of the words.
 
     A document comes once per epoch, under the same id. One row per source at most is cut short, to
-    meet the budget exactly. Texts without words go, and a null source is a source of its own.
+    meet the budget exactly; its `n_chars` follows, if there is such a column. Texts without words
+    go, and a null source is a source of its own.
     """
     mixed = repeat_epochs(mix_sources(_boxed(docs), cycle_weights(docs, SOURCE_WEIGHTS)))
     text, document = F.col("text"), F.col("document")
-    cut = document.withField("text", text).withField("n_chars", F.length(text))
+    cut = document.withField("text", text)
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.length(text))
     taken = F.when(text == document["text"], document).otherwise(cut)
     return mixed.select(taken.alias("document")).select("document.*")
 

@@ -8,8 +8,9 @@ items finds every shared window. Each hit is then extended word by word, which m
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.binding import let
 from tickerloom.llm.rows import KEY, carry, keyed, merge_spans, restore, total_length
-from tickerloom.llm.words import PLAIN_WORD, count_matches, indexes, let, plain_words, text_or_empty
+from tickerloom.llm.words import PLAIN_WORD, count_matches, indexes, plain_words, text_or_empty
 from tickerloom.operators.joins import salted_join
 from tickerloom.scratch import stage
 

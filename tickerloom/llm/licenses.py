@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.binding import let
 from tickerloom.llm.license_templates import TEMPLATES, Template
 from tickerloom.llm.rows import carry, restore
-from tickerloom.llm.words import indexes, let, plain_words, text_or_empty
+from tickerloom.llm.words import indexes, plain_words, text_or_empty
 
 _POSTINGS_TYPE = "map<string, array<struct<template: int, offset: bigint>>>"
 _TEMPLATES_TYPE = """array<struct<

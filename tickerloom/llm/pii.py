@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.binding import let
 from tickerloom.llm.rows import KEY, carry, keyed, restore
-from tickerloom.llm.words import ALL_STOP_WORDS, count_matches, find_all, let
+from tickerloom.llm.words import ALL_STOP_WORDS, count_matches, find_all
 from tickerloom.operators.joins import salted_join
 from tickerloom.scratch import stage
 

@@ -1,11 +1,12 @@
 """Carrying documents through an operator, and attaching what it found out about them."""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.session import session_setting
+
 # Identifies a document even where its id is null or repeated. Only repeated rows share it.
 KEY = ["id_hash", "text_hash"]
 
@@ -62,18 +63,6 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting for a while. If it has that value already, it is left alone."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before != value:
-            spark.conf.set(key, before)
-
-
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each job's shuffle files when it ends, not at a later garbage collection."""
     return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")

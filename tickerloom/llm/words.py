@@ -1,7 +1,6 @@
 """Column expressions that cut texts into words."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,11 +21,6 @@ STOP_WORDS = {
 ALL_STOP_WORDS = sorted({word for words in STOP_WORDS.values() for word in words.split()})
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once per row however often a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def text_or_empty() -> Column:
     """The `text` column, with null as the empty text."""
     return F.coalesce("text", F.lit(""))

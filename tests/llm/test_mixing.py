@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, collected, frame, prose, rows_of, spaced_words, with_odd_rows
 from tickerloom.llm.mixing import cycle_weights, mix_sources, repeat_epochs
+from tickerloom.llm.prefix_sums import random_fraction
+from tickerloom.llm.rows import KEY, key_columns
 
 # By code point the emoji comes last, although in UTF-16 it would precede the fullwidth letter.
 SOURCES = ["hot"] * 30 + ["z"] * 6 + ["ｚ"] * 5 + ["😀"] * 5 + ["A", "a", "a", "a", None]
@@ -54,6 +56,14 @@ def test_every_source_gives_exactly_its_target(spark, as_on_a_cluster):
     cut = [row for row in rows if row["taken"] % max(row["size"], 1)]
     assert set(bag(cut, "source").values()) == {1}
 
+    drawn = docs.withColumns(key_columns()).orderBy(random_fraction(0, *KEY))
+    order, left = collected(drawn), Counter(taken)
+    for row in order * 3:
+        amount = min(len(spaced_words(row["text"])), left[row["source"]])
+        row["taken"] = row.get("taken", 0) + amount
+        left[row["source"]] -= amount
+    assert bag(rows, "doc_id", "text", "taken") == bag(order, "doc_id", "text", "taken")
+
     repeated = collected(repeat_epochs(mixed))
     assert words_by_source(repeated, lambda row: len(spaced_words(row["text"]))) == taken
 

@@ -28,3 +28,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert len(bag(placed, "shard", "slot")) == len(placed)
     assert len(bag(placed, "shard")) == 24
     assert (bag(placed, *DOCUMENTS.names) - bag(rows * 3)).total() <= 3
+
+
+def test_the_mix_needs_no_column_of_lengths(spark):
+    docs = frame(spark, rows_of([prose(seed, 70) for seed in range(5)], "ab")).drop("n_chars")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert sum(len(row["text"].split()) for row in collected(mixed)) == 350

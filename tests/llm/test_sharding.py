@@ -2,8 +2,12 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, collected, frame, prose, rows_of, with_odd_rows
+from tickerloom.llm import sharding
+from tickerloom.llm.prefix_sums import random_fraction
+from tickerloom.llm.rows import KEY, key_columns
 from tickerloom.llm.sharding import interleave_shards, write_shards
 
 SOURCES = ["hot"] * 6 + ["books", "books", "code", None]
@@ -23,11 +27,31 @@ def test_shards_are_even_gapless_and_mixed_like_the_corpus(spark, as_on_a_cluste
         for source, total in bag(ROWS, "source").items():
             assert abs(bag(rows, "source")[source] - total / 7) < 2
 
-    totals, seen, fractions = Counter(row["source"] for row in ROWS), Counter(), []
-    for row in sorted(placed, key=lambda row: (row["shard"], row["slot"])):
-        fractions.append((seen[row["source"]] + 0.5) / totals[row["source"]])
+
+def test_places_equal_a_plain_sort_by_fractional_rank(spark):
+    docs = frame(spark, rows_of([f"text {i % 40}" for i in range(500)], SOURCES))
+    draws = {"draw": random_fraction(3, *KEY, "repeat"), "phase": random_fraction(3, "source")}
+    rows = collected(docs.withColumns(key_columns() | {"repeat": F.lit(1)}).withColumns(draws))
+    totals, seen = Counter(row["source"] for row in rows), Counter()
+    for row in sorted(rows, key=lambda row: row["draw"]):
+        row["rank"] = (seen[row["source"]] + row["phase"]) / totals[row["source"]]
         seen[row["source"]] += 1
-    assert fractions == sorted(fractions)
+    filled = Counter()
+    for place, row in enumerate(sorted(rows, key=lambda row: row["rank"])):
+        row["shard"] = place * 7 // len(rows)
+        row["slot"] = filled[row["shard"]]
+        filled[row["shard"]] += 1
+    placed = collected(interleave_shards(docs, 7, seed=3))
+    assert bag(placed, "doc_id", "shard", "slot") == bag(rows, "doc_id", "shard", "slot")
+
+
+def test_many_sources_of_one_document_crowd_no_range(spark, monkeypatch):
+    ranked, rank = [], sharding._rank
+    monkeypatch.setattr(sharding, "_rank", lambda rows: ranked.append(rows) or rank(rows))
+    source = "IF(id % 2 = 0, 'big', string(id)) AS source"
+    interleave_shards(spark.range(60_000).selectExpr("id AS doc_id", "'' AS text", source), 24)
+    ranges = collected(ranked[-1].groupBy(F.floor(F.col("fraction") * 32)).count())
+    assert max(row["count"] for row in ranges) < 1.1 * 60_000 / 32
 
 
 def test_only_the_seed_decides_the_order(spark, configure):

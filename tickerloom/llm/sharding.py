@@ -14,8 +14,9 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each document's `shard` and its `slot` in it, both gapless from 0.
 
     The rows of each `source` are shuffled by the seed, and the one of rank r out of n gets the
-    fractional rank (r + 1/2) / n. Sorting all rows by it spaces every source evenly, and the
-    sequence is cut into shards whose row counts are at most one apart.
+    fractional rank (r + u) / n. The phase u in [0, 1) is drawn per source, so that many small
+    sources do not crowd at one rank. Sorting all rows by it, and equal ranks by a hash of the id,
+    spaces every source evenly. The sequence is cut into shards whose sizes are at most one apart.
 
     Only keys are ranked; the documents themselves are shuffled once. A null source is a source of
     its own, and null or empty texts are placed like any other. Repeated rows, such as the epochs
@@ -29,7 +30,7 @@ def interleave_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     shuffled = keys.withColumn("fraction", random_fraction(seed, *KEY, "repeat"))
     in_source = _rank(shuffled.withColumn("group", F.col("stratum")))
-    fractional_rank = (F.col("before") + 0.5) / F.col("total")
+    fractional_rank = (F.col("before") + random_fraction(seed, "stratum")) / F.col("total")
     spaced = stage(in_source.select(*keys.columns, fractional_rank.alias("fraction")))
     places = (
         _rank(spaced.withColumn("group", F.lit(0)))

@@ -74,3 +74,16 @@ def test_ties_among_hashes_and_a_full_sieve_lose_nothing(spark, monkeypatch, win
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert_equals_brute_force(spark, rows_of([prose(0, 20), None]), [], 10, 7)
+
+
+def test_hits_do_not_grow_with_the_items_that_share_an_instruction(spark, monkeypatch):
+    merged, merge_spans, instruction = [], decontamination.merge_spans, prose("instruction", 20)
+    monkeypatch.setattr(
+        decontamination, "merge_spans", lambda hits: merged.append(hits) or merge_spans(hits)
+    )
+    docs = frame(spark, rows_of([f"{instruction} text{number}" for number in range(300)]))
+    items = benchmark_of(spark, [(number, f"{instruction} item{number}") for number in range(200)])
+    found = collected(find_contamination(docs, items))
+    assert {(row["n_hit"], len(row["item_ids"])) for row in found} == {(20, 200)}
+    # A text has eleven such windows, and each holds four fingerprints at most.
+    assert merged[0].count() <= 300 * 11 * 4

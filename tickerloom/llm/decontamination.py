@@ -2,7 +2,8 @@
 
 Of the k-grams in each window of words, only the one with the smallest hash is kept as a
 fingerprint. Equal windows choose the same one, so joining the fingerprints of documents and test
-items finds every shared window. Each hit is then extended word by word, which makes it exact.
+items finds every shared window. Each hit is then extended to the windows around it, whose words
+are compared, which makes it exact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,10 +44,11 @@ def find_contamination(
     texts = keyed(docs, words=plain_words(text_or_empty()))
     texts = texts.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
     probes = stage(_with_context(_sift(_winnow(texts, gram), tests), gram))
-    hits = stage(_extend(probes, tests))
+    windows, item_sets = _distinct_windows(tests)
+    matched = salted_join(_extend(probes), windows, ["fingerprint", "words"], "id_hash, start")
+    hits = stage(matched.select(*KEY, "start", F.expr("start + size(words) AS end"), "item_set"))
 
-    item_ids = hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = merge_spans(hits).join(item_ids, KEY)
+    found = merge_spans(hits).join(_item_ids(hits, item_sets), KEY)
     rows = carry(docs, n_words=count_matches(text_or_empty(), PLAIN_WORD)).join(found, KEY, "left")
     spans = F.coalesce("spans", F.array())
     return restore(
@@ -93,7 +95,7 @@ def _sift(fingerprints: DataFrame, tests: DataFrame) -> DataFrame:
 
 
 def _with_context(fingerprints: DataFrame, gram: int) -> DataFrame:
-    """Keep only the words in reach of a window around the fingerprint, nearest first."""
+    """Keep only the words in reach of a window around the fingerprint."""
     words, length, position = F.col("words"), F.col("length"), F.col("position")
     size = F.least(length, F.lit(gram))
     behind = F.least(position, length - size)
@@ -101,25 +103,40 @@ def _with_context(fingerprints: DataFrame, gram: int) -> DataFrame:
         {
             "fingerprint": F.xxhash64(length, F.slice(words, position + 1, size)),
             "ahead": F.slice(words, position + 1, length),
-            "behind": F.reverse(F.slice(words, position - behind + 1, behind)),
+            "behind": F.slice(words, position - behind + 1, behind),
         }
     ).drop("words")
 
 
-def _extend(probes: DataFrame, tests: DataFrame) -> DataFrame:
-    """Grow each pair of equal fingerprints both ways, and keep the spans that hold a window."""
+def _extend(fingerprints: DataFrame) -> DataFrame:
+    """One row per whole window around each fingerprint, with its `start` and its `words`."""
+    behind, ahead, length, shift = map(F.col, ("behind", "ahead", "length", "shift"))
+    return (
+        fingerprints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size(behind))))
+        .withColumn("words", F.slice(F.concat(behind, ahead), shift + 1, length))
+        .where(F.size("words") == length)
+        .withColumn("start", F.col("position") - F.size(behind) + shift)
+    )
+
+
+def _distinct_windows(tests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each window of the items once, with a hash of its items as `item_set`; and those sets.
+
+    An instruction that thousands of items share thus meets a document once, not once per item.
+    """
+    window = ["fingerprint", "words"]
+    held = stage(_extend(tests).select(*window, "item_id").distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")) for half in range(2))
+    windows = stage(held.groupBy(*window).agg(F.struct(*halves).alias("item_set")))
+    members = salted_join(held, windows, window, spread_by="item_id")
+    return windows, stage(members.select("item_set", "item_id").distinct())
 
-    def agreeing(side: str) -> Column:
-        differs = F.zip_with(side, f"item_{side}", lambda ours, theirs: ~ours.eqNullSafe(theirs))
-        return F.array_position(F.array_append(differs, True), True).cast("int") - 1
 
-    contexts = tests.selectExpr(
-        "fingerprint", "item_id", "ahead AS item_ahead", "behind AS item_behind"
-    ).distinct()
+def _item_ids(hits: DataFrame, item_sets: DataFrame) -> DataFrame:
+    largest = item_sets.groupBy("item_set").count().agg(F.max("count")).first()[0] or 1
+    quoted = stage(hits.select(*KEY, "item_set").distinct())
     return (
-        salted_join(probes, stage(contexts), ["fingerprint"], spread_by="id_hash, position")
-        .withColumn("start", F.col("position") - agreeing("behind"))
-        .withColumn("end", F.col("position") + agreeing("ahead"))
-        .where(F.col("end") - F.col("start") >= F.col("length"))
-        .select(*KEY, "item_id", "start", "end")
+        salted_join(quoted, item_sets, ["item_set"], spread_by="id_hash", fan_out=largest)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )

@@ -1,8 +1,9 @@
 """Personal data, found by bootstrapping from seeds (Riloff and Jones, 1999).
 
-Addresses and numbers of a known form are the seeds. The words around them become patterns, a
-pattern that mostly holds known entities is trusted, and whatever else it holds becomes known in
-turn. That finds identifiers of forms that nobody listed.
+Addresses and numbers of a known form are the seeds. The words around them become patterns, and a
+pattern that holds many known entities and few others is trusted. What mostly stands in trusted
+patterns becomes known in turn. That finds identifiers of forms that nobody listed. Secrets have no
+form at all, so for them a few patterns are the seeds.
 """
 
 from collections.abc import Callable
@@ -26,6 +27,18 @@ CONTEXT_CHARS = 64
 # Each pattern counts as holding so many more unknown entities, so a few lucky ones prove nothing.
 PATTERN_DOUBT = 2
 
+# A trusted pattern has this much of R log2 F, for F known entities that make up a share R of all.
+MIN_RLOGF = 2
+
+# An identifier stands in a trusted pattern in at least this share of the documents that hold it.
+MIN_SUPPORT = 0.5
+
+# What is assigned to one of these words, by ":" or "=", is a secret with this confidence.
+SECRET_WORDS = ("token", "secret", "password", "passwd", "passphrase", "key", "apikey")
+SECRET_CONFIDENCE = 0.9
+
+_DATE = r"^(?:(?:19|20)\d\d([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2(?:19|20)\d\d)$"
+
 
 def _is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255)
@@ -61,16 +74,16 @@ FORMS = {
     "phone": Form(
         r"\+[0-9][ ().0-9-]+[0-9]", lambda value: count_matches(value, "[0-9]").between(8, 15)
     ),
-    # What might be an identifier: groups of digits, or a token with a digit or an @ in it.
+    # What might be an identifier: groups of digits, or a token with a digit or an @; no date.
     DISCOVERED: Form(
         r"(?<![\w@.+-])(?:[(+]?\d++(?:(?:\) ?| \(|[ ./-])\d++)++(?![\w@])"
         r"|(?=[A-Za-z_.+-]*+[\d@])[\w@+]++(?:[.-][\w@+]++)*+)",
-        lambda value: F.length(value) >= MIN_IDENTIFIER_CHARS,
+        lambda value: (F.length(value) >= MIN_IDENTIFIER_CHARS) & ~value.rlike(_DATE),
     ),
 }
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float = 0.6) -> DataFrame:
     """Add each document's `spans`: `kind`, `start`, `end` (exclusive) and `confidence`.
 
     Positions count code points. Spans are sorted by kind, in the order of `FORMS`, and then by
@@ -125,23 +138,20 @@ def redact(found: DataFrame) -> DataFrame:
 def bootstrap(mentions: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
     """Pass confidence back and forth between entities and patterns; returns the known entities.
 
-    A pattern has the mean confidence of its entities, unknown ones counting 0. An entity has that
-    of its best trusted pattern. The rounds end early once one discovers nothing.
+    A pattern has the mean confidence of its entities, unknown ones counting 0. In each document, an
+    entity's best trusted pattern vouches for it. Its confidence is the chance that not all of those
+    patterns are wrong. The rounds end early once one discovers nothing.
     """
-    edges = stage(mentions.select("entity", F.explode("patterns").alias("pattern")).distinct())
+    pattern = F.explode("patterns").alias("pattern")
+    uses = stage(mentions.select("entity", "text_hash", pattern).distinct())
+    edges = stage(uses.select("entity", "pattern").distinct())
+    spread = stage(mentions.groupBy("entity").agg(F.count_distinct("text_hash").alias("documents")))
     seeds = mentions.where("is_seed").select("entity", F.lit(1.0).alias("confidence"))
     known = stage(seeds.distinct())
     n_known = known.count()
     for _ in range(rounds):
-        trusted = stage(
-            salted_join(edges, known, ["entity"], spread_by="pattern", how="left")
-            .groupBy("pattern")
-            .agg((F.sum("confidence") / (F.count("*") + PATTERN_DOUBT)).alias("confidence"))
-            # Rounding hides the order in which the sum was formed.
-            .withColumn("confidence", F.round("confidence", 6))
-            .where(F.col("confidence") >= min_confidence)
-        )
-        reached = salted_join(edges, trusted, ["pattern"], spread_by="entity").drop("pattern")
+        trusted = stage(_trusted_patterns(edges, known, min_confidence))
+        reached = _supported_entities(uses, trusted, spread)
         known = stage(
             known.unionByName(reached).groupBy("entity").max("confidence").toDF(*known.columns)
         )
@@ -151,6 +161,36 @@ def bootstrap(mentions: DataFrame, rounds: int, min_confidence: float) -> DataFr
     return known
 
 
+def _trusted_patterns(edges: DataFrame, known: DataFrame, min_confidence: float) -> DataFrame:
+    # Rounding hides the order in which a sum was formed.
+    found = F.round(F.sum("confidence"), 6)
+    share = found / (F.count("*") + PATTERN_DOUBT)
+    earned = F.when((share >= min_confidence) & (share * F.log2(found) >= MIN_RLOGF), share)
+    is_seed = F.col("pattern").isin([f"{word}: _" for word in SECRET_WORDS])
+    return (
+        salted_join(edges, known, ["entity"], spread_by="pattern", how="left")
+        .groupBy("pattern")
+        .agg(F.greatest(earned, F.when(is_seed, SECRET_CONFIDENCE)).alias("confidence"))
+        .dropna()
+    )
+
+
+def _supported_entities(uses: DataFrame, trusted: DataFrame, spread: DataFrame) -> DataFrame:
+    doubt = F.product(1 - F.col("best.confidence"))
+    return (
+        salted_join(uses, trusted, ["pattern"], spread_by="entity, text_hash")
+        .groupBy("entity", "text_hash")
+        .agg(F.max(F.struct("confidence", "pattern")).alias("best"))
+        .groupBy("entity", "best")
+        .count()
+        .groupBy("entity")
+        .agg(F.round(1 - doubt, 6).alias("confidence"), F.sum("count").alias("vouched"))
+        .join(spread, "entity")
+        .where(F.col("vouched") >= MIN_SUPPORT * F.col("documents"))
+        .select("entity", "confidence")
+    )
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """One row per valid match of any form, with its place, its `entity` and its `patterns`."""
     texts = keyed(docs, text=F.col("text")).where(F.col("text").rlike("[0-9@]"))
@@ -202,7 +242,8 @@ def _matches(text: Column, kind: str) -> Column:
 def _patterns(before: Column, after: Column) -> Column:
     """The word before a mention, the two before it, and those on both sides, on the same line.
 
-    Stop words alone say nothing about what follows them, so they make no pattern.
+    The word before it makes one more pattern if it assigns the mention, by ":" or "=". Stop words
+    alone say nothing about what follows them, so they make no pattern.
     """
     word, gap = r"(\p{L}++)", r"[^\p{L}\p{N}\n]"
     leading = rf"(?:{word}{gap}++)?{word}{gap}*+\z"
@@ -217,6 +258,7 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array_compact(
         F.array(
             pattern("%s _", first),
+            F.when(before.rlike(rf"[:=]{gap}*+\z"), pattern("%s: _", first)),
             pattern("%s %s _", second, first),
             pattern("%s _ %s", first, following),
         )

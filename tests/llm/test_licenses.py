@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests.llm.corpora import bag, collected, frame, plain_words, prose, rows_of, with_odd_rows
-from tickerloom.llm.license_templates import FAMILY_NAMES, NOTICES, Template
+from tickerloom.llm.license_templates import FAMILY_NAMES, NOTICES, TEMPLATES, Template
 from tickerloom.llm.licenses import license_word_idf, scan_licenses
 
 
@@ -26,7 +26,9 @@ def test_family_names_equal_brute_force(spark):
         ]
         assert [(match["start"], match["label"]) for match in row["matches"]] == expected
         assert row["labels"] == sorted({label for _, label in expected})
-        assert (row["n_words"], row["score"]) == (len(words), float(bool(expected)))
+        longest = max((4 if label == "gpl" else 2 for _, label in expected), default=0)
+        assert row["n_words"] == len(words)
+        assert row["score"] == pytest.approx(1 - 0.5 ** (longest / 4))
 
 
 def test_notices_need_all_key_phrases_near_their_places(spark):
@@ -39,13 +41,60 @@ def test_notices_need_all_key_phrases_near_their_places(spark):
     ]
     found = collected(scan_licenses(frame(spark, rows_of(texts))).orderBy("doc_id"))
     for template, row in zip(NOTICES, found):
-        assert (template.label, 1.0) in [(m["label"], m["score"]) for m in row["matches"]]
+        assert (template.label, 1.0) in [(m["label"], m["coverage"]) for m in row["matches"]]
     reworded, denied, torn_apart, cut_off = found[len(NOTICES) :]
     assert reworded["labels"] == ["bsd"] and 0.5 < reworded["score"] < 1
     assert denied["labels"] == torn_apart["labels"] == []
     assert cut_off["labels"] == ["all-rights-reserved"] and cut_off["matches"][0]["start"] == 0
 
 
+def test_the_longest_name_gives_the_label_and_a_notice_outranks_a_name(spark):
+    labels = {
+        "please cc by email": ["cc-by"],
+        "CC BY-NC-SA": ["cc-by-nc-sa"],
+        "Creative Commons Attribution-NonCommercial-NoDerivatives": ["cc-by-nc-nd"],
+        "Creative Commons Attribution 4.0, or else CC BY-ND": ["cc-by", "cc-by-nd"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3.0"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["apache-2.0", "mit"],
+        "Er kommt mit dem ISC": [],
+        NOTICES[-1].wording: ["gpl", "gpl-3.0"],
+    }
+    found = collected(scan_licenses(frame(spark, rows_of(labels))).orderBy("doc_id"))
+    assert {row["text"]: row["labels"] for row in found} == labels
+    assert found[0]["score"] < 0.3 < found[4]["score"] < 0.99 < found[-1]["score"]
+
+
+def test_garbled_notices_equal_brute_force(spark):
+    draw = random.Random(0)
+
+    def garbled(template):
+        choices = (["", f"{word} x y z", *[word] * 25] for word in template.words)
+        return " ".join(map(draw.choice, choices))
+
+    def stands(words, at, phrase):
+        return at >= 0 and words[at : at + len(phrase)] == phrase
+
+    def starts(words, template):
+        anchor = max(template.phrases, key=lambda phrase: max(map(idf.get, phrase[1])))[0]
+        slack = {at: (4 + abs(at - anchor) // 10) * (at != anchor) for at, _ in template.phrases}
+        return [
+            max(start, 0)
+            for start in range(-anchor, len(words))
+            if all(
+                any(stands(words, start + at + d, phrase) for d in range(-slack[at], slack[at] + 1))
+                for at, phrase in template.phrases
+            )
+        ]
+
+    docs = frame(spark, rows_of(map(garbled, [*NOTICES, *NOTICES[-6:] * 4])))
+    idf, found = license_word_idf(docs, TEMPLATES), collected(scan_licenses(docs))
+    for row in found:
+        words = plain_words(row["text"])
+        expected = [(n, at) for n, one in enumerate(TEMPLATES) for at in starts(words, one)]
+        assert sorted((m["template"], m["start"]) for m in row["matches"]) == expected
+    assert 0.5 * len(found) < sum(bool(row["matches"]) for row in found) < len(found)
+
+
 def test_rarity_comes_from_the_corpus(spark):
     docs = frame(spark, rows_of(["mit mit mit license", "Mit dir", "by", "mit by", None]))
     idf = license_word_idf(docs, FAMILY_NAMES)

@@ -1,10 +1,16 @@
-"""All addresses, numbers and identifiers here are made up for the tests."""
+"""All addresses, numbers, identifiers and secrets here are made up for the tests."""
 
+import math
 import random
 import re
+from collections import defaultdict
 
+import pytest
+
+from tests import builders
 from tests.llm.corpora import ODD_TEXTS, bag, collected, frame, rows_of, with_odd_rows
-from tickerloom.llm.pii import DISCOVERED, find_personal_data, redact
+from tickerloom.llm import queries
+from tickerloom.llm.pii import DISCOVERED, bootstrap, find_personal_data, redact
 
 
 def digits(value):
@@ -100,3 +106,54 @@ def test_stop_words_copies_and_mixed_evidence_make_no_pattern(spark):
         "of the 1234567\nReach 7654321",
     ]
     assert discovered(spark, texts) == []
+
+
+def test_handles_and_secrets_are_found_but_no_date_and_no_common_number(spark):
+    handles, secret = [f"@user_{i:03d}" for i in range(30)], "0f1e2d3c4b5a69788796"
+    texts = [
+        *(f"Contact: person{i}@mail.example" for i in range(70)),
+        *(f"Contact: {value}" for value in (*handles, "2024-03-17", "ISO9001")),
+        *(f"Plant {i} has had ISO9001 since 2024-03-17." for i in range(2)),
+        f'api_key = "{secret}", but the key 1234567 opens a door',
+        f"They leaked {secret} again.",
+    ]
+    assert discovered(spark, texts) == [secret, secret, *handles]
+
+
+def test_the_iteration_equals_plain_python(spark, as_on_a_cluster):
+    draw, mentions = random.Random(1), []
+    for entity in range(300):
+        is_seed = draw.random() > entity / 150
+        for _ in range(draw.randint(1, 4)):
+            patterns = {f"cue {(entity + draw.randrange(60)) // 20}" for _ in range(2)}
+            mentions.append((str(entity), draw.randrange(9), is_seed, list(patterns)))
+    known = {entity: 1.0 for entity, _, is_seed, _ in mentions if is_seed}
+    held, places, sizes = defaultdict(set), defaultdict(lambda: defaultdict(set)), [len(known)]
+    for entity, text, _, patterns in mentions:
+        places[entity][text].update(patterns)
+        for pattern in patterns:
+            held[pattern].add(entity)
+    for _ in range(3):
+        sums = {pattern: sum(known.get(e, 0) for e in held[pattern]) for pattern in held}
+        shares = {pattern: sums[pattern] / (len(held[pattern]) + 2) for pattern in held}
+        trusted = {p for p, r in shares.items() if r >= 0.6 and r * math.log2(sums[p]) >= 2}
+        for entity, texts in places.items():
+            vouching = filter(None, (patterns & trusted for patterns in texts.values()))
+            best = [max((shares[p], p) for p in patterns) for patterns in vouching]
+            if 2 * len(best) >= len(texts):
+                confidence = 1 - math.prod(1 - share for share, _ in set(best))
+                known[entity] = max(confidence, known.get(entity, 0))
+        sizes.append(len(known))
+    columns = "entity string, text_hash bigint, is_seed boolean, patterns array<string>"
+    found = bootstrap(builders.frame(spark, columns, mentions), 3, 0.6)
+    assert dict(builders.rows_of(found)) == pytest.approx(known, abs=1e-5)
+    assert sizes[0] < sizes[1] < sizes[2] < 300
+
+
+def test_the_reports_count_and_mask_the_same_spans(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    masked = collected(queries.redacted_documents(spark, folder))
+    counted = collected(queries.personal_data(spark, folder))
+    assert bag(masked, "doc_id", "n_spans") == bag(counted, "doc_id", "n_spans")
+    assert any("<identifier>" in row["text"] for row in masked)
+    assert not any(re.search(r"@\w+\.\w|[0-9a-f]{40}", row["text"]) for row in masked)

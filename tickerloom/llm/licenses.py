@@ -3,6 +3,7 @@
 import json
 import math
 from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,17 @@ from tickerloom.llm.license_templates import TEMPLATES, Template
 from tickerloom.llm.rows import carry, restore
 from tickerloom.llm.words import indexes, plain_words, text_or_empty
 
+# A key phrase may stray by one more word for so many between it and the indexed one.
+WORDS_PER_SLACK = 10
+
+# Every so many words of a template that are found halve the doubt about a match.
+WORDS_PER_HALVING = 4
+
 _POSTINGS_TYPE = "map<string, array<struct<template: int, offset: bigint>>>"
 _TEMPLATES_TYPE = """array<struct<
     label: string,
     phrases: array<struct<offset: int, slack: int, words: array<string>>>,
+    longer: array<struct<offset: int, slack: int, words: array<string>>>,
     shares: array<struct<word: string, share: double>>,
     length: int
 >>"""
@@ -30,17 +38,20 @@ def scan_licenses(
     under the two rarest words of its rarest key phrase. Where a document has such a word, its
     postings say where the template would start, and the starts on which both words agree are
     verified: that phrase must stand there, and every other key phrase within `slack` words of its
-    place. ASCII punctuation and the case of A-Z are ignored. Documents are never shuffled.
-
-    A match has the `start` (in words from 0) and number of its `template`, a `label` and a `score`:
-    the share, by IDF, of the template's words that are found around it. Null and empty texts have
-    no matches and the score 0. Repeated rows get equal results.
+    place, or a few more if it is far off. ASCII punctuation and the case of A-Z are ignored.
+    Documents are never shuffled.
+
+    A match has the `start` (in words from 0) and number of its `template`, and a `label`. Its
+    `coverage` is the share, by IDF, of the template's words that are found around it. Its `score`
+    nears 1 as that comes to more words, so a full notice outranks a bare name. A match that
+    `is_superseded` is only the beginning of a longer name, as "CC BY" is in "CC BY-NC", and gives
+    no label. Null and empty texts have no matches and the score 0. Repeated rows get equal results.
     """
     if not templates:
         raise ValueError("a scan needs at least one template")
     idf = license_word_idf(docs, templates)
     anchors = [_anchor_phrase(template, idf) for template in templates]
-    described = [_describe(*pair, idf, slack) for pair in zip(templates, anchors)]
+    described = [_describe(*pair, templates, idf, slack) for pair in zip(templates, anchors)]
     catalog = _literal(described, _TEMPLATES_TYPE)
     rarest, second = _postings(anchors, idf)
 
@@ -59,12 +70,13 @@ def scan_licenses(
         return F.struct(F.size(words).cast("bigint").alias("n_words"), matches.alias("matches"))
 
     matches = F.col("scan.matches")
+    standing = F.filter(matches, lambda match: ~match["is_superseded"])
     return restore(
         carry(docs, scan=let(plain_words(text_or_empty()), scan)),
         docs,
         n_words=F.col("scan.n_words"),
         matches=matches,
-        labels=F.array_sort(F.array_distinct(matches["label"])),
+        labels=F.array_sort(F.array_distinct(standing["label"])),
         score=F.coalesce(F.array_max(matches["score"]), F.lit(0.0)),
     )
 
@@ -96,16 +108,24 @@ def _postings(
 
 
 def _describe(
-    template: Template, anchor: tuple[int, list[str]], idf: Mapping[str, float], slack: int
+    template: Template,
+    anchor: tuple[int, list[str]],
+    templates: Sequence[Template],
+    idf: Mapping[str, float],
+    slack: int,
 ) -> dict:
-    distinct = sorted(set(template.words))
+    def phrase(offset: int, words: list[str]) -> dict:
+        distance = abs(offset - place)
+        leeway = slack + distance // WORDS_PER_SLACK if distance else 0
+        return {"offset": offset, "slack": leeway, "words": words}
+
+    (place, name), distinct = anchor, sorted(set(template.words))
     total = sum(idf[word] for word in distinct)
+    names = [other.phrases[0][1] for other in templates if len(other.phrases) == 1]
     return {
         "label": template.label,
-        "phrases": [
-            {"offset": offset, "slack": 0 if offset == anchor[0] else slack, "words": words}
-            for offset, words in template.phrases
-        ],
+        "phrases": list(starmap(phrase, template.phrases)),
+        "longer": [phrase(place, other) for other in names if name == other[: len(name)] != other],
         "shares": [{"word": word, "share": idf[word] / total} for word in distinct],
         "length": len(template.words),
     }
@@ -143,10 +163,15 @@ def _verify(words: Column, template: Column, number: Column, start: Column, slac
 
     first = F.greatest(start - slack, F.lit(0))
     region = F.slice(words, first + 1, start + template["length"] + slack - first)
-    match = F.struct(
-        F.greatest(start, F.lit(0)).cast("bigint").alias("start"),
-        number.alias("template"),
-        template["label"].alias("label"),
-        let(region, coverage).alias("score"),
-    )
-    return F.when(F.forall(template["phrases"], is_present), match)
+
+    def match(share: Column) -> Column:
+        return F.struct(
+            F.greatest(start, F.lit(0)).cast("bigint").alias("start"),
+            number.alias("template"),
+            template["label"].alias("label"),
+            share.alias("coverage"),
+            (1 - F.pow(0.5, share * template["length"] / WORDS_PER_HALVING)).alias("score"),
+            F.exists(template["longer"], is_present).alias("is_superseded"),
+        )
+
+    return F.when(F.forall(template["phrases"], is_present), let(let(region, coverage), match))

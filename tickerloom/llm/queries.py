@@ -11,7 +11,7 @@ from tickerloom.llm.license_templates import FAMILY_NAMES, NOTICES
 from tickerloom.llm.licenses import scan_licenses
 from tickerloom.llm.main_text import extract_main_text
 from tickerloom.llm.mixing import cycle_weights, mix_sources
-from tickerloom.llm.pii import DISCOVERED, find_personal_data
+from tickerloom.llm.pii import DISCOVERED, find_personal_data, redact
 from tickerloom.llm.quality import apply_quality_rules
 from tickerloom.llm.sharding import interleave_shards
 from tickerloom.llm.suffix_dedup import remove_repeats, span_texts
@@ -108,7 +108,10 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licence labels; the base columns count the bare family names alone."""
+    """Each document's licence labels, among which all bare family names stay.
+
+    The base columns count those names alone.
+    """
     scanned = scan_licenses(read_documents(spark, data_dir), FAMILY_NAMES + NOTICES)
     base = F.filter("matches", lambda match: match["template"] < len(FAMILY_NAMES))
     return scanned.select(
@@ -118,7 +121,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(base["start"]).alias("first_word"),
         F.array_max(base["start"]).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(base["label"])), ",").alias("base_labels"),
-        F.array_join("labels", ",").alias("labels"),
+        F.array_join(F.array_sort(F.array_union("labels", base["label"])), ",").alias("labels"),
         "score",
     )
 
@@ -146,9 +149,16 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count_of, ("email", "ip", "card", "phone")),
         F.sha2(listed(seeds), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        _count(F.col("spans")).alias("n_spans"),
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with its personal data masked, and the number of spans found."""
+    masked = redact(find_personal_data(read_documents(spark, data_dir)))
+    return masked.select("doc_id", "text", _count(F.col("spans")).alias("n_spans"))
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to repeated strings of 400 bytes, and a digest of the rest.
 

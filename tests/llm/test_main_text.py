@@ -87,6 +87,8 @@ def test_generated_pages_give_back_their_articles(spark, build, use_labels, leas
         ("<article><table><tr><td>a<td>b<tr><td>c</table><p><a href=/>d</a>", "a\nb\nc\nd"),
         ("<form><h1>Title</h1><p>All in one form.</p><button>Go", "Title\nAll in one form."),
         ("<div class=left-sidebar><main>Inside a layout.</main></div>", "Inside a layout."),
+        ("<main><header><h1>T</h1></header><div><p>one<p>two<p>six", "T\none\ntwo\nsix"),
+        ("<div><div class=post-header><h1>T</h1></div><p>one<p>two</div>", "T\none\ntwo"),
         ("</div></p><div>kept<script>never closed", "kept"),
     ],
 )

@@ -29,17 +29,21 @@ _PASSAGES = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption
 
 # What furniture calls itself: tags, ARIA roles, and words within a class or an id.
 _FURNITURE_TAGS = frozenset("nav aside footer menu dialog button select template svg".split())
-_FURNITURE_ROLES = "navigation|banner|contentinfo|complementary|search|dialog|alertdialog|alert"
-_FURNITURE_WORDS = (
-    "nav|navbar|navigation|menu|breadcrumb|pagination|masthead|footer|sidebar|widget|related|"
-    "notice|cookie|consent|banner|popup|modal|newsletter|subscribe|signup|share|social|"
-    "ad|advert|advertisement|advertising|promo|sponsor|sponsored|comment|reply|replies"
+_FURNITURE_ROLES = frozenset(
+    "navigation banner contentinfo complementary search dialog alertdialog alert".split()
 )
+_FURNITURE_WORDS = frozenset(
+    "nav navbar navigation menu breadcrumb pagination masthead footer sidebar widget related "
+    "notice cookie consent banner popup modal newsletter subscribe signup share social "
+    "ad advert advertisement advertising promo sponsor sponsored comment reply replies".split()
+)
+
+# A header within one of these elements, or named with one of these words, is the article's own.
+_CONTENT_WORDS = frozenset("article main section post entry story".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_FURNITURE_WORD = re.compile(rf"(?:{_FURNITURE_WORDS})s?")
 
 # Names such as "has-sidebar" or "tag-advertising" describe an element's content, not its role.
 _DESCRIBING_WORDS = frozenset("has no with without tag category".split())
@@ -92,7 +96,9 @@ class _Densities:
 
         # The nodes outside furniture, each with the outermost article element around it.
         self.article: dict[Node, Node | None] = {nodes[0]: None}
+        self.in_content = [node.tag in _CONTENT_WORDS for node in nodes]
         for node in nodes[1:]:
+            self.in_content[node.position] |= self.in_content[node.parent.position]
             if node.parent in self.article and not (node.tag and self._is_furniture(node)):
                 is_article = use_labels and node.tag == "article"
                 self.article[node] = self.article[node.parent] or (node if is_article else None)
@@ -123,10 +129,10 @@ class _Densities:
         if not self.use_labels:
             return False
         label = _label(node.tag, node.attributes)
-        if label == "header":
-            return self.article[node.parent] is None and not (holds_most and self.holds_title[at])
+        if label is None or (label == "header" and self.in_content[at]):
+            return False
         # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
-        return label == "sure" or (label == "likely" and not (holds_most and self.holds_title[at]))
+        return label == "sure" or not (holds_most and self.holds_title[at])
 
     def content(self) -> Iterator[Node]:
         """The selected subtrees, in page order."""
@@ -158,21 +164,25 @@ class _Densities:
                 yield part
 
     def _companions(self, parts: set[Node], threshold: float) -> set[Node]:
-        """The passages that stand beside the parts. In the body they must be dense, or a title."""
+        """The titles before the parts and the passages beside them; in the body, dense ones."""
         last_part = {}
         for node in sorted(parts, key=lambda node: node.position):
             while node.parent and self.chars[node.parent.position] == self.chars[node.position]:
                 node = node.parent
             last_part[node.parent] = node.position
         last_part.pop(None, None)
+
+        def is_companion(node: Node, last: int) -> bool:
+            is_nested = node.parent.parent is not None
+            is_title = node.tag in HEADINGS or (is_nested and self.holds_title[node.position])
+            is_dense = is_nested or self.density[node] >= threshold
+            return (is_title and node.position < last) or (node.tag in _PASSAGES and is_dense)
+
         return {
             node
             for parent, last in last_part.items()
             for node in parent.children
-            if node.tag in _PASSAGES and node in self.density
-            if parent.parent
-            or self.density[node] >= threshold
-            or (node.tag in HEADINGS and node.position < last)
+            if node in self.density and is_companion(node, last)
         }
 
     def pieces(self, part: Node) -> Iterator[str]:
@@ -195,12 +205,12 @@ def _label(tag: str, attributes: str) -> str | None:
     if attributes:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-        if is_hidden or values.get("role", "").lower() in _FURNITURE_ROLES.split("|"):
+        if is_hidden or values.get("role", "").lower() in _FURNITURE_ROLES:
             return "sure"
         # The id of a heading or a paragraph is made from its text.
         names = [*values.get("class", "").split(), "" if tag in _PASSAGES else values.get("id", "")]
     split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
     words = [word for some in split if _DESCRIBING_WORDS.isdisjoint(some) for word in some]
-    if tag == "form" or any(map(_FURNITURE_WORD.fullmatch, words)):
+    if tag == "form" or _FURNITURE_WORDS & {*words, *(word.removesuffix("s") for word in words)}:
         return "likely"
-    return "header" if "header" in (tag, *words) else None
+    return "header" if "header" in (tag, *words) and _CONTENT_WORDS.isdisjoint(words) else None

@@ -5,6 +5,7 @@ import math
 import random
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_DOWN, ROUND_HALF_UP, Context, Decimal
+from itertools import count
 
 import numpy as np
 import pytest
@@ -170,6 +171,24 @@ def test_elements_are_paired_at_any_depth(spark):
     check(spark, main_text, cases)
 
 
+def test_random_trees_keep_exactly_the_text_outside_removed_elements(spark):
+    generator, numbers = random.Random(4), count()
+
+    def tree(depth):
+        """The markup of a random element, and the words of it that stay."""
+        if depth == 0 or generator.random() < 0.2:
+            word = f"w{next(numbers)}"
+            return f"{word} ", [word]
+        tag = generator.choice(["div", "div", "ul", "article", "table", "nav", "ul class=comments"])
+        parts, words = zip(*(tree(depth - 1) for _ in range(3)))
+        kept = sum(words, []) if tag in ("div", "ul", "article") else []
+        return f"<{tag}>{''.join(parts)}</{tag.split()[0]}>", kept
+
+    trees = [tree(5) for _ in range(150)]
+    cases = {f"a<article>{page}</article>z": " ".join(words) or None for page, words in trees}
+    check(spark, main_text, cases)
+
+
 def test_broken_and_huge_pages_are_survived(spark):
     openers = ("<nav>", "<div class='comments'>", "<a x='", "<!--", "<article>", "<a ", "<script>")
     pages = [opener * 20_000 for opener in openers] + ["<article>" + "<p>word " * 100_000]

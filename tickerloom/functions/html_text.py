@@ -1,8 +1,8 @@
 """The main text of a web page, and its blocks of text.
 
 Markup is cut up by regular expressions in the JVM, whose quantifiers are possessive so that broken
-pages cause no backtracking. A depth counter pairs start and end tags, however deeply they nest. An
-unclosed element runs to the end of the page.
+pages cause no backtracking. Where an element holds others of its name, a depth counter pairs the
+tags, however deeply they nest. An unclosed element runs to the end of the page.
 """
 
 import html
@@ -43,6 +43,12 @@ _HAS_COMMENTS_CLASS = (
     rf"""\sclass\s*=\s*(?-i:"{_COMMENTS_CLASS}"|'{_COMMENTS_CLASS}'|{_COMMENTS_CLASS}(?=[\s>]))"""
 )
 
+# The rest of an element, after its "<", that has no other of its name inside.
+_FLAT = (
+    rf"({_NAME}){_TAG_REST}"
+    rf"(?:(?<=/>)|(?:[^<]++|<(?!/?\1{_NAME_END}))*+(?:</\1{_TAG_REST}|\z))"
+)
+
 # Stands for every cut between blocks. Being a tag, it cannot be part of any text.
 _CUT = "<hr>"
 
@@ -98,15 +104,24 @@ def text_blocks(page: Column | str) -> Column:
 def _without(page: Column | str, elements: str, filler: str) -> Column:
     """The page with `filler` in place of its code, its reader comments and these elements."""
     unwanted = f"(?:{elements}){_NAME_END}|{_HAS_COMMENTS_CLASS}"
-    pieces = let(F.regexp_replace(page, _CODE, filler), lambda rest: _pieces(rest, unwanted))
-    kept = F.transform(pieces, lambda p: F.when(p["section"] % 2 == 0, p["text"]).otherwise(filler))
-    return F.array_join(kept, "")
+
+    def without_nested(markup: Column) -> Column:
+        pieces = _pieces(markup, unwanted)
+        kept = F.transform(pieces, lambda piece: F.when(piece["section"] % 2 == 0, piece["text"]))
+        pruned = F.array_join(kept, "", null_replacement=filler)
+        return F.when(markup.rlike(f"(?i)<(?:{unwanted})"), pruned).otherwise(markup)
+
+    markup = F.regexp_replace(page, _CODE, filler)
+    return let(F.regexp_replace(markup, f"(?i)<(?={unwanted}){_FLAT}", filler), without_nested)
 
 
 def _first_element(markup: Column, name: str) -> Column:
     """The markup of the first element of that name; null if there is none."""
-    inside = F.filter(_pieces(markup, name + _NAME_END), lambda piece: piece["section"] == 1)
-    return let(F.array_join(inside["text"], ""), lambda element: F.when(element != "", element))
+    start = name + _NAME_END
+    flat = F.regexp_extract_all(markup, F.lit(rf"(?i)<(?={start})(?:{_FLAT})?+"), 0)
+    inside = F.filter(_pieces(markup, start), lambda piece: piece["section"] == 1)
+    nested = F.when(markup.rlike(f"(?i)<{start}"), F.array_join(inside["text"], ""))
+    return F.coalesce(let(F.get(flat, 0), lambda found: F.when(found != "<", found)), nested)
 
 
 def _pieces(markup: Column, start: str) -> Column:

@@ -3,8 +3,16 @@
 import pytest
 
 from tickerloom.cli import STREAMS, build_parser, main
+from tickerloom.functions.encoders import MODEL_SETTING
 from tickerloom.queries.catalog import all_queries
-from tickerloom.schemas import CHUNKS, METRICS, NOTES, PRICE_BARS
+from tickerloom.schemas import ARTICLES, CHUNKS, METRICS, NOTES, PRICE_BARS
+from tickerloom.sources.inputs import Inputs
+
+
+@pytest.fixture
+def run(store, data_root, tmp_path):
+    folders = {"data": data_root / "sf0.001", "store": store.root, "tmp": tmp_path}
+    return lambda line: main([word.format(**folders) for word in line.split()])
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -18,11 +26,7 @@ def test_every_stream_can_be_named(job):
     assert build_parser().parse_args(["stream", job, "--data", "d", "--store", "s"]).job == job
 
 
-def test_a_store_is_set_up_refreshed_and_queried(spark, store, data_root, tmp_path):
-    def run(line: str) -> None:
-        folders = {"data": data_root / "sf0.001", "store": store.root, "tmp": tmp_path}
-        main([word.format(**folders) for word in line.split()])
-
+def test_a_store_is_set_up_refreshed_and_queried(spark, store, run, tmp_path):
     def count(spec) -> int:
         return store.table(spec).read().count()
 
@@ -49,3 +53,19 @@ def test_a_store_is_set_up_refreshed_and_queried(spark, store, data_root, tmp_pa
     exact, probed = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("exact", "probed"))
     assert all("quarter" in row.chunk_text for row in exact.collect())
     assert exact.join(probed, ["rank", "chunk_id"]).count() == 3 < count(CHUNKS)
+
+
+def test_a_store_is_repaired_with_a_learnt_encoder_and_studied(
+    spark, store, run, data_root, tmp_path, configure
+):
+    configure(MODEL_SETTING, "")
+    for spec in (PRICE_BARS, ARTICLES):
+        store.table(spec).overwrite(Inputs(spark, str(data_root / "sf0.001")).read(spec))
+    run("learn-encoder --data {data} --target {tmp}/model")
+    run("--model {tmp}/model repair --data {data} --store {store}")
+    (model,) = store.table(CHUNKS).read().select("model_name").distinct().collect()
+    assert model.model_name.startswith("learnt-")
+
+    run("study --store {store} --namespace study --move-threshold 9 --output {tmp}/signals")
+    grades = spark.read.parquet(f"{tmp_path}/signals").select("signal_strength").distinct()
+    assert grades.collect() == [("routine",)]

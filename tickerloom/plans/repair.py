@@ -10,6 +10,7 @@ from tickerloom.functions.encoders import Encoder
 from tickerloom.functions.vectors import has_direction
 from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.passages import chunk_articles, embed_chunks, source_text
+from tickerloom.operators.search import other_model
 from tickerloom.plans.indexing import update_vector_index
 from tickerloom.plans.publish import replace_chunks, serving_rows
 from tickerloom.plans.reporting import summary
@@ -54,6 +55,8 @@ def repair_search_table(
     """
     table, articles = store.table(CHUNKS), store.table(ARTICLES).read()
     before = table.read()
+    if (name := other_model(before, encoder)) is not None:
+        log.warning("chunks of %s cannot be searched together with those of %s", name, encoder.name)
     faulty = stage(faulty_articles(articles, before))
     due = faulty.where("fault != 'orphaned'")
     texts = source_text(

@@ -129,6 +129,14 @@ def test_a_banner_in_a_plain_div_goes_and_unique_text_stays(spark, as_on_a_clust
     assert found[0][3:] == ("story 0 seen 3 times seen 3 times", 4) and len(repeated) == 3
 
 
+def test_pages_of_very_many_repeated_blocks_take_linear_time(spark):
+    shared = "".join(f"<p>line {number}" for number in range(30_000))
+    pages = pages_of(spark, [(f"https://a.example/{n}", f"{shared}<p>own {n}") for n in range(3)])
+    stripped = strip_boilerplate(pages)
+    assert rows_of(stripped.bodies, "body", "dropped_blocks")[0] == ("own 0", 30_000)
+    assert stripped.boilerplate.where("block LIKE 'line %'").count() == 30_000
+
+
 @pytest.mark.parametrize("tables", ["sf0.1", "odd"])
 def test_stored_pages_equal_brute_force(spark, data_root, tables):
     folder = str(data_root / tables)

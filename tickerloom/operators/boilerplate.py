@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.html_text import text_blocks
 from tickerloom.functions.text import empty_to_null, null_to_empty
-from tickerloom.operators.joins import salted_join
+from tickerloom.operators.joins import keep_keys, salted_join
 from tickerloom.operators.ranking import first_per_key
 from tickerloom.scratch import stage
 
@@ -49,8 +49,7 @@ def strip_boilerplate(
     """
     blocks = {"site": site_of("article_url"), "blocks": text_blocks("html")}
     cut = stage(first_per_key(pages.withColumns(blocks).drop("html"), ["fetch_id"], ["site"]))
-    digests = F.array_distinct(F.transform("blocks", _digest))
-    held = stage(cut.select("fetch_id", "site", "article_url", F.explode(digests).alias("digest")))
+    held = stage(_each_block(cut).drop("block"))
 
     urls = F.count_distinct("article_url")
     counted = stage(
@@ -63,22 +62,27 @@ def strip_boilerplate(
     repeated = stage(frequent.where(F.col("urls") / F.col("site_urls") >= min_share))
 
     found = salted_join(held, repeated.select("digest"), ["digest"], spread_by="fetch_id")
-    per_page = found.groupBy("fetch_id").agg(F.collect_list("digest").alias("repeats"))
-    repeats = F.coalesce("repeats", F.array())
-    kept = F.filter("blocks", lambda b: ~b["is_linked"] & ~F.array_contains(repeats, _digest(b)))
+    per_page = found.groupBy("fetch_id").agg(F.collect_list("place").alias("repeats"))
+    unlinked = F.array_compact(F.transform("blocks", lambda b, n: F.when(~b["is_linked"], n)))
+    places = F.array_except(unlinked, F.coalesce("repeats", F.array()))
+    kept = F.transform(places, lambda place: F.col("blocks")[place]["text"])
     bodies = cut.join(per_page, "fetch_id", "left").withColumn("kept", kept)
     results = {
-        "body": empty_to_null(F.array_join("kept.text", " ")),
+        "body": empty_to_null(F.array_join("kept", " ")),
         "dropped_blocks": F.size("blocks") - F.size("kept"),
     }
 
-    examples = repeated.join(cut.selectExpr("fetch_id AS first", "blocks"), "first")
-    block = F.filter("blocks", lambda b: _digest(b) == F.col("digest"))[0]["text"]
+    # Each repeated block's text is taken from the first page that has it.
+    examples = _each_block(keep_keys(cut, repeated.selectExpr("first AS fetch_id")))
+    named = repeated.join(examples.select("digest", "block").distinct(), "digest")
     return StrippedPages(
         bodies.withColumns(results).drop("blocks", "repeats", "kept"),
-        examples.select("site", block.alias("block"), "urls", "site_urls"),
+        named.select("site", "block", "urls", "site_urls"),
     )
 
 
-def _digest(block: Column) -> Column:
-    return F.unhex(F.md5(F.concat_ws("/", "site", block["text"])))
+def _each_block(pages: DataFrame) -> DataFrame:
+    """One row per `block`, with its `place` in the page and a `digest` of site and text."""
+    blocks = F.posexplode("blocks.text").alias("place", "block")
+    digest = F.unhex(F.md5(F.concat_ws("/", "site", "block")))
+    return pages.select("fetch_id", "site", "article_url", blocks).withColumn("digest", digest)

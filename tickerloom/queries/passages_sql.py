@@ -17,24 +17,29 @@ _ENTITIES = {
     "&amp;": 38,
 }
 
-_REMOVED_TAGS = ("script", "style", "nav", "aside", "footer", "table")
-_REMOVED = "|".join(
-    [
+
+def _without(tags: str, filler: str) -> str:
+    """`html` without its comments, reader comments and these elements, none of which may nest."""
+    patterns = [
         "<!--.*?-->",
-        *(rf"<{tag}\b.*?</{tag}>" for tag in _REMOVED_TAGS),
+        *(rf"<{tag}\b.*?</{tag}>" for tag in tags.split()),
         *(rf'<{tag}\b[^>]* class="comments".*?</{tag}>' for tag in ("section", "div", "ul", "ol")),
     ]
-)
+    return f"regexp_replace(html, '(?is){'|'.join(patterns)}', '{filler}', 'g')"
+
+
+def _text_of(markup: str) -> str:
+    decoded = reduce(
+        lambda text, entity: f"replace({text}, '{entity}', chr({_ENTITIES[entity]}))",
+        _ENTITIES,
+        f"regexp_replace({markup}, '<[A-Za-z/!][^>]*>', ' ', 'g')",
+    )
+    return f"trim(regexp_replace({decoded}, '{SPACE}+', ' ', 'g'))"
 
-_DECODED = reduce(
-    lambda text, entity: f"replace({text}, '{entity}', chr({_ENTITIES[entity]}))",
-    _ENTITIES,
-    "regexp_replace(content, '<[A-Za-z/!][^>]*>', ' ', 'g')",
-)
 
 _PAGE_BODIES = rf"""
 WITH pruned AS (
-    SELECT DISTINCT * EXCLUDE (html), regexp_replace(html, '(?is){_REMOVED}', ' ', 'g') AS page
+    SELECT DISTINCT * EXCLUDE (html), {_without("script style nav aside footer table", " ")} AS page
     FROM article_pages
 ), chosen AS (
     SELECT *, coalesce(regexp_extract_all(page, '(?is)<article\b[^>]*>(.*?)</article>', 1)[1],
@@ -43,7 +48,7 @@ WITH pruned AS (
     FROM pruned
 )
 SELECT fetch_id, article_url, fetched_at,
-       nullif(trim(regexp_replace({_DECODED}, '{SPACE}+', ' ', 'g')), '') AS body
+       nullif({_text_of("content")}, '') AS body
 FROM chosen"""
 
 
@@ -58,6 +63,46 @@ def chunks_of(articles: str, windows: str = "20") -> str:
 
 EXTRACT_BODIES = f"SELECT fetch_id, article_url, body FROM ({_PAGE_BODIES})"
 
+_SITE_BLOCKS = rf"""
+WITH pages AS (
+    SELECT DISTINCT fetch_id, article_url,
+           lower(regexp_extract(article_url, '^[A-Za-z]*:?//([^/?#:]*)', 1)) AS site,
+           regexp_replace({_without("head script style table", "<hr>")},
+                          '(?i)</?(b|i|em|strong|span|br)\b[^>]*>', ' ', 'g') AS page
+    FROM article_pages
+), parts AS (
+    -- Two control characters stand for the start and the end of a link.
+    SELECT * EXCLUDE (page), unnest(listed) AS part, generate_subscripts(listed, 1) AS place
+    FROM (SELECT *, regexp_split_to_array(
+              regexp_replace(regexp_replace(page, '(?i)<a\b[^>]*>', chr(2), 'g'),
+                             '(?i)</a>', chr(3), 'g'), '<[A-Za-z/!][^>]*>') AS listed
+          FROM pages)
+), blocks AS (
+    SELECT fetch_id, article_url, site, place, {_text_of("whole")} AS block,
+           2 * length(replace({_text_of("links")}, ' ', '')) > length(replace(block, ' ', ''))
+               AS is_linked
+    FROM (SELECT *, regexp_replace(part, '[\x02\x03]', ' ', 'g') AS whole,
+                 coalesce(array_to_string(regexp_extract_all(part, '\x02([^\x03]*)', 1), ' '), '')
+                     AS links
+          FROM parts)
+    WHERE block != ''
+), repeated AS (
+    SELECT site, block, count(DISTINCT article_url) AS urls, site_urls
+    FROM blocks JOIN (SELECT site, count(DISTINCT article_url) AS site_urls FROM pages GROUP BY ALL)
+         USING (site)
+    GROUP BY ALL HAVING urls >= 3 AND 20 * urls >= site_urls
+)"""
+
+SITE_BOILERPLATE = f"{_SITE_BLOCKS} FROM repeated"
+
+STRIP_SITE_BOILERPLATE = f"""{_SITE_BLOCKS}
+SELECT fetch_id, article_url, site,
+       string_agg(block, ' ' ORDER BY place) FILTER (NOT is_linked AND urls IS NULL) AS body,
+       CAST(count(*) FILTER (is_linked OR urls IS NOT NULL) AS INTEGER) AS dropped_blocks
+FROM pages LEFT JOIN blocks USING (fetch_id, article_url, site)
+     LEFT JOIN repeated USING (site, block)
+GROUP BY ALL"""
+
 ARTICLE_SOURCE_TEXT = f"""
 WITH newest AS (
     SELECT * FROM ({_PAGE_BODIES}) WHERE body IS NOT NULL AND article_url != ''

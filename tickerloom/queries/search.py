@@ -20,7 +20,7 @@ from tickerloom.plans.publish import publish_rows, replace_chunks
 from tickerloom.queries.context import read_metrics, read_signals, scratch_store
 from tickerloom.queries.passages import reembed_chunks
 from tickerloom.schemas import ARTICLES, CHUNKS, SEARCH_REQUESTS
-from tickerloom.scratch import scratch_folder, stage
+from tickerloom.scratch import materialize, scratch_folder, stage
 from tickerloom.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -173,8 +173,11 @@ def compressed_vector_topk(
 
 def bounded_vector_topk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exact search through the index, which skips the cells that cannot hold a better chunk."""
-    queries = Inputs(spark, data_dir).read(SEARCH_REQUESTS)
-    return bounded_search.bounded_vector_topk(_new_index(spark, data_dir), queries, k)
+    queries, index = Inputs(spark, data_dir).read(SEARCH_REQUESTS), _new_index(spark, data_dir)
+    hits = materialize(bounded_search.bounded_vector_topk(index, queries, k))
+    scored = hits.where("rank = 1").agg(F.avg("chunks_scored")).first()[0] or 0
+    log.info("a query scored %d of %d chunks on average", scored, index.cells.sizes.sum())
+    return hits.drop("chunks_scored")
 
 
 def approx_search_recall(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -30,6 +30,10 @@ SELECT query_id, rank, chunk_id, ticker, article_id, chunk_text, similarity,
        title, article_url, published_utc, sentiment
 FROM {_RANKED_CHUNKS} WHERE rank <= 5"""
 
+BOUNDED_VECTOR_TOPK = f"""
+SELECT query_id, rank, chunk_id, ticker, article_id, similarity
+FROM {_RANKED_CHUNKS} WHERE rank <= 5 AND similarity IS NOT NULL"""
+
 SEARCH_NEWS_GRADED = f"""
 SELECT query_id, rank, chunk_id, ticker, article_id, score AS similarity,
        CASE WHEN score >= 0.55 THEN 'strong' WHEN score >= 0.40 THEN 'related' ELSE 'weak' END

@@ -67,7 +67,7 @@ def test_the_words_of_odd_and_long_texts(spark):
     assert grouped(letter_runs(frame(spark, rows))) == brute_force(words)
 
 
-@pytest.mark.parametrize("alphabet, sampled", [("ab", 10**6), ("abcdé", 1_500)])
+@pytest.mark.parametrize("alphabet, sampled", [("ab", 10**6), ("abc\x00é", 1_500)])
 def test_dense_vocabularies_in_many_tiles(spark, as_on_a_cluster, monkeypatch, alphabet, sampled):
     monkeypatch.setattr(spelling, "STEMS_PER_TILE", 60)
     monkeypatch.setattr(spelling, "MIN_SAMPLED_PER_LEAF", 10)

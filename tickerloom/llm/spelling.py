@@ -130,7 +130,7 @@ def _neighbours(vocabulary: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Stems:
-    """Stems of the words in `letters`: each one's word, the letter it `lost` or 0, and its hash."""
+    """Stems of the words in `letters`: each one's word, the letter it `lost` or -1, its hash."""
 
     letters: np.ndarray
     length: int
@@ -141,7 +141,7 @@ class _Stems:
     @classmethod
     def whole(cls, letters: np.ndarray) -> "_Stems":
         count, length = letters.shape
-        return cls(letters, length, np.arange(count), np.zeros(count, int), _hashes(letters))
+        return cls(letters, length, np.arange(count), np.full(count, -1), _hashes(letters))
 
     @classmethod
     def shortened(cls, letters: np.ndarray) -> "_Stems":

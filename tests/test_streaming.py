@@ -3,6 +3,7 @@
 import random
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -164,6 +165,45 @@ def test_a_correction_withdraws_an_alert(spark, store, land):
         assert rows_of(alerts, "bar_date", "signal_strength") == expected
 
 
+def test_signals_follow_moved_articles_and_corrected_bars_and_open_no_other_month(
+    store, land, crash_before_commit
+):
+    def story(key, number):
+        return {"id": key, "published_utc": number and f"{day(number)}T12:00:00Z"}
+
+    def grade():
+        signals.stream_signals(store, bars, stories).awaitTermination()
+
+    bars = land(PRICE_RESPONSES, *(bar_json(number, 100) for number in (-100, -99, -1, 1, 2)))
+    days = {"february": -99, "moved": -1, "undated": -1, "regraded": 2}
+    stories = land(NEWS_RESPONSES, *map(story, days, days.values()))
+    grade()
+
+    february = {
+        path: path.read_bytes()
+        for spec in (SIGNALS, signals.DATED_HEADLINES)
+        for path in Path(store.root, spec.name).glob("data/*/part=2025-02-01/*.parquet")
+    }
+    assert len(february) == 2
+    for path in february:
+        # Damage made up for the test: opening one of these files fails the job.
+        path.write_bytes(b"unreadable")
+    land(PRICE_RESPONSES, bar_json(2, 110))
+    land(NEWS_RESPONSES, story("february", -99), story("moved", 1), story("undated", None))
+    crash_before_commit(signals.DELIVERED_HEADLINES.name)
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        grade()
+    grade()
+
+    for path, content in february.items():
+        path.write_bytes(content)
+    assert rows_of(store.table(SIGNALS).read(), "article_id", "bar_date", "signal_strength") == [
+        ("february", day(-99), "routine"),
+        ("moved", day(1), "routine"),
+        ("regraded", day(2), "strong"),
+    ]
+
+
 def test_a_running_stream_alerts_on_a_bar_dated_after_its_start(spark, store, land):
     store.table(WATCHLIST).overwrite(table(spark, WATCHLIST, [{"email": "e", "symbol": "AAA"}]))
     stream = land(PRICE_RESPONSES, bar_json(0, 100))

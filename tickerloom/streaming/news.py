@@ -65,6 +65,13 @@ def last_deliveries(job: str, **columns: str) -> TableSpec:
     )
 
 
+def known_deliveries(table: Table, ids: DataFrame) -> DataFrame:
+    """The rows of such a table for some ids. Only buckets that hold one of them are read."""
+    if not table.exists():
+        return table.read()
+    return materialize(keep_keys(table.read_around(KeyProbe(table, ids).stored), ids))
+
+
 def merge_last_deliveries(table: Table, delivered: DataFrame) -> DataFrame:
     """Merge a batch into such a table, so that the newest delivery wins whichever came first."""
     return _merge_versions(table, delivered, dedupe_news)
@@ -127,10 +134,9 @@ def stream_search_index(
     def apply(batch: DataFrame) -> None:
         indexed = store.table(spec)
         delivered = materialize(ingest_news(spread(batch)).select(*spec.columns))
-        ids = delivered.select("id")
         revised = delivered
         if indexed.exists():
-            known = keep_keys(indexed.read_around(KeyProbe(indexed, ids).stored), ids)
+            known = known_deliveries(indexed, delivered.select("id"))
             winners = dedupe_news(known.unionByName(delivered))
             revised = materialize(winners.join(known, ["id", "ticker", "source_text"], "left_anti"))
         embedded = embed_chunks(chunk_articles(revised, chunking), encoder)

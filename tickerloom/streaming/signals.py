@@ -3,6 +3,9 @@
 A stream-to-stream join cannot take a row back, but a corrected bar regrades headlines and a
 revised article can move to another day. So each side is kept in a table, and every batch regrades
 the articles that it affects.
+
+A delivery finds its article by id, but a bar finds its articles by day. So the headlines are kept
+twice, by hash and by month, and a batch opens only the buckets and months that it touches.
 """
 
 from datetime import UTC, datetime
@@ -10,32 +13,61 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerloom.operators.ingest import date_news, ingest_news
+from tickerloom.operators.ingest import date_news, dedupe_news, ingest_news
 from tickerloom.operators.joins import keep_keys
 from tickerloom.operators.merge import replace, stamped
 from tickerloom.operators.signals import news_price_signals
 from tickerloom.plans.daily import affected_metrics
 from tickerloom.plans.together import together
-from tickerloom.schemas import SIGNALS
+from tickerloom.schemas import SIGNALS, Rules, TableSpec, by_month
 from tickerloom.scratch import materialize
 from tickerloom.settings import MOVE_THRESHOLD
 from tickerloom.sources.inputs import spread
 from tickerloom.sources.store import Store
-from tickerloom.streaming.news import last_deliveries, merge_last_deliveries
+from tickerloom.streaming.news import known_deliveries, last_deliveries, merge_last_deliveries
 from tickerloom.streaming.prices import DELIVERED_BARS, Dates, merge_own_bars
 from tickerloom.streaming.runner import start
 
 _BARS = DELIVERED_BARS.named("signals_bars")
-_HEADLINES = last_deliveries(
-    "signals", title="string", sentiment="string", published_utc="timestamp"
+_HEADLINE = {"title": "string", "sentiment": "string", "published_utc": "timestamp"}
+DELIVERED_HEADLINES = last_deliveries("signals", **_HEADLINE)
+DATED_HEADLINES = TableSpec(
+    "signals_articles_by_day",
+    {"id": "string", "ticker": "string", **_HEADLINE, "bar_date": "date"},
+    Rules(key=("id", "bar_date")),
+    partitioning=by_month("bar_date"),
+    sort_by=("ticker", "bar_date"),
 )
 
 
-def _merge_headlines(store: Store, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into the job's articles. Returns all of them, and the ids in the batch."""
-    delivered = materialize(ingest_news(spread(responses)).select(*_HEADLINES.columns))
-    articles = merge_last_deliveries(store.table(_HEADLINES), delivered)
-    return date_news(articles), delivered.select("id")
+def _dated(articles: DataFrame) -> DataFrame:
+    return date_news(articles).where("bar_date IS NOT NULL").select(*DATED_HEADLINES.columns)
+
+
+def _file_by_day(store: Store, delivered: DataFrame) -> DataFrame:
+    """File the headlines that a batch changes. Returns them as they were and as they are."""
+    by_id, by_day = store.table(DELIVERED_HEADLINES), store.table(DATED_HEADLINES)
+    if by_id.exists() and not by_day.exists():
+        by_day.overwrite(_dated(by_id.read()))
+    known = known_deliveries(by_id, delivered.select("id"))
+    before, after = _dated(known), _dated(dedupe_news(known.unionByName(delivered)))
+    added = materialize(after.subtract(before))
+    changed = materialize(before.subtract(after).union(added)) if by_id.exists() else added
+    if not changed.isEmpty():
+        keys = changed.select(*DATED_HEADLINES.key)
+        by_day.revise(keys, lambda stored: replace(stored, keys, added))
+    return changed
+
+
+def _regrade(store: Store, priced: DataFrame, headlines: DataFrame, threshold: float) -> None:
+    """Replace the signals of the changed headlines, and those that depend on the changed bars."""
+    metrics = affected_metrics(store, _BARS, priced.union(headlines.select(*_BARS.key)))
+    days = metrics.select(*_BARS.key)
+    affected = keep_keys(store.table(DATED_HEADLINES).read_around(days), days)
+    graded = news_price_signals(affected, metrics, threshold)
+    rows = materialize(stamped(graded, SIGNALS, datetime.now(UTC)))
+    stale = rows.select(*SIGNALS.key).union(headlines.select(*DATED_HEADLINES.key))
+    store.table(SIGNALS).revise(stale, lambda stored: replace(stored, stale, rows))
 
 
 def stream_signals(
@@ -52,20 +84,17 @@ def stream_signals(
     """
 
     def apply(batch: DataFrame) -> None:
-        priced, (articles, ids) = together(
+        delivered = materialize(ingest_news(spread(batch)).select(*DELIVERED_HEADLINES.columns))
+        priced, headlines = together(
             store.spark,
             [
                 lambda: merge_own_bars(store.table(_BARS), batch, dates),
-                lambda: _merge_headlines(store, batch),
+                lambda: _file_by_day(store, delivered),
             ],
         )
-        reported = keep_keys(articles, ids).select(*_BARS.key)
-        metrics = affected_metrics(store, _BARS, priced.union(reported))
-        affected = keep_keys(articles, metrics.select(*_BARS.key))
-        graded = news_price_signals(affected, metrics, threshold)
-        rows = materialize(stamped(graded, SIGNALS, datetime.now(UTC)))
-        stale = rows.select("article_id").union(ids)
-        store.table(SIGNALS).revise(stale, lambda stored: replace(stored, stale, rows))
+        _regrade(store, priced, headlines, threshold)
+        # Deliveries go last. After a stop before this commit, the same headlines count as changed.
+        merge_last_deliveries(store.table(DELIVERED_HEADLINES), delivered)
 
     both = prices.where("endpoint = 'bars'").unionByName(news.where("endpoint = 'news'"))
     return start("signals", both, store, apply, interval)

@@ -107,14 +107,20 @@ def test_no_documents_have_no_links(spark):
     assert [collected(part) for part in similar_pairs(frame(spark, []))] == [[], []]
 
 
-def test_a_large_group_of_near_copies_verifies_few_pairs_and_keeps_one_row(spark, monkeypatch):
-    verified, verify = [], jaccard._verify
+@pytest.fixture
+def verified(monkeypatch):
+    """The pairs of sets whose tokens are compared."""
+    seen, verify = [], jaccard._verify
 
     def recording(pairs, *others):
-        verified.extend((bytes(pair.low), bytes(pair.high)) for pair in pairs.collect())
+        seen.extend((bytes(pair.low), bytes(pair.high)) for pair in pairs.collect())
         return verify(pairs, *others)
 
     monkeypatch.setattr(jaccard, "_verify", recording)
+    return seen
+
+
+def test_a_large_group_of_near_copies_verifies_few_pairs_and_keeps_one_row(spark, verified):
     words = prose("original", 150).split()
     variants = [" ".join([*words[: i % 150], f"v{i}", *words[i % 150 + 1 :]]) for i in range(600)]
     rows = rows_of([*variants, *[prose("copied", 80)] * 300, prose("alone", 80), None])
@@ -150,6 +156,19 @@ def test_two_large_groups_that_just_miss_each_other_do_not_meet_pair_by_pair(spa
     assert sum(meetings) < 60 * len(texts)
 
 
+def test_pages_of_shared_paragraphs_meet_per_paragraph_and_are_seldom_verified(
+    spark, meetings, verified
+):
+    draw = random.Random(0)
+    slots = [[prose(f"{slot}-{choice}", 40) for choice in range(10)] for slot in range(6)]
+    pages = [" ".join(map(draw.choice, slots)) for _ in range(1000)]
+    rows = rows_of([*pages, *(f"{page} and a footer" for page in pages[:20])])
+    found = near_duplicate_groups(frame(spark, rows))
+    assert bag(collected(found), *found.columns) == expected_groups(rows, 5, 0.75)
+    assert len(set(verified)) == len(verified) < len(rows)
+    assert sum(meetings) < 200 * len(rows)
+
+
 @given(st.sets(st.integers(0, 40)), st.sets(st.integers(0, 40)), st.integers(1, 20))
 def test_the_suffix_filter_never_changes_a_verdict(ours, theirs, needed):
     arrays = (np.array(sorted(tokens), np.int64) for tokens in (ours, theirs))

@@ -3,6 +3,10 @@
 With all sets in one rare-first order, two similar sets share a token near the start of both, so
 only these prefixes are joined. Length, positional and suffix filters then prune the pairs (Xiao,
 Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+Texts that are built from shared passages would meet once per shingle of each passage. So of the
+tokens that have the same holders only the first is joined, and a small signature that travels with
+each posting rules out most dissimilar pairs inside the join, before any pair is shuffled.
 """
 
 import math
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.rows import KEY, carry, keyed, releasing_shuffles, restore
 from tickerloom.llm.shingles import ordered_sets
+from tickerloom.llm.signatures import proven_difference
 from tickerloom.llm.words import text_or_empty
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import salted_join
@@ -25,6 +30,9 @@ from tickerloom.scratch import stage
 
 SUFFIX_FILTER_DEPTH = 3
 
+# What the filters know of a set when it meets another under a token. Smaller sets sort first.
+_POSTING = ("n_shingles", "digest", "rest", "n_tokens", "signature")
+
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `component_size`.
@@ -71,8 +79,8 @@ def similar_pairs(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> Si
     exact = _checked(size, threshold)
     with releasing_shuffles(docs.sparkSession):
         rows, sets = _shingled(docs, size, exact)
-        postings = stage(_prefix_postings(sets, exact)).withColumn("component", F.col("digest"))
-        candidates = stage(_candidates(_meet_other_components(postings, exact), exact))
+        postings = _postings(sets, exact).withColumn("component", F.col("digest"))
+        candidates = stage(_candidates(_meet_other_components(postings, sets, exact), exact))
         links = stage(_verify(candidates, sets, exact))
     return SimilarPairs(
         links.selectExpr("hex(low) AS low_set", "hex(high) AS high_set", "similarity"),
@@ -89,8 +97,9 @@ def _checked(size: int, threshold: float) -> Fraction:
 def _shingled(docs: DataFrame, size: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Every row with the `digest` of its set, and the distinct sets that could have a link."""
     rows = ordered_sets(keyed(docs, doc_id=F.col("doc_id"), text=text_or_empty()), size, threshold)
-    linkable = rows.where("tokens IS NOT NULL").select("digest", "n_shingles", "tokens")
-    return rows.drop("tokens"), stage(first_per_key(linkable, ["digest"], ["n_shingles"]))
+    linkable = rows.where("tokens IS NOT NULL").drop("doc_id", *KEY)
+    sets = stage(first_per_key(linkable, ["digest"], ["n_shingles"]))
+    return rows.drop("tokens", "signature"), sets
 
 
 def _members(docs: DataFrame, size: int, threshold: float) -> DataFrame:
@@ -118,12 +127,12 @@ def _link(sets: DataFrame, threshold: Fraction) -> DataFrame:
     only the hubs of its prefix tokens, which connects most of such a group. The full join then
     leaves out just the pairs that are connected already, and is exact for all others.
     """
-    postings = _prefix_postings(sets, threshold)
+    postings = _postings(sets, threshold)
     with_hubs = stage(_candidates(_meet_hubs(postings), threshold))
     stars = stage(connected_components(_verify(with_hubs, sets, threshold)))
 
     labelled = stage(_with_component(postings, stars, spread_by="token"))
-    remaining = _candidates(_meet_other_components(labelled, threshold), threshold)
+    remaining = _candidates(_meet_other_components(labelled, sets, threshold), threshold)
     remaining = stage(remaining.join(with_hubs, ["low", "high"], "left_anti"))
     if remaining.isEmpty():
         return stars
@@ -137,6 +146,29 @@ def _with_component(rows: DataFrame, stars: DataFrame, spread_by: str) -> DataFr
     return joined.withColumn("component", F.coalesce("component", "digest"))
 
 
+def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix postings that can be the first token common to two sets, with signatures."""
+    prefixes = _prefix_postings(sets, threshold)
+    leading = _of_tokens(prefixes, _leading_tokens(prefixes))
+    signatures = sets.select("digest", "signature")
+    return stage(salted_join(leading, signatures, ["digest"], spread_by="token"))
+
+
+def _leading_tokens(held: DataFrame) -> DataFrame:
+    """The first `token` of each group of tokens that the same two or more sets hold.
+
+    Sets that share another token of the group share this earlier one too, so no pair is lost.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "digest")) for half in range(2))
+    tokens = held.groupBy("token").agg(F.struct(*halves).alias("holders"), F.count("*").alias("n"))
+    groups = tokens.where("n > 1").groupBy("holders")
+    return stage(groups.agg(F.min("token").alias("token")).select("token"))
+
+
+def _of_tokens(postings: DataFrame, tokens: DataFrame) -> DataFrame:
+    return stage(salted_join(postings, tokens, ["token"], spread_by="digest"))
+
+
 def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per prefix `token` of each set; `rest` counts the set's tokens from that one on."""
     above, below = threshold.as_integer_ratio()
@@ -144,52 +176,70 @@ def _prefix_postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         sets.withColumns({"n_tokens": F.size("tokens"), "tokens": F.slice("tokens", 1, length)})
         .selectExpr("digest", "n_shingles", "n_tokens", "posexplode(tokens) AS (position, token)")
-        .selectExpr("token", "digest", "n_shingles", "bigint(n_tokens - position) AS rest")
+        .withColumn("rest", F.expr("bigint(n_tokens - position)"))
+        .drop("position")
     )
 
 
 def _meet_hubs(postings: DataFrame) -> DataFrame:
     """Pair each posting with its token's hub: the holder with the fewest rarer shingles."""
-    posting = F.struct("digest", "n_shingles", "rest").alias("posting")
+    posting = F.struct(*_POSTING).alias("posting")
     best = F.max(F.struct(F.col("rest") / F.col("n_shingles"), posting))
-    hubs = postings.groupBy("token").agg(best["posting"].alias("other"), F.count("*").alias("held"))
-    return salted_join(postings, stage(hubs.where("held > 1")), ["token"], spread_by="digest")
+    hubs = stage(postings.groupBy("token").agg(best["posting"].alias("other")))
+    return salted_join(postings, hubs, ["token"], spread_by="digest")
 
 
-def _meet_other_components(postings: DataFrame, threshold: Fraction) -> DataFrame:
+def _meet_other_components(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each posting with the sets of other components that are indexed under its token.
 
     The smaller set of a similar pair passes the positional filter against its own size too, so only
     such postings are indexed. A posting first meets each component as a whole, and goes on to its
-    members only if some of them could be similar. Pairs within a component are never formed.
+    members only if some of them could be similar. Pairs within a component are never formed. A
+    component's only member under a token is met at once, so those meetings are never stored.
     """
-    postings, size = _contested(postings), F.col("n_shingles")
-    indexed = postings.where(_can_reach(F.col("rest"), 2 * size, threshold)).selectExpr(
-        "token", "component AS host", "struct(digest, n_shingles, rest) AS other"
+    postings, size = _contested(postings, sets), F.col("n_shingles")
+    indexed = postings.where(_can_reach(F.col("rest"), 2 * size, threshold)).select(
+        "token", F.col("component").alias("host"), F.struct(*_POSTING).alias("other")
     )
     hosts = stage(
         indexed.groupBy("token", "host").agg(
-            F.min("other.n_shingles").alias("smallest"),
+            F.min("other").alias("other"),
             F.max("other.rest").alias("longest_rest"),
             F.count("*").alias("members"),
         )
     )
     per_token = hosts.groupBy("token").agg(F.count("*").alias("hosts"), F.max("members").alias("n"))
     most_hosts, most_members = (n or 1 for n in per_token.agg(F.max("hosts"), F.max("n")).first())
-    visits = stage(
-        salted_join(postings, hosts, ["token"], spread_by="digest", fan_out=most_hosts)
-        .where("component != host AND smallest <= n_shingles")
-        .where(_can_reach(F.least("rest", "longest_rest"), size + F.col("smallest"), threshold))
-        .select(*postings.columns, "host")
-    )
-    return salted_join(visits, indexed, ["token", "host"], spread_by="digest", fan_out=most_members)
 
+    def visit(some: DataFrame) -> DataFrame:
+        with_smallest = size + F.col("other.n_shingles")
+        return (
+            salted_join(postings, some, ["token"], spread_by="digest", fan_out=most_hosts)
+            .where("component != host AND (other.n_shingles, other.digest) < (n_shingles, digest)")
+            .where(_can_reach(F.least("rest", "longest_rest"), with_smallest, threshold))
+        )
+
+    direct = visit(hosts.where("members = 1")).select(*_POSTING, "other")
+    if most_members == 1:
+        return direct
+    visits = stage(visit(hosts.where("members > 1")).select(*postings.columns, "host"))
+    inside = salted_join(visits, indexed, ["token", "host"], "digest", fan_out=most_members)
+    return direct.unionByName(inside.select(*direct.columns))
 
-def _contested(postings: DataFrame) -> DataFrame:
-    """The postings of the tokens that more than one component holds."""
+
+def _contested(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """The postings of the leading tokens that more than one component holds.
+
+    Prefixes end at different places within a passage, which sets its tokens apart. So here they are
+    grouped once more, by their holders among the whole sets that are still in question.
+    """
     spread = postings.groupBy("token").agg(F.expr("min(component) != max(component) AS is_shared"))
     tokens = stage(spread.where("is_shared").select("token"))
-    return stage(salted_join(postings, tokens, ["token"], spread_by="digest"))
+    contested = _of_tokens(postings, tokens)
+    rivals = stage(sets.join(contested.select("digest").distinct(), "digest").drop("signature"))
+    held = rivals.select("digest", F.explode("tokens").alias("token"))
+    leading = _leading_tokens(salted_join(held, tokens, ["token"], spread_by="digest"))
+    return _of_tokens(contested, leading)
 
 
 def _can_reach(overlap: Column, summed_sizes: Column, threshold: Fraction) -> Column:
@@ -204,8 +254,11 @@ def _candidates(met: DataFrame, threshold: Fraction) -> DataFrame:
     ours, theirs = F.col("n_shingles"), F.col("other.n_shingles")
     length_filter = F.least(ours, theirs) * below >= F.greatest(ours, theirs) * above
     positional_filter = _can_reach(F.least("rest", "other.rest"), ours + theirs, threshold)
+    unshared = proven_difference(F.col("signature"), F.col("other.signature"))
+    most_shared = F.shiftright(F.col("n_tokens") + F.col("other.n_tokens") - unshared, 1)
     return (
         met.where(length_filter & positional_filter & (F.col("digest") != F.col("other.digest")))
+        .where(_can_reach(most_shared.cast("bigint"), ours + theirs, threshold))
         .selectExpr("least(digest, other.digest) AS low", "greatest(digest, other.digest) AS high")
         .distinct()
     )
@@ -226,8 +279,9 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
             scored = batch.select(["low", "high"]).append_column("similarity", pa.array(similarity))
             yield scored.filter(pa.array(similarity > 0))
 
+    arrays = sets.select("digest", "n_shingles", "tokens")
     for end, other_end in (("low", "high"), ("high", "low")):
-        side = sets.toDF(end, f"{end}_size", f"{end}_tokens")
+        side = arrays.toDF(end, f"{end}_size", f"{end}_tokens")
         pairs = salted_join(pairs, side, [end], spread_by=other_end)
     return pairs.mapInArrow(keep_similar, "low binary, high binary, similarity double")
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickerloom.llm.batches import pieces, run_starts, split_words
 from tickerloom.llm.rows import KEY
+from tickerloom.llm.signatures import signature
 from tickerloom.operators.joins import salted_join
 from tickerloom.scratch import stage
 
@@ -36,6 +37,7 @@ _LAST_CLASS = 127
 _HASH_BITS = 55
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PARCELS = "bucket int, cells binary, holders binary"
+_SETS = "n_shingles bigint, digest binary, tokens array<bigint>, signature array<bigint>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -68,8 +70,9 @@ def _window_hashes(words: np.ndarray, size: int) -> np.ndarray:
 def ordered_sets(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Replace each row's `text` by its set: `n_shingles`, a `digest` of it, and its `tokens`.
 
-    `tokens` lists, rarest first, the shingles that some other text holds too. It is null where they
-    are too few for any other set to reach the threshold. The digest of an empty set is null.
+    `tokens` lists, rarest first, the shingles that some other text holds too, and `signature` is
+    their bitmap. Both are null where they are too few for any other set to reach the threshold. The
+    digest of an empty set is null.
     """
     commonest, counts, n_postings = _survey(texts, size)
     common = texts.sparkSession.sparkContext.broadcast(
@@ -92,15 +95,16 @@ def ordered_sets(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
                 for shared, shingles in zip(tokens, sets)
             ]
             digests = [xxhash.xxh3_128_digest(one) if len(one) else None for one in sets]
+            signatures = [None if shared is None else signature(shared) for shared in linkable]
             yield (
                 piece.select(labels)
                 .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
                 .append_column("digest", pa.array(digests, pa.binary()))
                 .append_column("tokens", pa.array(linkable, pa.list_(pa.int64())))
+                .append_column("signature", pa.array(signatures, pa.list_(pa.int64())))
             )
 
-    added = StructType.fromDDL("n_shingles bigint, digest binary, tokens array<bigint>")
-    schema = StructType([*texts.select(*labels).schema, *added])
+    schema = StructType([*texts.select(*labels).schema, *StructType.fromDDL(_SETS)])
     informed = salted_join(texts, classes, ["text_hash"], spread_by="id_hash", how="left")
     informed = informed.withColumn("cells", F.coalesce("cells", F.array()))
     return stage(informed.mapInArrow(order, schema))

@@ -11,25 +11,29 @@ each posting rules out most dissimilar pairs inside the join, before any pair is
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.llm.rows import KEY, carry, keyed, releasing_shuffles, restore
-from tickerloom.llm.shingles import ordered_sets
+from tickerloom.llm.shingles import PIECE_BYTES, ordered_sets
 from tickerloom.llm.signatures import proven_difference
 from tickerloom.llm.words import text_or_empty
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.ranking import first_per_key
 from tickerloom.scratch import stage
+from tickerloom.session import session_setting
 
 SUFFIX_FILTER_DEPTH = 3
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What the filters know of a set when it meets another under a token. Smaller sets sort first.
 _POSTING = ("n_shingles", "digest", "rest", "n_tokens", "signature")
 
@@ -77,7 +81,7 @@ def similar_pairs(docs: DataFrame, size: int = 5, threshold: float = 0.75) -> Si
     unless the pairs themselves are wanted.
     """
     exact = _checked(size, threshold)
-    with releasing_shuffles(docs.sparkSession):
+    with _lean_jobs(docs.sparkSession):
         rows, sets = _shingled(docs, size, exact)
         postings = _postings(sets, exact).withColumn("component", F.col("digest"))
         candidates = stage(_candidates(_meet_other_components(postings, sets, exact), exact))
@@ -94,6 +98,13 @@ def _checked(size: int, threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
+@contextmanager
+def _lean_jobs(spark: SparkSession) -> Iterator[None]:
+    """Free shuffle files early, and hand a task no more rows than it works on at a time."""
+    with releasing_shuffles(spark), session_setting(spark, _BATCH_BYTES_SETTING, str(PIECE_BYTES)):
+        yield
+
+
 def _shingled(docs: DataFrame, size: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Every row with the `digest` of its set, and the distinct sets that could have a link."""
     rows = ordered_sets(keyed(docs, doc_id=F.col("doc_id"), text=text_or_empty()), size, threshold)
@@ -106,7 +117,7 @@ def _members(docs: DataFrame, size: int, threshold: float) -> DataFrame:
     """Every row with the `first` row and the size of its component."""
     exact = _checked(size, threshold)
     itself = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", *KEY)
-    with releasing_shuffles(docs.sparkSession):
+    with _lean_jobs(docs.sparkSession):
         rows, sets = _shingled(docs, size, exact)
         members = stage(_with_component(rows, _link(sets, exact), spread_by="id_hash"))
         components = stage(

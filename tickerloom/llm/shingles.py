@@ -11,6 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
@@ -44,9 +45,9 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """The sorted distinct 64-bit hashes of each text's shingles; a shorter text is one shingle."""
     words, offsets = split_words(texts)
     encoded = words.dictionary_encode()
-    spellings = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.array([xxhash.xxh3_64_intdigest(word.lower()) for word in spellings], np.uint64)
-    hashes = hashes[encoded.indices.to_numpy()]
+    spellings = pc.ascii_lower(encoded.dictionary).cast(pa.large_binary())
+    hashes = map(xxhash.xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False))
+    hashes = np.fromiter(hashes, np.uint64, len(spellings))[encoded.indices.to_numpy()]
     shingles = _window_hashes(hashes, size)
 
     def of_text(start: int, end: int) -> np.ndarray:

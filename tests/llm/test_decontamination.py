@@ -72,6 +72,20 @@ def test_ties_among_hashes_and_a_full_sieve_lose_nothing(spark, monkeypatch, win
     assert_equals_brute_force(spark, rows, items, window, gram)
 
 
+def test_short_items_of_all_sizes_take_one_pass_over_the_words(spark, monkeypatch):
+    winnowed, winnow = [], decontamination._winnow
+    monkeypatch.setattr(
+        decontamination, "_winnow", lambda *args: winnowed.append(winnow(*args)) or winnowed[-1]
+    )
+    items = [(n, " ".join(["what", "is", *(f"w{n}x{i}" for i in range(n))])) for n in range(1, 8)]
+    items += [(8, "alone"), (9, "two words")]
+    quotes = [text[:end] for _, text in items for end in (None, text.rfind(" "))]
+    rows = rows_of([f"what is {prose(quote, 30)} {quote}" for quote in quotes])
+    found = assert_equals_brute_force(spark, rows, items, 10, 7)
+    assert sum(row["contaminated"] for row in found) == len(items)
+    assert winnowed[-1].count() == sum(row["n_words"] for row in found)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert_equals_brute_force(spark, rows_of([prose(0, 20), None]), [], 10, 7)
 

@@ -4,6 +4,9 @@ Of the k-grams in each window of words, only the one with the smallest hash is k
 fingerprint. Equal windows choose the same one, so joining the fingerprints of documents and test
 items finds every shared window. Each hit is then extended to the windows around it, whose words
 are compared, which makes it exact.
+
+Items shorter than a window are all fingerprinted by an opening of one common length, and a hit on
+an opening is extended to each of their sizes. So they add one pass, however many sizes they have.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,15 +40,25 @@ def find_contamination(
         raise ValueError(f"gram must be from 1 to the window of {window}, not {gram}")
     items = benchmark.select(
         F.col("item_id").cast("string"), plain_words(text_or_empty()).alias("words")
-    ).withColumn("length", F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1)))
-    tests = stage(_with_context(_winnow(items, gram), gram))
-    lengths = [row.length for row in tests.select("length").distinct().collect()]
+    )
+    items = stage(items.withColumn("size", F.least(F.size("words"), F.lit(window))))
+    sizes = _sizes_by_length(items, window, gram)
+    is_whole = F.col("size") == window
+    opening = min(sizes, default=window)
+    items = items.withColumn("length", F.when(is_whole, window).otherwise(opening))
+    chosen = _winnow(items, gram).where(is_whole | (F.col("position") == 0))
+    tests = stage(_with_context(chosen, window, gram))
+    windows, item_sets = _distinct_windows(tests)
 
     texts = keyed(docs, words=plain_words(text_or_empty()))
-    texts = texts.withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-    probes = stage(_with_context(_sift(_winnow(texts, gram), tests), gram))
-    windows, item_sets = _distinct_windows(tests)
-    matched = salted_join(_extend(probes), windows, ["fingerprint", "words"], "id_hash, start")
+    texts = texts.withColumn("length", F.explode(F.lit(list(sizes)).cast("array<int>")))
+    probes = _with_context(_sift(_winnow(texts, gram), tests), window, gram)
+    short = F.lit(sizes.get(opening, [])).cast("array<int>")
+    tried = F.when(F.col("length") == window, F.lit([window])).otherwise(short)
+    extended = _extend(probes.withColumn("size", F.explode(tried)))
+    likely = _sift(*(side.withColumn("hash", _window_hash()) for side in (extended, windows)))
+    likely = stage(likely.select(*KEY, "start", "fingerprint", "words"))
+    matched = salted_join(likely, windows, ["fingerprint", "words"], "id_hash, start")
     hits = stage(matched.select(*KEY, "start", F.expr("start + size(words) AS end"), "item_set"))
 
     found = merge_spans(hits).join(_item_ids(hits, item_sets), KEY)
@@ -62,6 +75,19 @@ def find_contamination(
     )
 
 
+def _sizes_by_length(items: DataFrame, window: int, gram: int) -> dict[int, list[int]]:
+    """The sizes of the items' windows, under the one or two lengths at which they are winnowed."""
+    sizes = sorted(size for (size,) in items.select("size").distinct().collect() if size)
+    served: dict[int, list[int]] = {}
+    for size in sizes:
+        served.setdefault(window if size == window else min(sizes[0], gram), []).append(size)
+    return served
+
+
+def _window_hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("words"), 32)
+
+
 def _winnow(texts: DataFrame, gram: int) -> DataFrame:
     """One row per fingerprint of the windows of `length` `words`, with `position` and `hash`."""
     words, length = F.col("words"), F.col("length")
@@ -94,7 +120,7 @@ def _sift(fingerprints: DataFrame, tests: DataFrame) -> DataFrame:
     return fingerprints.join(F.broadcast(sieve), is_set, "left_semi")
 
 
-def _with_context(fingerprints: DataFrame, gram: int) -> DataFrame:
+def _with_context(fingerprints: DataFrame, window: int, gram: int) -> DataFrame:
     """Keep only the words in reach of a window around the fingerprint."""
     words, length, position = F.col("words"), F.col("length"), F.col("position")
     size = F.least(length, F.lit(gram))
@@ -102,19 +128,19 @@ def _with_context(fingerprints: DataFrame, gram: int) -> DataFrame:
     return fingerprints.withColumns(
         {
             "fingerprint": F.xxhash64(length, F.slice(words, position + 1, size)),
-            "ahead": F.slice(words, position + 1, length),
+            "ahead": F.slice(words, position + 1, window),
             "behind": F.slice(words, position - behind + 1, behind),
         }
     ).drop("words")
 
 
 def _extend(fingerprints: DataFrame) -> DataFrame:
-    """One row per whole window around each fingerprint, with its `start` and its `words`."""
-    behind, ahead, length, shift = map(F.col, ("behind", "ahead", "length", "shift"))
+    """One row per window of `size` words around each fingerprint, with `start` and `words`."""
+    behind, ahead, size, shift = map(F.col, ("behind", "ahead", "size", "shift"))
     return (
         fingerprints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size(behind))))
-        .withColumn("words", F.slice(F.concat(behind, ahead), shift + 1, length))
-        .where(F.size("words") == length)
+        .withColumn("words", F.slice(F.concat(behind, ahead), shift + 1, size))
+        .where(F.size("words") == size)
         .withColumn("start", F.col("position") - F.size(behind) + shift)
     )
 

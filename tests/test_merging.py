@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from tests.builders import START, rows_of, table
+from tests.builders import START, at, rows_of, table
 from tickerloom.operators import bloom, joins, merge
-from tickerloom.plans import merging
+from tickerloom.plans import merging, publish
 from tickerloom.plans.merging import KeyProbe, insert_absent, key_filter_spec, merge_into
 from tickerloom.schemas import ARTICLES, CHUNKS
 from tickerloom.sources import store as store_module
@@ -51,6 +51,39 @@ def test_a_mixed_batch_reads_and_rewrites_only_the_bucket_of_its_update(spark, s
     assert stored.version == 2
 
 
+def test_articles_that_come_again_unchanged_cost_no_rewrite(spark, store):
+    stored = store.table(ARTICLES)
+    given = {"ticker": "AAA", "title": "old", "payload": "{}", "synced_at": START}
+    rows = [{"id": f"story {n}", "sentiment": "neutral" if n % 2 else None} for n in range(320)]
+    first = table(spark, ARTICLES, rows[:300], **given).coalesce(1)
+    before = set(stored.overwrite(first).inputFiles())
+    rows[7]["sentiment"], rows[8]["author"] = None, "not updatable"
+    delivered = table(spark, ARTICLES, rows, **given).coalesce(1)
+
+    after = publish.publish_table(store, ARTICLES, delivered, at(60), skip_unchanged=True)
+    assert len(before) == 8 and len(before - set(after.inputFiles())) == 1
+    assert rows_of(after, "id", "sentiment", "author", "synced_at") == sorted(
+        (row["id"], row["sentiment"], None, START if 7 != n < 300 else at(60))
+        for n, row in enumerate(rows)
+    )
+    publish.publish_table(store, ARTICLES, delivered, at(120), skip_unchanged=True)
+    assert stored.version == 2
+
+
+def test_a_chunk_has_changed_if_its_text_or_its_vector_has(spark):
+    given = {"chunk_text": "text", "embedding": [0.5, 0.25], "model_name": "first"}
+    stored = table(spark, CHUNKS, [{"id": key} for key in "abcd"], **given)
+    delivered = [
+        {"id": "a"},
+        {"id": "b", "chunk_text": "Text"},
+        {"id": "c", "embedding": [0.5, 0.250001]},
+        {"id": "d", "model_name": "second"},
+        {"id": "e"},
+    ]
+    changed = merge.drop_unchanged(stored, table(spark, CHUNKS, delivered, **given), CHUNKS)
+    assert rows_of(changed, "id") == [("b",), ("c",), ("e",)]
+
+
 def test_folding_many_appends_spares_the_bulk_of_each_bucket(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PARTITION", 3)
     stored = store.table(ARTICLES)

@@ -27,6 +27,7 @@ NEED_BARS = {
     "market_refresh",
     "export_load_script",
     "publish_refresh",
+    "publish_changes",
     "publish_whole_articles",
     "ingest_bars",
     "upsert_bars",

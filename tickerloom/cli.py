@@ -119,7 +119,7 @@ def run_publish(spark: SparkSession, args: Arguments) -> DataFrame:
         daily.merge_adjusting_splits(store, outputs[PRICE_BARS.name], args.clock)
     if args.full_history:
         outputs = publish.with_full_history(store, outputs, args.move_threshold)
-    return publish.publish_refresh(store, outputs, args.clock)
+    return publish.publish_refresh(store, outputs, args.clock, args.skip_unchanged)
 
 
 def run_export_sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -310,6 +310,7 @@ def build_parser() -> argparse.ArgumentParser:
     publishing = command("publish", run_publish, "run", "store")
     publishing.add_argument("--full-history", action="store_true", help="avoid warm-up values")
     publishing.add_argument("--adjust-splits", action="store_true", help="rescale older bars")
+    publishing.add_argument("--skip-unchanged", action="store_true", help="write only real changes")
     publishing.add_argument("--move-threshold", type=float, default=MOVE_THRESHOLD)
     with_clock(publishing)
 

@@ -41,6 +41,13 @@ def upsert(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
     return old.join(new, spec.key, "full").selectExpr(*map(merged, spec.columns))
 
 
+def drop_unchanged(stored: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes whose `upsert` would alter more than a row's audit time. Null equals null."""
+    compared = [*spec.key, *spec.updatable]
+    same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in compared]
+    return changes.alias("new").join(stored.select(*compared).alias("old"), same, "left_anti")
+
+
 def change_matching(
     stored: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

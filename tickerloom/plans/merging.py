@@ -4,6 +4,9 @@ In a hashed table, a few dozen new keys fall into every bucket. So a table that
 has a Bloom filter of its keys beside it. A batch is checked against the filter, and the few keys
 that pass are looked up in the key columns of their buckets. New keys are then appended, and only
 the buckets of stored keys are rewritten, both in one commit.
+
+Providers deliver most rows again and again. `real_changes` takes those out of a batch, so that a
+bucket is rewritten only for a row that was in fact revised.
 """
 
 import posixpath
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.operators import bloom
 from tickerloom.operators.joins import drop_keys, keep_keys
-from tickerloom.operators.merge import change_matching, upsert
+from tickerloom.operators.merge import change_matching, drop_unchanged, upsert
 from tickerloom.schemas import TableSpec, by_hash
 from tickerloom.scratch import materialize
 from tickerloom.sources.store import Notes, Store, Table
@@ -45,6 +48,19 @@ def insert_absent(table: Table, rows: DataFrame) -> DataFrame:
     return extended
 
 
+def real_changes(table: Table, changes: DataFrame) -> DataFrame:
+    """The rows that are new to the table, or differ from it in an updatable column.
+
+    Values are read only from the partitions that hold one of the keys, and only the stored rows
+    with those keys are compared.
+    """
+    keys = changes.select(*table.spec.key)
+    if table.spec.mostly_inserts and table.exists():
+        keys = KeyProbe(table, keys).stored
+    held = keep_keys(table.read_around(keys), keys)
+    return materialize(drop_unchanged(held, changes, table.spec))
+
+
 def change_keys(
     table: Table,
     keys: DataFrame,

@@ -13,7 +13,7 @@ from tickerloom.operators.features import changed_histories, with_features
 from tickerloom.operators.merge import checksum, replace, stamped
 from tickerloom.operators.signals import news_price_signals
 from tickerloom.plans.indexing import update_vector_index
-from tickerloom.plans.merging import change_keys, merge_into
+from tickerloom.plans.merging import change_keys, merge_into, real_changes
 from tickerloom.plans.reporting import summary
 from tickerloom.plans.together import together
 from tickerloom.schemas import (
@@ -92,24 +92,36 @@ def replace_chunks(store: Store, doomed: DataFrame, chunks: DataFrame) -> DataFr
     return replaced
 
 
-def publish_table(store: Store, spec: TableSpec, output: DataFrame, now: datetime) -> DataFrame:
-    """Check one output of a refresh and merge it into its serving table."""
-    if not _check(output, spec, now) and store.table(spec).exists():
-        return store.table(spec).read()
-    return publish_rows(store, spec, serving_rows(output, spec, now))
-
-
-def publish_refresh(serving: Store, outputs: Mapping[str, DataFrame], now: datetime) -> DataFrame:
+def publish_table(
+    store: Store, spec: TableSpec, output: DataFrame, now: datetime, skip_unchanged: bool = False
+) -> DataFrame:
+    """Check one output of a refresh and merge it into its serving table; see `publish_refresh`."""
+    table, size = store.table(spec), _check(output, spec, now)
+    rows = serving_rows(output, spec, now)
+    if skip_unchanged:
+        rows = real_changes(table, rows)
+        size = rows.count()
+    if not size and table.exists():
+        return table.read()
+    return publish_rows(store, spec, rows)
+
+
+def publish_refresh(
+    serving: Store, outputs: Mapping[str, DataFrame], now: datetime, skip_unchanged: bool = False
+) -> DataFrame:
     """Merge all five outputs, and report the rows inserted, updated and untouched per table.
 
     Nothing is merged unless every output passes its checks. Called again with the same rows and
     the same `now`, the job skips finished tables and reports the same figures. If the store has a
     vector index, the published chunks join it.
+
+    With `skip_unchanged`, a row that is delivered as it is stored counts as untouched. It keeps its
+    audit time, which then tells when it last changed, and no file is rewritten for its sake.
     """
     spark = serving.spark
     sizes = together(spark, [partial(_check, outputs[s.name], s, now) for s in MARKET_TABLES])
     merges = [
-        partial(_publish_once, serving, spec, outputs[spec.name], size, now)
+        partial(_publish_once, serving, spec, outputs[spec.name], size, now, skip_unchanged)
         for spec, size in zip(MARKET_TABLES, sizes)
     ]
     receipts = together(spark, merges)
@@ -120,15 +132,19 @@ def publish_refresh(serving: Store, outputs: Mapping[str, DataFrame], now: datet
 
 
 def _publish_once(
-    store: Store, spec: TableSpec, output: DataFrame, changed: int, now: datetime
+    store: Store, spec: TableSpec, output: DataFrame, size: int, now: datetime, skip_unchanged: bool
 ) -> tuple:
     table = store.table(spec)
     run = [now.isoformat(), output.agg(checksum(*output.columns)).first()[0]]
     receipt = table.notes().get("publication", {})
     if receipt.get("run") != run:
-        receipt = {"run": run, "before": table.read().count(), "changed": changed}
-        if changed or not table.exists():
-            publish_rows(store, spec, serving_rows(output, spec, now), {"publication": receipt})
+        rows = serving_rows(output, spec, now)
+        if skip_unchanged:
+            rows = real_changes(table, rows)
+            size = rows.count()
+        receipt = {"run": run, "before": table.read().count(), "changed": size}
+        if size or not table.exists():
+            publish_rows(store, spec, rows, {"publication": receipt})
     # Keys are unique and nothing is deleted, so three row counts give all the figures.
     after = table.read().count()
     inserted = after - receipt["before"]

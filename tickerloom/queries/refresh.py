@@ -90,16 +90,22 @@ def publish_refresh(
     return publish.publish_refresh(serving, publish.run_outputs(run), now)
 
 
+def publish_changes(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, now: datetime = CLOCK
+) -> DataFrame:
+    """Refresh whole articles, merge only the rows that are new or revised, and report."""
+    inputs = Inputs(spark, data_dir)
+    serving, outputs = _serving_store(inputs, *MARKET_TABLES), _whole_outputs(inputs, as_of)
+    return publish.publish_refresh(serving, outputs, now, skip_unchanged=True)
+
+
 def publish_whole_articles(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, now: datetime = CLOCK
 ) -> DataFrame:
     """Refresh and publish without a budget of chunks, and show the resulting search table."""
     inputs = Inputs(spark, data_dir)
-    run, pages = scratch_store(inputs), inputs.read_spread(ARTICLE_PAGES)
-    settings = replace(refresh_settings(spark, as_of), chunking=Chunking())
-    refresh.refresh_tables(run, *_responses(inputs), settings, pages)
     serving = _serving_store(inputs, *MARKET_TABLES)
-    publish.publish_refresh(serving, publish.run_outputs(run), now)
+    publish.publish_refresh(serving, _whole_outputs(inputs, as_of), now)
     return serving.table(CHUNKS).read()
 
 
@@ -118,6 +124,13 @@ def upsert_news(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> Da
     return _merged(Inputs(spark, data_dir), ARTICLES, ingest_news(spark, data_dir), now)
 
 
+def upsert_changed_news(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
+    """Merge only new and revised articles, so that `synced_at` tells when each last changed."""
+    store = _serving_store(Inputs(spark, data_dir), ARTICLES)
+    delivered = ingest_news(spark, data_dir)
+    return publish.publish_table(store, ARTICLES, delivered, now, skip_unchanged=True)
+
+
 def insert_new_articles(spark: SparkSession, data_dir: str, now: datetime = CLOCK) -> DataFrame:
     """Add only the unknown articles to a written table, and show which rows lie in new files."""
     inputs = Inputs(spark, data_dir)
@@ -177,6 +190,14 @@ def _refresh_watched(store: Store, inputs: Inputs, as_of: date) -> DataFrame:
     )
 
 
+def _whole_outputs(inputs: Inputs, as_of: date) -> dict[str, DataFrame]:
+    """The five tables of a refresh with page bodies and without a budget of chunks."""
+    run, pages = scratch_store(inputs), inputs.read_spread(ARTICLE_PAGES)
+    settings = replace(refresh_settings(inputs.spark, as_of), chunking=Chunking())
+    refresh.refresh_tables(run, *_responses(inputs), settings, pages)
+    return publish.run_outputs(run)
+
+
 def _starting_rows(inputs: Inputs, spec: TableSpec) -> DataFrame:
     """A serving table as the folder has it. Absent metrics and signals are backfilled."""
     if spec is METRICS and not inputs.has(spec):

@@ -61,6 +61,12 @@ FROM ticker_news_documents s JOIN changes c USING (id)
 UNION ALL FROM ticker_news_documents ANTI JOIN changes USING (id)
 UNION ALL FROM changes ANTI JOIN ticker_news_documents USING (id)"""
 
+UPSERT_CHANGED_NEWS = f"""
+SELECT m.* REPLACE (coalesce(s.synced_at, m.synced_at) AS synced_at)
+FROM ({UPSERT_NEWS}) m LEFT JOIN ticker_news_documents s
+  ON s.id = m.id AND s.title = m.title AND s.description IS NOT DISTINCT FROM m.description
+ AND s.sentiment IS NOT DISTINCT FROM m.sentiment"""
+
 UPSERT_SIGNALS = f"""
 WITH changes AS (SELECT *, {CLOCK} AS computed_at FROM ({REFRESH_SIGNALS})), held AS (
     SELECT s.*, synced_at AS computed_at

@@ -72,6 +72,22 @@ def test_ties_among_hashes_and_a_full_sieve_lose_nothing(spark, monkeypatch, win
     assert_equals_brute_force(spark, rows, items, window, gram)
 
 
+@pytest.mark.parametrize("window, gram", [(10, 7), (14, 2)])
+def test_each_window_gives_its_leftmost_smallest_hash_once(spark, window, gram):
+    draw = random.Random(gram)
+    rows = [(n, draw.choices("aab", k=n), window) for n in range(45)]
+    texts = spark.createDataFrame(rows, "n int, words array<string>, length int")
+    gram_hash = f"xxhash64(slice(words, at + 1, {gram})) << 32"
+    hashed = texts.selectExpr("n", f"transform(words, (word, at) -> {gram_hash})")
+    expected = {
+        (n, min(range(start, start + window - gram + 1), key=hashes.__getitem__))
+        for n, hashes in hashed.collect()
+        for start in range(n - window + 1)
+    }
+    found = decontamination._winnow(texts, window, gram).select("n", "position").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_short_items_of_all_sizes_take_one_pass_over_the_words(spark, monkeypatch):
     winnowed, winnow = [], decontamination._winnow
     monkeypatch.setattr(

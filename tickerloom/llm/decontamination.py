@@ -12,15 +12,18 @@ an opening is extended to each of their sizes. So they add one pass, however man
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.binding import let
 from tickerloom.llm.rows import KEY, carry, keyed, merge_spans, restore, total_length
-from tickerloom.llm.words import PLAIN_WORD, count_matches, indexes, plain_words, text_or_empty
+from tickerloom.llm.words import PLAIN_WORD, count_matches, plain_words, text_or_empty
 from tickerloom.operators.joins import salted_join
 from tickerloom.scratch import stage
 
 # The sieve is a bitmap of at most this many 64-bit rows, however large the benchmark is.
 SIEVE_ROWS = 2**20
 
+# Spark interprets lambdas but compiles plain expressions, so a row spells out a run of windows.
+# Much longer runs make a method that is too large for the JVM's own compiler.
+WINDOWS_PER_RUN = 9
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 7
@@ -46,13 +49,13 @@ def find_contamination(
     is_whole = F.col("size") == window
     opening = min(sizes, default=window)
     items = items.withColumn("length", F.when(is_whole, window).otherwise(opening))
-    chosen = _winnow(items, gram).where(is_whole | (F.col("position") == 0))
+    chosen = _winnow(items, window, gram).where(is_whole | (F.col("position") == 0))
     tests = stage(_with_context(chosen, window, gram))
     windows, item_sets = _distinct_windows(tests)
 
     texts = keyed(docs, words=plain_words(text_or_empty()))
     texts = texts.withColumn("length", F.explode(F.lit(list(sizes)).cast("array<int>")))
-    probes = _with_context(_sift(_winnow(texts, gram), tests), window, gram)
+    probes = _with_context(_sift(_winnow(texts, window, gram), tests), window, gram)
     short = F.lit(sizes.get(opening, [])).cast("array<int>")
     tried = F.when(F.col("length") == window, F.lit([window])).otherwise(short)
     extended = _extend(probes.withColumn("size", F.explode(tried)))
@@ -88,26 +91,27 @@ def _window_hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64("words"), 32)
 
 
-def _winnow(texts: DataFrame, gram: int) -> DataFrame:
+def _winnow(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """One row per fingerprint of the windows of `length` `words`, with `position` and `hash`."""
-    words, length = F.col("words"), F.col("length")
-    size = F.least(length, F.lit(gram))
+    words, length, first = F.col("words"), F.col("length"), F.col("first")
+    size, last = F.least(length, F.lit(gram)), F.size(words) - length
 
     def mark(start: Column) -> Column:
         # With the position in the low bits, the minimum is the leftmost of the smallest hashes.
-        return F.shiftleft(F.xxhash64(F.slice(words, start + 1, size)), 32) + start
+        return F.shiftleft(F.xxhash64(F.slice(words, start + 1, size)), 32).bitwiseOR(start)
 
-    def minima(marks: Column) -> Column:
-        starts = indexes(F.size(words) - length + 1)
-        choices = length - size + 1
-        return F.transform(starts, lambda start: F.array_min(F.slice(marks, start + 1, choices)))
-
-    marks = F.transform(indexes(F.size(words) - size + 1), mark)
+    # A run opens with the last window of the run before it, whose fingerprint it leaves out.
+    firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(WINDOWS_PER_RUN - 1)))
+    marks = F.array([mark(first + at) for at in range(WINDOWS_PER_RUN + window - gram)])
+    minima = F.array(
+        [F.array_min(F.slice("marks", at + 1, "choices")) for at in range(WINDOWS_PER_RUN)]
+    )
+    chosen = F.array_distinct(F.slice(minima, 1, F.least(last - first + 1, F.lit(WINDOWS_PER_RUN))))
     return (
-        texts.withColumn("marks", F.array_distinct(let(marks, minima)))
-        # An inner explode would make Spark compute the marks again, to skip empty arrays early.
-        .withColumn("mark", F.explode_outer("marks"))
-        .where("mark IS NOT NULL")
+        texts.withColumn("first", F.explode(firsts))
+        .withColumns({"marks": marks, "choices": length - size + 1})
+        .select("*", F.posexplode(chosen).alias("place", "mark"))
+        .where("place > 0 OR first = 0")
         .selectExpr(*texts.columns, "int(mark & 2147483647) AS position", "mark >>> 32 AS hash")
     )
 

@@ -138,6 +138,30 @@ def test_publishing_survives_a_stop_and_a_repeat(spark, store, run, crash_before
     assert vector == pytest.approx([round(component, 6) for component in vector], abs=3e-8)
 
 
+def test_publishing_only_changes_resumes_and_spares_equal_tables(
+    spark, store, run, crash_before_commit
+):
+    outputs = publish.run_outputs(run)
+    publish.publish_refresh(store, outputs, at(5))
+    first, later = outputs[PRICE_BARS.name], bars(spark, AAA=[100, 50, 60]).drop(PRICE_BARS.stamp)
+    repeated = first.where(first.bar_date == day(1))
+    outputs[PRICE_BARS.name] = repeated.unionByName(later.where(later.bar_date > day(1)))
+    crash_before_commit(PRICE_BARS.name)
+    with pytest.raises(OSError, match="staged crash"):
+        publish.publish_refresh(store, outputs, at(9), skip_unchanged=True)
+    for _ in range(2):
+        assert rows_of(publish.publish_refresh(store, outputs, at(9), skip_unchanged=True)) == [
+            ("news_price_signals", 0, 0, 1, 1),
+            ("price_bars", 1, 1, 1, 3),
+            ("ticker_metrics", 0, 0, 2, 2),
+            ("ticker_news_chunk_embeddings", 0, 0, 1, 1),
+            ("ticker_news_documents", 0, 0, 2, 2),
+        ]
+    stamps = rows_of(store.table(PRICE_BARS).read(), "bar_date", PRICE_BARS.stamp)
+    assert stamps == [(day(1), at(5)), (day(2), at(9)), (day(3), at(9))]
+    assert [spec for spec in MARKET_TABLES if store.table(spec).version > 1] == [PRICE_BARS]
+
+
 def test_a_corrected_run_is_published_under_the_same_clock(spark, store, run):
     outputs = publish.run_outputs(run)
     publish.publish_refresh(store, outputs, at(5))

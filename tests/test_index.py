@@ -220,3 +220,38 @@ def test_descent_finds_neighbours_without_clusters(spark, caplog, dimensions, mo
         assert graph_recall(spark, vectors) >= 0.9
     probes, rounds, _ = caplog.records[-1].args
     assert rounds > 0 and probes <= most_probes
+
+
+def record_first_argument(monkeypatch, module, name):
+    seen, function = [], getattr(module, name)
+
+    def recording(first, *others, **named):
+        seen.append(first)
+        return function(first, *others, **named)
+
+    monkeypatch.setattr(module, name, recording)
+    return seen
+
+
+def test_subjects_of_many_cells_take_one_join_and_few_copies(spark, caplog, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    shuffled = record_first_argument(monkeypatch, nearest, "nearest_within_cells")
+    with caplog.at_level(logging.INFO, neighbour_graph.__name__):
+        assert graph_recall(spark, clustered(4_900, 1.0, subjects=12)) >= 0.9
+    probes, rounds, _ = caplog.records[-1].args
+    assert rounds == 0 and probes > neighbour_graph.FIRST_PROBES
+    assert len(shuffled) == 1 and shuffled[0].count() < 2 * 4_900
+
+
+def test_a_guest_is_sent_once_to_all_the_meetings_of_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "HOSTS_PER_TILE", 300)
+    invited = record_first_argument(monkeypatch, neighbour_graph, "salted_join")
+    assert graph_recall(spark, np.random.default_rng(4).normal(size=(500, 24))) >= 0.9
+    assert invited and all(guests.count() <= 5 * 500 for guests in invited)
+
+
+def test_regions_are_bounded_and_keep_close_cells_together():
+    sizes = np.array([*[10] * 40, 500, 0])
+    regions = cells.Cells(clustered(42, 0.1, subjects=8), sizes).regions(60)
+    assert np.bincount(regions[:40], sizes[:40]).max() <= 60 and regions[40] not in regions[:40]
+    assert all(len(set(regions[subject:40:8])) == 1 for subject in range(1, 8))

@@ -8,7 +8,8 @@ A task scores a block of probes against a block of members with one matrix produ
 each probe's best `k` so far, so no row per pair ever exists. Spark then merges those short lists.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from tickerloom.functions.matrices import (
     unit_rows,
 )
 from tickerloom.functions.vectors import cosine
+from tickerloom.operators.cells import Cells, by_cell
 from tickerloom.operators.joins import salted_join
 from tickerloom.operators.ranking import top_n
 from tickerloom.scratch import materialize
@@ -38,12 +40,18 @@ MAX_BROADCAST_VALUES = 8_000_000
 TILE_ROWS = 16_384
 MAX_SPLIT_CELLS = 100_000
 
+# The most members of close cells that share a tile. Their visitors outnumber them.
+REGION_ROWS = TILE_ROWS // 2
+
 # Scores that agree to this many places are tied, and the smaller chunk id wins.
 _TIE_PLACES = 10
 
 # Below every cosine, so that a member without a direction ranks last.
 _NO_SCORE = -2.0
 
+# By cell, the rows of the probes that visit it. None if all probes meet all members.
+_Routes = dict[int, np.ndarray] | None
+
 
 def nearest(
     probes: DataFrame,
@@ -114,8 +122,26 @@ def nearest_within_cells(
         .cogroup(tiled(members, "member", "probe", "chunk_id").groupBy(*tile))
     )
     names = schema.names
-    hits = tiles.applyInArrow(lambda left, right: _match(left, right, names, k, decimals), schema)
-    return best_hits(hits, k)
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        parts = [pa.table(batch) for batch in left.to_batches()] or [left]
+        visits = (_visit(part, _routes(part), right, names, k, decimals) for part in parts)
+        return _best_of(chain.from_iterable(visits), k)[0]
+
+    return best_hits(tiles.applyInArrow(score, schema), k)
+
+
+def nearest_by_regions(probes: DataFrame, members: DataFrame, cells: Cells, k: int) -> DataFrame:
+    """Like `nearest`, for very many probes with `cells`. Both inputs are read twice.
+
+    A probe's cells lie close together. So close cells share a tile, and the probe's vector is
+    shuffled once for each such region, however many of the region's cells it visits.
+    """
+    per_core = cells.sizes.sum() // probes.sparkSession.sparkContext.defaultParallelism
+    region = by_cell(cells.regions(min(per_core, REGION_ROWS)))
+    visited = F.array_distinct(F.transform("cells", lambda cell: region[cell]))
+    visiting = probes.withColumn("_cell", F.explode(visited))
+    return nearest_within_cells(visiting, members.withColumn("_cell", region[F.col("cell")]), k)
 
 
 def rescore(pairs: DataFrame, probes: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -141,12 +167,8 @@ def _scan(
     probes: pa.Table, members: DataFrame, schema: StructType, k: int, decimals: int | None
 ) -> DataFrame:
     """Score broadcast probes against each batch of members, skipping members that none can want."""
-    probes_of_cell = None
-    if "cells" in probes.column_names:
-        cells = probes["cells"].combine_chunks()
-        owners = pc.list_parent_indices(cells).to_numpy().astype(np.int32)
-        places = positions_by_value(cells.flatten().to_numpy())
-        probes_of_cell = {cell: owners[positions] for cell, positions in places.items()}
+    probes_of_cell = _routes(probes)
+    if probes_of_cell is not None:
         probes = probes.drop_columns("cells")
         members = members.where(f"cell IN ({', '.join(map(str, probes_of_cell)) or 'NULL'})")
     if "only_ticker" in probes.column_names and probes["only_ticker"].null_count == 0:
@@ -154,25 +176,51 @@ def _scan(
     shared = members.sparkSession.sparkContext.broadcast((probes, probes_of_cell))
     names = schema.names
 
-    def score(batch: pa.Table) -> list[pa.Table]:
-        everyone, routes = shared.value
-        if routes is None:
-            return [_match(everyone, batch, names, k, decimals)]
-        return [
-            _match(everyone.take(routes[cell]), batch.take(rows), names, k, decimals)
-            for cell, rows in positions_by_value(batch["cell"].to_numpy()).items()
-        ]
-
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = []
-        for batch in map(pa.table, batches):
-            best = [_leading(pa.concat_tables([*best, *score(batch)]), k)]
-        for hits in best:
+        visits = (_visit(*shared.value, pa.table(batch), names, k, decimals) for batch in batches)
+        for hits in _best_of(chain.from_iterable(visits), k):
             yield from hits.to_batches()
 
     return members.mapInArrow(score_batches, schema)
 
 
+def _routes(probes: pa.Table) -> _Routes:
+    if "cells" not in probes.column_names:
+        return None
+    cells = probes["cells"].combine_chunks()
+    owners = pc.list_parent_indices(cells).to_numpy().astype(np.int32)
+    places = positions_by_value(cells.flatten().to_numpy())
+    return {cell: owners[positions] for cell, positions in places.items()}
+
+
+def _visit(
+    probes: pa.Table,
+    routes: _Routes,
+    members: pa.Table,
+    names: list[str],
+    k: int,
+    decimals: int | None,
+) -> Iterator[pa.Table]:
+    """The probes' best `k` members in each cell that they visit, as one table at least."""
+    if routes is None or not members.num_rows:
+        yield _match(probes, members, names, k, decimals)
+        return
+    probes, members = probes.combine_chunks(), members.combine_chunks()
+    for cell, rows in positions_by_value(members["cell"].to_numpy()).items():
+        visitors = probes.take(routes.get(cell, rows[:0]))
+        yield _match(visitors, members.take(rows), names, k, decimals)
+
+
+def _best_of(parts: Iterable[pa.Table], k: int) -> list[pa.Table]:
+    """Each probe's best `k` hits as one table, or none. Hits are cut back whenever they double."""
+    held = []
+    for hits in parts:
+        held.append(hits)
+        if sum(map(len, held)) >= 2 * len(held[0]):
+            held = [_leading(pa.concat_tables(held), k)]
+    return [_leading(pa.concat_tables(held), k)] if len(held) > 1 else held
+
+
 def _leading(hits: pa.Table, k: int) -> pa.Table:
     """Each probe's best `k` hits."""
     order = [("probe_id", "ascending"), ("similarity", "descending"), ("chunk_id", "ascending")]

@@ -1,25 +1,34 @@
 """A graph of related passages: seeded from cells, and improved by NN-descent (Dong et al., 2011).
 
-A neighbour's neighbour is likely to be a neighbour. In each round every passage hosts a meeting of
-its neighbours and of some that list it, and these compare themselves with each other. A round is
-three joins and costs the same per passage however many there are.
+A sample of passages is searched exactly. Its neighbours' cells tell how many cells a passage must
+probe. If those are few enough, one join gives the whole graph.
 
-A sample of passages is searched exactly, and the work goes on until its recall is high enough. When
-rounds stop gaining, more cells are probed, so even vectors without any structure reach the target.
+Otherwise: a neighbour's neighbour is likely to be a neighbour. In each round every passage hosts a
+meeting of its neighbours and of some that list it, and these compare themselves with each other.
+The work goes on until the sample's recall is high enough. When rounds stop gaining, more cells are
+probed, so even vectors without any structure reach the target.
 """
 
 import logging
+import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.matrices import from_binary, to_binary, to_matrix, unit_rows
+from tickerloom.functions.matrices import (
+    from_binary,
+    positions_by_value,
+    to_binary,
+    to_matrix,
+    unit_rows,
+)
 from tickerloom.functions.vectors import has_direction
-from tickerloom.operators.cells import Cells, with_nearest_cells
+from tickerloom.operators.cells import Cells, by_cell, with_nearest_cells
 from tickerloom.operators.joins import salted_join
-from tickerloom.operators.nearest import best_hits, nearest, nearest_within_cells, rescore
+from tickerloom.operators.nearest import best_hits, nearest, nearest_by_regions, rescore
 from tickerloom.operators.ranking import top_n
 from tickerloom.scratch import materialize, stage
 
@@ -28,9 +37,15 @@ log = logging.getLogger(__name__)
 # Recall is measured on this many passages, against their exact neighbours among all.
 AUDITED_PASSAGES = 1_000
 
+# Of each, this many neighbours beyond the wanted ones show what a search finds in place of a miss.
+_RUNNERS_UP = 30
+
 # While the graph improves, a passage keeps this many neighbours and meets twice as many.
 DEGREE = 16
-HOSTS_PER_TILE = 512
+
+# Close hosts share a tile, to which each of their guests' vectors is sent only once.
+HOSTS_PER_TILE = 4_096
+_MEETINGS_AT_ONCE = 128
 
 FIRST_PROBES = 2
 WIDENING = 3
@@ -62,22 +77,22 @@ def related_passages(
         "id AS chunk_id", "article_id", "embedding"
     )
     routed = stage(with_nearest_cells(passages, "embedding", cells, probes or FIRST_PROBES))
-    homed = routed.withColumn("_cell", F.get("cells", 0)).drop("cells")
+    homed = routed.withColumn("cell", F.get("cells", 0)).drop("cells")
     members = _thin_out_copies(homed, cells, k)
     seekers = routed.selectExpr(
         "chunk_id AS probe_id", "embedding AS vector", "article_id AS not_article", "cells"
     )
     count, dimension = routed.count(), cells.centres.shape[1]
     if probes or cells.used <= FIRST_PROBES:
-        found = stage(_cell_neighbours(seekers, members, k))
+        found = stage(_cell_neighbours(seekers, members, cells, k))
     else:
-        audit = _Audit(seekers.drop("cells"), members.drop("_cell"), count, k, dimension)
+        audit = _Audit(seekers.drop("cells"), members, count, k, dimension)
         found = _improved(seekers, members, cells, audit, min_recall, max_loss)
 
     served = found.where(F.col("rank") == k).select("probe_id")
     if served.count() < count:
         rest = materialize(seekers.drop("cells").join(served, "probe_id", "left_anti"))
-        exact = nearest(rest, members.drop("_cell"), k, dimension)
+        exact = nearest(rest, members.drop("cell"), k, dimension)
         found = found.join(served, "probe_id", "left_semi").unionByName(exact.drop("article_id"))
     return found.selectExpr("probe_id AS chunk_id", "rank", "chunk_id AS neighbor_id", "similarity")
 
@@ -88,12 +103,21 @@ class _Audit:
     def __init__(
         self, seekers: DataFrame, members: DataFrame, count: int, k: int, dimension: int
     ) -> None:
-        self.count, self.k = count, k
-        sample = seekers.where(F.pmod(F.xxhash64("probe_id"), count) < AUDITED_PASSAGES)
-        exact = nearest(sample, members, k, dimension)
+        self.k = k
+        is_audited = F.pmod(F.xxhash64("probe_id"), count) < AUDITED_PASSAGES
+        self._sample = stage(seekers.where(is_audited))
+        self._near = stage(nearest(self._sample, members, k + _RUNNERS_UP, dimension))
+        exact = self._near.where(F.col("rank") <= k)
         floor = "min(similarity) OVER (PARTITION BY probe_id) AS floor"
         self._best = stage(exact.selectExpr("probe_id", "rank", "similarity AS best", floor))
 
+    def forecast(self, cells: Cells, probes: int) -> tuple[float, float]:
+        """What `judge` will say, at worst, of a search in each passage's `probes` nearest cells."""
+        routed = with_nearest_cells(self._sample, "vector", cells, probes)
+        routes = materialize(routed.select("probe_id", "cells"))
+        reached = self._near.join(routes, "probe_id").where("array_contains(cells, cell)")
+        return self.judge(best_hits(reached.select("probe_id", "chunk_id", "similarity"), self.k))
+
     def judge(self, graph: DataFrame) -> tuple[float, float]:
         """A lower bound on the recall, and an upper bound on the mean loss of similarity."""
         margin = "3 * stddev_pop({}) / sqrt(count(*))"
@@ -114,6 +138,17 @@ class _Audit:
         )
 
 
+def _enough_probes(cells: Cells, audit: _Audit, min_recall: float, max_loss: float) -> int | None:
+    """A number of probes that reaches the target by itself. None if it takes too many cells."""
+    probes, most = FIRST_PROBES, min(cells.used // 8, 4 * math.isqrt(cells.used))
+    while probes <= most:
+        recall, loss = audit.forecast(cells, probes)
+        if recall >= min_recall and loss <= max_loss:
+            return probes
+        probes = math.ceil(1.5 * probes)
+    return None
+
+
 def _improved(
     seekers: DataFrame,
     members: DataFrame,
@@ -123,8 +158,16 @@ def _improved(
     max_loss: float,
 ) -> DataFrame:
     """Each passage's `k` best neighbours, after as many steps as the audit calls for."""
-    degree, probes, before, rounds = max(DEGREE, audit.k), FIRST_PROBES, None, 0
-    graph = stage(_cell_neighbours(seekers, members, degree).withColumn("is_new", F.lit(True)))
+
+    def searched(probes: int, k: int) -> DataFrame:
+        if probes == FIRST_PROBES:
+            return _cell_neighbours(seekers, members, cells, k)
+        wider = with_nearest_cells(seekers, "vector", cells, probes)
+        return _cell_neighbours(stage(wider), members, cells, k)
+
+    enough = _enough_probes(cells, audit, min_recall, max_loss)
+    degree, probes, before, rounds = max(DEGREE, audit.k), enough or FIRST_PROBES, None, 0
+    graph = stage(searched(probes, audit.k if enough else degree).withColumn("is_new", F.lit(True)))
     while probes < cells.used:
         recall, loss = audit.judge(graph)
         log.info("%d probes and %d rounds give a recall of %.3f or more", probes, rounds, recall)
@@ -132,11 +175,10 @@ def _improved(
             break
         if before is None or recall - before > MIN_PROGRESS * (1 - before):
             before, rounds = recall, rounds + 1
-            offers = _meetings(graph, seekers, degree, audit.count)
+            offers = _meetings(graph, seekers, cells, degree)
         else:
             before, probes = None, probes * WIDENING
-            wider = with_nearest_cells(seekers, "vector", cells, probes)
-            offers = _cell_neighbours(stage(wider), members, degree).drop("rank")
+            offers = searched(probes, degree).drop("rank")
         edges = graph.drop("rank").unionByName(offers.withColumn("is_new", F.lit(True)))
         merged = edges.groupBy("probe_id", "chunk_id").agg(
             F.max("similarity").alias("similarity"), F.every("is_new").alias("is_new")
@@ -149,12 +191,11 @@ def _improved(
     return stage(rescore(best.select("probe_id", "chunk_id"), seekers, vectors, audit.k))
 
 
-def _cell_neighbours(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    visiting = seekers.withColumn("_cell", F.explode("cells")).drop("cells")
-    return nearest_within_cells(visiting, members, k).drop("article_id")
+def _cell_neighbours(seekers: DataFrame, members: DataFrame, cells: Cells, k: int) -> DataFrame:
+    return nearest_by_regions(seekers, members, cells, k).drop("article_id", "cell")
 
 
-def _meetings(graph: DataFrame, seekers: DataFrame, degree: int, count: int) -> DataFrame:
+def _meetings(graph: DataFrame, seekers: DataFrame, cells: Cells, degree: int) -> DataFrame:
     """One round: the edges between guests of one host that beat a guest's worst neighbour.
 
     A passage that very many list invites only the closest of them, and a meeting without a new
@@ -162,21 +203,27 @@ def _meetings(graph: DataFrame, seekers: DataFrame, degree: int, count: int) ->
     """
     edges = graph.drop("rank")
     admirers = best_hits(edges.toDF("chunk_id", "probe_id", "similarity", "is_new"), degree)
+    host, home = F.xxhash64("probe_id").alias("host"), F.col("cells")[0]
+    part = F.pmod(host, by_cell(cells.sizes // HOSTS_PER_TILE + 1)[home])
+    tile = part * len(cells.sizes) + by_cell(cells.regions(HOSTS_PER_TILE))[home]
     guests = stage(
         edges.unionByName(admirers.drop("rank"))
-        .groupBy(F.xxhash64("probe_id").alias("host"))
+        .groupBy(host)
         .agg(F.collect_set("chunk_id").alias("guests"), F.some("is_new").alias("is_due"))
         .where("is_due")
-        .select("host", F.explode("guests").alias("probe_id"))
+        .join(seekers.select(host, tile.alias("tile")), "host")
+        .select("tile", "host", F.explode("guests").alias("probe_id"))
+        .repartition("tile")
+        .groupBy("tile", "probe_id")
+        .agg(F.collect_set("host").alias("hosts"))
     )
     floors = graph.where(F.col("rank") == degree).selectExpr("probe_id", "similarity AS floor")
     halved = F.arrow_udf(_halved, "binary")("vector").alias("unit")
     cards = seekers.select("probe_id", "not_article", halved).join(floors, "probe_id", "left")
     return (
-        salted_join(guests, cards, ["probe_id"], spread_by="host")
-        .withColumn("tile", F.pmod("host", count // HOSTS_PER_TILE + 1))
+        salted_join(guests, cards, ["probe_id"], spread_by="tile")
         .groupBy("tile")
-        .applyInArrow(lambda tile: _compare_guests(tile, degree), _EDGE)
+        .applyInArrow(lambda rows: _compare_guests(rows, degree), _EDGE)
     )
 
 
@@ -186,28 +233,40 @@ def _halved(vectors: pa.Array) -> pa.Array:
 
 def _compare_guests(tile: pa.Table, degree: int) -> pa.Table:
     """Hold a tile's meetings, and keep each guest's `degree` best offers."""
-    tile = tile.sort_by("host")
-    _, starts, hosts, sizes = np.unique_all(tile["host"].to_numpy())
-    # Empty seats are taken by the meeting's first guest, whose repeated offers are dropped below.
-    seats = starts[:, None].repeat(sizes.max(), axis=1)
-    seats[hosts, np.arange(len(tile)) - starts[hosts]] = np.arange(len(tile))
-
-    units = from_binary(tile["unit"], np.float16)[seats].astype(np.float32)
-    scores = units @ units.swapaxes(1, 2)
+    tile = tile.sort_by("probe_id")
+    hosts = tile["hosts"].combine_chunks()
+    guests = pc.list_parent_indices(hosts).to_numpy()
+    meetings = positions_by_value(hosts.flatten().to_numpy()).values()
+    # Empty seats are taken by the meeting's first guests, whose repeated offers are dropped below.
+    width = max(map(len, meetings))
+    seating = guests[np.stack([np.resize(invited, width) for invited in meetings])]
     articles = tile["not_article"].combine_chunks().dictionary_encode()
-    article = articles.indices.fill_null(-1).to_numpy()[seats]
-    is_better = scores > tile["floor"].fill_null(-2.0).to_numpy()[seats][:, :, None]
-    meeting, asker, other = np.nonzero(is_better & (article[:, :, None] != article[:, None]))
-
-    ids = tile["probe_id"].combine_chunks().dictionary_encode()
-    guest = ids.indices.to_numpy().astype(np.int64)[seats]
-    pairs, firsts, _, _ = np.unique_all(guest[meeting, asker] << 32 | guest[meeting, other])
-    similarity = scores[meeting, asker, other][firsts].astype(np.float64)
-    askers = pairs >> 32
+    articles = articles.indices.fill_null(-1).to_numpy()
+    floors = tile["floor"].fill_null(-2.0).to_numpy()
+
+    offers = []
+    for seats in np.array_split(seating, math.ceil(len(seating) / _MEETINGS_AT_ONCE)):
+        halved = from_binary(tile["unit"].take(seats.ravel()), np.float16)
+        units, article = halved.astype(np.float32).reshape(*seats.shape, -1), articles[seats]
+        scores = units @ units.swapaxes(1, 2)
+        is_better = scores > floors[seats][:, :, None]
+        meeting, asker, other = np.nonzero(is_better & (article[:, :, None] != article[:, None]))
+        pairs = seats[meeting, asker] << 32 | seats[meeting, other]
+        offers.append(_best_offers(pairs, scores[meeting, asker, other], degree))
+    pairs, similarity = _best_offers(*map(np.concatenate, zip(*offers)), degree)
+    ends = (tile["probe_id"].take(end) for end in (pairs >> 32, pairs % 2**32))
+    return pa.table([*ends, similarity.astype(np.float64)], ["probe_id", "chunk_id", "similarity"])
+
+
+def _best_offers(
+    pairs: np.ndarray, similarity: np.ndarray, degree: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each asker's `degree` best distinct pairs. The asker is a pair's upper 32 bits."""
+    pairs, firsts = np.unique(pairs, return_index=True)
+    askers, similarity = pairs >> 32, similarity[firsts]
     places = np.arange(len(pairs)) - askers.searchsorted(askers)
     kept = np.lexsort((-similarity, askers))[places < degree]
-    ends = (ids.dictionary.take(end[kept]) for end in (askers, pairs % 2**32))
-    return pa.table([*ends, similarity[kept]], ["probe_id", "chunk_id", "similarity"])
+    return pairs[kept], similarity[kept]
 
 
 def _thin_out_copies(members: DataFrame, cells: Cells, k: int) -> DataFrame:
@@ -219,7 +278,7 @@ def _thin_out_copies(members: DataFrame, cells: Cells, k: int) -> DataFrame:
     """
     if not cells.crowded:
         return members
-    is_crowded = F.col("_cell").isin(cells.crowded)
+    is_crowded = F.col("cell").isin(cells.crowded)
     # Two hashes make a 128-bit fingerprint, far cheaper to sort by than the vector itself.
     fingerprint = {"_high": F.xxhash64("embedding"), "_low": F.xxhash64(F.lit(1), "embedding")}
     copies = members.where(is_crowded).withColumns(fingerprint)

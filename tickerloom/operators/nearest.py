@@ -27,6 +27,7 @@ from tickerloom.functions.matrices import (
     to_matrix,
     unit_rows,
 )
+from tickerloom.functions.pieces import pieces
 from tickerloom.functions.vectors import cosine
 from tickerloom.operators.cells import Cells, by_cell
 from tickerloom.operators.joins import salted_join
@@ -236,7 +237,6 @@ def _match(
     probe_rows = member_rows = np.empty(0, np.int64)
     similarity = np.empty(0)
     if probes.num_rows and members.num_rows:
-        members = members.sort_by("chunk_id")
         probe_rows, member_rows, similarity = _best_pairs(probes, members, k, decimals)
     return (
         members.select(names[1:-1])
@@ -249,28 +249,33 @@ def _match(
 def _best_pairs(
     probes: pa.Table, members: pa.Table, k: int, decimals: int | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    left = unit_rows(to_matrix(probes["vector"]))
-    right = unit_rows(to_matrix(members["embedding"]))
+    # The vectors stay where Arrow has them. Only a piece at a time is copied in double precision.
+    left, right = to_matrix(probes["vector"]), to_matrix(members["embedding"])
     if left.shape[1] != right.shape[1]:
         raise ValueError(f"queries have {left.shape[1]} components, chunks {right.shape[1]}")
     is_blank = ~right.any(axis=1)
     barred_article, article = _shared_codes(probes, "not_article", members, "article_id")
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    id_order = pc.rank(members["chunk_id"].combine_chunks(), tiebreaker="first").to_numpy()
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
     for askers, rivals in _contests(probes, members):
-        candidates = right[rivals].T
-        for block in row_blocks(len(askers), len(rivals)):
-            scores = left[askers[block]] @ candidates
+        rivals = rivals[np.argsort(id_order[rivals])]
+        for block in pieces(askers[rows] for rows in row_blocks(len(askers), len(rivals))):
+            asking = unit_rows(left[block])
+            scores = np.hstack([asking @ unit_rows(right[some]).T for some in pieces([rivals])])
             scores[:, is_blank[rivals]] = _NO_SCORE
             scores *= 10.0 ** (_TIE_PLACES if decimals is None else decimals)
             np.rint(scores, out=scores)
             if article is not None:
-                scores[barred_article[askers[block], None] == article[rivals]] = -np.inf
+                scores[barred_article[block, None] == article[rivals]] = -np.inf
             rows, columns = best_columns(scores, k)
-            rows, columns = askers[block][rows], rivals[columns]
-            # A matrix product may round equal vectors differently, depending on where they stand.
-            # Scoring the winners row by row gives reprints the same similarity in every task.
-            found.append((rows, columns, row_dots(left[rows], right[columns])))
-    rows, columns, similarity = map(np.concatenate, zip(*found))
+            found.append((block[rows], rivals[columns]))
+    rows, columns = map(np.concatenate, zip(*found))
+    # A matrix product may round equal vectors differently, depending on where they stand.
+    # Scoring the winners row by row gives reprints the same similarity in every task.
+    winners = zip(pieces([rows]), pieces([columns]))
+    similarity = np.concatenate(
+        [row_dots(unit_rows(left[ones]), unit_rows(right[others])) for ones, others in winners]
+    )
     if decimals is not None:
         similarity = round_half_away(similarity, decimals)
     return rows, columns, np.where(is_blank[columns], np.nan, similarity.clip(-1.0, 1.0))

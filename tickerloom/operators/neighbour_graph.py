@@ -25,6 +25,7 @@ from tickerloom.functions.matrices import (
     to_matrix,
     unit_rows,
 )
+from tickerloom.functions.pieces import piecewise
 from tickerloom.functions.vectors import has_direction
 from tickerloom.operators.cells import Cells, by_cell, with_nearest_cells
 from tickerloom.operators.joins import salted_join
@@ -218,7 +219,7 @@ def _meetings(graph: DataFrame, seekers: DataFrame, cells: Cells, degree: int) -
         .agg(F.collect_set("host").alias("hosts"))
     )
     floors = graph.where(F.col("rank") == degree).selectExpr("probe_id", "similarity AS floor")
-    halved = F.arrow_udf(_halved, "binary")("vector").alias("unit")
+    halved = piecewise(_halved, "binary")("vector").alias("unit")
     cards = seekers.select("probe_id", "not_article", halved).join(floors, "probe_id", "left")
     return (
         salted_join(guests, cards, ["probe_id"], spread_by="tile")

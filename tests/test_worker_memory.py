@@ -8,11 +8,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import rows_of, table
+from tickerloom.functions import html_text
+from tickerloom.functions.encoders import HashingEncoder
 from tickerloom.functions.matrices import to_binary, to_vectors, unit_rows
 from tickerloom.functions.vectors import cosine
 from tickerloom.operators import nearest
+from tickerloom.operators.passages import embed_chunks
 from tickerloom.operators.quantization import Quantizer
-from tickerloom.schemas import EMBEDDING_DIMENSION
+from tickerloom.schemas import CHUNKS, EMBEDDING_DIMENSION
 
 BATCH_ROWS = 10_000
 
@@ -65,3 +69,25 @@ def test_shortlisting_a_batch(matrix):
     assert peak_mb(lambda: found.append(nearest._match(probes, members, names, 50, None))) < 25
     exact = np.argsort(-unit_rows(matrix[:100]) @ unit_rows(matrix).T)[:, :50]
     assert found[0]["chunk_id"].to_pylist() == exact.ravel().tolist()
+
+
+@pytest.fixture(scope="module")
+def passages():
+    words = [f"word{number}" for number in range(1_100)]
+    return pa.array(" ".join(words[n % 1_000 :][:80]) for n in range(BATCH_ROWS))
+
+
+def test_embedding_new_chunks(spark, worker_mb, passages):
+    chunks = table(spark, CHUNKS, [])
+    assert worker_mb(embed_chunks(chunks, HashingEncoder()), passages) < 15
+
+
+def test_decoding_the_text_of_many_pages(worker_mb):
+    pages = pa.array(["Profit &amp; loss 📈 " + "and more " * 200] * BATCH_ROWS)
+    assert worker_mb(html_text.main_text("html"), pages) < 15
+
+
+def test_every_page_of_a_large_batch_keeps_its_own_blocks(spark):
+    page = F.format_string("<p>%d &amp; co</p><p>end</p>", "id")
+    blocks = spark.range(1_200, numPartitions=1).select("id", html_text.text_blocks(page)["text"])
+    assert rows_of(blocks.toDF("id", "texts")) == [(n, [f"{n} & co", "end"]) for n in range(1_200)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of, table
 from tickerloom.functions import html_text
-from tickerloom.functions.encoders import HashingEncoder
+from tickerloom.functions.encoders import HashingEncoder, embed
 from tickerloom.functions.matrices import to_binary, to_vectors, unit_rows
 from tickerloom.functions.vectors import cosine
 from tickerloom.operators import nearest
@@ -91,3 +91,7 @@ def test_every_page_of_a_large_batch_keeps_its_own_blocks(spark):
     page = F.format_string("<p>%d &amp; co</p><p>end</p>", "id")
     blocks = spark.range(1_200, numPartitions=1).select("id", html_text.text_blocks(page)["text"])
     assert rows_of(blocks.toDF("id", "texts")) == [(n, [f"{n} & co", "end"]) for n in range(1_200)]
+
+
+def test_embedding_stored_chunks_again(worker_mb, passages):
+    assert worker_mb(embed("chunk_text", HashingEncoder(), decimals=6), passages) < 15

@@ -95,3 +95,8 @@ def test_every_page_of_a_large_batch_keeps_its_own_blocks(spark):
 
 def test_embedding_stored_chunks_again(worker_mb, passages):
     assert worker_mb(embed("chunk_text", HashingEncoder(), decimals=6), passages) < 15
+
+
+def test_decoding_a_few_very_long_articles(worker_mb):
+    pages = pa.array(["Profit &amp; loss 📈 " + "and more " * 20_000] * 100)
+    assert worker_mb(html_text.main_text("html"), pages) < 15

@@ -100,3 +100,7 @@ def test_embedding_stored_chunks_again(worker_mb, passages):
 def test_decoding_a_few_very_long_articles(worker_mb):
     pages = pa.array(["Profit &amp; loss 📈 " + "and more " * 20_000] * 100)
     assert worker_mb(html_text.main_text("html"), pages) < 15
+
+
+def test_counting_words_for_a_lexical_search(worker_mb, passages):
+    assert worker_mb(embed("chunk_text", HashingEncoder(), unit_length=False), passages) < 15

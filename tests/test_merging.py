@@ -1,14 +1,15 @@
 """New keys are appended, and only the buckets of stored keys are rewritten."""
 
 import random
+from dataclasses import replace
 
 import pytest
 
-from tests.builders import START, at, rows_of, table
+from tests.builders import START, at, bars, day, rows_of, table
 from tickerloom.operators import bloom, joins, merge
 from tickerloom.plans import merging, publish
 from tickerloom.plans.merging import KeyProbe, insert_absent, key_filter_spec, merge_into
-from tickerloom.schemas import ARTICLES, CHUNKS
+from tickerloom.schemas import ARTICLES, CHUNKS, PRICE_BARS
 from tickerloom.sources import store as store_module
 from tickerloom.sources.store import Table
 
@@ -143,3 +144,42 @@ def test_a_deleted_key_counts_as_absent_and_stored_rows_stay(spark, store):
         (0, "new"),
         (1, "old"),
     ]
+
+
+def test_finding_the_changes_of_a_large_batch_shuffles_no_stored_vector(
+    spark, store, as_on_a_cluster, monkeypatch, capsys
+):
+    for module in (joins, merging):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(merging, "stage", lambda rows: rows)
+    rows = [{"id": key, "embedding": [0.5, 0.25]} for key in "abc"]
+    store.table(CHUNKS).overwrite(table(spark, CHUNKS, rows))
+    rows[1]["embedding"] = [0.25, 0.5]
+    changed = merging.real_changes(store.table(CHUNKS), table(spark, CHUNKS, rows))
+    changed.explain("formatted")
+    shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+    assert sorted("embedding#" in node for node in shuffles) == [False, True]
+    assert rows_of(changed, "id") == [("b",)]
+
+
+def test_a_null_that_moves_is_a_change_and_the_sign_of_zero_is_not(spark):
+    def changed(spec, old, new):
+        key = {"id": "a", "ticker": "A", "bar_date": day(1)}
+        sides = (table(spark, spec, [row], **key) for row in (old, new))
+        return not merge.drop_unchanged(*sides, spec).isEmpty()
+
+    nan = float("nan")
+    assert changed(PRICE_BARS, {"open": 1.0}, {"high": 1.0})
+    assert changed(CHUNKS, {"embedding": [None, 1.0]}, {"embedding": [1.0, None]})
+    assert not changed(CHUNKS, {"embedding": [0.0, nan]}, {"embedding": [-0.0, nan]})
+
+
+def test_the_first_merge_into_a_seed_joins_only_the_months_that_it_touches(spark, store):
+    history = bars(spark, A=range(1, 71))
+    stored = replace(store, seeds={PRICE_BARS.name: history}).table(PRICE_BARS)
+    touched, handed_over = history.where(history.bar_date == day(65)).select(*PRICE_BARS.key), []
+    august = [(day(number),) for number in range(62, 71)]
+    assert rows_of(stored.read_around(touched), "bar_date") == august
+    revised = stored.revise(touched, lambda some: handed_over.append(some) or some)
+    assert rows_of(*handed_over, "bar_date") == august and rows_of(revised) == rows_of(history)

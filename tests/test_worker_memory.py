@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of, table
+from tests.builders import frame, rows_of, table
 from tickerloom.functions import html_text
 from tickerloom.functions.encoders import HashingEncoder, embed
 from tickerloom.functions.matrices import to_binary, to_vectors, unit_rows
@@ -16,6 +16,7 @@ from tickerloom.functions.vectors import cosine
 from tickerloom.operators import nearest
 from tickerloom.operators.passages import embed_chunks
 from tickerloom.operators.quantization import Quantizer
+from tickerloom.operators.semantics import learn_word_vectors
 from tickerloom.schemas import CHUNKS, EMBEDDING_DIMENSION
 
 BATCH_ROWS = 10_000
@@ -104,3 +105,20 @@ def test_decoding_a_few_very_long_articles(worker_mb):
 
 def test_counting_words_for_a_lexical_search(worker_mb, passages):
     assert worker_mb(embed("chunk_text", HashingEncoder(), unit_length=False), passages) < 15
+
+
+def test_learning_word_vectors(spark, monkeypatch, passages):
+    chunks = frame(spark, "chunk_text string", [(text,) for text in passages[:20].to_pylist()])
+    steps, map_in_arrow = {}, type(chunks).mapInArrow
+
+    def recording(rows, function, schema):
+        if rows.columns == ["chunk_text"]:
+            steps[schema] = function
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(chunks), "mapInArrow", recording)
+    learn_word_vectors(chunks)
+    count_words, multiply = steps.values()
+    batch = pa.record_batch({"chunk_text": passages})
+    assert peak_mb(lambda: list(count_words([batch]))) < 10
+    assert peak_mb(lambda: list(multiply([batch]))) < 10

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.encoders import Encoder
 from tickerloom.functions.matrices import to_matrix, to_vectors, unit_rows
+from tickerloom.functions.pieces import pieces
 from tickerloom.functions.word_vectors import TOPICS, Bags, Vocabulary, WordVectors, dense_blocks
 from tickerloom.functions.workers import per_worker
 from tickerloom.operators.joins import keep_keys
@@ -53,10 +54,20 @@ def learn_word_vectors(chunks: DataFrame, max_words: int = MAX_WORDS) -> WordVec
     return WordVectors(vocabulary, topics)
 
 
+def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[Bags]:
+    return map(Bags.of, pieces(batch["chunk_text"] for batch in batches))
+
+
 def _vocabulary(texts: DataFrame, count: int, max_words: int) -> Vocabulary:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bags in (Bags.of(batch["chunk_text"]) for batch in batches):
-            yield pa.record_batch({"word": bags.words, "texts": np.bincount(bags.columns)})
+        for batch in batches:
+            counts = [
+                pa.table({"word": bags.words, "texts": np.bincount(bags.columns)})
+                for bags in _bags([batch])
+            ]
+            by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
+            totals = by_word.aggregate([("texts", "sum")]).rename_columns({"texts_sum": "texts"})
+            yield from totals.to_batches()
 
     frequent = (
         texts.mapInArrow(frequencies, "word string, texts bigint")
@@ -80,7 +91,7 @@ def _covariance_times(
     def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """Per word, the sum of its weights and then its row of the product."""
         (known, directions), totals = shared(), np.zeros(shape)
-        for bags in (Bags.of(batch["chunk_text"]) for batch in batches):
+        for bags in _bags(batches):
             for _, words, weights in dense_blocks(bags.rows, *known.weigh(bags)):
                 block = unit_rows(weights).astype(np.float32)
                 totals[words, 0] += block.sum(axis=0)

@@ -2,6 +2,7 @@
 
 import inspect
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from tickerloom.schemas import CHUNKS, EMBEDDING_DIMENSION
 
 BATCH_ROWS = 10_000
 
+# An Arrow memory pool must outlive every buffer that came from it.
+COUNTING_POOLS = []
+
 
 def peak_mb(work) -> float:
     """The most that Python and NumPy hold at once during the work."""
@@ -122,3 +126,53 @@ def test_learning_word_vectors(spark, monkeypatch, passages):
     batch = pa.record_batch({"chunk_text": passages})
     assert peak_mb(lambda: list(count_words([batch]))) < 10
     assert peak_mb(lambda: list(multiply([batch]))) < 10
+
+
+@pytest.fixture
+def arrow_mb():
+    """The most that Arrow allocates at once during some work, which `peak_mb` cannot see."""
+
+    def measure(work) -> float:
+        default = pa.default_memory_pool()
+        COUNTING_POOLS.append(pa.proxy_memory_pool(default))
+        pa.set_memory_pool(COUNTING_POOLS[-1])
+        try:
+            work()
+        finally:
+            pa.set_memory_pool(default)
+        return COUNTING_POOLS[-1].max_memory() / 1e6
+
+    return measure
+
+
+def test_a_scan_holds_neither_a_copy_of_its_batch_nor_all_its_scores(arrow_mb, matrix):
+    probes = pa.table({"probe_id": np.arange(200), "vector": to_vectors(matrix[:200])})
+    members = pa.table({"chunk_id": np.arange(BATCH_ROWS), "embedding": to_vectors(matrix)})
+    scan = partial(nearest._match, probes, members, ["probe_id", "chunk_id", "similarity"], 5, None)
+    assert peak_mb(scan) < 10
+    assert arrow_mb(scan) < 2
+
+
+def test_merging_hits_copies_only_the_texts_of_the_winners(arrow_mb):
+    def hits(similarity: float) -> pa.Table:
+        ids = np.arange(5_000)
+        columns = {"chunk_text": ["word " * 200] * 5_000, "similarity": [similarity] * 5_000}
+        return pa.table({"probe_id": ids // 5, "chunk_id": ids, **columns})
+
+    parts, merged = [hits(0.25), hits(0.5)], []
+    assert arrow_mb(lambda: merged.extend(nearest._best_of(parts, 5))) < 8
+    assert merged[0].sort_by("chunk_id") == parts[1]
+
+
+def test_ties_bars_and_unusable_vectors_across_the_pieces_of_a_batch():
+    generator = np.random.default_rng(1)
+    vectors = generator.integers(-1, 2, (1_500, 6)).astype("f4")
+    vectors[:40, 0], vectors[700] = 1, np.nan
+    ids, articles = generator.permutation(1_500), np.arange(1_500) % 7
+    members = pa.table({"chunk_id": ids, "article_id": articles, "embedding": to_vectors(vectors)})
+    probes = members[:40].rename_columns(["probe_id", "not_article", "vector"])
+    found = nearest._match(probes, members, ["probe_id", "chunk_id", "similarity"], 9, 6)
+    scores = (unit_rows(vectors[:40]) @ unit_rows(vectors).T).round(6)
+    scores[articles[:40, None] == articles] = -np.inf
+    exact = [ids[np.lexsort((ids, -row))[:9]] for row in scores]
+    assert found["chunk_id"].to_pylist() == np.concatenate(exact).tolist()

@@ -22,7 +22,6 @@ from tickerloom.functions.matrices import (
     best_columns,
     positions_by_value,
     round_half_away,
-    row_blocks,
     row_dots,
     to_matrix,
     unit_rows,
@@ -223,11 +222,13 @@ def _best_of(parts: Iterable[pa.Table], k: int) -> list[pa.Table]:
 
 
 def _leading(hits: pa.Table, k: int) -> pa.Table:
-    """Each probe's best `k` hits."""
-    order = [("probe_id", "ascending"), ("similarity", "descending"), ("chunk_id", "ascending")]
-    ordered = hits.sort_by(order)
-    firsts = pc.rank(ordered["probe_id"].combine_chunks(), tiebreaker="min").to_numpy()
-    return ordered.filter(pa.array(np.arange(1, len(ordered) + 1) < firsts + k))
+    """Each probe's best `k` hits, unsorted, since sorting would copy the texts that they carry."""
+    keys = [("probe_id", "ascending"), ("similarity", "descending"), ("chunk_id", "ascending")]
+    order = pc.sort_indices(hits, keys).to_numpy()
+    firsts = pc.rank(hits["probe_id"].combine_chunks(), tiebreaker="min").to_numpy()
+    is_kept = np.empty(len(hits), bool)
+    is_kept[order] = np.arange(1, len(hits) + 1) < firsts[order] + k
+    return hits.filter(pa.array(is_kept))
 
 
 def _match(
@@ -256,18 +257,25 @@ def _best_pairs(
     is_blank = ~right.any(axis=1)
     barred_article, article = _shared_codes(probes, "not_article", members, "article_id")
     id_order = pc.rank(members["chunk_id"].combine_chunks(), tiebreaker="first").to_numpy()
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    for askers, rivals in _contests(probes, members):
-        rivals = rivals[np.argsort(id_order[rivals])]
-        for block in pieces(askers[rows] for rows in row_blocks(len(askers), len(rivals))):
-            asking = unit_rows(left[block])
-            scores = np.hstack([asking @ unit_rows(right[some]).T for some in pieces([rivals])])
-            scores[:, is_blank[rivals]] = _NO_SCORE
+
+    def scores_by_piece(block: np.ndarray, rivals: np.ndarray) -> Iterator[np.ndarray]:
+        asking = unit_rows(left[block])
+        for some in pieces([rivals]):
+            scores = asking @ unit_rows(right[some]).T
+            scores[:, is_blank[some]] = _NO_SCORE
             scores *= 10.0 ** (_TIE_PLACES if decimals is None else decimals)
             np.rint(scores, out=scores)
             if article is not None:
-                scores[barred_article[block, None] == article[rivals]] = -np.inf
-            rows, columns = best_columns(scores, k)
+                scores[barred_article[block, None] == article[some]] = -np.inf
+            # A member that is not finite never matches, and its NaN must not take a place.
+            yield np.fmax(scores, -np.inf, out=scores)
+
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for askers, rivals in _contests(probes, members):
+        rivals = rivals[np.argsort(id_order[rivals])]
+        for block in pieces([askers]):
+            scores = scores_by_piece(block, rivals)
+            rows, columns = _running_best(scores, len(block), min(k, len(rivals)))
             found.append((block[rows], rivals[columns]))
     rows, columns = map(np.concatenate, zip(*found))
     # A matrix product may round equal vectors differently, depending on where they stand.
@@ -281,6 +289,23 @@ def _best_pairs(
     return rows, columns, np.where(is_blank[columns], np.nan, similarity.clip(-1.0, 1.0))
 
 
+def _running_best(parts: Iterable[np.ndarray], count: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like `best_columns`, for `count` rows whose scores come a few columns at a time."""
+    best, holders, seen = np.full((count, k), -np.inf), np.zeros((count, k), np.int64), 0
+    for scores in parts:
+        beaten = np.flatnonzero((scores.max(axis=1, keepdims=True) > best).any(axis=1))
+        # Earlier leaders stand on the left, so they win ties.
+        field = np.hstack([best[beaten], scores[beaten]])
+        rows, columns = best_columns(field, k)
+        owners, places = beaten[rows], np.arange(len(rows)) - np.searchsorted(rows, rows)
+        earlier = holders[owners, columns.clip(max=k - 1)]
+        holders[owners, places] = np.where(columns < k, earlier, seen + columns - k)
+        best[owners, places] = field[rows, columns]
+        seen += scores.shape[1]
+    rows, places = np.nonzero(best > -np.inf)
+    return rows, holders[rows, places]
+
+
 def _contests(probes: pa.Table, members: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
     """The rows of the probes with each ticker filter, and of the only members that they score."""
     wanted, held = _shared_codes(probes, "only_ticker", members, "ticker")

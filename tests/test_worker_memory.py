@@ -1,5 +1,6 @@
 """A full batch takes a Python worker little memory beyond the batch. All texts are made up."""
 
+import html
 import inspect
 import tracemalloc
 from functools import partial
@@ -176,3 +177,15 @@ def test_ties_bars_and_unusable_vectors_across_the_pieces_of_a_batch():
     scores[articles[:40, None] == articles] = -np.inf
     exact = [ids[np.lexsort((ids, -row))[:9]] for row in scores]
     assert found["chunk_id"].to_pylist() == np.concatenate(exact).tolist()
+
+
+def test_decoding_one_article_that_is_larger_than_a_piece(worker_mb):
+    page = pa.array(["Profit &amp; loss 📈 " + "and more " * 1_000_000])
+    assert worker_mb(html_text.main_text("html"), page) < 2.5 * page.nbytes / 1e6
+
+
+def test_a_long_article_is_decoded_as_a_whole_wherever_its_references_lie():
+    tail = "&amp;amp; é&#x1F4C8;📈&notin;&notit;&copy中&#65&lt-&CounterClockwiseContourIntegral;&"
+    pages = [" " * (2**16 - shift) + tail for shift in range(len(tail.encode()) + 1)]
+    decoded = html_text._decode_entities(pa.array([*pages, "", None]))
+    assert decoded.to_pylist() == [*map(html.unescape, pages), "", None]

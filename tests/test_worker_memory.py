@@ -15,11 +15,11 @@ from tickerloom.functions import html_text
 from tickerloom.functions.encoders import HashingEncoder, embed
 from tickerloom.functions.matrices import to_binary, to_vectors, unit_rows
 from tickerloom.functions.vectors import cosine
-from tickerloom.operators import nearest
+from tickerloom.operators import nearest, search
 from tickerloom.operators.passages import embed_chunks
 from tickerloom.operators.quantization import Quantizer
 from tickerloom.operators.semantics import learn_word_vectors
-from tickerloom.schemas import CHUNKS, EMBEDDING_DIMENSION
+from tickerloom.schemas import CHUNKS, EMBEDDING_DIMENSION, SEARCH_REQUESTS
 
 BATCH_ROWS = 10_000
 
@@ -189,3 +189,24 @@ def test_a_long_article_is_decoded_as_a_whole_wherever_its_references_lie():
     pages = [" " * (2**16 - shift) + tail for shift in range(len(tail.encode()) + 1)]
     decoded = html_text._decode_entities(pa.array([*pages, "", None]))
     assert decoded.to_pylist() == [*map(html.unescape, pages), "", None]
+
+
+def test_a_text_search_encodes_and_scores_in_one_worker(spark, monkeypatch, passages):
+    texts = [None, "", "?!", *(f"{text} row{n}" for n, text in enumerate(passages[:2_500]))]
+    rows = [{"id": f"c{n}", "ticker": "AB"[n % 2], "chunk_text": t} for n, t in enumerate(texts)]
+    chunks, encoder = table(spark, CHUNKS, rows).coalesce(1), HashingEncoder()
+    asked = [{"query_id": n, "query_text": texts[n]} for n in (3, 2_047, 2_048, 2_502)]
+    queries = table(spark, SEARCH_REQUESTS, [*asked, {**asked[0], "query_id": 0, "ticker": "A"}])
+
+    def encoded(side, text):
+        return side.withColumn("embedding", embed(text, encoder, unit_length=False))
+
+    sides = encoded(chunks, "chunk_text"), encoded(queries, "query_text")
+    expected = rows_of(search.vector_topk(*sides, carry=["chunk_text"], decimals=6))
+    hits = search.text_topk(chunks, queries, encoder, carry=["chunk_text"])
+    assert len(expected) == 25 and rows_of(hits) == expected
+    plan = hits._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("EvalPython") == 1
+
+    monkeypatch.setattr(nearest, "MAX_BROADCAST_VALUES", 0)
+    assert rows_of(search.text_topk(chunks, queries, encoder, carry=["chunk_text"])) == expected

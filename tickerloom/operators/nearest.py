@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickerloom.functions.encoders import Encoder, embed, load_vectorizer
 from tickerloom.functions.matrices import (
     best_columns,
     positions_by_value,
@@ -43,6 +44,9 @@ MAX_SPLIT_CELLS = 100_000
 # The most members of close cells that share a tile. Their visitors outnumber them.
 REGION_ROWS = TILE_ROWS // 2
 
+# The most members whose texts a scan turns into vectors before it scores them.
+_ENCODED_ROWS = 2_048
+
 # Scores that agree to this many places are tied, and the smaller chunk id wins.
 _TIE_PLACES = 10
 
@@ -59,11 +63,13 @@ def nearest(
     k: int,
     values_per_probe: int,
     decimals: int | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Each probe's `k` best members, with `similarity` and `rank`.
 
     If the probes have a column `cells`, only the members whose `cell` is in it compete. With
-    `decimals`, similarities are rounded before they are ranked.
+    `decimals`, similarities are rounded before they are ranked. With an `encoder`, members have a
+    `text` in place of their `embedding`, and are scored by its unscaled vector.
 
     A small set of probes is broadcast, and the members are scanned once where they lie. A larger
     one is joined to them by tiles.
@@ -71,7 +77,12 @@ def nearest(
     most = MAX_BROADCAST_VALUES // values_per_probe
     head = probes.limit(most + 1).toArrow()
     if head.num_rows <= most:
-        return best_hits(_scan(head, members, _hit_schema(probes, members), k, decimals), k)
+        schema = _hit_schema(probes, members if encoder is None else members.drop("text"))
+        return best_hits(_scan(head, members, schema, k, decimals, encoder), k)
+    if encoder is not None:
+        # A member lies in several tiles, so it is encoded beforehand.
+        vector = embed("text", encoder, unit_length=False)
+        members = members.withColumn("embedding", vector).drop("text")
     probes = materialize(probes)
     if "cells" in probes.columns:
         probes = probes.withColumn("_cell", F.explode("cells")).drop("cells")
@@ -164,7 +175,12 @@ def best_hits(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _scan(
-    probes: pa.Table, members: DataFrame, schema: StructType, k: int, decimals: int | None
+    probes: pa.Table,
+    members: DataFrame,
+    schema: StructType,
+    k: int,
+    decimals: int | None,
+    encoder: Encoder | None,
 ) -> DataFrame:
     """Score broadcast probes against each batch of members, skipping members that none can want."""
     probes_of_cell = _routes(probes)
@@ -177,6 +193,8 @@ def _scan(
     names = schema.names
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if encoder is not None:
+            batches = _encoded(batches, encoder)
         visits = (_visit(*shared.value, pa.table(batch), names, k, decimals) for batch in batches)
         for hits in _best_of(chain.from_iterable(visits), k):
             yield from hits.to_batches()
@@ -184,6 +202,19 @@ def _scan(
     return members.mapInArrow(score_batches, schema)
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """All members with the `embedding` of their `text`, a few at a time.
+
+    A step of its own would take a second Python worker per task, and whole batches of vectors.
+    """
+    vectorize = load_vectorizer(encoder, unit_length=False)
+    for batch in batches:
+        for start in range(0, len(batch), _ENCODED_ROWS):
+            some = batch.slice(start, _ENCODED_ROWS)
+            vectors = pa.concat_arrays([vectorize(texts) for texts in pieces([some["text"]])])
+            yield some.append_column("embedding", vectors)
+
+
 def _routes(probes: pa.Table) -> _Routes:
     if "cells" not in probes.column_names:
         return None

@@ -74,14 +74,18 @@ def vector_topk(
     carry: Sequence[str] = (),
     decimals: int | None = None,
     dimension: int = EMBEDDING_DIMENSION,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """The `k` chunks nearest each query by cosine, with the chunk columns named in `carry`.
 
     A query's ticker applies before the limit. A query without a usable vector gives no rows, and
-    an all-zero chunk has a null `similarity` and ranks last.
+    an all-zero chunk has a null `similarity` and ranks last. With an `encoder`, its unscaled
+    vectors of the chunks' texts take the place of the stored ones.
     """
-    members = chunks.selectExpr("id AS chunk_id", "ticker", "article_id", *carry, "embedding")
-    return as_hits(nearest(as_probes(queries, dimension), members, k, dimension, decimals), carry)
+    content = "embedding" if encoder is None else "chunk_text AS text"
+    members = chunks.selectExpr("id AS chunk_id", "ticker", "article_id", *carry, content)
+    found = nearest(as_probes(queries, dimension), members, k, dimension, decimals, encoder)
+    return as_hits(found, carry)
 
 
 def text_topk(
@@ -92,17 +96,15 @@ def text_topk(
     Similarities are rounded to six places, and a text in which the encoder finds nothing never
     matches. Vectors are not scaled first, so word counts reach the cosine without any rounding.
     """
-
-    def encoded(rows: DataFrame, text: str) -> DataFrame:
-        return rows.withColumn("embedding", embed(text, encoder, unit_length=False))
-
+    vector = embed("query_text", encoder, unit_length=False)
     hits = vector_topk(
-        encoded(chunks, "chunk_text"),
-        materialize(encoded(non_blank_queries(queries), "query_text")),
+        chunks,
+        materialize(non_blank_queries(queries).withColumn("embedding", vector)),
         k,
         carry=carry,
         decimals=STORED_DECIMALS,
         dimension=encoder.dimension,
+        encoder=encoder,
     )
     return hits.where("similarity IS NOT NULL")
 

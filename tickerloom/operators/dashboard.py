visit_digest: rank entries by number, and attach their values last

Symptom: visit_digest shuffled 166 MB for 0.03 GB of input, half of it in the one shuffle that ranks each user's candidates.
Evidence: Prices, titles and sort keys were copied into every candidate: 1.9 million rows took 82 MB by user, after 31 MB to choose and deal out each ticker's best.
Fix: Number the entries once in list order, choose and rank by that number alone, and join the values to the finished lists. The choice per ticker and day keeps the partitions of its join. moves_since_visit and headlines_since_visit share this code.
Effect: at 1 GB of input CPU 889 -> 656 s, shuffle 1.72 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.23 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 596 -> 361 MB; at 6 GB of input CPU 2160 -> 1935 s, shuffle 11.30 -> 7.14 GB, spill 4.37 -> 1.22 GB, read 1.03 -> 1.43 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 1544 -> 1611 MB; with hot keys, at 1 GB of input CPU 636 -> 575 s, shuffle 1.67 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.23 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 596 -> 361 MB.

@@ -178,29 +178,37 @@ def _since_visit(
     Joining every watcher to every entry of a popular ticker would be quadratic. A user's best
     entries are among the best of each ticker, and those depend only on the day of the visit. So
     they are chosen once per ticker and day, and each watcher receives at most `limit` of them.
+
+    All lists share one order, so an entry's `place` in it is enough to choose and rank by. Prices
+    and titles are not copied through those shuffles, but joined to the finished lists.
     """
     watchers = _watchers(watchlist, visits)
     view = ["ticker", "first_day"]
     views = stage(watchers.select(*view, _period("first_day").alias("period")).distinct())
-    entries = keep_keys(entries, views.select("ticker"))
-    visible = _contenders(entries, views, limit).join(views, ["ticker", "period"]).where(_IS_UNSEEN)
-    best = top_n(visible, [*view, "section"], _largest_first(), limit).drop("rank")
-    candidates = salted_join(watchers, best, view, spread_by="email", fan_out=limit)
-    ranked = top_n(candidates, ["email", "section"], _largest_first(), limit)
-    shown = ranked.select("email", "section", "rank", "since", *entries.drop("section").columns)
-    return with_percent(shown, "daily_return")
+    entries = stage(keep_keys(entries, views.select("ticker")))
+    placed = stage(number_rows(entries, [], _largest_first(), "place"))
+    visible = _contenders(placed, views, limit).join(views, ["ticker", "period"]).where(_IS_UNSEEN)
+    # A day implies its period. Naming both lets the ranking keep the partitions of the join.
+    best = top_n(visible, [*view, "period", "section"], ["place"], limit)
+    offered = best.select(*view, "section", "place")
+    candidates = salted_join(watchers, offered, view, spread_by="email", fan_out=limit)
+    ranked = top_n(candidates, ["email", "section"], ["place"], limit)
+    shown = ranked.select("email", "rank", "since", "place").join(placed, "place")
+    columns = ["email", "section", "rank", "since", *entries.drop("section").columns]
+    return with_percent(shown.select(*columns), "daily_return")
 
 
 def _period(day: str) -> Column:
     return F.expr(f"floor({day} / {PERIOD_DAYS})")
 
 
-def _contenders(entries: DataFrame, views: DataFrame, limit: int) -> DataFrame:
+def _contenders(placed: DataFrame, views: DataFrame, limit: int) -> DataFrame:
     """For a visit in each `period`: that period's entries, and the best of all later ones."""
-    dated = stage(entries.withColumn("period", _period("unix_date(bar_date)")))
+    period = _period("unix_date(bar_date)").alias("period")
+    dated = placed.select("ticker", "section", "bar_date", "place", period)
 
     def best(rows: DataFrame) -> DataFrame:
-        return top_n(rows, ["ticker", "period", "section"], _largest_first(), limit).drop("rank")
+        return top_n(rows, ["ticker", "period", "section"], ["place"], limit).drop("rank")
 
     visited = views.selectExpr("ticker", "period AS visited").distinct()
     fan_out = limit * _TYPICAL_PERIODS

@@ -165,6 +165,42 @@ def test_a_correction_withdraws_an_alert(spark, store, land):
         assert rows_of(alerts, "bar_date", "signal_strength") == expected
 
 
+@pytest.fixture
+def deduplicated(monkeypatch):
+    """The rows that the price streams hand to each deduplication, and so to its shuffle."""
+    calls, dedupe_bars = [], prices.dedupe_bars
+
+    def record(rows):
+        calls.append(rows.toArrow().to_pylist())
+        return dedupe_bars(rows)
+
+    monkeypatch.setattr(prices, "dedupe_bars", record)
+    return calls
+
+
+def test_alerts_shuffle_only_the_dates_and_values_that_they_use(store, land, deduplicated):
+    stream = land(PRICE_RESPONSES, *(bar_json(number, 100) for number in range(6)))
+    prices.stream_move_alerts(store, stream, dates=(day(2), day(3))).awaitTermination()
+    shuffled = [row for call in deduplicated for row in call]
+    assert {row["bar_date"] for row in shuffled} == {day(2), day(3)}
+    assert all(row.keys().isdisjoint({"open", "high", "low", "vwap"}) for row in shuffled)
+
+
+def test_alerts_resume_from_bars_with_all_values_and_pass_over_odd_rows(spark, store, tmp_path):
+    store.table(WATCHLIST).overwrite(table(spark, WATCHLIST, [{"email": "e", "symbol": "AAA"}]))
+    earlier = {"ticker": "AAA", "bar_date": day(0), "open": 1.0, "close": 100.0, "response_id": 0}
+    wide = prices.DELIVERED_BARS.named("move_alerts_bars")
+    store.table(wide).overwrite(table(spark, wide, [earlier], ingested_at=at(-1), position=0))
+    # Faulty responses made up for the test.
+    good = {"response_id": 9, "body": body(bar_json(1, 300), None, {"c": 1}, bar_json(1, 104))}
+    landed = responses(spark, "bars", good, good, {**good, "ticker": None}, None, "", body())
+    landed.write.parquet(f"{tmp_path}/{PRICE_RESPONSES.name}.parquet")
+    stream = Inputs(spark, str(tmp_path)).stream(PRICE_RESPONSES)
+    prices.stream_move_alerts(store, stream).awaitTermination()
+    alerts = store.table(prices.MOVE_ALERTS).read()
+    assert rows_of(alerts) == [("e", "AAA", day(1), 104.0, 0.04, "material")]
+
+
 def test_signals_follow_moved_articles_and_corrected_bars_and_open_no_other_month(
     store, land, crash_before_commit
 ):

@@ -25,6 +25,24 @@ Dates = tuple[date, date]
 # The stored bars with the delivery behind each one. Its fetch time is the audit time.
 DELIVERED_BARS = PRICE_BARS.with_columns(response_id="bigint", position="int")
 
+# The alert job's own bars. Features are made of close and volume, so it keeps no other values.
+ALERT_BARS = TableSpec(
+    "move_alerts_bars",
+    {
+        "ticker": "string",
+        "bar_date": "date",
+        "close": "double",
+        "volume": "bigint",
+        "ingested_at": "timestamp",
+        "response_id": "bigint",
+        "position": "int",
+    },
+    PRICE_BARS.rules,
+    stamp=PRICE_BARS.stamp,
+    partitioning=PRICE_BARS.partitioning,
+    sort_by=PRICE_BARS.sort_by,
+)
+
 MOVE_ALERTS = TableSpec(
     "move_alerts",
     {
@@ -54,15 +72,20 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
 
 def merge_own_bars(table: Table, responses: DataFrame, dates: Dates | None) -> DataFrame:
     """Merge a batch into a job's own bars. Returns the keys that it delivered."""
-    deliveries = _deliveries(responses)
-    if dates:
-        deliveries = deliveries.where(F.col("bar_date").between(*dates))
+    deliveries = _deliveries(responses, table.spec, dates)
     merge_deliveries(table, deliveries)
     return deliveries.select(*PRICE_BARS.key)
 
 
-def _deliveries(responses: DataFrame) -> DataFrame:
-    return materialize(dedupe_bars(usable(bar_records(spread(responses)))))
+def _deliveries(
+    responses: DataFrame, spec: TableSpec = DELIVERED_BARS, dates: Dates | None = None
+) -> DataFrame:
+    """The last delivery of each bar. Other dates and unstored columns go before the shuffle."""
+    bars = usable(bar_records(spread(responses)))
+    if dates:
+        bars = bars.where(F.col("bar_date").between(*dates))
+    kept = [name for name in spec.columns if name != spec.stamp]
+    return materialize(dedupe_bars(bars.select(*kept, "fetched_at")))
 
 
 def stream_bars_upsert(
@@ -100,11 +123,10 @@ def stream_move_alerts(
 
     Bars of every date count, unless a replay of the past restricts them to `dates`.
     """
-    own_bars = DELIVERED_BARS.named("move_alerts_bars")
 
     def apply(batch: DataFrame) -> None:
-        changed = merge_own_bars(store.table(own_bars), batch, dates)
-        metrics = affected_metrics(store, own_bars, changed)
+        changed = merge_own_bars(store.table(ALERT_BARS), batch, dates)
+        metrics = affected_metrics(store, ALERT_BARS, changed)
         symbols = changed.selectExpr("ticker AS symbol").distinct()
         watched = keep_keys(store.table(WATCHLIST).read(), symbols)
         alerts = move_alerts(watched, store.table(VISITS).read(), metrics, threshold)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import at, bar_json, body, day, responses, rows_of, table
 from tests.comparison import assert_same_table, run_sql
 from tickerloom.functions.encoders import HashingEncoder
-from tickerloom.operators.ingest import ingest_news
+from tickerloom.operators.ingest import dedupe_bars, ingest_news
 from tickerloom.operators.passages import chunk_articles, embed_chunks
 from tickerloom.plans.publish import serving_rows
 from tickerloom.plans.reporting import CUT_ARTICLES
@@ -168,7 +168,7 @@ def test_a_correction_withdraws_an_alert(spark, store, land):
 @pytest.fixture
 def deduplicated(monkeypatch):
     """The rows that the price streams hand to each deduplication, and so to its shuffle."""
-    calls, dedupe_bars = [], prices.dedupe_bars
+    calls = []
 
     def record(rows):
         calls.append(rows.toArrow().to_pylist())
@@ -201,6 +201,52 @@ def test_alerts_resume_from_bars_with_all_values_and_pass_over_odd_rows(spark, s
     assert rows_of(alerts) == [("e", "AAA", day(1), 104.0, 0.04, "material")]
 
 
+def test_a_merge_shuffles_neither_unreached_bars_nor_sure_winners(spark, store, deduplicated):
+    held = [{"ticker": ticker, "bar_date": day(n)} for ticker in "ABC" for n in (1, 2, 3)]
+    stored = store.table(prices.DELIVERED_BARS)
+    stored.overwrite(table(spark, stored.spec, held, close=1.0, response_id=1, ingested_at=at(1)))
+    new = [{"ticker": "A", "bar_date": day(3)}, {"ticker": "B", "bar_date": day(2)}]
+    batch = table(spark, stored.spec, new, close=2.0, response_id=2, ingested_at=at(2))
+    merged = prices.merge_deliveries(stored, batch.withColumnRenamed("ingested_at", "fetched_at"))
+    assert [close for *_, close in rows_of(merged, *PRICE_BARS.key, "close")] == [
+        *(1, 1, 2),
+        *(1, 2, 1),
+        *(1, 1, 1),
+    ]
+    (shuffled,) = deduplicated
+    priced = sorted((row["ticker"], row["bar_date"]) for row in shuffled if row["close"])
+    assert priced == [("A", day(3)), ("B", day(2)), ("B", day(3))]
+
+
+@pytest.mark.parametrize("groups", [2, prices.TICKER_GROUPS])
+def test_merged_batches_equal_one_deduplication_of_all_rows(spark, store, monkeypatch, groups):
+    monkeypatch.setattr(prices, "TICKER_GROUPS", groups)
+    draw, stored = random.Random(3), store.table(prices.DELIVERED_BARS)
+    keys = [(ticker, day(n)) for ticker in [*"ABCD", None] for n in range(1, 9)]
+
+    def made_up(count, response_ids, times):
+        rows = (
+            {
+                "ticker": ticker,
+                "bar_date": bar_date,
+                "close": draw.choice([draw.random(), None]),
+                "ingested_at": draw.choice(times),
+                "response_id": draw.choice(response_ids),
+            }
+            for ticker, bar_date in draw.sample(keys, count)
+        )
+        return table(spark, stored.spec, rows).withColumnRenamed("ingested_at", "fetched_at")
+
+    # Loaded bars have no response, and lose to any delivery however new they are.
+    seen = made_up(30, [None], [at(99)])
+    stored.overwrite(seen.withColumnRenamed("fetched_at", "ingested_at"))
+    first = made_up(12, [5], [at(2), at(3), None])
+    mixed = made_up(16, [4, 6], [at(1), at(3), at(4), None])
+    for batch in (first, mixed, mixed, mixed.limit(0)):
+        merged, seen = prices.merge_deliveries(stored, batch), seen.union(batch)
+        assert rows_of(merged) == rows_of(dedupe_bars(seen))
+
+
 def test_signals_follow_moved_articles_and_corrected_bars_and_open_no_other_month(
     store, land, crash_before_commit
 ):

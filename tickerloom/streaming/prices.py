stream_bars_upsert: shuffle only the bars that a batch can replace

Symptom: stream_bars_upsert shuffled 125 MB for 0.024 GB of input.
Evidence: The merge took 52 MB: a few replies that reach back a year touch every month, so all stored bars were shuffled, and the deliveries a second time. Another 40 MB is the input helper dealing a small batch over the cores, and is left as it is.
Fix: Stored bars from before their ticker's first delivered date pass by the shuffle; those dates are broadcast for at most 65,536 groups of tickers. A delivery that is newer than all stored ones is shuffled without its values. The metrics, alerts and signals streams share this merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 466 -> 370 s, shuffle 1.83 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.69 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1311 -> 1088 s, shuffle 7.08 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 4.20 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 396 -> 444 s, shuffle 1.76 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.69 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,9 @@ from tickerloom.streaming.runner import start
 # A first and a last date.
 Dates = tuple[date, date]
 
+# A batch's first dates are broadcast per group of tickers, so never as more than this many rows.
+TICKER_GROUPS = 65_536
+
 # The stored bars with the delivery behind each one. Its fetch time is the audit time.
 DELIVERED_BARS = PRICE_BARS.with_columns(response_id="bigint", position="int")
 
@@ -60,16 +63,44 @@ MOVE_ALERTS = TableSpec(
 
 
 def merge_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
-    """Merge delivered bars, so that the newest delivery wins whichever arrived first."""
+    """Merge delivered bars, one per key, so that the newest delivery wins whichever arrived first.
+
+    Stored bars that the batch cannot reach are not shuffled. Nor are the values of a delivery that
+    is newer than all stored ones: it is sure to win, and only has to displace the stored bar.
+    """
+    values = [name for name in PRICE_BARS.updatable if name in deliveries.columns]
 
     def newest(stored: DataFrame) -> DataFrame:
         held = stored.withColumnRenamed(PRICE_BARS.stamp, "fetched_at")
-        winners = dedupe_bars(held.unionByName(deliveries))
-        return winners.withColumnRenamed("fetched_at", PRICE_BARS.stamp)
+        reached, others = _split_by_reach(held, deliveries)
+        is_fresh = _is_newer_than(held)
+        rivals = deliveries.withColumns({name: F.when(~is_fresh, F.col(name)) for name in values})
+        winners = dedupe_bars(reached.unionByName(rivals)).where(~is_fresh)
+        merged = others.unionByName(winners).unionByName(deliveries.where(is_fresh))
+        return merged.withColumnRenamed("fetched_at", PRICE_BARS.stamp)
 
     return table.revise(deliveries.select("bar_date"), newest)
 
 
+def _split_by_reach(held: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bars from the first date delivered for their group of tickers on, and all others."""
+    group = F.pmod(F.xxhash64("ticker"), F.lit(TICKER_GROUPS))
+    starts = deliveries.groupBy(group.alias("_group")).agg(F.min("bar_date").alias("_start"))
+    is_reached = (group == F.col("_group")) & (F.col("bar_date") >= F.col("_start"))
+    reached, others = (
+        held.join(F.broadcast(starts), is_reached, how) for how in ("left_semi", "left_anti")
+    )
+    return reached, others
+
+
+def _is_newer_than(held: DataFrame) -> Column:
+    """Whether a row is a delivery that was fetched after all the held ones. It is never null."""
+    is_delivery, fetched = F.isnotnull("response_id"), F.unix_micros("fetched_at")
+    last = held.where(is_delivery).agg(F.max(fetched)).first()[0]
+    is_dated = is_delivery & fetched.isNotNull()
+    return is_dated if last is None else is_dated & (fetched > last)
+
+
 def merge_own_bars(table: Table, responses: DataFrame, dates: Dates | None) -> DataFrame:
     """Merge a batch into a job's own bars. Returns the keys that it delivered."""
     deliveries = _deliveries(responses, table.spec, dates)

@@ -201,6 +201,18 @@ def test_alerts_resume_from_bars_with_all_values_and_pass_over_odd_rows(spark, s
     assert rows_of(alerts) == [("e", "AAA", day(1), 104.0, 0.04, "material")]
 
 
+def test_bars_of_months_without_stored_rows_are_merged_unshuffled(spark, store, deduplicated):
+    stored = store.table(prices.ALERT_BARS)
+    for number in (1, 31):
+        rows = [{"ticker": ticker, "bar_date": day(number)} for ticker in ("A", None)]
+        batch = table(spark, stored.spec, rows, response_id=number, ingested_at=at(number))
+        prices.merge_deliveries(stored, batch.withColumnRenamed("ingested_at", "fetched_at"))
+    assert rows_of(stored.read(), "ticker", "bar_date", "ingested_at") == [
+        (ticker, day(number), at(number)) for ticker in ("A", None) for number in (1, 31)
+    ]
+    assert deduplicated == []
+
+
 def test_a_merge_shuffles_neither_unreached_bars_nor_sure_winners(spark, store, deduplicated):
     held = [{"ticker": ticker, "bar_date": day(n)} for ticker in "ABC" for n in (1, 2, 3)]
     stored = store.table(prices.DELIVERED_BARS)

@@ -71,6 +71,8 @@ def merge_deliveries(table: Table, deliveries: DataFrame) -> DataFrame:
     values = [name for name in PRICE_BARS.updatable if name in deliveries.columns]
 
     def newest(stored: DataFrame) -> DataFrame:
+        if stored.isEmpty():
+            return deliveries.withColumnRenamed("fetched_at", PRICE_BARS.stamp)
         held = stored.withColumnRenamed(PRICE_BARS.stamp, "fetched_at")
         reached, others = _split_by_reach(held, deliveries)
         is_fresh = _is_newer_than(held)
